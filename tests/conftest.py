@@ -7,8 +7,7 @@ import pytest
 
 from signalbox.session import build_session
 from signalbox.sources.store import Store
-
-pytest.register_assert_rewrite("tests.support")
+from tests.messy import messy_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +41,16 @@ def tiny(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def messy(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("messy"), messy_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(messy_tables(), []))
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
