@@ -55,7 +55,7 @@ def alerts_by_route_and_stop(
 ) -> DataFrame:
     """The alerts of each route and stop, with a headline in the reader's preferred language."""
     target = ["target_kind", "target_id"]
-    latest = latest_alerts(alerts.withColumn("headline", _headline(languages)), "headline", "entities")
+    latest = latest_alerts(alerts, "texts", "entities").withColumn("headline", _headline(languages))
     ids_by_kind = F.create_map(F.lit("route"), "entities.route_id", F.lit("stop"), "entities.stop_id")
     targets = latest.select("alert_id", "headline", F.explode(ids_by_kind).alias("target_kind", "ids")).withColumn(
         "target_id", F.explode(F.array_distinct("ids"))
@@ -111,19 +111,14 @@ def alert_revisions(alerts: DataFrame) -> DataFrame:
     """
 
     def as_set(column: str) -> Column:
-        fields = alerts.schema[column].dataType.elementType.names
-        elements = F.transform(
-            F.coalesce(column, F.array()), lambda item: F.struct(*(item[name].alias(name) for name in fields))
-        )
-        return F.sort_array(F.array_distinct(elements)).alias(column)
+        elements = F.transform(column, lambda element: F.coalesce(F.to_json(element), F.lit("{}")))
+        return F.concat_ws(",", F.sort_array(F.array_distinct(elements)))
 
-    content = F.struct("cause", "effect", as_set("texts"), as_set("entities"), as_set("periods"))
-    rows = alerts.select(
-        "alert_id", "fetched_at", "snapshot_id", "cause", "effect", digest(F.to_json(content)).alias("content")
-    )
+    lists = digest(F.concat_ws(";", *map(as_set, ("texts", "entities", "periods"))))
+    rows = alerts.select("alert_id", "fetched_at", "snapshot_id", "cause", "effect", lists.alias("lists"))
     by_poll = Ordering(["alert_id"], ["fetched_at", "snapshot_id"], time_slot("fetched_at", HOUR)).fitted_to(alerts)
     versions = (
-        by_poll.number_stretches(rows, "version_no", ["content"])
+        by_poll.number_stretches(rows, "version_no", ["cause", "effect", "lists"])
         .groupBy("alert_id", "version_no", "cause", "effect")
         .agg(
             F.min("fetched_at").alias("valid_from"),

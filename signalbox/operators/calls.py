@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalbox.functions.codes import TRANSFER_MINIMUM_TIME, TRANSFER_TIMED
+from signalbox.functions.codes import TRANSFER_MINIMUM_TIME, TRANSFER_TIMED, may_alight, may_board
 from signalbox.functions.times import service_date, service_seconds
 from signalbox.operators.ordered import Ordering, integer_chunk, last_before
 from signalbox.operators.questions import filter_added_dates
@@ -23,6 +23,13 @@ def with_seconds(stop_times: DataFrame) -> DataFrame:
     return stop_times.select("*", F.inline(F.array(seconds)))
 
 
+def with_passenger_times(stop_times: DataFrame) -> DataFrame:
+    """Add ``arrives`` and ``departs`` where they are valid and passengers may get off or on."""
+    return with_seconds(stop_times).withColumns(
+        {"arrives": F.when(may_alight(), F.col("arrives")), "departs": F.when(may_board(), F.col("departs"))}
+    )
+
+
 def with_station(
     rows: DataFrame, stops: DataFrame, how: str = "inner", stop: str = "stop_id", name: str = "station_id"
 ) -> DataFrame:

@@ -7,6 +7,8 @@ A check takes either the cleaned records of deliveries (see ``sources.feed_csv``
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,42 +19,47 @@ from signalbox.sources.feed_csv import per_table, text_value, typed_value
 
 Checked = DataFrame | Mapping[str, DataFrame]
 ValueOf = Callable[[str], Column]
+Fact = Callable[[Table, ValueOf], Column]
 
 DELIVERY = ("delivery_id",)
 
-_KEY = ("key_first", "key_second")
-
 
 def _tables_in(data: Checked) -> list[Table]:
     return [TABLES[name] for name in (FEED_TABLES if isinstance(data, DataFrame) else data)]
 
 
-def _facts(
-    data: Checked, scope: Sequence[str], tables: Iterable[Table], build: Callable[[Table, ValueOf], Column]
-) -> DataFrame:
-    """One ``fact`` per row of the given tables, so that a single aggregate can check them all."""
-    tables = list(tables)
+def _facts(data: Checked, scope: Sequence[str], tables: Sequence[Table], **facts: Fact) -> DataFrame:
+    """The same few facts about every row of the given tables, so that a single aggregate can check them all."""
     if isinstance(data, DataFrame):
-        fact = per_table(lambda table: build(table, lambda column: typed_value(table, column)), tables)
+
+        def of_any_table(fact: Fact) -> Column:
+            return per_table(lambda table: fact(table, partial(typed_value, table)), tables)
+
         wanted = data.where(F.col("table_name").isin([table.name for table in tables]))
-        return wanted.select(*scope, "table_name", fact.alias("fact"))
+        return wanted.select(*scope, "table_name", *(of_any_table(fact).alias(name) for name, fact in facts.items()))
     return union_all(
-        data[table.name].select(*scope, F.lit(table.name).alias("table_name"), build(table, F.col).alias("fact"))
+        data[table.name].select(
+            *scope,
+            F.lit(table.name).alias("table_name"),
+            *(fact(table, F.col).alias(name) for name, fact in facts.items()),
+        )
         for table in tables
     )
 
 
-def _key_parts(table: Table, value: ValueOf) -> list[Column]:
-    parts = [value(column).cast("string") for column in table.key] + [F.lit("")] * len(_KEY)
-    return [part.alias(name) for part, name in zip(parts, _KEY)]
+def _key_part(index: int, table: Table, value: ValueOf) -> Column:
+    part = value(table.key[index]) if index < len(table.key) else F.lit("" if table.key else None)
+    return part.cast("string")
+
+
+_KEY = {"key_first": partial(_key_part, 0), "key_second": partial(_key_part, 1)}
 
 
 def primary_key_violations(data: Checked, scope: Sequence[str] = DELIVERY) -> DataFrame:
     """Every complete primary key held by several records. ``key_second`` is '' for a one-column key."""
-    keyed = [table for table in _tables_in(data) if table.key]
-    facts = _facts(data, scope, keyed, lambda table, value: F.array(F.struct(*_key_parts(table, value))))
-    keys = filter_not_null(facts.select(*scope, "table_name", F.inline("fact")), *_KEY)
-    return count_by(keys, keys.columns, "nb_records").where("nb_records > 1")
+    keys = _facts(data, scope, _tables_in(data), **_KEY)
+    nb_complete = F.expr("count(key_first, key_second) AS nb_records")
+    return keys.groupBy(keys.columns).agg(nb_complete).where("nb_records > 1")
 
 
 def not_null_violations(data: Checked, scope: Sequence[str] = DELIVERY) -> DataFrame:
@@ -62,12 +69,12 @@ def not_null_violations(data: Checked, scope: Sequence[str] = DELIVERY) -> DataF
         return F.concat_ws(",", *(F.when(value(column).isNull(), column) for column in table.required))
 
     file = [*scope, "table_name"]
-    # A file has at most a few hundred combinations of null columns, however many records it holds.
-    combinations = count_by(_facts(data, scope, _tables_in(data), null_columns), [*file, "fact"], "weight")
+    # A file has at most a thousand combinations of null columns, however many records it holds.
+    combinations = count_by(_facts(data, scope, _tables_in(data), nulls=null_columns), [*file, "nulls"], "weight")
     return (
         combinations.withColumn("nb_records", F.sum("weight").over(Window.partitionBy(file)))
-        .where(F.col("fact") != "")
-        .withColumn("column_name", F.explode(F.split("fact", ",")))
+        .where(F.col("nulls") != "")
+        .withColumn("column_name", F.explode(F.split("nulls", ",")))
         .groupBy(*file, "column_name")
         .agg(F.sum("weight").alias("nb_nulls"), F.max("nb_records").alias("nb_records"))
     )
@@ -76,19 +83,14 @@ def not_null_violations(data: Checked, scope: Sequence[str] = DELIVERY) -> DataF
 def check_files(data: Checked, scope: Sequence[str] = DELIVERY) -> DataFrame:
     """Per table with records: ``nb_records``, and the ``fault`` that forbids loading it, if any."""
 
-    def key_and_gaps(table: Table, value: ValueOf) -> Column:
-        nulls = F.array(*(value(column).isNull() for column in table.required))
-        return F.array(F.struct(*_key_parts(table, value), F.array_contains(nulls, True).alias("incomplete")))
+    def lacks_value(table: Table, value: ValueOf) -> Column:
+        return reduce(or_, (value(column).isNull() for column in table.required), F.lit(False))
 
     file = [*scope, "table_name"]
-    has_key = F.col("table_name").isin([table.name for table in TABLES.values() if table.key])
-    fault = F.when(F.max("incomplete"), "missing_value").when(has_key & (F.max("weight") > 1), "repeated_key")
-    keys = _facts(data, scope, _tables_in(data), key_and_gaps).select(*file, F.inline("fact"))
-    return (
-        count_by(keys, keys.columns, "weight")
-        .groupBy(file)
-        .agg(F.sum("weight").alias("nb_records"), fault.alias("fault"))
-    )
+    records = _facts(data, scope, _tables_in(data), incomplete=lacks_value)
+    repeats = primary_key_violations(data, scope).select(*file, F.lit(True).alias("repeated"))
+    fault = F.when(F.max("incomplete"), "missing_value").when(F.max("repeated"), "repeated_key")
+    return union_all([records, repeats]).groupBy(file).agg(F.count("incomplete").alias("nb_records"), fault.alias("fault"))
 
 
 def cast_failures(records: DataFrame, scope: Sequence[str] = DELIVERY) -> DataFrame:
@@ -145,8 +147,8 @@ def foreign_key_violations(
         return F.array(*own_key, *pointers)
 
     involved = parents | {child for child, _, _ in checked}
-    facts = _facts(data, scope, (table for table in tables if table.name in involved), mentions)
-    mentioned = facts.select(*scope, F.col("table_name").alias("child_table"), F.inline("fact"))
+    facts = _facts(data, scope, [table for table in tables if table.name in involved], mentions=mentions)
+    mentioned = facts.select(*scope, F.col("table_name").alias("child_table"), F.inline("mentions"))
     counted = count_by(filter_not_null(mentioned, "key_value"), mentioned.columns, "nb_records")
     # Once counted, a value has one row for its parent and one for each key that points to it.
     same_value = Window.partitionBy("key_value", "parent_table", *scope)

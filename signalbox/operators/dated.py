@@ -7,20 +7,27 @@ expand them only inside the task that needs them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from signalbox.functions.codes import may_alight, may_board
+from signalbox.functions.codes import may_board
 from signalbox.functions.numbers import floor_div
 from signalbox.functions.times import DAY, HOUR, MINUTE, TIMETABLE_ZONE, service_day_start
-from signalbox.operators.calls import running_dates, with_seconds, with_station, with_trip
+from signalbox.operators import sweeps
+from signalbox.operators.calls import running_dates, with_passenger_times, with_seconds, with_station, with_trip
 from signalbox.operators.ordered import hot_group_rows
 from signalbox.operators.relational import count_by, filter_not_null, lookup
+from signalbox.operators.sweeps import PERIOD_DAYS
+from signalbox.sources.scratch import materialize, materialize_and_measure
+
+# Executors then need no copy of this package.
+cloudpickle.register_pickle_by_value(sweeps)
 
-# Dates are cut into periods of this many days, so that a set of a period's days fits in one integer.
-_PERIOD_DAYS = 63
 _OVERLAP_SLOT = 30 * MINUTE
 
 
@@ -92,15 +99,16 @@ def service_spans(departures: DataFrame) -> DataFrame:
     )
 
 
-def _day_sets(calendar_dates: DataFrame) -> DataFrame:
-    """Per service and ``period``, the set of ``days`` it runs on: bit n is n days after day number ``period``."""
+def _with_days(rows: DataFrame, calendar_dates: DataFrame) -> DataFrame:
+    """One row per ``period`` in which a row's service runs. Bit n of ``days`` is n days after day number ``period``."""
     day = F.unix_date("service_date")
-    return (
+    day_sets = (
         running_dates(calendar_dates)
-        .withColumn("bit", F.pmod(day, F.lit(_PERIOD_DAYS)))
+        .withColumn("bit", F.pmod(day, F.lit(PERIOD_DAYS)))
         .groupBy("service_id", (day - F.col("bit")).alias("period"))
         .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("days"))
     )
+    return lookup(rows, day_sets, "service_id", "inner")
 
 
 def _first_day(days: Column) -> Column:
@@ -108,116 +116,144 @@ def _first_day(days: Column) -> Column:
     return F.bit_count(days.bitwiseXOR(days - 1)) - 1
 
 
-def _each_day(rows: DataFrame) -> DataFrame:
-    """One row per member of each row's ``days``, with its ``bit``."""
-    bits = F.explode(F.sequence(F.lit(0), F.lit(_PERIOD_DAYS - 1)))
-    return rows.withColumn("bit", bits).where(F.bit_get("days", "bit") == 1)
+def _hot_groups(calls: DataFrame, group: Sequence[str]) -> DataFrame:
+    return count_by(calls, group, "nb_calls").where(F.col("nb_calls") > hot_group_rows(calls.sparkSession))
 
 
-def _daily_timelines(
-    events: DataFrame, sizes: DataFrame, group: Sequence[str], details: Sequence[str], weights: Sequence[str]
-) -> tuple[DataFrame, WindowSpec]:
-    """Expand events to their dates. Returns the rows, and the window of one group and day by ``second``.
+def _sum_by_day(calls: DataFrame) -> DataFrame:
+    """Reduce calls to one weighted row per day and second of arrival, and one per day and second of departure."""
+    kept = [column for column in calls.columns if column not in ("days", "arrives", "departs")]
+    single_days = ", ".join(f"{1 << bit}L" for bit in range(PERIOD_DAYS))
+    events = (
+        calls.selectExpr(*kept, "days", "posexplode(array(arrives, departs)) AS (leaves, second)")
+        .where("second IS NOT NULL")
+        .selectExpr("*", f"explode(array({single_days})) AS day")
+        .where("days & day != 0")
+    )
+    return count_by(events, [*kept, "day", "leaves", "second"], "weight").selectExpr(
+        *kept,
+        "day AS days",
+        "if(leaves = 0, second, NULL) AS arrives",
+        "if(leaves = 1, second, NULL) AS departs",
+        "weight",
+    )
 
-    ``events`` have a ``second``, a ``period`` and ``days``; ``weights`` add up when events are equal in the
-    ``details``. ``sizes`` counts the ``nb_calls`` behind the first column of the group. A quiet group is
-    shuffled with its bit sets and expanded afterwards. A hot one is expanded first, summed to one row per
-    second, and shuffled by day. Either way no task sorts an unbounded timeline.
+
+def _sweep_timelines(
+    calls: DataFrame,
+    hot_groups: DataFrame,
+    add_days: Callable[[DataFrame], DataFrame],
+    kernel: sweeps.Kernel,
+    results: Sequence[str],
+) -> DataFrame:
+    """Run a kernel of ``operators.sweeps`` over the dated calls of every group, giving a few rows per group.
+
+    ``add_days`` turns calls into the rows that the kernel reads. The calls of a quiet group are shuffled with
+    their bit sets. Those of a hot group are first summed per day and second, and then shuffled by day. So no
+    task receives an unbounded timeline.
     """
-    place = group[0]
-    hot = sizes.where(F.col("nb_calls") > hot_group_rows(events.sparkSession)).select(place, F.lit(True).alias("hot"))
-    single_days = F.lit([1 << bit for bit in range(_PERIOD_DAYS)]).cast("array<bigint>")
-    shard = F.explode(F.when(F.col("hot"), single_days).otherwise(F.array(F.lit(-1).cast("bigint"))))
-    summed = (
-        events.join(hot, place, "left")
-        .withColumn("shard", shard)
-        .withColumn("days", F.col("days").bitwiseAND(F.col("shard")))
-        .where("days != 0")
-        .groupBy(*group, "period", "shard", "days", "second", *details)
-        .agg(*(F.sum(weight).alias(weight) for weight in weights))
-    )
+    group = hot_groups.drop("nb_calls").columns
+    hot, nb_hot = materialize_and_measure(hot_groups, F.count("*"))
+    quiet = lookup(calls, hot, group, "left_anti") if nb_hot else calls
+    rows = add_days(quiet).selectExpr("*", "1L AS weight", "0L AS shard")
+    if nb_hot:
+        summed = _sum_by_day(add_days(lookup(calls, hot, group, "left_semi")))
+        rows = rows.unionByName(summed.withColumn("shard", F.col("days")))
+
+    timeline = [*group, "period", "shard"]
+    schema = StructType([*(rows.schema[key] for key in timeline), *(StructField(name, LongType()) for name in results)])
     # Leading with a hash lets the sort tell timelines apart without comparing their ids.
-    timelines = _each_day(summed.repartition(*group, "period", "shard")).withColumn(
-        "timeline", F.xxhash64(*group, "period", "bit")
+    return (
+        rows.repartition(*timeline)
+        .sortWithinPartitions(F.xxhash64(*timeline), *timeline)
+        .mapInArrow(partial(sweeps.sweep, keys=timeline, kernel=kernel), schema.toNullable())
     )
-    return timelines, Window.partitionBy("timeline", *group, "period", "shard", "bit").orderBy("second")
+
+
+def _totals(*columns: str) -> list[Column]:
+    return [F.sum(column).alias(column) for column in columns]
 
 
 def stop_headways(trips: DataFrame, calendar_dates: DataFrame, stop_times: DataFrame) -> DataFrame:
     """The waits between successive departures of a route and direction at each stop, within service dates."""
     line = ["stop_id", "route_id", "direction_id"]
-    calls = filter_not_null(stop_times, "stop_id")
-    departures = with_trip(_departures(calls), trips, "route_id", "direction_id", "service_id").select(
-        *line, "service_id", F.col("departs").alias("second"), F.lit(1).alias("weight")
-    )
-    timelines, by_time = _daily_timelines(
-        lookup(departures, _day_sets(calendar_dates), "service_id", "inner"),
-        count_by(calls, ["stop_id"], "nb_calls"),
-        group=line,
-        details=[],
-        weights=["weight"],
-    )
-    # Departures in the same second are one row, with gaps of zero between them.
-    zero_gap = F.when(F.col("weight") > 1, 0)
-    nb_gaps = F.count("gap") + F.sum(F.col("weight") - 1)
+
+    def on_lines(calls: DataFrame) -> DataFrame:
+        return with_trip(filter_not_null(calls, "stop_id"), trips, "route_id", "direction_id", "service_id")
+
+    def add_days(calls: DataFrame) -> DataFrame:
+        dated = _with_days(_departures(calls), calendar_dates)
+        return dated.selectExpr(*line, "period", "days", "bigint(NULL) AS arrives", "departs")
+
+    at_hot_stops = lookup(stop_times, materialize(_hot_groups(stop_times, ["stop_id"])), "stop_id", "left_semi")
+    hot_lines = _hot_groups(on_lines(at_hot_stops), line)
+    results = ["nb_gaps", "min_seconds", "total_seconds", "max_seconds"]
     return (
-        timelines.withColumn("gap", F.col("second") - F.lag("second").over(by_time))
+        _sweep_timelines(on_lines(stop_times), hot_lines, add_days, sweeps.headways, results)
+        .where("nb_gaps > 0")
         .groupBy(line)
         .agg(
-            nb_gaps.alias("nb_gaps"),
-            F.min(F.least("gap", zero_gap)).alias("min_seconds"),
-            F.try_divide(F.coalesce(F.sum("gap"), F.lit(0)), nb_gaps).alias("mean_seconds"),
-            F.max(F.greatest("gap", zero_gap)).alias("max_seconds"),
+            *_totals("nb_gaps"),
+            F.min("min_seconds").alias("min_seconds"),
+            (F.sum("total_seconds") / F.sum("nb_gaps")).alias("mean_seconds"),
+            F.max("max_seconds").alias("max_seconds"),
         )
-        .where("nb_gaps > 0")
     )
 
 
 def platform_occupancy(trips: DataFrame, calendar_dates: DataFrame, stop_times: DataFrame) -> DataFrame:
     """The most trains that stand at each stop at one moment, and the earliest such moment.
 
-    A train occupies the stop from its arrival to its departure, both included. Visits are cut at
-    midnight, so that every calendar day can be swept on its own.
+    A train occupies the stop from its arrival to its departure, both included. Visits are cut at midnight, so
+    that each calendar day can be swept on its own; one carried over from the day before arrives at second -1.
     """
-    calls = filter_not_null(stop_times, "stop_id")
-    visits = with_trip(with_seconds(calls).where("arrives <= departs"), trips, "service_id")
-    later, start, end = F.col("days_later"), F.col("start"), F.col("end")
-    pieces = (
-        lookup(visits, _day_sets(calendar_dates), "service_id", "inner")
-        .withColumn("days_later", F.explode(F.expr(f"sequence(int(arrives div {DAY}), int(departs div {DAY}))")))
-        .withColumns({"start": F.col("arrives") - later * DAY, "end": F.col("departs") - later * DAY + 1})
-    )
-    # Moving a set of days forward pushes its last days into the next period.
-    moved = F.expr(
-        f"""stack(2,
-            period, shiftleft(days, days_later) & {(1 << _PERIOD_DAYS) - 1},
-            period + {_PERIOD_DAYS}, shiftright(days, {_PERIOD_DAYS} - days_later))"""
-    )
-    steps = F.stack(
-        F.lit(2),
-        *(F.greatest(start, F.lit(0)), F.lit(1), (start >= 0).cast("int")),
-        *(F.least(end, F.lit(DAY)), F.lit(-1), F.lit(0)),
-    )
-    events = (
-        pieces.select("stop_id", "start", "end", moved.alias("period", "days"))
-        .where("days != 0")
-        .select("stop_id", "period", "days", steps.alias("second", "change", "nb_visits"))
-    )
-    timelines, by_time = _daily_timelines(
-        events, count_by(calls, ["stop_id"], "nb_calls"), ["stop_id"], details=[], weights=["change", "nb_visits"]
+
+    def add_days(calls: DataFrame) -> DataFrame:
+        timed = with_seconds(calls).where("arrives <= departs")
+        visits = _with_days(with_trip(timed, trips, "service_id"), calendar_dates)
+        pieces = visits.selectExpr("*", f"explode(sequence(int(arrives div {DAY}), int(departs div {DAY}))) AS later")
+        # Moving a set of days forward pushes its last days into the next period.
+        return pieces.selectExpr(
+            "stop_id",
+            f"greatest(arrives - later * {DAY}, -1) AS arrives",
+            f"least(departs - later * {DAY}, {DAY - 1}) AS departs",
+            f"""stack(2,
+                period, shiftleft(days, later) & {(1 << PERIOD_DAYS) - 1},
+                period + {PERIOD_DAYS}, shiftright(days, {PERIOD_DAYS} - later)) AS (period, days)""",
+        ).where("days != 0")
+
+    at_stops = filter_not_null(stop_times, "stop_id")
+    results = ["nb_visits", "peak_trains", "peak_offset"]
+    moment = F.col("period").cast("bigint") * DAY + F.col("peak_offset")
+    first_peak = F.min(F.struct(-F.col("peak_trains"), moment.alias("moment")))["moment"]
+    return (
+        _sweep_timelines(at_stops, _hot_groups(at_stops, ["stop_id"]), add_days, sweeps.occupancy, results)
+        .groupBy("stop_id")
+        .agg(
+            *_totals("nb_visits"),
+            F.max("peak_trains").alias("peak_trains"),
+            F.date_from_unix_date(floor_div(first_peak, DAY).cast("int")).alias("peak_date"),
+            F.pmod(first_peak, F.lit(DAY)).alias("peak_second"),
+        )
     )
-    moment = (F.col("period") + F.col("bit")).cast("bigint") * DAY + F.col("second")
-    levels = (
-        timelines.withColumn("nb_trains", F.sum("change").over(by_time))
-        .groupBy("stop_id", "nb_trains")
-        .agg(F.sum("nb_visits").alias("nb_visits"), F.min(moment).alias("first_reached"))
+
+
+def _own_departures(calls: DataFrame, min_wait: int, max_wait: int) -> DataFrame:
+    """For trips that come back to a station: ``nb_own``, their own departures within reach of each arrival."""
+    visit = ["trip_id", "station_id"]
+    revisits = lookup(calls, count_by(calls, visit, "nb_calls").where("nb_calls > 1"), visit, "left_semi")
+    by_time = Window.partitionBy(visit).orderBy("second")
+    too_early, in_time = (
+        F.coalesce(F.sum("nb_departures").over(by_time.rangeBetween(Window.unboundedPreceding, wait)), F.lit(0))
+        for wait in (min_wait - 1, max_wait)
     )
-    peak = F.max_by("first_reached", "nb_trains")
-    return levels.groupBy("stop_id").agg(
-        F.sum("nb_visits").alias("nb_visits"),
-        F.max("nb_trains").alias("peak_trains"),
-        F.date_from_unix_date(floor_div(peak, DAY).cast("int")).alias("peak_date"),
-        F.pmod(peak, F.lit(DAY)).alias("peak_second"),
+    return (
+        with_passenger_times(revisits)
+        .selectExpr(*visit, "posexplode(array(arrives, departs)) AS (leaves, second)")
+        .where("second IS NOT NULL")
+        .groupBy(*visit, "second")
+        .agg(F.sum("leaves").alias("nb_departures"))
+        .select(*visit, F.col("second").alias("arrives"), (in_time - too_early).alias("nb_own"))
     )
 
 
@@ -234,46 +270,23 @@ def onward_connections(
     Arrivals and departures are never paired. The departures within reach of an arrival are the difference
     of two running counts, less those of its own trip.
     """
-
-    def departures_within_reach(by_time: WindowSpec) -> Column:
-        def up_to(seconds: int) -> Column:
-            running = F.sum("nb_departures").over(by_time.rangeBetween(Window.unboundedPreceding, seconds))
-            return F.coalesce(running, F.lit(0))
-
-        return up_to(max_wait) - up_to(min_wait - 1)
-
-    moves = F.stack(
-        F.lit(2),
-        *(F.when(may_alight(), F.col("arrives")), F.lit(1), F.lit(0)),
-        *(F.when(may_board(), F.col("departs")), F.lit(0), F.lit(1)),
-    )
-    weights = ["nb_arrivals", "nb_departures"]
-    per_trip = (
-        with_station(with_seconds(stop_times), stops)
-        .select("trip_id", "station_id", moves.alias("second", *weights))
-        .where("second IS NOT NULL")
-        .groupBy("trip_id", "station_id", "second")
-        .agg(*(F.sum(weight).alias(weight) for weight in weights))
-        .withColumn("nb_own", departures_within_reach(Window.partitionBy("trip_id", "station_id").orderBy("second")))
-    )
-    sizes = with_station(count_by(stop_times, ["stop_id"], "nb_calls"), stops)
-    timelines, by_time = _daily_timelines(
-        lookup(with_trip(per_trip, trips, "service_id"), _day_sets(calendar_dates), "service_id", "inner"),
-        sizes.groupBy("station_id").agg(F.sum("nb_calls").alias("nb_calls")),
-        group=["station_id"],
-        details=["nb_own"],
-        weights=weights,
-    )
-    nb_arrivals, nb_met = F.col("nb_arrivals"), F.col("nb_met")
+    at_stations = with_station(stop_times, stops)
+    own_departures = materialize(_own_departures(at_stations, min_wait, max_wait).where("nb_own > 0"))
+
+    def add_days(calls: DataFrame) -> DataFrame:
+        waits_there = (F.col("departs") - F.col("arrives")).between(min_wait, max_wait).cast("bigint")
+        nb_own = F.coalesce("nb_own", waits_there, F.lit(0)).alias("nb_own")
+        counted = lookup(with_passenger_times(calls), own_departures, ["trip_id", "station_id", "arrives"])
+        dated = _with_days(with_trip(counted, trips, "service_id"), calendar_dates)
+        return dated.select("station_id", "period", "days", "arrives", "departs", nb_own)
+
+    kernel = partial(sweeps.connections, min_wait=min_wait, max_wait=max_wait)
+    results = ["nb_arrivals", "nb_connections", "nb_stranded"]
     return (
-        timelines.withColumn("nb_met", departures_within_reach(by_time) - F.col("nb_own"))
-        .where(nb_arrivals > 0)
+        _sweep_timelines(at_stations, _hot_groups(at_stations, ["station_id"]), add_days, kernel, results)
+        .where("nb_arrivals > 0")
         .groupBy("station_id")
-        .agg(
-            F.sum(nb_arrivals).alias("nb_arrivals"),
-            F.sum(nb_arrivals * nb_met).alias("nb_connections"),
-            F.sum(F.when(nb_met == 0, nb_arrivals).otherwise(0)).alias("nb_stranded"),
-        )
+        .agg(*_totals(*results))
     )
 
 
@@ -288,9 +301,8 @@ def block_overlaps(trips: DataFrame, calendar_dates: DataFrame, stop_times: Data
         .groupBy("trip_id")
         .agg(F.min(F.least("arrives", "departs")).alias("start"), F.max(F.greatest("arrives", "departs")).alias("end"))
         .where("start < end")
-        .join(filter_not_null(trips, "block_id"), "trip_id")
     )
-    duties = lookup(spans, _day_sets(calendar_dates), "service_id", "inner").select(
+    duties = _with_days(spans.join(filter_not_null(trips, "block_id"), "trip_id"), calendar_dates).select(
         "block_id", "period", F.struct("start", "trip_id", "end", "days").alias("duty")
     )
     first_slot, last_slot = (floor_div(time, _OVERLAP_SLOT) for time in (F.col("duty.start"), F.col("duty.end") - 1))

@@ -100,32 +100,31 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         # Plain steps always shrink the total change. Should a jump undo that, go on without jumps.
         extrapolating = extrapolating and total < last_total * damping
         mixture = _best_mixture(products) if extrapolating else [1.0]
-        mixed = " + ".join(f"x{age} * {float(weight)!r}D" for age, weight in enumerate(mixture))
+        mixed = " + ".join(f"x[{age}] * {float(weight)!r}D" for age, weight in enumerate(mixture))
         values, last_total = steps.selectExpr("node", f"{mixed} AS value"), total
     return values.select("node", (F.col("value") / values.agg(F.sum("value")).scalar()).alias("score"))
 
 
 def _take_steps(links: DataFrame, values: DataFrame) -> tuple[DataFrame, np.ndarray, float, float]:
-    """Iterate, keeping every value from the newest, ``x0``, to the oldest.
+    """Iterate, keeping each node's values in the list ``x``, newest first.
 
     Also returns the inner products of the steps' changes, and the last step's total and largest relative change.
     """
-    ages = range(_STEPS_PER_PASS)
-    steps = values.selectExpr("node", "value AS x0", *(f"double(NULL) AS x{age + 1}" for age in ages))
-    next_values = [F.expr("1 + coalesce(sum(share * x0), 0) AS x0")]
-    next_values += [F.expr(f"sum(if(share IS NULL, x{age}, NULL)) AS x{age + 1}") for age in ages]
-    for _ in ages:
-        steps = lookup(links, steps, "node", "inner").groupBy(F.col("target").alias("node")).agg(*next_values)
-    steps = materialize(steps)
-
-    changes = [f"(x{age} - x{age + 1})" for age in ages]
-    products = ", ".join(f"sum({first} * {second})" for i, first in enumerate(changes) for second in changes[: i + 1])
-    triangle, total, largest = steps.selectExpr(
-        f"array({products})", f"sum(abs{changes[0]})", f"max(abs{changes[0]} / greatest(x0, 1))"
-    ).first()
-    lower = np.zeros((_STEPS_PER_PASS, _STEPS_PER_PASS))
-    lower[np.tril_indices(_STEPS_PER_PASS)] = [product or 0.0 for product in triangle]
-    return steps, lower + np.tril(lower, -1).T, total or 0.0, largest or 0.0
+    steps = values.select("node", F.array("value").alias("x"))
+    next_values = F.expr("array_prepend(first(if(share IS NULL, x, NULL), true), 1 + nvl(sum(share * x[0]), 0)) AS x")
+    for _ in range(_STEPS_PER_PASS):
+        steps = lookup(links, steps, "node", "inner").groupBy(F.expr("target AS node")).agg(next_values)
+
+    changes = [f"(x[{age}] - x[{age + 1}])" for age in range(_STEPS_PER_PASS)]
+    rows, columns = np.tril_indices(_STEPS_PER_PASS)
+    measures = [f"sum(abs{changes[0]})", f"max(abs{changes[0]} / greatest(x[0], 1))"]
+    measures += [f"sum({changes[row]} * {changes[column]})" for row, column in zip(rows, columns)]
+    steps, measured = materialize_and_measure(steps, F.expr(f"array({', '.join(measures)})"))
+
+    total, largest, *triangle = (value or 0.0 for value in measured)
+    products = np.empty((_STEPS_PER_PASS, _STEPS_PER_PASS))
+    products[rows, columns] = products[columns, rows] = triangle
+    return steps, products, total, largest
 
 
 def _best_mixture(products: np.ndarray) -> np.ndarray:

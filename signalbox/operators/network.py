@@ -123,20 +123,18 @@ def _least_costs(origins: DataFrame, ride: Callable[[DataFrame], DataFrame]) ->
     return best
 
 
+def _permissions() -> list[Column]:
+    return [may_board().alias("boards"), may_alight().alias("alights")]
+
+
 def calls_on_date(
     stop_times: DataFrame, stops: DataFrame, trips: DataFrame, calendar_dates: DataFrame, date: str
 ) -> DataFrame:
-    """The calls at stations on one ``YYYYMMDD`` date. ``departs`` and ``arrives`` are null where unusable."""
+    """The calls at stations on one ``YYYYMMDD`` date. ``boards`` and ``alights`` tell what passengers may do."""
     services = filter_added_dates(calendar_dates).where(F.col("date") == date)
     running = lookup(stop_times, lookup(trips, services, "service_id", "left_semi"), "trip_id", "left_semi")
-    return with_station(with_seconds(running), stops).select(
-        "trip_id",
-        "stop_sequence",
-        "stop_id",
-        "station_id",
-        F.when(may_board(), F.col("departs")).alias("departs"),
-        F.when(may_alight(), F.col("arrives")).alias("arrives"),
-    )
+    calls = with_station(with_seconds(running), stops)
+    return calls.select("trip_id", "stop_sequence", "stop_id", "station_id", "arrives", "departs", *_permissions())
 
 
 def earliest_arrivals(
@@ -151,12 +149,12 @@ def earliest_arrivals(
 
     # The cost of a station is the time from which one can leave it again.
     def ride(frontier: DataFrame) -> DataFrame:
-        boarding = F.when(F.col("departs") >= F.col("cost"), F.col("departs"))
+        catchable = F.expr("boards AND departs >= cost")
         marked = lookup(calls, frontier, "station_id")
-        boarded_trips = marked.where("departs >= cost").select("trip_id")
+        boarded_trips = lookup(marked, marked.where(catchable).select("trip_id"), "trip_id", "left_semi")
         return (
-            along_trip.scan(lookup(marked, boarded_trips, "trip_id", "left_semi"), boarded=min_before(boarding))
-            .where("arrives >= boarded")
+            along_trip.scan(boarded_trips, boarded=min_before(F.when(catchable, F.col("departs"))))
+            .where("alights AND arrives >= boarded")
             .select("station_id", F.col("arrives") + change_seconds)
         )
 
@@ -167,11 +165,7 @@ def earliest_arrivals(
 
 def fewest_rides(stop_times: DataFrame, stops: DataFrame, origins: DataFrame) -> DataFrame:
     """The least number of trains from the ``origins`` to each served station, null if there is no way."""
-    calls = materialize(
-        with_station(stop_times, stops).select(
-            "trip_id", "stop_sequence", "station_id", may_board().alias("boards"), may_alight().alias("alights")
-        )
-    )
+    calls = materialize(with_station(stop_times, stops).select("trip_id", "stop_sequence", "station_id", *_permissions()))
 
     def ride(frontier: DataFrame) -> DataFrame:
         boarded = (

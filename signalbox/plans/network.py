@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from signalbox.functions.times import HOUR
-from signalbox.operators import network
+from signalbox.operators import journeys, network
 from signalbox.sources.tables import read_table, read_tables
 
 # The day on which journeys are planned unless another is named: an ordinary Wednesday.
@@ -26,6 +26,12 @@ def earliest_arrivals(
     return network.earliest_arrivals(calls, network.main_hub(stop_times, stops), start_seconds)
 
 
+def journey_options(spark: SparkSession, location: str, date: str = TRAVEL_DATE) -> DataFrame:
+    """The best journeys between all stations on one day, trading departure, arrival and changes."""
+    *timetable, transfers = read_tables(spark, location, "stop_times", "stops", "trips", "calendar_dates", "transfers")
+    return journeys.journey_options(network.calls_on_date(*timetable, date), transfers)
+
+
 def fewest_rides(spark: SparkSession, location: str) -> DataFrame:
     """The number of trains needed from the main hub to each station, exposing those out of reach."""
     stop_times, stops = read_tables(spark, location, "stop_times", "stops")

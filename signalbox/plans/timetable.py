@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalbox.jobs.derived import store_dated_departures
 from signalbox.operators import dated, timetable
 from signalbox.sources.store import open_store
-from signalbox.sources.tables import read_tables
+from signalbox.sources.tables import read_tables, spread
 
 _DATED_CALLS = ("trips", "calendar_dates", "stop_times")
 
@@ -54,7 +54,8 @@ def dated_peak_hours(spark: SparkSession, location: str) -> DataFrame:
 
 def dated_departures(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store every real departure instant, and give each station's first and last per service date."""
-    departures = dated.dated_departures(*read_tables(spark, location, *_DATED_CALLS, "stops"))
+    trips, calendar_dates, stop_times, stops = read_tables(spark, location, *_DATED_CALLS, "stops")
+    departures = dated.dated_departures(trips, calendar_dates, spread(stop_times), stops)
     return dated.service_spans(store_dated_departures(open_store(spark, output), departures))
 
 

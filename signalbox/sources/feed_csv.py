@@ -21,10 +21,10 @@ from signalbox.schemas import FEED_TABLES, Table
 
 VALUE_COLUMNS = [f"value_{index}" for index in range(max(len(t.columns) for t in FEED_TABLES.values()))]
 
-# A quote opens a field only at its start. Possessive repeats keep long texts from exhausting the stack.
-INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{INSIDE_QUOTES}"|"|\r(?!\n))++'
-_FIELD = rf'\G("{INSIDE_QUOTES}"|[^,]*+),'
+# A quote opens a field only at its start. Groups repeat possessively, so long texts cannot exhaust the stack.
+INSIDE_QUOTES = r'[^"]*(?:""[^"]*)*+'
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n])"{INSIDE_QUOTES}"|"|\r(?!\n))++'
+_FIELD = rf'\G("{INSIDE_QUOTES}"|[^,]*),'
 
 
 def split_records(text: Column) -> Column:
@@ -81,13 +81,12 @@ def _header() -> Column:
 
 
 def align_columns(records: DataFrame) -> DataFrame:
-    """Split each ``record`` and put its fields in schema order, by the header ``positions`` of its file.
+    """Put the ``fields`` of each record in schema order, by the header ``positions`` of its file.
 
     A column is null if its position is negative or beyond the end of a short record.
     """
-    fields = records.withColumn("record", split_fields(F.col("record")))
-    values = [f"get(record, get(positions, {index})) AS {name}" for index, name in enumerate(VALUE_COLUMNS)]
-    return fields.selectExpr("*", *values).drop("record", "positions")
+    values = [f"get(fields, get(positions, {index})) AS {name}" for index, name in enumerate(VALUE_COLUMNS)]
+    return records.selectExpr("*", *values).drop("fields", "positions")
 
 
 def clean_strings(rows: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
@@ -119,7 +118,8 @@ def raw_records(feed_files: DataFrame, tables: Iterable[Table] = FEED_TABLES.val
         "positions",
         F.posexplode(split_records(F.col("text"))).alias("record_no", "record"),
     )
-    return align_columns(records.where("record_no > 0").drop("record_no"))
+    body = records.where("record_no > 0").withColumn("fields", split_fields(F.col("record")))
+    return align_columns(body.drop("record_no", "record"))
 
 
 def feed_records(feed_files: DataFrame, tables: Iterable[Table] = FEED_TABLES.values()) -> DataFrame:

@@ -1,14 +1,16 @@
 """GTFS files in a folder, read in parallel however large they are.
 
-Spark's CSV reader allows quoted line breaks only by reading each file in one task. Here a file is read as
-lines, split by split, and the lines of the few records that span several are joined afterwards. A
-``<table>.txt`` may also be a folder of parts that all start with the same header.
+Spark's CSV reader allows quoted line breaks only by reading each file in one task. So a quick scan first
+looks for them. Most files have none and go to that reader, split by split. The others are read as lines, and
+the lines of a record are joined afterwards. A ``<table>.txt`` may also be a folder of parts that all start
+with the same header.
 """
 
 from __future__ import annotations
 
 import csv
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,14 @@ from pyspark.sql.types import StructType
 from signalbox.functions.text import BYTE_ORDER_MARK
 from signalbox.operators.ordered import Ordering, sum_before
 from signalbox.schemas import Table
-from signalbox.sources.feed_csv import INSIDE_QUOTES, align_columns, cast_to_schema, clean_strings, split_records
+from signalbox.sources.feed_csv import (
+    INSIDE_QUOTES,
+    align_columns,
+    cast_to_schema,
+    clean_strings,
+    split_fields,
+    split_records,
+)
 from signalbox.sources.files import Folder, literal_path
 from signalbox.sources.scratch import materialize
 from signalbox.sources.store import empty_table
@@ -38,26 +47,26 @@ def scan_optional_file(spark: SparkSession, feed_dir: str, table: Table) -> Data
 
 def read_feed_file(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The typed rows of a headed UTF-8 CSV file, cleaned exactly like those of a delivery."""
-    lines = spark.read.text(literal_path(path), lineSep="\n").select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
+    lines = spark.read.text(literal_path(path), lineSep="\n").selectExpr(
+        "value AS line", "_metadata.file_name AS file", "_metadata.file_block_start AS split"
     )
     header = _first_line(lines)
     names = next(csv.reader([header]), [])
-    positions = [names.index(column) if column in names else -1 for column in table.columns]
     is_header = F.col("line").isin([mark + header + end for mark in ("", BYTE_ORDER_MARK) for end in ("", "\r")])
-    texts = lines.where(~is_header) if _lines_are_records(lines, is_header) else _join_lines(lines, is_header)
-    records = texts.select(
-        F.lit(table.name).alias("table_name"),
-        F.lit(positions).alias("positions"),
-        F.explode(split_records(F.concat("line", F.lit("\n")))).alias("record"),
-    )
-    return cast_to_schema(clean_strings(align_columns(records)), table)
+    if names and _is_plain(lines, is_header):
+        records = _read_plain(spark, path, names)
+    else:
+        texts = _join_lines(lines, is_header)
+        records = texts.select(F.explode(split_records(F.concat("line", F.lit("\n")))).alias("record"))
+        records = records.select(split_fields(F.col("record")).alias("fields"))
+
+    positions = [names.index(column) if column in names else -1 for column in table.columns]
+    described = records.withColumns({"table_name": F.lit(table.name), "positions": F.lit(positions)})
+    return cast_to_schema(clean_strings(align_columns(described)), table)
 
 
 def _has_text() -> Column:
-    return ~F.col("line").isin("", "\r")
+    return ~F.col("line").isin("", "\r", BYTE_ORDER_MARK, BYTE_ORDER_MARK + "\r")
 
 
 def _flips_quoting() -> Column:
@@ -72,12 +81,24 @@ def _first_line(lines: DataFrame) -> str:
     return first.line.removeprefix(BYTE_ORDER_MARK).removesuffix("\r") if first else ""
 
 
-def _lines_are_records(lines: DataFrame, is_header: Column) -> bool:
-    """Whether line order is irrelevant: no field spans lines, and each file holds the header just once."""
-    per_file = lines.groupBy("file").agg(
-        F.count_if(_flips_quoting()).alias("nb_flips"), F.count_if(is_header).alias("nb_headers")
-    )
-    return per_file.where("nb_flips > 0 OR nb_headers != 1").isEmpty()
+def _is_plain(lines: DataFrame, is_header: Column) -> bool:
+    """Whether every part has the header and Spark's reader would take each line for one record.
+
+    Besides breaking at quoted line ends, it breaks at a lone carriage return and skips lines of only spaces.
+    """
+    line = F.col("line")
+    is_blank = (line < "!") & line.rlike(r"\A[\x00-\x20]+\z")
+    has_inner_return = line.contains("\r") & (F.instr(line, "\r") < F.length(line))
+    is_odd = F.when(_has_text(), _flips_quoting() | is_blank | has_inner_return).otherwise(line.contains(BYTE_ORDER_MARK))
+    per_file = lines.groupBy("file").agg(F.max(is_odd).alias("has_odd_line"), F.max(is_header).alias("has_header"))
+    return per_file.where("has_odd_line OR NOT has_header").isEmpty()
+
+
+def _read_plain(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    columns = [f"field_{index}" for index in range(len(names))]
+    schema = ", ".join(f"{column} string" for column in columns)
+    rows = spark.read.csv(literal_path(path), schema, header=True, escape='"')
+    return rows.select(F.array(*columns).alias("fields"))
 
 
 def _join_lines(lines: DataFrame, is_header: Column) -> DataFrame:
@@ -86,9 +107,7 @@ def _join_lines(lines: DataFrame, is_header: Column) -> DataFrame:
     A line starts inside a quoted field if an odd number of the lines before it flip the quoting.
     """
     # Split boundaries and line numbers may differ between two scans, so they are fixed first.
-    numbered = materialize(
-        lines.withColumns({"line_no": F.monotonically_increasing_id(), "flips": _flips_quoting()})
-    )
+    numbered = materialize(lines.withColumns({"line_no": F.monotonically_increasing_id(), "flips": _flips_quoting()}))
     scanned = (
         Ordering(["file"], ["split", "line_no"], chunk=F.col("split"))
         .scan(

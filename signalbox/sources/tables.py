@@ -22,9 +22,9 @@ _ALERT_DETAILS = {
 
 
 def spread(scanned: DataFrame) -> DataFrame:
-    """Deal out the rows of a scan that has fewer splits than there are cores. Large inputs stay put."""
+    """Deal out the rows of a scan that would leave half the cores idle. Large inputs stay put."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() * 2 <= cores else scanned
 
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import csv
+import heapq
 import io
 import json
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 from datetime import date, datetime, timedelta
 from functools import cache
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
+from operator import itemgetter, le
 from typing import NamedTuple
 
 import numpy as np
@@ -501,10 +504,14 @@ def rides(location: str) -> list[tuple[Call, Call]]:
     return [(on, off) for on, off in pairs if on.boards and off.alights and None not in (on.station, off.station)]
 
 
-def timed_rides(location: str, day: str) -> list[tuple[Call, Call]]:
+def running_trips(location: str, day: str = "20260114") -> set[str]:
     dates = load_rows(location, "calendar_dates")
     services = {row["service_id"] for row in dates if (row["date"], row["exception_type"]) == (day, 1)}
-    running = {trip["trip_id"] for trip in load_rows(location, "trips") if trip["service_id"] in services}
+    return {trip["trip_id"] for trip in load_rows(location, "trips") if trip["service_id"] in services}
+
+
+def timed_rides(location: str) -> list[tuple[Call, Call]]:
+    running = running_trips(location)
     timed = [(on, off) for on, off in rides(location) if on.trip in running and None not in (on.departs, off.arrives)]
     return [(on, off) for on, off in timed if on.departs <= off.arrives]
 
@@ -516,7 +523,7 @@ def _hub(location: str) -> list[str]:
 
 @query
 def earliest_arrivals(location):
-    hub, usable = _hub(location), timed_rides(location, "20260114")
+    hub, usable = _hub(location), timed_rides(location)
     best, before = dict.fromkeys(hub, 28800), None
     while best != before:
         before = dict(best)
@@ -526,6 +533,51 @@ def earliest_arrivals(location):
     return best.items()
 
 
+def _cost_of_changing(rules: dict[tuple, list[dict]], off: Call, on: Call) -> int | None:
+    """0 for staying seated from one call to another, 1 for changing, or None if there is no way."""
+    applicable = [((-1, 0), 300 if off.station == on.station else math.inf, True)]
+    for trips, start, end in product([(None, None), (off.trip, on.trip)], {off.stop, off.station}, {on.stop, on.station}):
+        for rule in rules.get((*trips, start, end), []):
+            kind, stated = rule["transfer_type"], rule["min_transfer_time"]
+            seconds = {3: math.inf, 4: 0}.get(kind, (0 if kind == 1 else 300) if stated is None else max(stated, 0))
+            rank = (trips[0] is not None, (start == off.stop) + (end == on.stop))
+            applicable.append((rank, seconds, kind != 4 or trips[0] is None))
+    _, seconds, is_change = max(applicable)
+    in_time = on.departs >= off.arrives + seconds
+    return int(is_change) if in_time and (not is_change or (off.alights and on.boards)) else None
+
+
+@query
+def journey_options(location):
+    running = running_trips(location)
+    trips = {t: [c for c in calls if c.station is not None] for t, calls in trip_calls(location).items() if t in running}
+    departures = [call for calls in trips.values() for call in calls if call.departs is not None]
+    rules = grouped(load_rows(location, "transfers"), itemgetter("from_trip_id", "to_trip_id", "from_stop_id", "to_stop_id"))
+
+    @cache
+    def onward(off: Call) -> list[tuple[int, Call]]:
+        return [(cost, on) for on in departures if (cost := _cost_of_changing(rules, off, on)) is not None]
+
+    journeys = defaultdict(set)
+    for first in (call for call in departures if call.boards):
+        queue, seen = [(0, first)], set()
+        while queue:
+            nb_changes, on = heapq.heappop(queue)
+            for off in trips[on.trip]:
+                if off not in seen and off.sequence > on.sequence and off.arrives is not None and off.arrives >= on.departs:
+                    seen.add(off)
+                    if off.alights and off.station != first.station:
+                        journeys[first.station, off.station].add((-first.departs, off.arrives, nb_changes))
+                    for cost, following in onward(off):
+                        heapq.heappush(queue, (nb_changes + cost, following))
+    for ends, options in journeys.items():
+        best = []
+        for option in sorted(options):
+            if not any(all(map(le, rival, option)) for rival in best):
+                best.append(option)
+                yield *ends, -option[0], *option[1:]
+
+
 @query
 def fewest_rides(location):
     links = {(on.station, off.station) for on, off in rides(location)}

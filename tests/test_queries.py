@@ -23,10 +23,12 @@ def expected_rows(name: str, location: str):
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_result_on_the_sample_railway(spark, sample, name):
-    expected = expected_rows(name, sample)
+def test_result_on_the_sample_railway(spark, sample, tiny, name):
+    # Searching all journeys by brute force takes cubic time.
+    location = tiny if name == "journey_options" else sample
+    expected = expected_rows(name, location)
     assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, sample), expected)
+    assert_same_rows(QUERIES[name](spark, location), expected)
 
 
 @pytest.mark.parametrize("name", EXACT)
