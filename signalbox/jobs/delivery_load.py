@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ def load_deliveries(store: Store, feed_files: DataFrame, audit: bool = True) ->
             outcomes = change.append(LOAD_LOG, file_outcomes(feed_files, records))
             totals = _log_totals(outcomes)
             loaded = lookup(records, outcomes.where("status = 'loaded'"), _FILE, "left_semi")
-            tables = {name: cast_to_schema(loaded, FEED_TABLES[name]) for name, nb_rows in totals.items() if nb_rows}
+            tables = _typed_tables(loaded, totals)
             if audit and totals:
                 sound = lookup(records, outcomes.where("status = 'failed'"), "delivery_id", "left_anti")
                 tables[FOREIGN_KEY_AUDIT] = foreign_key_violations(sound)
@@ -76,6 +77,13 @@ def sound_deliveries(version: Version) -> DataFrame:
     return failures.where("nb = 0").select("delivery_id")
 
 
+def _typed_tables(records: DataFrame, totals: Mapping[str, int]) -> dict[str, DataFrame]:
+    """Split records by table. Minor tables are gathered, or every task would write a tiny file of each."""
+    tables = {name: cast_to_schema(records, FEED_TABLES[name]) for name, nb_rows in totals.items() if nb_rows}
+    minor = sum(totals.values()) / 4
+    return {name: rows.hint("rebalance") if totals[name] < minor else rows for name, rows in tables.items()}
+
+
 def _log_totals(outcomes: DataFrame) -> dict[str, int]:
     """Warn about missing and failed files, and return the rows to load per table."""
     totals: dict[str, int] = {}

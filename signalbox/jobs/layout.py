@@ -100,8 +100,10 @@ def lookup_report(version: Version, names: Sequence[str]) -> DataFrame:
     lookup = ["table_name", "lookup_column"]
     pairs = [(name, column) for name in names for column in LOOKUP_COLUMNS[name]]
     values = union_all(
-        version.read(name).select(F.lit(name), F.lit(column), F.col(column).cast("string")).toDF(*lookup, "value")
-        for name, column in pairs
+        version.read(name)
+        .select(F.lit(name).alias("table_name"), *(F.col(column).cast("string") for column in LOOKUP_COLUMNS[name]))
+        .unpivot("table_name", None, "lookup_column", "value")
+        for name in names
     )
     figures = (
         count_by(values, values.columns, "weight")

@@ -30,12 +30,14 @@ def stage_polls(change: Change, feed: Feed, polls: DataFrame) -> None:
     with cached(scanned.withColumn("body", F.when(~is_accepted(), F.col("body")))) as documents:
         if not documents.count():
             return
-        rows = {feed.header_table: snapshot_headers(documents)}
-        rows |= {detail.table: detail.flatten(documents) for detail in feed.details}
-        tables = {name: table.select(REALTIME_TABLES[name].columns) for name, table in rows.items()}
-        tables[feed.quarantine_table] = documents.where(~is_accepted()).select(
-            "poll_id", "fetched_at", F.col("status").alias("reason"), "body"
-        )
+        tables = {
+            detail.table: detail.flatten(documents).select(REALTIME_TABLES[detail.table].columns)
+            for detail in feed.details
+        }
+        rejected = documents.where(~is_accepted()).selectExpr("poll_id", "fetched_at", "status AS reason", "body")
+        # These have a row per poll at most, so they are gathered into few files.
+        tables[feed.header_table] = snapshot_headers(documents).hint("rebalance")
+        tables[feed.quarantine_table] = rejected.hint("rebalance")
         change.append_all(tables)
 
 

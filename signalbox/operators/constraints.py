@@ -6,7 +6,7 @@ A check takes either the cleaned records of deliveries (see ``sources.feed_csv``
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial, reduce
 from operator import or_
 
@@ -116,44 +116,69 @@ def cast_failures(records: DataFrame, scope: Sequence[str] = DELIVERY) -> DataFr
 
 
 def foreign_key_violations(
-    data: Checked, scope: Sequence[str] = DELIVERY, children: Iterable[str] = TABLES
+    data: Checked, scope: Sequence[str] = DELIVERY, children: Collection[str] = TABLES
 ) -> DataFrame:
     """Every value of a foreign key that no parent row has, with the number of records that hold it.
 
     It checks the keys of the tables named in ``children`` whose parent is part of ``data``. A key with a
     null part points nowhere and is no violation. The parts of a composite key are joined with '/'.
+
+    All keys are checked in one shuffle, without a join: each id is counted in its parent and in every child.
     """
     tables = _tables_in(data)
-    names = {table.name for table in tables}
-    checked = [
-        (table.name, columns, parent)
-        for table in tables
-        for columns, parent in table.foreign_keys.items()
-        if table.name in children and parent in names
-    ]
-    parents = {parent for _, _, parent in checked}
+    # Per parent, the columns that hold its key: first its own, then those of each child.
+    holders = {
+        parent.name: [(parent, parent.key)]
+        + [
+            (child, columns)
+            for child in tables
+            for columns, target in child.foreign_keys.items()
+            if target == parent.name and child.name in children
+        ]
+        for parent in tables
+    }
+    holders = {parent: held for parent, held in holders.items() if len(held) > 1}
+    if not holders:
+        raise ValueError("No foreign key links the given tables.")
 
     def mentions(table: Table, value: ValueOf) -> Column:
-        def mention(columns: Sequence[str], parent: str, child_column: str) -> Column:
+        def mention(parent: str, holder: int, columns: Sequence[str]) -> Column:
             parts = [part for column in columns for part in (F.lit("/"), value(column).cast("string"))]
-            return F.struct(
-                F.lit(child_column).alias("child_column"),
-                F.concat(*parts[1:]).alias("key_value"),
-                F.lit(parent).alias("parent_table"),
+            return F.struct(F.lit(parent), F.lit(holder), F.concat(*parts[1:]))
+
+        return F.array(
+            *(
+                mention(parent, holder, columns)
+                for parent, held in holders.items()
+                for holder, (owner, columns) in enumerate(held)
+                if owner is table
             )
+        )
+
+    def holder_names(parent: Table) -> Column:
+        return F.lit([[owner.name, ",".join(columns)] for owner, columns in holders[parent.name]])
 
-        own_key = [mention(table.key, table.name, "")] if table.name in parents else []
-        pointers = [mention(cols, parent, ",".join(cols)) for child, cols, parent in checked if child == table.name]
-        return F.array(*own_key, *pointers)
-
-    involved = parents | {child for child, _, _ in checked}
-    facts = _facts(data, scope, [table for table in tables if table.name in involved], mentions=mentions)
-    mentioned = facts.select(*scope, F.col("table_name").alias("child_table"), F.inline("mentions"))
-    counted = count_by(filter_not_null(mentioned, "key_value"), mentioned.columns, "nb_records")
-    # Once counted, a value has one row for its parent and one for each key that points to it.
-    same_value = Window.partitionBy("key_value", "parent_table", *scope)
-    has_parent = F.max(F.col("child_column") == "").over(same_value)
-    return counted.withColumn("has_parent", has_parent).where("NOT has_parent").drop("has_parent")
+    involved = [table for table in tables if any(owner is table for held in holders.values() for owner, _ in held)]
+    counts = ", ".join(f"count_if(holder = {holder})" for holder in range(max(map(len, holders.values()))))
+    child = F.get(per_table(holder_names, [TABLES[parent] for parent in holders]), "holder")
+    return (
+        _facts(data, scope, involved, mentions=mentions)
+        .select(*scope, F.inline("mentions").alias("table_name", "holder", "key_value"))
+        .where("key_value IS NOT NULL")
+        .groupBy(*scope, "table_name", "key_value")
+        .agg(F.expr(f"array({counts}) AS counts"))
+        .where("counts[0] = 0")
+        .select("*", F.posexplode("counts").alias("holder", "nb_records"))
+        .where("nb_records > 0")
+        .select(
+            *scope,
+            child[0].alias("child_table"),
+            child[1].alias("child_column"),
+            "key_value",
+            F.col("table_name").alias("parent_table"),
+            "nb_records",
+        )
+    )
 
 
 def first_violations(violations: DataFrame, sample: int = 10) -> DataFrame:

@@ -7,6 +7,8 @@ negative or large.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,16 +22,11 @@ from signalbox.functions.times import (
     service_day_start,
     service_seconds,
 )
-from signalbox.operators.calls import CONNECTION, planned_connections, running_dates, with_station, with_trip
+from signalbox.operators.calls import CONNECTION, planned_connections, running_dates, trip_order, with_station, with_trip
 from signalbox.operators.history import CALL, RUN
-from signalbox.operators.ordered import (
-    Ordering,
-    has_hot_group,
-    integer_chunk,
-    last_before,
-    summarize_with_quantiles,
-)
+from signalbox.operators.ordered import Ordering, integer_chunk, last_before, summarize_with_quantiles
 from signalbox.operators.relational import count_by, filter_not_null, greatest_row, lookup, union_all
+from signalbox.sources.scratch import materialize
 
 _REPORT_ORDER = ["fetched_at", "snapshot_id", "arrival_delay", "stop_id"]
 
@@ -219,18 +216,15 @@ def forecast_error_by_horizon(stop_updates: DataFrame, step_minutes: int = 10, l
 
 def propagate_delays(stop_updates: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Every timetabled call of each reported run, with the last delay reported at or before it."""
-    runs = _reports(stop_updates).select(RUN).distinct()
-    calls = lookup(stop_times.select("trip_id", "stop_sequence", "stop_id"), runs, "trip_id", "inner")
     report = F.struct(F.col("stop_sequence").alias("source_sequence"), F.col("arrival_delay").alias("delay_seconds"))
-    reports = final_reports(stop_updates).select(*CALL, report.alias("report"))
-    reported = calls.join(reports, CALL, "left")
-    chunk = integer_chunk("stop_sequence") if has_hot_group(stop_times, ["trip_id"]) else None
-    carried = Ordering(RUN, ["stop_sequence"], chunk).scan(reported, earlier=last_before(F.col("report")))
-    matched_runs = filter_not_null(reported, "report").select(RUN).distinct()
+    known = lookup(final_reports(stop_updates), stop_times, ["trip_id", "stop_sequence"], "left_semi")
+    reports = materialize(known.select(*CALL, report.alias("report")))
+    calls = lookup(stop_times, reports.select(RUN).distinct(), "trip_id", "inner").join(reports, CALL, "left")
     return (
-        lookup(carried, matched_runs, RUN, "left_semi")
-        .withColumn("known", F.coalesce("report", "earlier"))
-        .select(*CALL, "stop_id", "known.*")
+        replace(trip_order(stop_times), keys=RUN)
+        .scan(calls, earlier=last_before(F.col("report")))
+        .withColumn("last_known", F.coalesce("report", "earlier"))
+        .select(*CALL, "stop_id", "last_known.*")
     )
 
 

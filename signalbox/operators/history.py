@@ -46,7 +46,9 @@ def compact_stop_updates(stop_updates: DataFrame) -> DataFrame:
     order = ["fetched_at", "snapshot_id", *_CALL_STATE]
     updates = filter_not_null(stop_updates, *CALL)
     ordering = Ordering(CALL, order, time_slot("fetched_at", MINUTE)).fitted_to(updates)
-    reports = count_by(updates, [*CALL, *order], "copies")
+    # Chunks cannot divide the copies of one row, so a hot call has those counted first.
+    is_even = ordering.chunk is None
+    reports = updates.withColumn("copies", F.lit(1)) if is_even else count_by(updates, [*CALL, *order], "copies")
     return (
         ordering.number_stretches(reports, "version_no", _CALL_STATE)
         .groupBy(*CALL, "version_no", *_CALL_STATE)

@@ -77,20 +77,24 @@ def _flips_quoting() -> Column:
 
 
 def _first_line(lines: DataFrame) -> str:
-    first = lines.where((F.col("split") == 0) & _has_text()).first()
+    filled = lines.where(_has_text()).withColumn("line_no", F.monotonically_increasing_id())
+    first = filled.where("split = 0").first() or filled.orderBy("split", "line_no").first()
     return first.line.removeprefix(BYTE_ORDER_MARK).removesuffix("\r") if first else ""
 
 
 def _is_plain(lines: DataFrame, is_header: Column) -> bool:
-    """Whether every part has the header and Spark's reader would take each line for one record.
+    """Whether every part starts with the header and Spark's reader would take each line for one record.
 
     Besides breaking at quoted line ends, it breaks at a lone carriage return and skips lines of only spaces.
     """
     line = F.col("line")
     is_blank = (line < "!") & line.rlike(r"\A[\x00-\x20]+\z")
     has_inner_return = line.contains("\r") & (F.instr(line, "\r") < F.length(line))
-    is_odd = F.when(_has_text(), _flips_quoting() | is_blank | has_inner_return).otherwise(line.contains(BYTE_ORDER_MARK))
-    per_file = lines.groupBy("file").agg(F.max(is_odd).alias("has_odd_line"), F.max(is_header).alias("has_header"))
+    misread = F.when(_has_text(), _flips_quoting() | is_blank | has_inner_return)
+    per_file = lines.groupBy("file").agg(
+        F.max(misread.otherwise(line.contains(BYTE_ORDER_MARK))).alias("has_odd_line"),
+        F.max(is_header & (F.col("split") == 0)).alias("has_header"),
+    )
     return per_file.where("has_odd_line OR NOT has_header").isEmpty()
 
 

@@ -8,6 +8,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from signalbox.plans.catalog import QUERIES
 from signalbox.schemas import INPUT_SCHEMAS
+from signalbox.sources.store import Store
 
 
 def _stated_sql(name: str) -> str | None:
@@ -101,3 +103,30 @@ def executed_plan(result: DataFrame) -> str:
     """Run a query and return its final physical plan."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands for a job that dies."""
+
+
+def stopping_before_publishing(table: str | None = None):
+    """Stop jobs once their files are written but not yet visible; with ``table``, only those that write it."""
+    publish = Store._publish
+
+    def stop(store, change):
+        if table is None or table in change.tables:
+            raise Stopped
+        return publish(store, change)
+
+    return mock.patch.object(Store, "_publish", stop)
+
+
+def stopping_after_publishing():
+    """Stop jobs once their change is visible, before a stream can record that."""
+    publish = Store._publish
+
+    def stop(store, change):
+        publish(store, change)
+        raise Stopped
+
+    return mock.patch.object(Store, "_publish", stop)
