@@ -15,7 +15,7 @@ from signalbox.operators.calls import with_seconds, with_station, with_trip
 from signalbox.operators.delays import final_reports, planned_hour, run_order, with_planned_call
 from signalbox.operators.history import CALL, RUN
 from signalbox.operators.ordered import last_before
-from signalbox.operators.relational import filter_not_null, lookup, union_all
+from signalbox.operators.relational import filter_not_null, lookup
 from signalbox.sources.scratch import materialize, materialize_and_measure
 
 # Delays outside this range, in seconds, are taken for errors of the feed.
@@ -74,8 +74,8 @@ def predict_next_delay(stop_updates: DataFrame, trips: DataFrame, stops: DataFra
         }
         examples = materialize(with_group_effects(examples, groups, F.col("label") - mean_gain, prior_weight=5))
         predicted_gain = fit_ridge(examples, ["previous_delay", "first_minute", "dwell_gain", *groups])
-    predicted = _clamp(F.col("previous_delay") + predicted_gain, *PLAUSIBLE_DELAYS)
-    return examples.where("label IS NULL").select(*CALL, "previous_delay", "actual_delay", predicted.alias("predicted_delay"))
+    predicted = _clamp(F.col("previous_delay") + predicted_gain, *PLAUSIBLE_DELAYS).alias("predicted_delay")
+    return examples.where("label IS NULL").select(*CALL, "previous_delay", "actual_delay", predicted)
 
 
 def predict_late_runs(
@@ -93,10 +93,10 @@ def predict_late_runs(
         .agg(F.log1p(F.count("*")).alias("length"), (floor_div(F.min("departs"), HOUR) % 24).alias("hour"))
     )
     described = lookup(with_trip(runs, trips, "route_id"), routes.select("route_id", "route_type"), "route_id")
+    described = lookup(described, shapes, "trip_id").fillna(0.0, "length")
     label = F.when(F.col("trip_start_date") < split_date, F.col("is_late").cast("double"))
     examples, late_rate = materialize_and_measure(
-        lookup(described, shapes, "trip_id").fillna(0.0, "length").withColumns({"weekday": F.weekday("day"), "label": label}),
-        F.avg("label"),
+        described.withColumns({"weekday": F.weekday("day"), "label": label}), F.avg("label")
     )
 
     if late_rate in (None, 0.0, 1.0):
@@ -127,7 +127,8 @@ def detect_unusual_delays(
     isn't is ``is_unannounced_disruption``.
     """
     reports = final_reports(stop_updates).where(F.col("arrival_delay").between(*PLAUSIBLE_DELAYS))
-    calls = filter_not_null(with_planned_call(with_trip(_dated(reports), trips, "route_id"), stop_times), "planned_seconds")
+    routed = with_trip(_dated(reports), trips, "route_id")
+    calls = filter_not_null(with_planned_call(routed, stop_times), "planned_seconds")
 
     def by_target(rows: DataFrame) -> DataFrame:
         targets = F.array(*(F.concat(F.lit(f"{kind}="), kind) for kind in ("route_id", "trip_id", "stop_id")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from signalbox.functions.codes import CAUSES, EFFECTS, code_label
 from signalbox.functions.text import ascii_lower, digest
-from signalbox.functions.times import DAY, HOUR, MICROS, time_slot
+from signalbox.functions.times import HOUR, MICROS, time_slot
 from signalbox.operators.calls import with_trip
 from signalbox.operators.delays import final_reports, punctuality
 from signalbox.operators.ordered import Ordering, integer_chunk, last_before, max_before

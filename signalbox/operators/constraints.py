@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalbox.operators.relational import count_by, filter_not_null, union_all
+from signalbox.operators.relational import count_by, union_all
 from signalbox.schemas import FEED_TABLES, TABLES, Table
 from signalbox.sources.feed_csv import per_table, text_value, typed_value
 
@@ -90,7 +90,8 @@ def check_files(data: Checked, scope: Sequence[str] = DELIVERY) -> DataFrame:
     records = _facts(data, scope, _tables_in(data), incomplete=lacks_value)
     repeats = primary_key_violations(data, scope).select(*file, F.lit(True).alias("repeated"))
     fault = F.when(F.max("incomplete"), "missing_value").when(F.max("repeated"), "repeated_key")
-    return union_all([records, repeats]).groupBy(file).agg(F.count("incomplete").alias("nb_records"), fault.alias("fault"))
+    nb_records = F.count("incomplete").alias("nb_records")
+    return union_all([records, repeats]).groupBy(file).agg(nb_records, fault.alias("fault"))
 
 
 def cast_failures(records: DataFrame, scope: Sequence[str] = DELIVERY) -> DataFrame:

@@ -22,7 +22,14 @@ from signalbox.functions.times import (
     service_day_start,
     service_seconds,
 )
-from signalbox.operators.calls import CONNECTION, planned_connections, running_dates, trip_order, with_station, with_trip
+from signalbox.operators.calls import (
+    CONNECTION,
+    planned_connections,
+    running_dates,
+    trip_order,
+    with_station,
+    with_trip,
+)
 from signalbox.operators.history import CALL, RUN
 from signalbox.operators.ordered import Ordering, integer_chunk, last_before, summarize_with_quantiles
 from signalbox.operators.relational import count_by, filter_not_null, greatest_row, lookup, union_all
@@ -236,10 +243,9 @@ def missed_transfers(transfers: DataFrame, stop_updates: DataFrame) -> DataFrame
         latest = greatest_row(filter_not_null(stop_updates, *visit, time), visit, ["fetched_at", "snapshot_id", time])
         return latest.select(*visit, time).toDF(f"{end}_trip_id", f"{end}_stop_id", "trip_start_date", time)
 
-    arrived = lookup(
-        planned_connections(transfers), last_reported("arrival_time", "from"), ["from_trip_id", "from_stop_id"], "inner"
-    )
-    both = lookup(arrived, last_reported("departure_time", "to"), ["to_trip_id", "to_stop_id", "trip_start_date"], "inner")
+    arrivals, departures = last_reported("arrival_time", "from"), last_reported("departure_time", "to")
+    arrived = lookup(planned_connections(transfers), arrivals, ["from_trip_id", "from_stop_id"], "inner")
+    both = lookup(arrived, departures, ["to_trip_id", "to_stop_id", "trip_start_date"], "inner")
     slack = F.try_subtract(F.try_subtract("departure_time", "arrival_time"), "needed_seconds")
     return both.select(*CONNECTION, "trip_start_date", slack.alias("slack_seconds"), (slack < 0).alias("is_missed"))
 

@@ -15,11 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalbox.functions.codes import TRANSFER_IMPOSSIBLE, TRANSFER_STAY_SEATED, TRANSFER_TIMED
+from signalbox.functions.times import HOUR
 from signalbox.operators.network import CHANGE_SECONDS
 from signalbox.operators.relational import filter_not_null, greatest_row, lookup, union_all
 from signalbox.sources.scratch import materialize, materialize_and_measure
 
 _NEVER = 10**9
+_RIDE_SLOT = 3 * HOUR
+_TASKS_PER_CORE = 16
+_MIN_JOURNEYS_PER_TASK = 5000
 _ENDS = ("from", "to")
 _BEFORE = (Window.unboundedPreceding, -1)
 
@@ -43,25 +47,32 @@ def journey_options(
     if origins is not None:
         starts = lookup(starts, origins, "station_id", "left_semi")
     waiting = starts.selectExpr("station AS origin", "departs AS left_at", "platform AS node", "departs AS time")
+    nb_tasks = _TASKS_PER_CORE * calls.sparkSession.sparkContext.defaultParallelism
     waiting, found = waiting.distinct(), []
     while True:
-        caught = lookup(waiting, rides, "node", "inner").where("time > previous_departs AND time <= departs")
-        offers = _earliest(caught, F.col("arrives")).withColumn("nb_changes", F.lit(len(found)))
-        new = _unbeaten(union_all([*found, offers]), [len(found)])
-        arrivals, nb_new = materialize_and_measure(new, F.count("*"))
+        level = len(found)
+        caught = lookup(waiting.withColumn("slot", F.expr(f"time div {_RIDE_SLOT}")), rides, ["node", "slot"], "inner")
+        offers = _earliest(caught.where("time > previous_departs AND time <= departs"), F.col("arrives"), level)
+        arrivals, nb_new = materialize_and_measure(_unbeaten(union_all([*found, offers]), [level]), F.count("*"))
         found.append(arrivals)
         if not nb_new:
             return _by_station(union_all(found), calls, len(found))
-        waiting = _earliest(lookup(arrivals, changes, "node", "inner"), F.expr("greatest(time + seconds, not_before)"))
+        # A journey fans out a hundredfold before it is reduced, so those of one origin are kept together.
+        arrivals = arrivals.repartition(min(nb_tasks, 1 + nb_new // _MIN_JOURNEYS_PER_TASK), "origin")
+        ready = F.expr("greatest(time + seconds, not_before)")
+        waiting = _earliest(lookup(arrivals, changes, "node", "inner"), ready, level + 1)
 
 
-def _earliest(moves: DataFrame, time: Column) -> DataFrame:
-    return moves.groupBy("origin", "left_at", F.col("next_node").alias("node")).agg(F.min(time).alias("time"))
+def _earliest(moves: DataFrame, time: Column, nb_changes: int) -> DataFrame:
+    """The unbeaten journeys among moves that reach their ``next_node`` at ``time``."""
+    reached = moves.groupBy("origin", "left_at", F.col("next_node").alias("node")).agg(F.min(time).alias("time"))
+    return _unbeaten(reached.withColumn("nb_changes", F.lit(nb_changes)), [nb_changes])
 
 
 def _unbeaten(journeys: DataFrame, levels: list[int]) -> DataFrame:
     """The journeys with one of the given numbers of changes that no other to the same node beats."""
-    latest_first = Window.partitionBy("origin", "node").orderBy(F.desc("left_at"), "time", "nb_changes")
+    same_ends = Window.partitionBy(F.xxhash64("origin", "node"), "origin", "node")
+    latest_first = same_ends.orderBy(F.desc("left_at"), "time", "nb_changes")
     nb_changes = F.col("nb_changes")
 
     def time_to_beat(level: int) -> Column:
@@ -76,8 +87,9 @@ def _by_station(arrivals: DataFrame, calls: DataFrame, nb_levels: int) -> DataFr
     located = lookup(arrivals, nodes, "node").withColumn("node", F.col("station")).where("node != origin")
     best = _unbeaten(located.drop("station"), list(range(nb_levels)))
     names = calls.where("call = station").select("station", "station_id")
-    named = lookup(lookup(best, names.toDF("origin", "from_station"), "origin"), names.toDF("node", "to_station"), "node")
-    return named.selectExpr(
+    for number, name in (("origin", "from_station"), ("node", "to_station")):
+        best = lookup(best, names.toDF(number, name), number)
+    return best.selectExpr(
         "from_station",
         "to_station",
         "left_at AS departure_seconds",
@@ -227,5 +239,6 @@ def _rides(calls: DataFrame, seated_links: DataFrame, changes: DataFrame) -> Dat
         .withColumn("rival", F.coalesce(later_arrival, F.lit(_NEVER)))
         .where("arrives < rival")
         .withColumn("previous_departs", F.lag("departs", 1, -1).over(same_ends.orderBy("departs")))
+        .selectExpr("*", f"explode(sequence(previous_departs div {_RIDE_SLOT}, departs div {_RIDE_SLOT})) AS slot")
         .drop("rival")
     )

@@ -165,7 +165,8 @@ def earliest_arrivals(
 
 def fewest_rides(stop_times: DataFrame, stops: DataFrame, origins: DataFrame) -> DataFrame:
     """The least number of trains from the ``origins`` to each served station, null if there is no way."""
-    calls = materialize(with_station(stop_times, stops).select("trip_id", "stop_sequence", "station_id", *_permissions()))
+    at_stations = with_station(stop_times, stops)
+    calls = materialize(at_stations.select("trip_id", "stop_sequence", "station_id", *_permissions()))
 
     def ride(frontier: DataFrame) -> DataFrame:
         boarded = (

@@ -27,7 +27,6 @@ from signalbox.operators.relational import (
     bottom_k,
     count_by,
     filter_not_null,
-    lookup,
     share_of_total,
     sort_by_count,
     top_k,

@@ -149,10 +149,11 @@ def snapshot_row_counts(
 
 
 def _both_feeds(trip_update_polls: DataFrame, alert_polls: DataFrame) -> DataFrame:
-    return union_all(
-        feed.scan(polls).withColumns({"feed": F.lit(feed.name), "nb_entities": F.array_size("entities")}).drop("entities")
-        for feed, polls in ((TRIP_UPDATES, trip_update_polls), (ALERTS, alert_polls))
-    )
+    def describe(feed: Feed, polls: DataFrame) -> DataFrame:
+        summary = {"feed": F.lit(feed.name), "nb_entities": F.array_size("entities")}
+        return feed.scan(polls).withColumns(summary).drop("entities")
+
+    return describe(TRIP_UPDATES, trip_update_polls).unionByName(describe(ALERTS, alert_polls))
 
 
 def assign_snapshot_ids(trip_update_polls: DataFrame, alert_polls: DataFrame) -> DataFrame:

@@ -144,8 +144,8 @@ def transfer_feasibility(transfers: DataFrame, stop_times: DataFrame) -> DataFra
     Where a trip calls at a stop twice, the latest arrival and the earliest departure count.
     """
     connections = planned_connections(transfers)
-    ends = [F.struct(F.col(f"{end}_trip_id").alias("trip_id"), F.col(f"{end}_stop_id").alias("stop_id")) for end in ("from", "to")]
-    used = stop_times.join(connections.select(F.inline(F.array(*ends))), ["trip_id", "stop_id"], "left_semi")
+    ends = connections.select(F.stack(F.lit(2), *CONNECTION).alias("trip_id", "stop_id"))
+    used = lookup(stop_times, ends, ["trip_id", "stop_id"], "left_semi")
     visits = (
         with_seconds(used)
         .groupBy("trip_id", "stop_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ from signalbox.operators.history import RUN
 from signalbox.operators.relational import filter_not_null, union_all
 from signalbox.session import cached, concurrently
 from signalbox.sources.scratch import materialize_and_measure
-from signalbox.sources.store import Change, Store
+from signalbox.sources.store import Change, Store, Version
 from signalbox.streaming.runner import start_stream
 
 ALERT_EPISODES = "alert_episodes"
@@ -89,37 +91,39 @@ def stream_delays_with_alerts(
     Either side may come first, by any margin. Both are stored by day, and what is new on one side is
     matched with the neighbouring days of the other.
     """
-
-    def summarize(matches: DataFrame) -> DataFrame:
-        return matches.groupBy(*RUN, "alert_id", "route_id").agg(
-            F.min("first_late_at").alias("first_late_at"), F.max("max_delay").alias("max_delay")
-        )
+    late = filter_not_null(stop_updates, *RUN).where(is_late()).select(*RUN, "fetched_at", "arrival_delay")
+    sighted = route_sightings(alerts)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        def append(side: tuple[str, DataFrame]) -> DataFrame:
-            name, rows = side
-            return change.append(name, rows.withColumn(DAY_COLUMN, utc_date("fetched_at")), DAY_COLUMN)
+        new_late, new_sighted = (filter_not_null(batch.select(side.columns), *side.columns) for side in (late, sighted))
+        sides = {LATE_REPORTS: with_trip(new_late, trips, "route_id"), ROUTE_SIGHTINGS: new_sighted}
+
+        def append(name: str) -> DataFrame:
+            by_day = sides[name].distinct().withColumn(DAY_COLUMN, utc_date("fetched_at"))
+            return change.append(name, by_day, DAY_COLUMN)
 
         with cached(batch):
-            worst = filter_not_null(batch, "trip_id").groupBy(*RUN, "fetched_at").agg(F.max("max_delay").alias("max_delay"))
-            sides = {
-                LATE_REPORTS: with_trip(worst, trips, "route_id"),
-                ROUTE_SIGHTINGS: filter_not_null(batch, "alert_id").select(sighted.columns).distinct(),
-            }
-            reports, sightings = concurrently(store.spark, append, sides.items())
-        pairings = [(reports, sightings)]
-        if DELAYS_WITH_ALERTS in change.base.tables:
-            pairings.append((reports, change.base.read(ROUTE_SIGHTINGS, _nearby_days(reports))))
-            pairings.append((change.base.read(LATE_REPORTS, _nearby_days(sightings)), sightings))
-        matches = union_all(match_sightings(*pairing, per=["alert_id"]) for pairing in pairings).where("under_alert")
-        upsert(change, DELAYS_WITH_ALERTS, matches.withColumnRenamed("fetched_at", "first_late_at"), run_day(), summarize)
-
-    late = filter_not_null(stop_updates, *RUN).where(is_late())
-    sighted = route_sightings(alerts)
-    both = union_all([late.select(*RUN, "fetched_at", F.col("arrival_delay").alias("max_delay")), sighted])
-    return start_stream(store, DELAYS_WITH_ALERTS, both, apply, every)
+            reports, sightings = concurrently(store.spark, append, sides)
+        upsert(change, DELAYS_WITH_ALERTS, _new_matches(change.base, reports, sightings), run_day(), _per_run_and_alert)
+
+    return start_stream(store, DELAYS_WITH_ALERTS, union_all([late, sighted]), apply, every)
 
 
-def _nearby_days(rows: DataFrame) -> list[object]:
+def _new_matches(stored: Version, reports: DataFrame, sightings: DataFrame) -> DataFrame:
+    pairings = [(reports, sightings)]
+    if DELAYS_WITH_ALERTS in stored.tables:
+        pairings.append((reports, stored.read(ROUTE_SIGHTINGS, _nearby_days(reports))))
+        pairings.append((stored.read(LATE_REPORTS, _nearby_days(sightings)), sightings))
+    matches = union_all(match_sightings(*pairing, per=["alert_id"]) for pairing in pairings).where("under_alert")
+    return matches.withColumnsRenamed({"fetched_at": "first_late_at", "arrival_delay": "max_delay"})
+
+
+def _nearby_days(rows: DataFrame) -> list[datetime.date]:
     around = F.explode(F.array(*(F.date_add(DAY_COLUMN, shift) for shift in (-1, 0, 1))))
     return rows.select(around.alias(DAY_COLUMN)).agg(F.collect_set(DAY_COLUMN)).first()[0]
+
+
+def _per_run_and_alert(matches: DataFrame) -> DataFrame:
+    return matches.groupBy(*RUN, "alert_id", "route_id").agg(
+        F.min("first_late_at").alias("first_late_at"), F.max("max_delay").alias("max_delay")
+    )

@@ -184,7 +184,8 @@ def feed_scorecard(location):
         calls, trips, dates = (delivery.files[name].typed for name in ("stop_times", "trips", "calendar_dates"))
         calls = [call for call in calls if call["departure_time"]]
         hours = [int(re.match(r"[0-9]*", call["departure_time"][:2])[0] or 0) % 24 for call in calls]
-        early = {call["trip_id"] for call in calls if call["stop_sequence"] == 1 and call["departure_time"] < "12:00:00"}
+        origins = [call for call in calls if call["stop_sequence"] == 1]
+        early = {call["trip_id"] for call in origins if call["departure_time"] < "12:00:00"}
         signs = [trip["trip_headsign"] for trip in trips if trip["trip_id"] in early and trip["trip_headsign"]]
 
         nb_high = 0
@@ -311,7 +312,8 @@ def accepted(location: str, feed: str) -> list[Poll]:
 
 
 def _verdicts(location, feed):
-    return [(p.id, p.fetched_at, p.status, None if p.entities is None else len(p.entities)) for p in polls(location, feed)]
+    for poll in polls(location, feed):
+        yield poll.id, poll.fetched_at, poll.status, None if poll.entities is None else len(poll.entities)
 
 
 def _headers(location, feed):
@@ -344,7 +346,8 @@ def resolve_entities(location):
 
 
 def _alerts(location):
-    return [(poll.id, entity["id"], entity["alert"]) for poll in accepted(location, "alerts") for entity in poll.entities]
+    for poll in accepted(location, "alerts"):
+        yield from ((poll.id, entity["id"], entity["alert"]) for entity in poll.entities)
 
 
 @query
@@ -496,7 +499,8 @@ def trip_calls(location: str) -> dict[str, list[Call]]:
 
 
 def station_sizes(location: str) -> Counter:
-    return Counter(call.station for calls in trip_calls(location).values() for call in calls if call.station is not None)
+    stations = (call.station for calls in trip_calls(location).values() for call in calls)
+    return Counter(station for station in stations if station is not None)
 
 
 def rides(location: str) -> list[tuple[Call, Call]]:
@@ -536,7 +540,8 @@ def earliest_arrivals(location):
 def _cost_of_changing(rules: dict[tuple, list[dict]], off: Call, on: Call) -> int | None:
     """0 for staying seated from one call to another, 1 for changing, or None if there is no way."""
     applicable = [((-1, 0), 300 if off.station == on.station else math.inf, True)]
-    for trips, start, end in product([(None, None), (off.trip, on.trip)], {off.stop, off.station}, {on.stop, on.station}):
+    names = {off.stop, off.station}, {on.stop, on.station}
+    for trips, start, end in product([(None, None), (off.trip, on.trip)], *names):
         for rule in rules.get((*trips, start, end), []):
             kind, stated = rule["transfer_type"], rule["min_transfer_time"]
             seconds = {3: math.inf, 4: 0}.get(kind, (0 if kind == 1 else 300) if stated is None else max(stated, 0))
@@ -549,10 +554,11 @@ def _cost_of_changing(rules: dict[tuple, list[dict]], off: Call, on: Call) -> in
 
 @query
 def journey_options(location):
-    running = running_trips(location)
-    trips = {t: [c for c in calls if c.station is not None] for t, calls in trip_calls(location).items() if t in running}
+    running = running_trips(location) & trip_calls(location).keys()
+    trips = {trip: [call for call in trip_calls(location)[trip] if call.station is not None] for trip in running}
     departures = [call for calls in trips.values() for call in calls if call.departs is not None]
-    rules = grouped(load_rows(location, "transfers"), itemgetter("from_trip_id", "to_trip_id", "from_stop_id", "to_stop_id"))
+    rule_key = itemgetter("from_trip_id", "to_trip_id", "from_stop_id", "to_stop_id")
+    rules = grouped(load_rows(location, "transfers"), rule_key)
 
     @cache
     def onward(off: Call) -> list[tuple[int, Call]]:
@@ -564,7 +570,8 @@ def journey_options(location):
         while queue:
             nb_changes, on = heapq.heappop(queue)
             for off in trips[on.trip]:
-                if off not in seen and off.sequence > on.sequence and off.arrives is not None and off.arrives >= on.departs:
+                is_later = off.sequence > on.sequence and off.arrives is not None and off.arrives >= on.departs
+                if is_later and off not in seen:
                     seen.add(off)
                     if off.alights and off.station != first.station:
                         journeys[first.station, off.station].add((-first.departs, off.arrives, nb_changes))

@@ -29,6 +29,7 @@ ROUTES = [f"R{number}" for number in range(6)]
 DATES = ["20260112", "20260113", "20260114", "20260115", "20260116", "20260318", "20260319", "20260328", "20260329"]
 BAD_DATES = ["20260230", "2026-01-14", "00000000", "20260114\n", "2026011", ""]
 BAD_TIMES = [None, None, "tbd", "", "12:61:00", "08:15", "100:00:00", "08:00:00\n", " 8:00:00", "-1:00:00"]
+BAD_CELLS = ["", " ", "north", "2.5", "-21,4", "1e3", "NaN", "1d", "K0", "9" * 20, "\N{ARABIC-INDIC DIGIT THREE}"]
 START = datetime(2026, 1, 14, 21, tzinfo=UTC)
 
 
@@ -313,7 +314,8 @@ def alert_polls(random: Random):
         return _sparse(random, translation=translation)
 
     def informed() -> dict:
-        return _sparse(random, agencyId="A1", routeId=random.choice(ROUTES), stopId=4, trip=_sparse(random, tripId="T1"))
+        route_id = random.choice(ROUTES)
+        return _sparse(random, agencyId="A1", routeId=route_id, stopId=4, trip=_sparse(random, tripId="T1"))
 
     def entity() -> dict:
         alert = _sparse(
@@ -337,7 +339,7 @@ def alert_polls(random: Random):
 
 def _cell(random: Random, table: Table, column: str, number: int, flaw_rate: float) -> str:
     if random.random() < flaw_rate:
-        return random.choice(["", " ", "north", "2.5", "-21,4", "1e3", "NaN", "1d", "K0", "9" * 20, "\N{ARABIC-INDIC DIGIT THREE}"])
+        return random.choice(BAD_CELLS)
     if column == "stop_sequence":
         return random.choice(["{}", "{}.0", "+{}", "0{}"]).format(number // 20 + 1)
     if column == "date":

@@ -98,7 +98,9 @@ def test_run_takes_parameters_and_saves_the_result(spark, root, tmp_path):
 
 def test_sql_script_runs_on_the_stored_tables(root, tmp_path, capsys):
     script = tmp_path / "orphans.sql"
-    script.write_text("SELECT key_value FROM foreign_key_audit WHERE parent_table = 'stops';\nSELECT count(*) FROM trips;")
+    script.write_text(
+        "SELECT key_value FROM foreign_key_audit WHERE parent_table = 'stops';\nSELECT count(*) FROM trips;"
+    )
     assert main(["sql", root, str(script)]) == 0
     assert {"PX", "S9", "6"} <= set(capsys.readouterr().out.replace("|", " ").split())
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
+from itertools import product, starmap
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from signalbox.models import alert_causes, delays, stations
+from signalbox.operators.delays import final_reports
 from signalbox.plans import estimates
 from signalbox.plans.catalog import QUERIES
 from signalbox.plans.shared_sql import CALLS, FINAL_REPORTS, LATEST_ALERTS, day
@@ -50,7 +52,8 @@ def test_empty_tables_give_no_rows(spark, empty, name):
 
 
 def test_delay_percentiles_are_within_their_rank_error(spark, large):
-    sql = "SELECT stop_id, list(arrival_delay) FROM stop_update_history WHERE stop_id || arrival_delay NOTNULL GROUP BY 1"
+    sql = """SELECT stop_id, list(arrival_delay) FROM stop_update_history
+        WHERE stop_id || arrival_delay NOTNULL GROUP BY 1"""
     exact = {stop_id: np.array(values) for stop_id, values in rows_of(run_sql(large, sql))}
     estimated = rows_of(estimates.approx_delay_percentiles(spark, large))
     assert [row[:2] for row in estimated] == [(stop_id, len(values)) for stop_id, values in exact.items()]
@@ -84,8 +87,8 @@ def test_next_delay_never_looks_at_the_delay_it_predicts(spark, messy):
     predictions = delays.predict_next_delay(history, trips, stops, "20260115")
     assert_same_rows(predictions.drop("predicted_delay"), run_sql(messy, NEXT_DELAY_EXAMPLES))
 
-    reports = delays.final_reports(history, "departure_delay")
-    changed = delays.predict_next_delay(with_later_delays_changed(reports, "stop_sequence >= 2"), trips, stops, "20260115")
+    reports = with_later_delays_changed(final_reports(history, "departure_delay"), "stop_sequence >= 2")
+    changed = delays.predict_next_delay(reports, trips, stops, "20260115")
     before, after = (rows_of(rows.where("stop_sequence = 2").drop("actual_delay")) for rows in (predictions, changed))
     assert before
     assert_same_rows(after, before)
@@ -126,14 +129,18 @@ def test_only_the_disruption_without_an_alert_is_flagged(spark):
         return date, fetched_at, f"{route}{hour}", f"202601{date:02}", 1, "S", usual + date * 7 % 30 + disruption
 
     columns = "snapshot_id fetched_at trip_id trip_start_date stop_sequence stop_id arrival_delay"
-    history = frame(spark, "stop_update_history", columns, [report(r, d, h) for r in routes for d in days for h in hours])
+    history = frame(spark, "stop_update_history", columns, starmap(report, product(routes, days, hours)))
     notices = [("a", datetime(2026, 1, 20, 12, 30, tzinfo=UTC), [{"route_id": "warned"}])]
     notices += [("b", datetime(2026, 1, 19, 12, tzinfo=UTC), [{"route_id": "calm"}])]
     alerts = frame(spark, "alert_history", "alert_id fetched_at entities", notices)
 
     found = delays.detect_unusual_delays(history, alerts, trips, stop_times).collect()
     assert len(found) == len(routes) * len(days) * len(hours)
-    unusual = {(r.route_id, r.service_date.day, r.hour_of_day, r.is_unannounced_disruption) for r in found if r.is_unusual}
+    unusual = {
+        (row.route_id, row.service_date.day, row.hour_of_day, row.is_unannounced_disruption)
+        for row in found
+        if row.is_unusual
+    }
     assert unusual == {("calm", 20, 12, True), ("warned", 20, 12, False)}
 
 
@@ -167,7 +174,8 @@ def test_station_clusters_are_as_tight_as_the_best_of_ten_runs(spark, request, d
 def test_two_distinct_profiles_make_two_clusters(spark):
     hours = {"A": (8, 20), "B": (8, 60), "C": (17, 20), "too quiet": (3, 19)}
     calls = [(stop, f"{hour}:00:00") for stop, (hour, count) in hours.items() for _ in range(count)]
-    stop_times, stops = frame(spark, "stop_times", "stop_id departure_time", calls), frame(spark, "stops", "stop_id", zip(hours))
+    stop_times = frame(spark, "stop_times", "stop_id departure_time", calls)
+    stops = frame(spark, "stops", "stop_id", zip(hours))
     a, b, c = (row[3] for row in rows_of(stations.cluster_station_profiles(stop_times, stops)))
     assert a == b and {a, c} == {0, 1}
 

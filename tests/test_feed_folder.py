@@ -100,7 +100,8 @@ def test_load_keeps_orphans_is_repeatable_and_stops_at_a_failing_file(store, tmp
         trips="trip_id,route_id,service_id\nT1,R1,C1\n",
         transfers="transfer_type\n2\n2\n",
     )
-    assert (first["stops"], first["transfers"], first["agency"]) == (("loaded", 1, 2), ("loaded", 2, 2), ("missing", 0, 0))
+    assert (first["stops"], first["transfers"]) == (("loaded", 1, 2), ("loaded", 2, 2))
+    assert first["agency"] == ("missing", 0, 0)
     assert rows_of(store.read(FOREIGN_KEY_AUDIT).select("key_value")) == [("C1",), ("R1",), ("S9",)]
     assert load() == first
 

@@ -63,7 +63,8 @@ def test_hour_of_day_reads_leading_digits(check):
 
 def test_service_dates(check):
     valid = {"20240229": date(2024, 2, 29), "15821010": date(1582, 10, 10), "99991231": date.max}
-    check(times.service_date, valid | dict.fromkeys(["20260229", "00000101", "2026-03-01", "202604", "20260101\n", None]))
+    invalid = ["20260229", "00000101", "2026-03-01", "202604", "20260101\n", None]
+    check(times.service_date, valid | dict.fromkeys(invalid))
 
 
 def test_service_day_starts_twelve_hours_before_noon_when_clocks_change(check):

@@ -95,8 +95,8 @@ def test_polls_are_stored_whole_and_once_or_quarantined(spark, store, messy, fee
     assert {len(entry.folders) for entry in store.current().tables.values()} == {1}
     for name in feed.tables:
         assert_same_rows(store.read(name), expected[name])
-    rejected = [(p.id, p.fetched_at, p.status, p.body) for p in brute_force.polls(messy, feed.name) if p.status != "stored"]
-    assert_same_rows(store.read(feed.quarantine_table), rejected)
+    rejected = [poll for poll in brute_force.polls(messy, feed.name) if poll.status != "stored"]
+    assert_same_rows(store.read(feed.quarantine_table), [(p.id, p.fetched_at, p.status, p.body) for p in rejected])
 
 
 def test_merging_is_independent_of_order_and_rewrites_only_touched_days(spark, store, messy):
@@ -129,7 +129,7 @@ def test_clustered_lookups_skip_most_files_even_beside_a_hot_key(spark, store):
     layout.write_clustered(store, {"stop_times": stop_times}, rows_per_file=500)
     assert_same_rows(store.read("stop_times"), stop_times)
 
-    files = [pq.ParquetFile(urlparse(file).path).metadata.row_group(0) for file in store.read("stop_times").inputFiles()]
+    files = [pq.read_metadata(urlparse(file).path).row_group(0) for file in store.read("stop_times").inputFiles()]
     assert max(file.num_rows for file in files) < 1500
     for column, value in [("trip_id", "T1234"), ("stop_id", "S77")]:
         ranges = [file.column(stop_times.columns.index(column)).statistics for file in files]
