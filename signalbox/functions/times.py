@@ -28,8 +28,9 @@ def service_seconds(time: Column | str) -> Column:
 
 def hour_of_day(time: Column | str) -> Column:
     """The clock hour of a time, read leniently: up to two leading digits, or 0 without any, modulo 24."""
-    digits = F.regexp_extract(time, r"\A[0-9]{0,2}", 0)
-    return F.concat(F.lit("0"), digits).cast("bigint") % 24
+    first, second = (F.ascii(F.substring(time, place, 1)) - ord("0") for place in (1, 2))
+    hour = F.when(~first.between(0, 9), 0).when(~second.between(0, 9), first).otherwise(first * 10 + second)
+    return hour.cast("bigint") % 24
 
 
 def service_date(text: Column | str) -> Column:

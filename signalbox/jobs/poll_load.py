@@ -20,16 +20,18 @@ def stage_polls(change: Change, feed: Feed, polls: DataFrame) -> None:
     Each ``poll_id`` must occur once in ``polls``.
     """
     create_feed_tables(change, feed)
-    seen = union_all(
-        [
-            change.read(feed.header_table).select(F.col("snapshot_id").alias("poll_id")),
-            change.read(feed.quarantine_table).select("poll_id"),
-        ]
-    )
-    scanned = feed.scan(polls.join(seen, "poll_id", "left_anti"))
-    with cached(scanned.withColumn("body", F.when(~is_accepted(), F.col("body")))) as documents:
-        if not documents.count():
+    highest_id = f"polls.{feed.name}.highest_id"
+    highest_stored = change.base.properties.get(highest_id)
+    # Ids mostly rise, so a stream rarely has to look at the polls that it stored before.
+    if highest_stored is not None and not polls.where(F.col("poll_id") <= highest_stored).isEmpty():
+        polls = polls.join(_seen_polls(change.base, feed), "poll_id", "left_anti")
+
+    with cached(feed.scan(polls).withColumn("body", F.when(~is_accepted(), F.col("body")))) as documents:
+        highest_new = documents.agg(F.max("poll_id")).first()[0]
+        if highest_new is None:
             return
+        if highest_stored is None or highest_new > highest_stored:
+            change.properties[highest_id] = highest_new
         tables = {
             detail.table: detail.flatten(documents).select(REALTIME_TABLES[detail.table].columns)
             for detail in feed.details
@@ -41,6 +43,11 @@ def stage_polls(change: Change, feed: Feed, polls: DataFrame) -> None:
         change.append_all(tables)
 
 
+def _seen_polls(version: Version, feed: Feed) -> DataFrame:
+    stored = version.read(feed.header_table).select(F.col("snapshot_id").alias("poll_id"))
+    return stored.union(version.read(feed.quarantine_table).select("poll_id"))
+
+
 def create_feed_tables(change: Change, feed: Feed) -> None:
     """Create a feed's snapshot tables and its quarantine where absent."""
     create_tables(change, feed.tables)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from signalbox.sources.scratch import materialize
 # Causes 1 and 2, unknown and other, say nothing that could be learned.
 _TELLING_CAUSES = (3, len(CAUSES))
 _SMOOTHING = 0.5
+_WEAK_WORD_WEIGHT = 0.1
 
 
 def _words() -> Column:
@@ -41,20 +43,43 @@ def infer_alert_cause(alerts: DataFrame, split_time: datetime.datetime) -> DataF
     if not classes:
         return scored.select("alert_id", "cause", F.lit(None).cast("bigint").alias("predicted_cause"))
 
-    counts = F.array(*(F.count_if(F.col("cause") == cause) for cause, _, _ in classes))
-    vocabulary = training.select("cause", F.explode("words").alias("word")).groupBy("word").agg(counts.alias("counts"))
+    causes, alert_counts, word_counts = zip(*classes)
+    shares = [(count + 1) / (sum(word_counts) + len(causes)) for count in word_counts]
+    evidence = _word_evidence(training, causes, shares)
 
-    # The prior of a word is shared out by the size of each class, so that rare words favour none of them.
-    all_uses = sum(nb_uses + 1 for _, _, nb_uses in classes)
+    def candidate(index: int) -> Column:
+        log_odds = F.coalesce(F.sum(F.get("evidence", index)), F.lit(0.0)) + math.log(alert_counts[index])
+        return F.struct(log_odds.cast("decimal(20, 6)"), F.lit(causes[index]).cast("bigint").alias("cause"))
 
-    def evidence(index: int, cause: int, nb_alerts: int, nb_uses: int) -> Column:
-        prior = _SMOOTHING * len(classes) * (nb_uses + 1) / all_uses
-        log_odds = F.coalesce(F.sum(F.log1p(F.get("counts", index) / prior)), F.lit(0.0)) + math.log(nb_alerts)
-        return F.struct(F.round(log_odds, 6).alias("log_odds"), F.lit(cause).cast("bigint").alias("cause"))
-
-    likeliest = F.array_max(F.array(*(evidence(index, *row) for index, row in enumerate(classes))))
+    likeliest = F.array_max(F.array(*map(candidate, range(len(causes)))))
     return (
-        lookup(scored.select("alert_id", "cause", F.explode_outer("words").alias("word")), vocabulary, "word")
+        lookup(scored.select("alert_id", "cause", F.explode_outer("words").alias("word")), evidence, "word")
         .groupBy("alert_id", "cause")
         .agg(likeliest["cause"].alias("predicted_cause"))
     )
+
+
+def _word_evidence(training: DataFrame, causes: Sequence[int], shares: Sequence[float]) -> DataFrame:
+    """Each word's log odds for each cause, given the causes' shares of all words.
+
+    A word counts in full only if a G-test finds it spread over the causes three standard deviations more
+    unevenly than by chance. Smoothing follows the shares, so that it favours no cause.
+    """
+    counts = F.array(*(F.count_if(F.col("cause") == cause) for cause in causes))
+    words = (
+        training.select("cause", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(counts.alias("counts"), F.count("*").alias("total"))
+    )
+
+    def surprise(count: Column, share: Column) -> Column:
+        return F.when(count > 0, 2 * count * F.log(count / (share * F.col("total")))).otherwise(0.0)
+
+    def log_odds(count: Column, share: Column) -> Column:
+        return F.col("weight") * F.log1p(count / (share * _SMOOTHING * len(causes)))
+
+    freedom = len(causes) - 1
+    surprises = F.zip_with("counts", F.lit(shares), surprise)
+    is_telling = F.aggregate(surprises, F.lit(0.0), lambda a, b: a + b) > freedom + 3 * math.sqrt(2 * freedom)
+    weighted = words.withColumn("weight", F.when(is_telling, 1.0).otherwise(_WEAK_WORD_WEIGHT))
+    return weighted.select("word", F.zip_with("counts", F.lit(shares), log_odds).alias("evidence"))

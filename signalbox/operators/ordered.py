@@ -32,7 +32,7 @@ def hot_group_rows(spark: SparkSession) -> int:
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some key is both large and far above its share. Reads the keys and shuffles only counters."""
     sizes = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(_PROBE_BUCKETS))).count()
-    largest, total = sizes.coalesce(1).agg(F.max("count"), F.sum("count")).first()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
     if total is None:
         return False
     return largest > max(hot_group_rows(rows.sparkSession), _PROBE_SKEW_FACTOR * total / _PROBE_BUCKETS)

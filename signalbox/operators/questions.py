@@ -10,12 +10,14 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.functions.codes import (
     DATE_ADDED,
     HIGH_FREQUENCY,
+    LOW_FREQUENCY,
+    MEDIUM_FREQUENCY,
     classify_frequency,
     flag_accessible,
     flag_unanswered,
@@ -27,7 +29,6 @@ from signalbox.operators.relational import (
     bottom_k,
     count_by,
     filter_not_null,
-    share_of_total,
     sort_by_count,
     top_k,
     union_all,
@@ -131,8 +132,18 @@ def with_trip_counts(services: DataFrame, trips: DataFrame) -> DataFrame:
 
 def service_frequency(calendar_dates: DataFrame, high: float = 5, medium: float = 2) -> DataFrame:
     """The number and share of services in each frequency band."""
-    bands = count_by(service_stats(calendar_dates, high, medium), ["frequency_category"], "nb_services")
-    return sort_by_count(share_of_total(bands, "nb_services"), "nb_services", tie="frequency_category")
+
+    def band(name: str) -> Column:
+        nb_services = F.count_if(F.col("frequency_category") == name)
+        return F.struct(
+            F.lit(name).alias("frequency_category"),
+            nb_services.alias("nb_services"),
+            percentage(nb_services, F.count("*")).alias("pct_of_total"),
+        )
+
+    bands = F.array(*map(band, (HIGH_FREQUENCY, MEDIUM_FREQUENCY, LOW_FREQUENCY)))
+    totals = service_stats(calendar_dates, high, medium).agg(bands.alias("bands")).select(F.inline("bands"))
+    return sort_by_count(totals.where("nb_services > 0"), "nb_services", tie="frequency_category")
 
 
 def count_accessible_trips(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -96,11 +96,11 @@ def stream_delays_with_alerts(
 
     def apply(change: Change, batch: DataFrame) -> None:
         new_late, new_sighted = (filter_not_null(batch.select(side.columns), *side.columns) for side in (late, sighted))
-        sides = {LATE_REPORTS: with_trip(new_late, trips, "route_id"), ROUTE_SIGHTINGS: new_sighted}
+        worst = new_late.groupBy(*RUN, "fetched_at").agg(F.max("arrival_delay").alias("arrival_delay"))
+        sides = {LATE_REPORTS: with_trip(worst, trips, "route_id"), ROUTE_SIGHTINGS: new_sighted.distinct()}
 
         def append(name: str) -> DataFrame:
-            by_day = sides[name].distinct().withColumn(DAY_COLUMN, utc_date("fetched_at"))
-            return change.append(name, by_day, DAY_COLUMN)
+            return change.append(name, sides[name].withColumn(DAY_COLUMN, utc_date("fetched_at")), DAY_COLUMN)
 
         with cached(batch):
             reports, sightings = concurrently(store.spark, append, sides)

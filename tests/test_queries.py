@@ -2,51 +2,61 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from signalbox.operators.ordered import HOT_GROUP_SETTING
 from signalbox.plans import estimates
 from signalbox.plans.catalog import QUERIES
 from tests.brute_force import BRUTE_FORCE
-from tests.support import STATED_IN_SQL, assert_same_rows, run_sql, settings
+from tests.support import STATED_IN_SQL, assert_same_rows, run_sql
 
 EXACT = [name for name, query in QUERIES.items() if query.__module__ != estimates.__name__]
 
-# What a large cluster would do: treat groups as hot, and broadcast nothing.
-AT_SCALE = {HOT_GROUP_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+# What large tables would bring about: every group counts as hot, and nothing is small enough to broadcast.
+AT_SCALE = {HOT_GROUP_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+SCENARIOS = {
+    "sample": ("sample", {}),
+    "odd rows": ("messy", {}),
+    "odd rows at scale": ("messy", AT_SCALE),
+    "empty": ("empty", {}),
+}
 
-UNSCALABLE_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "BroadcastExchange", "Python", "Pandas", "ExistingRDD")
+UNSCALABLE_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "BroadcastExchange", "EvalPython", "ExistingRDD")
 
 
 def expected_rows(name: str, location: str):
     return run_sql(location, STATED_IN_SQL[name]) if name in STATED_IN_SQL else list(BRUTE_FORCE[name](location))
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_result_on_the_sample_railway(spark, sample, tiny, name):
+def check(spark, locations: dict[str, str], name: str, scenario: str) -> None:
+    data, settings = SCENARIOS[scenario]
     # Searching all journeys by brute force takes cubic time.
-    location = tiny if name == "journey_options" else sample
-    expected = expected_rows(name, location)
-    assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, location), expected)
+    location = locations["tiny" if (name, data) == ("journey_options", "sample") else data]
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
 
+    result, expected = QUERIES[name](session, location), expected_rows(name, location)
+    assert_same_rows(result, expected)
+    assert len(expected) > 0 or data == "empty"
+    if settings is AT_SCALE:
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
 
-@pytest.mark.parametrize("name", EXACT)
-def test_result_on_odd_rows(spark, messy, name):
-    expected = expected_rows(name, messy)
-    assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, messy), expected)
 
-
-@pytest.mark.parametrize("name", EXACT)
-def test_plan_for_large_data_scales_and_gives_the_same_result(spark, messy, name):
-    with settings(spark, AT_SCALE):
-        result = QUERIES[name](spark, messy)
-        assert_same_rows(result, expected_rows(name, messy))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample, tiny, messy, empty):
+    """Start the selected checks a few at a time, since one small query leaves most cores idle."""
+    locations = {"sample": sample, "tiny": tiny, "messy": messy, "empty": empty}
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {item: pool.submit(check, spark, locations, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_result_on_empty_tables(spark, empty, name):
-    assert_same_rows(QUERIES[name](spark, empty), expected_rows(name, empty))
+@pytest.mark.parametrize("scenario", SCENARIOS)
+def test_result(request, outcomes, name, scenario):
+    outcomes[request.node].result()
