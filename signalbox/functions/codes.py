@@ -19,6 +19,9 @@ NOT_ALLOWED = 1
 # trips.wheelchair_accessible and bikes_allowed
 FLAG_YES, FLAG_NO = "1", "2"
 
+# The scheduleRelationship of a cancelled trip in GTFS-Realtime, by number and by name.
+TRIP_CANCELLED = ("3", "CANCELED")
+
 # Names of the alert causes and effects of GTFS-Realtime, from code 1 on.
 CAUSES = (
     "unknown",

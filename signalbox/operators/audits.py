@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.functions.numbers import percentage
-from signalbox.operators.calls import trip_order, with_seconds
+from signalbox.operators.calls import running_dates, trip_order, with_seconds
 from signalbox.operators.ordered import last_before
 from signalbox.operators.relational import filter_not_null, lookup, union_all
 
@@ -83,3 +83,23 @@ def realtime_orphans(
             F.max("fetched_at").alias("last_seen"),
         )
     )
+
+
+def unused_records(
+    stops: DataFrame, routes: DataFrame, trips: DataFrame, stop_times: DataFrame, calendar_dates: DataFrame
+) -> DataFrame:
+    """The records that offer passengers nothing, each with the ``reason``: the reverse of a foreign-key audit."""
+    dates = running_dates(calendar_dates)
+    platforms = stops.where("coalesce(location_type, 0) = 0")
+    checks = {
+        "platform_without_calls": (platforms, "stop_id", stop_times),
+        "route_without_trips": (routes, "route_id", trips),
+        "trip_without_calls": (trips, "trip_id", stop_times),
+        "service_without_trips": (dates, "service_id", trips),
+        "service_without_dates": (trips, "service_id", dates),
+    }
+    return union_all(
+        lookup(records.select(key), users.select(key).distinct(), key, "left_anti")
+        .select(F.lit(reason).alias("reason"), F.col(key).alias("record_id"))
+        for reason, (records, key, users) in checks.items()
+    ).distinct()

@@ -48,6 +48,13 @@ def trip_order(stop_times: DataFrame) -> Ordering:
     return Ordering(["trip_id"], ["stop_sequence"], integer_chunk("stop_sequence")).fitted_to(stop_times)
 
 
+def trip_spans(stop_times: DataFrame) -> DataFrame:
+    """Per trip with a valid time: the earliest as ``start`` and the latest as ``end``."""
+    start, end = F.min(F.least("arrives", "departs")), F.max(F.greatest("arrives", "departs"))
+    spans = with_seconds(stop_times).groupBy("trip_id").agg(start.alias("start"), end.alias("end"))
+    return filter_not_null(spans, "start")
+
+
 def station_legs(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
     """Successive calls of a trip at different stations: ``from_station``, ``to_station`` and ``seconds``.
 

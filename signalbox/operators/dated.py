@@ -19,7 +19,14 @@ from signalbox.functions.codes import may_board
 from signalbox.functions.numbers import floor_div
 from signalbox.functions.times import DAY, HOUR, MINUTE, TIMETABLE_ZONE, service_day_start
 from signalbox.operators import sweeps
-from signalbox.operators.calls import running_dates, with_passenger_times, with_seconds, with_station, with_trip
+from signalbox.operators.calls import (
+    running_dates,
+    trip_spans,
+    with_passenger_times,
+    with_seconds,
+    with_station,
+    with_trip,
+)
 from signalbox.operators.ordered import hot_group_rows
 from signalbox.operators.relational import count_by, filter_not_null, lookup
 from signalbox.operators.sweeps import PERIOD_DAYS
@@ -296,12 +303,7 @@ def block_overlaps(trips: DataFrame, calendar_dates: DataFrame, stop_times: Data
     A trip is compared only with the trips of its block that start in a half hour it spans, in the same
     period of dates. The work thus follows the number of conflicts, not the square of a block's size.
     """
-    spans = (
-        with_seconds(stop_times)
-        .groupBy("trip_id")
-        .agg(F.min(F.least("arrives", "departs")).alias("start"), F.max(F.greatest("arrives", "departs")).alias("end"))
-        .where("start < end")
-    )
+    spans = trip_spans(stop_times).where("start < end")
     duties = _with_days(spans.join(filter_not_null(trips, "block_id"), "trip_id"), calendar_dates).select(
         "block_id", "period", F.struct("start", "trip_id", "end", "days").alias("duty")
     )

@@ -7,8 +7,6 @@ negative or large.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +25,7 @@ from signalbox.operators.calls import (
     planned_connections,
     running_dates,
     trip_order,
+    trip_spans,
     with_station,
     with_trip,
 )
@@ -228,7 +227,8 @@ def propagate_delays(stop_updates: DataFrame, stop_times: DataFrame) -> DataFram
     reports = materialize(known.select(*CALL, report.alias("report")))
     calls = lookup(stop_times, reports.select(RUN).distinct(), "trip_id", "inner").join(reports, CALL, "left")
     return (
-        replace(trip_order(stop_times), keys=RUN)
+        trip_order(stop_times)
+        .per("trip_start_date")
         .scan(calls, earlier=last_before(F.col("report")))
         .withColumn("last_known", F.coalesce("report", "earlier"))
         .select(*CALL, "stop_id", "last_known.*")
@@ -296,3 +296,37 @@ def platform_changes(stop_updates: DataFrame, stop_times: DataFrame, stops: Data
             F.count_if(is_late()).alias("nb_late"),
         )
     )
+
+
+def knock_on_delays(stop_updates: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """How delay passes from one trip to the next reported trip of the same vehicle, per pair of trips.
+
+    The incoming delay is the first trip's at its last reported call, the outgoing one the second trip's at
+    its first. ``nb_overruns`` counts the days on which the incoming delay exceeded the timetabled layover.
+    """
+    runs = final_reports(stop_updates).groupBy(RUN).agg(
+        F.min_by("arrival_delay", "stop_sequence").alias("first_delay"),
+        F.max_by("arrival_delay", "stop_sequence").alias("last_delay"),
+    )
+    in_blocks = filter_not_null(trips, "block_id")
+    duties = lookup(runs, in_blocks.join(trip_spans(stop_times), "trip_id"), "trip_id", "inner")
+    layover = F.col("start") - F.col("previous.end")
+    return (
+        Ordering(["block_id"], ["start", "trip_id"], chunk=F.col("start"))
+        .fitted_to(in_blocks)
+        .per("trip_start_date")
+        .scan(duties, previous=last_before(F.struct("trip_id", "end", "last_delay")))
+        .where("previous IS NOT NULL")
+        .groupBy(
+            "block_id",
+            F.col("previous.trip_id").alias("from_trip_id"),
+            F.col("trip_id").alias("to_trip_id"),
+            layover.alias("layover_seconds"),
+        )
+        .agg(
+            F.count("*").alias("nb_days"),
+            F.count_if(F.col("previous.last_delay") > layover).alias("nb_overruns"),
+            F.avg("previous.last_delay").alias("mean_incoming_delay"),
+            F.avg("first_delay").alias("mean_outgoing_delay"),
+        )
+    )

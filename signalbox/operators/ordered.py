@@ -96,6 +96,10 @@ class Ordering:
         """Keep the chunks, which cost a second pass, only if the keys of ``rows`` include a hot one."""
         return self if has_hot_group(rows, self.keys) else replace(self, chunk=None)
 
+    def per(self, *keys: str) -> Ordering:
+        """The same order within smaller groups."""
+        return replace(self, keys=[*self.keys, *keys])
+
     def scan(self, rows: DataFrame, **running: Running) -> DataFrame:
         """Add one column per keyword, aggregated over the rows that precede each row in its group."""
 

@@ -12,10 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalbox.functions.codes import TRIP_CANCELLED
 from signalbox.functions.text import digest
 from signalbox.functions.times import HOUR, decode_epoch, time_slot, utc_hour
+from signalbox.operators.calls import with_trip
 from signalbox.operators.ordered import Ordering
-from signalbox.operators.relational import union_all
+from signalbox.operators.relational import filter_not_null, union_all
 from signalbox.sources.polls import is_accepted, scan_alert_feed, scan_trip_update_feed
 from signalbox.sources.scratch import materialize
 
@@ -192,3 +194,22 @@ def feed_freshness(trip_update_polls: DataFrame, alert_polls: DataFrame) -> Data
             F.max("age").alias("max_age_seconds"),
         )
     )
+
+
+def cancelled_runs(documents: DataFrame, trips: DataFrame) -> DataFrame:
+    """The runs that a poll declared cancelled, when it did, and whether a later poll reinstated them.
+
+    A cancelled trip usually has no stop updates, so it leaves no trace in the snapshot tables.
+    """
+    cancelled = F.coalesce(F.col("scheduleRelationship").isin(*TRIP_CANCELLED), F.lit(False))
+    cancelled_at, running_at = (F.when(condition, F.col("fetched_at")) for condition in (cancelled, ~cancelled))
+    runs = (
+        documents.select("fetched_at", F.inline("entities.tripUpdate.trip"))
+        .groupBy(F.col("tripId").alias("trip_id"), F.col("startDate").alias("trip_start_date"))
+        .agg(
+            F.min(cancelled_at).alias("first_cancelled_at"),
+            F.max(cancelled_at).alias("last_cancelled_at"),
+            F.coalesce(F.max(running_at) > F.max(cancelled_at), F.lit(False)).alias("is_reinstated"),
+        )
+    )
+    return with_trip(filter_not_null(runs, "trip_id", "first_cancelled_at"), trips, "route_id", how="left")

@@ -15,6 +15,12 @@ def integrity_report(spark: SparkSession, location: str) -> DataFrame:
     return constraints.integrity_report(read_named(spark, location, _LINKED_TABLES))
 
 
+def unused_records(spark: SparkSession, location: str) -> DataFrame:
+    """The platforms, routes, trips and services that the timetable defines but never puts to use."""
+    names = ("stops", "routes", "trips", "stop_times", "calendar_dates")
+    return audits.unused_records(*read_tables(spark, location, *names))
+
+
 def realtime_orphans(spark: SparkSession, location: str) -> DataFrame:
     """The trips, stops and routes that the realtime history names but the timetable lacks."""
     names = ("stop_update_history", "alert_history", "trips", "stops", "routes")

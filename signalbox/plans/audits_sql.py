@@ -1,6 +1,6 @@
 """The results of ``plans.audits`` in DuckDB SQL."""
 
-from signalbox.plans.shared_sql import ALERT_ENTITIES, CALLS, percent
+from signalbox.plans.shared_sql import ALERT_ENTITIES, CALLS, day, percent
 from signalbox.schemas import FEED_TABLES
 
 _LINKS = [
@@ -27,6 +27,16 @@ SELECT row_number() OVER (ORDER BY child_table, child_column, key_value) AS plac
 FROM violations GROUP BY child_table, child_column, key_value QUALIFY place <= 10
 """
 
+UNUSED_RECORDS_SQL = f"""
+WITH dated AS (SELECT service_id FROM calendar_dates WHERE exception_type = 1 AND {day("date")} IS NOT NULL)
+SELECT 'platform_without_calls' AS reason, stop_id AS record_id
+FROM (SELECT stop_id FROM stops WHERE location_type = 0 OR location_type IS NULL EXCEPT SELECT stop_id FROM stop_times)
+UNION ALL SELECT 'route_without_trips', * FROM (SELECT route_id FROM routes EXCEPT SELECT route_id FROM trips)
+UNION ALL SELECT 'trip_without_calls', * FROM (SELECT trip_id FROM trips EXCEPT SELECT trip_id FROM stop_times)
+UNION ALL SELECT 'service_without_trips', * FROM (FROM dated EXCEPT SELECT service_id FROM trips)
+UNION ALL SELECT 'service_without_dates', * FROM (SELECT service_id FROM trips EXCEPT FROM dated)
+"""
+
 REALTIME_ORPHANS_SQL = f"WITH {ALERT_ENTITIES}" + " UNION ALL ".join(
     f"""
     SELECT '{source}' AS source_table, '{parent}_id' AS column_name, {parent}_id AS key_value,

@@ -65,3 +65,8 @@ def chronic_late_trips(spark: SparkSession, location: str) -> DataFrame:
 def platform_changes(spark: SparkSession, location: str) -> DataFrame:
     """How often trains arrive at another platform than the timetabled one."""
     return delays.platform_changes(*_history_and(spark, location, "stop_times", "stops"))
+
+
+def knock_on_delays(spark: SparkSession, location: str) -> DataFrame:
+    """The turnarounds at which a vehicle carries its delay into its next trip, to show where layovers are short."""
+    return delays.knock_on_delays(*_history_and(spark, location, "trips", "stop_times"))

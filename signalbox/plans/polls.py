@@ -98,6 +98,11 @@ def feed_freshness(spark: SparkSession, location: str) -> DataFrame:
     return snapshots.feed_freshness(*read_tables(spark, location, "trip_update_polls", "alert_polls"))
 
 
+def cancelled_runs(spark: SparkSession, location: str) -> DataFrame:
+    """The runs that the feed cancelled as a whole, and whether it took that back."""
+    return snapshots.cancelled_runs(_trip_documents(spark, location), read_table(spark, location, "trips"))
+
+
 def ingest_trip_updates(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Append the trip-update polls to their two tables and report what each poll stored."""
     store = open_store(spark, output)

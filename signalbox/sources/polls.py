@@ -16,10 +16,11 @@ from signalbox.sources.files import literal_path
 
 STORED = "stored"
 
-# The fields that are read from the two feeds. Epochs come in several forms, so they are taken as JSON text.
+# The fields that are read from the two feeds. A string field takes any JSON value as text, which suits epochs,
+# since they come in several forms, and a trip's own status, which is no reason to reject a poll.
 _EVENT = "struct<time string, delay bigint>"
 _TRIP_ENTITY = f"""struct<tripUpdate struct<
-    trip struct<tripId string, startTime string, startDate string>,
+    trip struct<tripId string, startTime string, startDate string, scheduleRelationship string>,
     timestamp string,
     stopTimeUpdate array<struct<
         stopId string, stopSequence bigint, scheduleRelationship bigint, arrival {_EVENT}, departure {_EVENT}

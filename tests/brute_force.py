@@ -233,7 +233,7 @@ def expand_service_calendar(location):
 
 _EVENT = {"time": "epoch", "delay": int}
 _STOP_UPDATE = {"stopId": str, "stopSequence": int, "scheduleRelationship": int, "arrival": _EVENT, "departure": _EVENT}
-_TRIP = {"tripId": str, "startTime": str, "startDate": str}
+_TRIP = {"tripId": str, "startTime": str, "startDate": str, "scheduleRelationship": str}
 _TRIP_ENTITY = {"tripUpdate": {"trip": _TRIP, "timestamp": "epoch", "stopTimeUpdate": [_STOP_UPDATE]}}
 _TEXT = {"translation": [{"language": str, "text": str}]}
 _ALERT = {
@@ -324,9 +324,10 @@ def _headers(location, feed):
 def flatten_stop_updates(location):
     for poll in accepted(location, "trip_updates"):
         for update in poll.entities:
+            *trip, _status = update["trip"].values()
             for stop in update["stopTimeUpdate"]:
                 *own, arrival, departure = stop.values()
-                yield poll.id, poll.fetched_at, *update["trip"].values(), *own, *arrival.values(), *departure.values()
+                yield poll.id, poll.fetched_at, *trip, *own, *arrival.values(), *departure.values()
 
 
 BRUTE_FORCE |= {
@@ -345,6 +346,18 @@ def resolve_entities(location):
             yield poll.id, number, update["trip"]["tripId"], len(update["stopTimeUpdate"])
 
 
+@query
+def cancelled_runs(location):
+    route_of = {trip["trip_id"]: trip["route_id"] for trip in load_rows(location, "trips")}
+    cancelled, running = defaultdict(list), defaultdict(list)
+    for poll in accepted(location, "trip_updates"):
+        for trip_id, _, day, status in (update["trip"].values() for update in poll.entities):
+            (cancelled if status in ("3", "CANCELED") else running)[trip_id, day].append(poll.fetched_at)
+    for run, times in cancelled.items():
+        if run[0] is not None:
+            yield *run, times[0], times[-1], any(time > times[-1] for time in running[run]), route_of.get(run[0])
+
+
 def _alerts(location):
     for poll in accepted(location, "alerts"):
         yield from ((poll.id, entity["id"], entity["alert"]) for entity in poll.entities)

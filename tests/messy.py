@@ -296,7 +296,8 @@ def trip_update_polls(random: Random):
 
     def entity() -> dict:
         trip_id, date = random.choice(["T0", "T1", "extra", "", 12]), random.choice(["20260114", "bad"])
-        trip = _sparse(random, tripId=trip_id, startTime="08:00:00", startDate=date)
+        status = random.choice([0, 0, 1, 3, "CANCELED"])
+        trip = _sparse(random, tripId=trip_id, startTime="08:00:00", startDate=date, scheduleRelationship=status)
         update = _sparse(random, trip=trip, timestamp=_epoch(random), stopTimeUpdate=_some(random, stop_update))
         return _sparse(random, id="ignored", tripUpdate=update)
 
