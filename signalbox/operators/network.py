@@ -98,10 +98,11 @@ def _rides_by_pattern(calls: DataFrame) -> DataFrame:
 
 
 def _rides_by_join(calls: DataFrame) -> DataFrame:
-    boardings = calls.select("trip_id", F.col("stop_sequence").alias("boarded_at"), "from_station", "departs")
+    boardings = calls.groupBy("trip_id", "from_station", "departs").agg(F.min("stop_sequence").alias("first"))
+    alightings = calls.groupBy("trip_id", "to_station", "arrives").agg(F.max("stop_sequence").alias("last"))
     return (
-        lookup(boardings, calls.drop("from_station", "departs"), "trip_id", "inner")
-        .where("boarded_at < stop_sequence")
+        lookup(boardings, alightings, "trip_id", "inner")
+        .where(F.col("first") < F.col("last"))
         .groupBy("trip_id", *_PAIR)
         .agg(F.min(_ride_seconds(F.col("departs"), F.col("arrives"))).alias("seconds"))
         .select(*_PAIR, F.lit(1).alias("nb_trips"), "seconds")
@@ -149,11 +150,9 @@ def earliest_arrivals(
 
     # The cost of a station is the time from which one can leave it again.
     def ride(frontier: DataFrame) -> DataFrame:
-        catchable = F.expr("boards AND departs >= cost")
-        marked = lookup(calls, frontier, "station_id")
-        boarded_trips = lookup(marked, marked.where(catchable).select("trip_id"), "trip_id", "left_semi")
+        boarding = F.expr("if(boards AND departs >= cost, departs, NULL)")
         return (
-            along_trip.scan(boarded_trips, boarded=min_before(F.when(catchable, F.col("departs"))))
+            along_trip.scan(lookup(calls, frontier, "station_id"), boarded=min_before(boarding))
             .where("alights AND arrives >= boarded")
             .select("station_id", F.col("arrives") + change_seconds)
         )
