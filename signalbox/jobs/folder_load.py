@@ -32,34 +32,37 @@ def load_feed_folder(store: Store, feed_dir: str) -> DataFrame:
     if not feed.exists():
         raise FileNotFoundError(feed_dir)
 
+    with store.change() as change:
+        create_tables(change)
+
     with store.change() as change:
 
         def stage(name: str) -> DataFrame:
             return change.replace(name, scan_optional_file(spark, feed_dir, FEED_TABLES[name]))
 
-        create_tables(change, FEED_TABLES)
         staged = dict(zip(FEED_TABLES, concurrently(spark, stage, FEED_TABLES)))
-        faults = {row.table_name: row.fault for row in check_files(staged, scope=()).collect() if row.fault}
-
-        statuses: dict[str, str] = {}
-        for name, table in FEED_TABLES.items():
-            if "failed" in statuses.values():
-                statuses[name] = "not_reached"
-            elif name in faults:
-                log.warning("%s failed its checks: %s", table.file_name, faults[name])
-                statuses[name] = "failed"
-            else:
-                statuses[name] = "loaded" if feed.exists(table.file_name) else "missing"
-                continue
-            change.withdraw(name)
-        create_tables(change, FEED_TABLES)
+        statuses = _statuses(feed, check_files(staged, scope=()))
+        for name, status in statuses.items():
+            if status in ("failed", "not_reached"):
+                change.withdraw(name)
 
         violations = foreign_key_violations({name: change.read(name) for name in FEED_TABLES}, scope=())
-        log_violations(change.replace(FOREIGN_KEY_AUDIT, violations))
+        _log_violations(change.replace(FOREIGN_KEY_AUDIT, violations))
     return _report(store.current(), statuses)
 
 
-def log_violations(violations: DataFrame) -> None:
+def _statuses(feed: Folder, checks: DataFrame) -> dict[str, str]:
+    faults = {row.table_name: row.fault for row in checks.collect()}
+    statuses = dict.fromkeys(FEED_TABLES, "not_reached")
+    for name, table in FEED_TABLES.items():
+        if faults.get(name):
+            log.warning("%s failed its checks: %s", table.file_name, faults[name])
+            return statuses | {name: "failed"}
+        statuses[name] = "loaded" if feed.exists(table.file_name) else "missing"
+    return statuses
+
+
+def _log_violations(violations: DataFrame) -> None:
     """Warn about the number of foreign-key violations and the first few."""
     first = first_violations(violations).collect()
     if first:

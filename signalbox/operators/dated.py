@@ -7,13 +7,10 @@ expand them only inside the task that needs them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from signalbox.functions.codes import may_board
 from signalbox.functions.numbers import floor_div
@@ -27,13 +24,10 @@ from signalbox.operators.calls import (
     with_station,
     with_trip,
 )
-from signalbox.operators.ordered import hot_group_rows
+from signalbox.operators.day_sets import find_hot_groups, first_day, sweep_timelines, with_days
 from signalbox.operators.relational import count_by, filter_not_null, lookup
 from signalbox.operators.sweeps import PERIOD_DAYS
-from signalbox.sources.scratch import materialize, materialize_and_measure
-
-# Executors then need no copy of this package.
-cloudpickle.register_pickle_by_value(sweeps)
+from signalbox.sources.scratch import materialize
 
 _OVERLAP_SLOT = 30 * MINUTE
 
@@ -106,77 +100,6 @@ def service_spans(departures: DataFrame) -> DataFrame:
     )
 
 
-def _with_days(rows: DataFrame, calendar_dates: DataFrame) -> DataFrame:
-    """One row per ``period`` in which a row's service runs. Bit n of ``days`` is n days after day number ``period``."""
-    day = F.unix_date("service_date")
-    day_sets = (
-        running_dates(calendar_dates)
-        .withColumn("bit", F.pmod(day, F.lit(PERIOD_DAYS)))
-        .groupBy("service_id", (day - F.col("bit")).alias("period"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("days"))
-    )
-    return lookup(rows, day_sets, "service_id", "inner")
-
-
-def _first_day(days: Column) -> Column:
-    """The offset of the earliest day in a set."""
-    return F.bit_count(days.bitwiseXOR(days - 1)) - 1
-
-
-def _hot_groups(calls: DataFrame, group: Sequence[str]) -> DataFrame:
-    return count_by(calls, group, "nb_calls").where(F.col("nb_calls") > hot_group_rows(calls.sparkSession))
-
-
-def _sum_by_day(calls: DataFrame) -> DataFrame:
-    """Reduce calls to one weighted row per day and second of arrival, and one per day and second of departure."""
-    kept = [column for column in calls.columns if column not in ("days", "arrives", "departs")]
-    single_days = ", ".join(f"{1 << bit}L" for bit in range(PERIOD_DAYS))
-    events = (
-        calls.selectExpr(*kept, "days", "posexplode(array(arrives, departs)) AS (leaves, second)")
-        .where("second IS NOT NULL")
-        .selectExpr("*", f"explode(array({single_days})) AS day")
-        .where("days & day != 0")
-    )
-    return count_by(events, [*kept, "day", "leaves", "second"], "weight").selectExpr(
-        *kept,
-        "day AS days",
-        "if(leaves = 0, second, NULL) AS arrives",
-        "if(leaves = 1, second, NULL) AS departs",
-        "weight",
-    )
-
-
-def _sweep_timelines(
-    calls: DataFrame,
-    hot_groups: DataFrame,
-    add_days: Callable[[DataFrame], DataFrame],
-    kernel: sweeps.Kernel,
-    results: Sequence[str],
-) -> DataFrame:
-    """Run a kernel of ``operators.sweeps`` over the dated calls of every group, giving a few rows per group.
-
-    ``add_days`` turns calls into the rows that the kernel reads. The calls of a quiet group are shuffled with
-    their bit sets. Those of a hot group are first summed per day and second, and then shuffled by day. So no
-    task receives an unbounded timeline.
-    """
-    group = hot_groups.drop("nb_calls").columns
-    hot, nb_hot = materialize_and_measure(hot_groups, F.count("*"))
-    quiet = lookup(calls, hot, group, "left_anti") if nb_hot else calls
-    rows = add_days(quiet).selectExpr("*", "1L AS weight", "0L AS shard")
-    if nb_hot:
-        summed = _sum_by_day(add_days(lookup(calls, hot, group, "left_semi")))
-        rows = rows.unionByName(summed.withColumn("shard", F.col("days")))
-
-    timeline = [*group, "period", "shard"]
-    schema = StructType([*(rows.schema[key] for key in timeline), *(StructField(name, LongType()) for name in results)])
-    # Leading with a hash lets the sort tell timelines apart without comparing their ids.
-    return (
-        rows.repartition(*timeline)
-        .sortWithinPartitions(F.xxhash64(*timeline), *timeline)
-        .mapInArrow(partial(sweeps.sweep, keys=timeline, kernel=kernel), schema.toNullable())
-    )
-
-
 def _totals(*columns: str) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
 
@@ -189,14 +112,14 @@ def stop_headways(trips: DataFrame, calendar_dates: DataFrame, stop_times: DataF
         return with_trip(filter_not_null(calls, "stop_id"), trips, "route_id", "direction_id", "service_id")
 
     def add_days(calls: DataFrame) -> DataFrame:
-        dated = _with_days(_departures(calls), calendar_dates)
+        dated = with_days(_departures(calls), calendar_dates)
         return dated.selectExpr(*line, "period", "days", "bigint(NULL) AS arrives", "departs")
 
-    at_hot_stops = lookup(stop_times, materialize(_hot_groups(stop_times, ["stop_id"])), "stop_id", "left_semi")
-    hot_lines = _hot_groups(on_lines(at_hot_stops), line)
+    at_hot_stops = lookup(stop_times, materialize(find_hot_groups(stop_times, ["stop_id"])), "stop_id", "left_semi")
+    hot_lines = find_hot_groups(on_lines(at_hot_stops), line)
     results = ["nb_gaps", "min_seconds", "total_seconds", "max_seconds"]
     return (
-        _sweep_timelines(on_lines(stop_times), hot_lines, add_days, sweeps.headways, results)
+        sweep_timelines(on_lines(stop_times), hot_lines, add_days, sweeps.headways, results)
         .where("nb_gaps > 0")
         .groupBy(line)
         .agg(
@@ -217,7 +140,7 @@ def platform_occupancy(trips: DataFrame, calendar_dates: DataFrame, stop_times:
 
     def add_days(calls: DataFrame) -> DataFrame:
         timed = with_seconds(calls).where("arrives <= departs")
-        visits = _with_days(with_trip(timed, trips, "service_id"), calendar_dates)
+        visits = with_days(with_trip(timed, trips, "service_id"), calendar_dates)
         pieces = visits.selectExpr("*", f"explode(sequence(int(arrives div {DAY}), int(departs div {DAY}))) AS later")
         # Moving a set of days forward pushes its last days into the next period.
         return pieces.selectExpr(
@@ -234,7 +157,7 @@ def platform_occupancy(trips: DataFrame, calendar_dates: DataFrame, stop_times:
     moment = F.col("period").cast("bigint") * DAY + F.col("peak_offset")
     first_peak = F.min(F.struct(-F.col("peak_trains"), moment.alias("moment")))["moment"]
     return (
-        _sweep_timelines(at_stops, _hot_groups(at_stops, ["stop_id"]), add_days, sweeps.occupancy, results)
+        sweep_timelines(at_stops, find_hot_groups(at_stops, ["stop_id"]), add_days, sweeps.occupancy, results)
         .groupBy("stop_id")
         .agg(
             *_totals("nb_visits"),
@@ -284,13 +207,13 @@ def onward_connections(
         waits_there = (F.col("departs") - F.col("arrives")).between(min_wait, max_wait).cast("bigint")
         nb_own = F.coalesce("nb_own", waits_there, F.lit(0)).alias("nb_own")
         counted = lookup(with_passenger_times(calls), own_departures, ["trip_id", "station_id", "arrives"])
-        dated = _with_days(with_trip(counted, trips, "service_id"), calendar_dates)
+        dated = with_days(with_trip(counted, trips, "service_id"), calendar_dates)
         return dated.select("station_id", "period", "days", "arrives", "departs", nb_own)
 
     kernel = partial(sweeps.connections, min_wait=min_wait, max_wait=max_wait)
     results = ["nb_arrivals", "nb_connections", "nb_stranded"]
     return (
-        _sweep_timelines(at_stations, _hot_groups(at_stations, ["station_id"]), add_days, kernel, results)
+        sweep_timelines(at_stations, find_hot_groups(at_stations, ["station_id"]), add_days, kernel, results)
         .where("nb_arrivals > 0")
         .groupBy("station_id")
         .agg(*_totals(*results))
@@ -304,7 +227,7 @@ def block_overlaps(trips: DataFrame, calendar_dates: DataFrame, stop_times: Data
     period of dates. The work thus follows the number of conflicts, not the square of a block's size.
     """
     spans = trip_spans(stop_times).where("start < end")
-    duties = _with_days(spans.join(filter_not_null(trips, "block_id"), "trip_id"), calendar_dates).select(
+    duties = with_days(spans.join(filter_not_null(trips, "block_id"), "trip_id"), calendar_dates).select(
         "block_id", "period", F.struct("start", "trip_id", "end", "days").alias("duty")
     )
     first_slot, last_slot = (floor_div(time, _OVERLAP_SLOT) for time in (F.col("duty.start"), F.col("duty.end") - 1))
@@ -323,6 +246,6 @@ def block_overlaps(trips: DataFrame, calendar_dates: DataFrame, stop_times: Data
         )
         .agg(
             F.sum(F.bit_count(shared_days)).alias("nb_dates"),
-            F.date_from_unix_date(F.min(F.col("period") + _first_day(shared_days))).alias("first_date"),
+            F.date_from_unix_date(F.min(F.col("period") + first_day(shared_days))).alias("first_date"),
         )
     )

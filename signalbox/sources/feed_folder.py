@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import csv
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,15 +52,15 @@ def read_feed_file(spark: SparkSession, path: str, table: Table) -> DataFrame:
     )
     header = _first_line(lines)
     names = next(csv.reader([header]), [])
+    positions = [names.index(column) if column in names else -1 for column in table.columns]
     is_header = F.col("line").isin([mark + header + end for mark in ("", BYTE_ORDER_MARK) for end in ("", "\r")])
     if names and _is_plain(lines, is_header):
-        records = _read_plain(spark, path, names)
+        records = _read_plain(spark, path, len(names), dict(zip(positions, table.columns)))
     else:
         texts = _join_lines(lines, is_header)
         records = texts.select(F.explode(split_records(F.concat("line", F.lit("\n")))).alias("record"))
         records = records.select(split_fields(F.col("record")).alias("fields"))
 
-    positions = [names.index(column) if column in names else -1 for column in table.columns]
     described = records.withColumns({"table_name": F.lit(table.name), "positions": F.lit(positions)})
     return cast_to_schema(clean_strings(align_columns(described)), table)
 
@@ -86,21 +86,26 @@ def _is_plain(lines: DataFrame, is_header: Column) -> bool:
     """Whether every part starts with the header and Spark's reader would take each line for one record.
 
     Besides breaking at quoted line ends, it breaks at a lone carriage return and skips lines of only spaces.
+    A file of several splits with an unclosed quote is refused, since all its rest would become one field.
     """
     line = F.col("line")
     is_blank = (line < "!") & line.rlike(r"\A[\x00-\x20]+\z")
     has_inner_return = line.contains("\r") & (F.instr(line, "\r") < F.length(line))
-    misread = F.when(_has_text(), _flips_quoting() | is_blank | has_inner_return)
+    is_odd = F.when(_has_text(), is_blank | has_inner_return).otherwise(line.contains(BYTE_ORDER_MARK))
+    nb_flips = F.count_if(_flips_quoting())
     per_file = lines.groupBy("file").agg(
-        F.max(misread.otherwise(line.contains(BYTE_ORDER_MARK))).alias("has_odd_line"),
-        F.max(is_header & (F.col("split") == 0)).alias("has_header"),
+        ((nb_flips == 0) & ~F.max(is_odd) & F.max(is_header & (F.col("split") == 0))).alias("is_plain"),
+        ((nb_flips % 2 == 1) & (F.max("split") > 0)).alias("is_unclosed"),
     )
-    return per_file.where("has_odd_line OR NOT has_header").isEmpty()
+    is_plain, unclosed = per_file.agg(F.min("is_plain"), F.min(F.when(F.col("is_unclosed"), F.col("file")))).first()
+    if unclosed:
+        raise ValueError(f"{unclosed} has a quoted field that never closes.")
+    return bool(is_plain)
 
 
-def _read_plain(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    columns = [f"field_{index}" for index in range(len(names))]
-    schema = ", ".join(f"{column} string" for column in columns)
+def _read_plain(spark: SparkSession, path: str, width: int, known: Mapping[int, str]) -> DataFrame:
+    columns = [known.get(position, f"ignored_{position}") for position in range(width)]
+    schema = ", ".join(f"`{column}` string" for column in columns)
     rows = spark.read.csv(literal_path(path), schema, header=True, escape='"')
     return rows.select(F.array(*columns).alias("fields"))
 

@@ -79,6 +79,12 @@ def test_parts_of_a_file_must_share_their_header(spark, tmp_path):
         read_feed_file(spark, parts, STOPS).collect()
 
 
+def test_large_file_with_an_unclosed_quote_is_refused(spark, tmp_path):
+    folder = write(tmp_path, stops='stop_id,stop_name\n0,"a\n' + "1,b\n" * 500)
+    with settings(spark, TINY_SPLITS), pytest.raises(ValueError, match="never closes"):
+        scan_optional_file(spark, folder, STOPS)
+
+
 def test_missing_file_is_an_empty_table_and_a_warning(spark, tmp_path, caplog):
     rows = scan_optional_file(spark, str(tmp_path), STOPS)
     assert (rows.dtypes, rows.count()) == (list(STOPS.types.items()), 0)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from signalbox.operators.snapshots import ALERTS
+from signalbox.operators.snapshots import ALERTS, flatten_stop_updates
 from signalbox.plans import live
 from signalbox.plans.catalog import QUERIES
-from signalbox.sources.polls import landed_polls
+from signalbox.sources.polls import landed_polls, scan_trip_update_feed
+from signalbox.streaming.delays import CURRENT_DELAYS, stream_current_delays
 from signalbox.streaming.snapshots import stream_polls
 from tests.support import assert_same_rows, rows_of, stopping_after_publishing, stopping_before_publishing
 from tests.test_queries import expected_rows
@@ -70,3 +72,17 @@ def test_running_stream_picks_up_responses_and_survives_a_bad_one(spark, store,
     headers = store.read(ALERTS.header_table).selectExpr("snapshot_id", "unix_seconds(fetched_at)")
     assert rows_of(headers) == [(7, 1), (3000000, 3)]
     assert rows_of(store.read(ALERTS.quarantine_table).select("reason", "body")) == [("malformed", '{"ent')]
+
+
+def test_live_board_can_be_fed_straight_from_landed_responses(spark, store, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    updates = flatten_stop_updates(scan_trip_update_feed(landed_polls(spark, str(landing), streaming=True)))
+    for fetch_time, delay in [(2_000_000, 60), (1_000_000, 400)]:
+        update = {
+            "trip": {"tripId": "T1", "startDate": "20260105"},
+            "stopTimeUpdate": [{"stopSequence": 2, "arrival": {"delay": delay}}],
+        }
+        (landing / f"{fetch_time}.json").write_text(json.dumps({"entity": [{"tripUpdate": update}]}))
+        stream_current_delays(store, updates)
+    assert rows_of(store.read(CURRENT_DELAYS).select("trip_id", "delay_seconds", "worst_delay")) == [("T1", 60, 400)]
