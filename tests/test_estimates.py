@@ -15,6 +15,7 @@ from signalbox.plans import estimates
 from signalbox.plans.catalog import QUERIES
 from signalbox.plans.shared_sql import CALLS, FINAL_REPORTS, LATEST_ALERTS, day
 from signalbox.sources.tables import read_table, read_tables
+from tests.messy import write_tables
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
 ESTIMATES = [name for name, query in QUERIES.items() if query.__module__ == estimates.__name__]
@@ -199,3 +200,22 @@ def test_every_other_alert_gets_a_cause_whatever_its_letter_case(spark, messy):
     assert_same_rows(alert_causes.infer_alert_cause(alerts.withColumn("texts", shouted), SPLIT_TIME), predictions)
     untrained = alert_causes.infer_alert_cause(alerts, SPLIT_TIME - timedelta(days=99))
     assert {row.predicted_cause for row in untrained.collect()} == {None}
+
+
+@pytest.mark.parametrize("name", ESTIMATES)
+def test_one_example_to_learn_from_is_enough(spark, tmp_path, name):
+    poll = {"snapshot_id": 1, "fetched_at": SPLIT_TIME - timedelta(days=1)}
+    calls = [{"trip_id": "T", "stop_sequence": number, "stop_id": "S"} for number in range(20)]
+    tables = {
+        "stops": [{"stop_id": "S"}],
+        "routes": [],
+        "trips": [{"trip_id": "T", "route_id": "R", "service_id": "C"}],
+        "stop_times": [call | {"arrival_time": "08:00:00", "departure_time": "08:00:00"} for call in calls],
+        "stop_update_history": [
+            poll | call | {"trip_start_date": date, "arrival_delay": 60}
+            for call, date in product(calls[:2], ["20260114", "20260115"])
+        ],
+        "alert_history": [poll | {"alert_id": "known", "cause": 4}, poll | {"alert_id": "open"}],
+    }
+    rows = rows_of(QUERIES[name](spark, write_tables(tmp_path, tables)))
+    assert rows and all(np.isfinite(row[-1]) for row in rows)
