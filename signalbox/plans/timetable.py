@@ -12,6 +12,12 @@ from signalbox.sources.tables import read_tables, spread
 _DATED_CALLS = ("trips", "calendar_dates", "stop_times")
 
 
+def _spread_calls(spark: SparkSession, location: str, *more: str) -> list[DataFrame]:
+    """The inputs of queries that multiply calls by dates, for which even a small file is a lot of work."""
+    trips, calendar_dates, stop_times, *others = read_tables(spark, location, *_DATED_CALLS, *more)
+    return [trips, calendar_dates, spread(stop_times), *others]
+
+
 def station_totals(spark: SparkSession, location: str) -> DataFrame:
     """Platform traffic rolled up to stations, with each station's most loaded platform."""
     return timetable.station_totals(*read_tables(spark, location, "stop_times", "stops"))
@@ -54,24 +60,23 @@ def dated_peak_hours(spark: SparkSession, location: str) -> DataFrame:
 
 def dated_departures(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store every real departure instant, and give each station's first and last per service date."""
-    trips, calendar_dates, stop_times, stops = read_tables(spark, location, *_DATED_CALLS, "stops")
-    departures = dated.dated_departures(trips, calendar_dates, spread(stop_times), stops)
+    departures = dated.dated_departures(*_spread_calls(spark, location, "stops"))
     return dated.service_spans(store_dated_departures(open_store(spark, output), departures))
 
 
 def stop_headways(spark: SparkSession, location: str) -> DataFrame:
     """The scheduled waits between successive departures of a route at each stop."""
-    return dated.stop_headways(*read_tables(spark, location, *_DATED_CALLS))
+    return dated.stop_headways(*_spread_calls(spark, location))
 
 
 def platform_occupancy(spark: SparkSession, location: str) -> DataFrame:
     """The most trains scheduled to stand at each stop at one moment."""
-    return dated.platform_occupancy(*read_tables(spark, location, *_DATED_CALLS))
+    return dated.platform_occupancy(*_spread_calls(spark, location))
 
 
 def onward_connections(spark: SparkSession, location: str) -> DataFrame:
     """How many onward departures the arrivals at each station meet, and how many meet none."""
-    return dated.onward_connections(*read_tables(spark, location, *_DATED_CALLS, "stops"))
+    return dated.onward_connections(*_spread_calls(spark, location, "stops"))
 
 
 def block_overlaps(spark: SparkSession, location: str) -> DataFrame:
