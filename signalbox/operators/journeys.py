@@ -5,13 +5,15 @@ station. A rule names platforms or whole stations, and two trips or none. One fo
 any; then one for platforms beats one for stations; then the strictest wins. Staying seated is no change.
 
 The timetable is first reduced to two tables that don't depend on where a journey starts: *rides* and
-*changes*, both between *nodes*. A node is a platform, or a single call that a rule treats unlike the rest
-of its platform. The search then adds one change and one ride per pass, for all origins at once.
+*changes*, both between *nodes*. A node is a platform, a station's exit, or a single call that a rule treats
+unlike the rest of its platform. The search then adds one ride and one change per pass, for all origins at once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalbox.functions.codes import TRANSFER_IMPOSSIBLE, TRANSFER_STAY_SEATED, TRANSFER_TIMED
@@ -46,50 +48,14 @@ def journey_options(
     starts = calls.where("boards AND departs IS NOT NULL")
     if origins is not None:
         starts = lookup(starts, origins, "station_id", "left_semi")
-    waiting = starts.selectExpr("station AS origin", "departs AS left_at", "platform AS node", "departs AS time")
-    nb_tasks = _TASKS_PER_CORE * calls.sparkSession.sparkContext.defaultParallelism
-    waiting, found = waiting.distinct(), []
-    while True:
-        level = len(found)
-        caught = lookup(waiting.withColumn("slot", F.expr(f"time div {_RIDE_SLOT}")), rides, ["node", "slot"], "inner")
-        offers = _earliest(caught.where("time > previous_departs AND time <= departs"), F.col("arrives"), level)
-        arrivals, nb_new = materialize_and_measure(_unbeaten(union_all([*found, offers]), [level]), F.count("*"))
-        found.append(arrivals)
-        if not nb_new:
-            return _by_station(union_all(found), calls, len(found))
-        # A journey fans out a hundredfold before it is reduced, so those of one origin are kept together.
-        arrivals = arrivals.repartition(min(nb_tasks, 1 + nb_new // _MIN_JOURNEYS_PER_TASK), "origin")
-        ready = F.expr("greatest(time + seconds, not_before)")
-        waiting = _earliest(lookup(arrivals, changes, "node", "inner"), ready, level + 1)
-
-
-def _earliest(moves: DataFrame, time: Column, nb_changes: int) -> DataFrame:
-    """The unbeaten journeys among moves that reach their ``next_node`` at ``time``."""
-    reached = moves.groupBy("origin", "left_at", F.col("next_node").alias("node")).agg(F.min(time).alias("time"))
-    return _unbeaten(reached.withColumn("nb_changes", F.lit(nb_changes)), [nb_changes])
-
+    # Leaving the station is a change like any other, to a node from which no ride leaves.
+    exits = calls.selectExpr("explode(array(call, platform)) AS node", "station AS next_node", "0 AS seconds")
+    journeys = _search(starts, rides, materialize(union_all([changes, exits.distinct()])))
 
-def _unbeaten(journeys: DataFrame, levels: list[int]) -> DataFrame:
-    """The journeys with one of the given numbers of changes that no other to the same node beats."""
-    same_ends = Window.partitionBy(F.xxhash64("origin", "node"), "origin", "node")
-    latest_first = same_ends.orderBy(F.desc("left_at"), "time", "nb_changes")
-    nb_changes = F.col("nb_changes")
-
-    def time_to_beat(level: int) -> Column:
-        best = F.min(F.when(nb_changes <= level, F.col("time"))).over(latest_first.rowsBetween(*_BEFORE))
-        return F.when(nb_changes == level, F.coalesce(best, F.lit(_NEVER)))
-
-    return journeys.withColumn("rival", F.coalesce(*map(time_to_beat, levels))).where("time < rival").drop("rival")
-
-
-def _by_station(arrivals: DataFrame, calls: DataFrame, nb_levels: int) -> DataFrame:
-    nodes = materialize(calls.selectExpr("explode(array(call, platform)) AS node", "station").distinct())
-    located = lookup(arrivals, nodes, "node").withColumn("node", F.col("station")).where("node != origin")
-    best = _unbeaten(located.drop("station"), list(range(nb_levels)))
-    names = calls.where("call = station").select("station", "station_id")
+    names = materialize(calls.select("station", "station_id").distinct())
     for number, name in (("origin", "from_station"), ("node", "to_station")):
-        best = lookup(best, names.toDF(number, name), number)
-    return best.selectExpr(
+        journeys = lookup(journeys, names.toDF(number, name), number, "inner")
+    return journeys.where("node != origin").selectExpr(
         "from_station",
         "to_station",
         "left_at AS departure_seconds",
@@ -98,11 +64,45 @@ def _by_station(arrivals: DataFrame, calls: DataFrame, nb_levels: int) -> DataFr
     )
 
 
+def _search(starts: DataFrame, rides: DataFrame, changes: DataFrame) -> DataFrame:
+    """All unbeaten ways to be at a ``node`` by a ``time``, having ``left_at`` a time from an ``origin``."""
+    nb_tasks = _TASKS_PER_CORE * starts.sparkSession.sparkContext.defaultParallelism
+    waiting = starts.selectExpr("station AS origin", "departs AS left_at", "platform AS node", "departs AS time")
+    waiting, nb_waiting = materialize_and_measure(waiting.distinct(), F.count("*"))
+    found: list[DataFrame] = []
+    while nb_waiting or not found:
+        # A journey fans out a hundredfold before it is reduced, so those of one origin are kept together.
+        waiting = waiting.repartition(min(nb_tasks, 1 + nb_waiting // _MIN_JOURNEYS_PER_TASK), "origin")
+        caught = lookup(waiting.withColumn("slot", F.expr(f"time div {_RIDE_SLOT}")), rides, ["node", "slot"], "inner")
+        arrivals = _earliest(caught.where("time > previous_departs AND time <= departs"), "arrives")
+        offers = _earliest(lookup(arrivals, changes, "node", "inner"), "greatest(time + seconds, not_before)")
+        waiting, nb_waiting = materialize_and_measure(_unbeaten(offers, found), F.count("*"))
+        found.append(waiting)
+    return union_all(found)
+
+
+def _earliest(moves: DataFrame, time: str) -> DataFrame:
+    return moves.groupBy("origin", "left_at", F.col("next_node").alias("node")).agg(F.expr(f"min({time}) AS time"))
+
+
+def _unbeaten(offers: DataFrame, found: Sequence[DataFrame]) -> DataFrame:
+    """The offers that arrive earlier than all others and all journeys with fewer changes that left no earlier."""
+    # Leading with a hash lets the sort tell most groups apart by their first key.
+    same_ends = Window.partitionBy(F.xxhash64("origin", "node"), "origin", "node")
+    rivals = same_ends.orderBy(F.desc("left_at"), "time", "nb_changes").rowsBetween(*_BEFORE)
+    return (
+        union_all([*found, offers.withColumn("nb_changes", F.lit(len(found)))])
+        .withColumn("rival", F.coalesce(F.min("time").over(rivals), F.lit(_NEVER)))
+        .where(f"nb_changes = {len(found)} AND time < rival")
+        .drop("rival")
+    )
+
+
 def _number_calls(calls: DataFrame) -> DataFrame:
-    """Number each ``call`` and its ``station``, and its ``platform`` below zero so that nodes don't clash."""
-    numbered = materialize(calls.withColumn("call", F.monotonically_increasing_id()))
-    platforms = numbered.groupBy("stop_id").agg((-1 - F.min("call")).alias("platform"))
-    stations = numbered.groupBy("station_id").agg(F.min("call").alias("station"))
+    """Give each ``call``, ``platform`` and ``station`` a node number of its own."""
+    numbered = materialize(calls.withColumn("call", F.monotonically_increasing_id() * 3))
+    platforms = numbered.groupBy("stop_id").agg((F.min("call") + 1).alias("platform"))
+    stations = numbered.groupBy("station_id").agg((F.min("call") + 2).alias("station"))
     return materialize(lookup(lookup(numbered, platforms, "stop_id"), stations, "station_id"))
 
 
