@@ -50,7 +50,8 @@ def load_deliveries(store: Store, feed_files: DataFrame, audit: bool = True) ->
     """Load the deliveries that the store hasn't seen, and return the load log of all deliveries.
 
     The text is parsed once. Files are checked before they are stored, and all tables, the log and the
-    foreign-key audit of the sound deliveries become visible together. Orphans are reported and kept.
+    foreign-key audit of the sound deliveries become visible together. Orphans are reported and kept. A
+    delivery is loaded only once, so all its files must have landed; a correction is a new delivery.
     """
     with store.change() as change:
         create_tables(change, FEED_TABLES, per_delivery=True)

@@ -198,13 +198,10 @@ def alert_affected_trips(
     )
     visits = lookup(places, named("stop_id"), "stop_id", "left_semi").distinct()
     candidates = union_all([with_trip(visits, trips, "route_id"), trips.select("trip_id", "route_id")])
-    per_route = count_by(
-        lookup(candidates, named("trip_id").withColumn("named_trip", F.col("trip_id")), "trip_id").withColumn(
-            "trip_id", itself_or_any("named_trip")
-        ),
-        ["route_id", "stop_id", "trip_id"],
-        "nb_trips",
-    )
+    # Only the trips that some alert names are counted on their own.
+    flagged = lookup(candidates, named("trip_id").withColumn("named_trip", F.col("trip_id")), "trip_id")
+    widened = flagged.withColumn("trip_id", itself_or_any("named_trip"))
+    per_route = count_by(widened, ["route_id", "stop_id", "trip_id"], "nb_trips")
     counts = (
         lookup(per_route, routes.select("route_id", "agency_id"), "route_id")
         .withColumn("agency_id", itself_or_any("agency_id"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from signalbox.functions.times import HOUR
@@ -26,10 +28,16 @@ def earliest_arrivals(
     return network.earliest_arrivals(calls, network.main_hub(stop_times, stops), start_seconds)
 
 
-def journey_options(spark: SparkSession, location: str, date: str = TRAVEL_DATE) -> DataFrame:
-    """The best journeys between all stations on one day, trading departure, arrival and changes."""
+def journey_options(
+    spark: SparkSession, location: str, date: str = TRAVEL_DATE, origins: Sequence[str] = ()
+) -> DataFrame:
+    """The best journeys between all stations on one day, trading departure, arrival and changes.
+
+    Naming the station ids of some ``origins`` saves the work for all others.
+    """
     *timetable, transfers = read_tables(spark, location, "stop_times", "stops", "trips", "calendar_dates", "transfers")
-    return journeys.journey_options(network.calls_on_date(*timetable, date), transfers)
+    calls = network.calls_on_date(*timetable, date)
+    return journeys.journey_options(calls, transfers, calls.where(calls.station_id.isin(*origins)) if origins else None)
 
 
 def fewest_rides(spark: SparkSession, location: str) -> DataFrame:

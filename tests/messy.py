@@ -25,8 +25,8 @@ PLATFORMS = [f"{station}_{platform}" for station in STATIONS for platform in (1,
 TRIPS = [f"T{number}" for number in range(150)]
 ROUTES = [f"R{number}" for number in range(6)]
 
-# They include the night on which clocks change, and the days on either side of 19 March and 15 January.
-DATES = ["20260112", "20260113", "20260114", "20260115", "20260116", "20260318", "20260319", "20260328", "20260329"]
+# Models stop learning on 15 January, a new bit set of days starts on 26 March, and clocks change on the 29th.
+DATES = ["20260112", "20260113", "20260114", "20260115", "20260116", "20260325", "20260326", "20260328", "20260329"]
 BAD_DATES = ["20260230", "2026-01-14", "00000000", "20260114\n", "2026011", ""]
 BAD_TIMES = [None, None, "tbd", "", "12:61:00", "08:15", "100:00:00", "08:00:00\n", " 8:00:00", "-1:00:00"]
 BAD_CELLS = ["", " ", "north", "2.5", "-21,4", "1e3", "NaN", "1d", "K0", "9" * 20, "\N{ARABIC-INDIC DIGIT THREE}"]
