@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from signalbox.functions.times import service_date
 from signalbox.operators.history import latest_stop_updates
-from signalbox.sources.scratch import materialize_and_measure
+from signalbox.session import cached
 from signalbox.sources.store import Change, Store
 
 DATED_DEPARTURES = "dated_departures"
@@ -24,17 +24,27 @@ def run_day() -> Column:
     return F.coalesce(service_date("trip_start_date"), F.lit(datetime.date(1970, 1, 1)))
 
 
+def distinct_days(rows: DataFrame, day: Column) -> list[str]:
+    """The days that rows fall on, as the names of their partitions."""
+    return [row.day for row in rows.select(day.cast("string").alias("day")).distinct().collect()]
+
+
 def upsert(change: Change, name: str, rows: DataFrame, day: Column, merge: Callable[[DataFrame], DataFrame]) -> None:
     """Merge rows into a table that is partitioned by ``day``, rewriting only the days they touch.
 
     ``merge`` reduces rows to one per key, with the same columns, and must give the same result however its
     input is grouped. ``day`` must follow from the key.
     """
-    merged = merge(rows)
-    if change.base.partitions(name):
-        fresh, days = materialize_and_measure(merged, F.collect_set(day.cast("string")))
-        merged = merge(fresh.unionByName(change.read(name, days).drop(DAY_COLUMN)))
-    change.replace_partitions(name, merged.withColumn(DAY_COLUMN, day), DAY_COLUMN)
+
+    def write(merged: DataFrame) -> None:
+        change.replace_partitions(name, merged.withColumn(DAY_COLUMN, day), DAY_COLUMN)
+
+    if not change.base.partitions(name):
+        write(merge(rows))
+        return
+    with cached(merge(rows)) as fresh:
+        stored = change.read(name, distinct_days(fresh, day)).drop(DAY_COLUMN)
+        write(merge(fresh.unionByName(stored)))
 
 
 def merge_latest_stop_updates(store: Store, stop_updates: DataFrame) -> DataFrame:

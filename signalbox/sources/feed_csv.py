@@ -24,7 +24,7 @@ VALUE_COLUMNS = [f"value_{index}" for index in range(max(len(t.columns) for t in
 # A quote opens a field only at its start. Groups repeat possessively, so long texts cannot exhaust the stack.
 INSIDE_QUOTES = r'[^"]*(?:""[^"]*)*+'
 _RECORD = rf'(?:[^"\r\n]+|(?<![^,\n])"{INSIDE_QUOTES}"|"|\r(?!\n))++'
-_FIELD = rf'\G("{INSIDE_QUOTES}"|[^,]*),'
+_FIELD = rf'\G((?:"{INSIDE_QUOTES}")?[^,]*),'
 
 
 def split_records(text: Column) -> Column:
@@ -36,8 +36,9 @@ def split_fields(record: Column) -> Column:
     """The fields of a CSV record, without their quoting."""
 
     def unquote(field: Column) -> Column:
-        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+        with_tail = F.regexp_replace(field, rf'\A"({INSIDE_QUOTES})"', "$1")
+        inner = F.when(field.endswith('"'), F.substr(field, F.lit(2), F.length(field) - 2)).otherwise(with_tail)
+        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
     return F.when(record.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(record, ","))

@@ -85,13 +85,15 @@ def _first_line(lines: DataFrame) -> str:
 def _is_plain(lines: DataFrame, is_header: Column) -> bool:
     """Whether every part starts with the header and Spark's reader would take each line for one record.
 
-    Besides breaking at quoted line ends, it breaks at a lone carriage return and skips lines of only spaces.
-    A file of several splits with an unclosed quote is refused, since all its rest would become one field.
+    Besides breaking at quoted line ends, it breaks at a lone carriage return, skips lines of only spaces and
+    takes NUL for an escape. A file of several splits with an unclosed quote is refused, since all the rest of it
+    would become one field.
     """
     line = F.col("line")
     is_blank = (line < "!") & line.rlike(r"\A[\x00-\x20]+\z")
     has_inner_return = line.contains("\r") & (F.instr(line, "\r") < F.length(line))
-    is_odd = F.when(_has_text(), is_blank | has_inner_return).otherwise(line.contains(BYTE_ORDER_MARK))
+    is_misread = is_blank | has_inner_return | line.contains("\0")
+    is_odd = F.when(_has_text(), is_misread).otherwise(line.contains(BYTE_ORDER_MARK))
     nb_flips = F.count_if(_flips_quoting())
     per_file = lines.groupBy("file").agg(
         ((nb_flips == 0) & ~F.max(is_odd) & F.max(is_header & (F.col("split") == 0))).alias("is_plain"),

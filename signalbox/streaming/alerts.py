@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalbox.functions.codes import is_late
 from signalbox.functions.times import MICROS, MINUTE, time_slot, utc_date
-from signalbox.jobs.derived import DAY_COLUMN, run_day, upsert
+from signalbox.jobs.derived import DAY_COLUMN, distinct_days, run_day, upsert
 from signalbox.operators.alerts import match_sightings, route_sightings
 from signalbox.operators.calls import with_trip
 from signalbox.operators.history import RUN
 from signalbox.operators.relational import filter_not_null, union_all
 from signalbox.session import cached, concurrently
-from signalbox.sources.scratch import materialize_and_measure
 from signalbox.sources.store import Change, Store, Version
 from signalbox.streaming.runner import start_stream
 
@@ -63,13 +60,13 @@ def stream_alert_episodes(
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        episodes, reopened = merge_episodes(batch, gap_seconds), []
+        reopened = []
         if stored_days := change.base.partitions(ALERT_EPISODES):
             reach = F.timestamp_micros(F.unix_micros("first_seen") - gap_seconds * MICROS)
-            fresh, first_day = materialize_and_measure(episodes, F.min(utc_date(reach)).cast("string"))
+            first_day = batch.agg(F.min(utc_date(reach)).cast("string")).first()[0]
             reopened = [day for day in stored_days if first_day and day >= first_day]
-            episodes = merge_episodes(union_all([fresh, change.read(ALERT_EPISODES, reopened)]), gap_seconds)
-        by_day = episodes.withColumn(DAY_COLUMN, utc_date("last_seen"))
+            batch = union_all([batch, change.read(ALERT_EPISODES, reopened)])
+        by_day = merge_episodes(batch, gap_seconds).withColumn(DAY_COLUMN, utc_date("last_seen"))
         change.replace_partitions(ALERT_EPISODES, by_day, DAY_COLUMN, emptied=reopened)
 
     pieces = alerts.select(
@@ -118,9 +115,9 @@ def _new_matches(stored: Version, reports: DataFrame, sightings: DataFrame) -> D
     return matches.withColumnsRenamed({"fetched_at": "first_late_at", "arrival_delay": "max_delay"})
 
 
-def _nearby_days(rows: DataFrame) -> list[datetime.date]:
-    around = F.explode(F.array(*(F.date_add(DAY_COLUMN, shift) for shift in (-1, 0, 1))))
-    return rows.select(around.alias(DAY_COLUMN)).agg(F.collect_set(DAY_COLUMN)).first()[0]
+def _nearby_days(rows: DataFrame) -> list[str]:
+    shifted = rows.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+    return distinct_days(shifted, F.date_add(DAY_COLUMN, F.col("shift")))
 
 
 def _per_run_and_alert(matches: DataFrame) -> DataFrame:

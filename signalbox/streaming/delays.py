@@ -16,13 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from signalbox.functions.codes import is_late
 from signalbox.functions.numbers import reversed_order
 from signalbox.functions.times import utc_date, utc_hour
-from signalbox.jobs.derived import DAY_COLUMN, run_day, upsert
+from signalbox.jobs.derived import DAY_COLUMN, distinct_days, run_day, upsert
 from signalbox.operators.calls import with_trip
 from signalbox.operators.history import CALL, RUN
 from signalbox.operators.relational import filter_not_null, greatest_row, lookup
 from signalbox.operators.snapshots import flatten_stop_updates
+from signalbox.session import cached
 from signalbox.sources.polls import scan_trip_update_feed
-from signalbox.sources.scratch import materialize_and_measure
 from signalbox.sources.store import Change, Store
 from signalbox.sources.tables import spread
 from signalbox.streaming.runner import start_stream
@@ -128,10 +128,12 @@ def stream_distinct_updates(store: Store, stop_updates: DataFrame, every: str |
     """Append each distinct piece of news about a call once, however much later a poll repeats it."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        news = batch.distinct()
-        if change.base.partitions(DISTINCT_UPDATES):
-            news, days = materialize_and_measure(news, F.collect_set(run_day().cast("string")))
-            news = lookup(news, change.read(DISTINCT_UPDATES, days), _NEWS, "left_anti")
-        change.append(DISTINCT_UPDATES, news.withColumn(DAY_COLUMN, run_day()), DAY_COLUMN)
+        news = batch.distinct().withColumn(DAY_COLUMN, run_day())
+        if not change.base.partitions(DISTINCT_UPDATES):
+            change.append(DISTINCT_UPDATES, news, DAY_COLUMN)
+            return
+        with cached(news):
+            known = change.read(DISTINCT_UPDATES, distinct_days(news, F.col(DAY_COLUMN)))
+            change.append(DISTINCT_UPDATES, lookup(news, known, _NEWS, "left_anti"), DAY_COLUMN)
 
     return start_stream(store, DISTINCT_UPDATES, stop_updates.select(_NEWS), apply, every)

@@ -256,6 +256,8 @@ def _shaped(value, shape):
         return value if value is None else str(value)
     if value is not None and type(value) is not (int if shape is int else type(shape)):
         raise ValueError(value)
+    if shape is int and not -(2**63) <= (value or 0) < 2**63:
+        raise ValueError(value)
     if isinstance(shape, dict):
         return {name: _shaped((value or {}).get(name), inner) for name, inner in shape.items()}
     return value if shape is int else [_shaped(item, shape[0]) for item in value or []]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from random import Random
 
 import pytest
@@ -28,6 +30,7 @@ CONTENTS = {
     "only spaces": "stop_id,stop_name\n \t\n1,a\n",
     "quoted carriage return": 'stop_id,stop_name\n1,"a\rb"\n',
     "quote inside a bare field": 'stop_id,stop_name,stop_desc\n1,5" gauge,x\n2,b,"c\nd"\n',
+    "padding after a quote": 'stop_id,stop_name\n"1" ,"a, b"\t\n',
     "header only": "stop_id",
     "empty": "",
 }
@@ -56,6 +59,21 @@ def test_records_survive_wherever_splits_fall(spark, tmp_path):
         assert_same_rows(rows, [tuple(row.values()) for row in File("stops", content).typed])
 
 
+@pytest.mark.parametrize("line_breaks", ["", "\r\n"])
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_random_text_comes_back_as_written(spark, tmp_path, quoting, line_breaks):
+    random, text = Random(2), io.StringIO()
+    alphabet = "\"\",,\\'# \t\0\x1a\x85aé\N{LINE SEPARATOR}\N{TRAIN}" + BOM + line_breaks
+    rows = [["".join(random.choices(alphabet, k=random.randrange(5))) for _ in range(3)] for _ in range(5000)]
+    csv.writer(text, quoting=quoting).writerows([STOPS.columns[:3], *rows])
+    expected = [tuple(value.strip() or None for value in row) for row in rows]
+
+    from_file = scan_optional_file(spark, write(tmp_path, stops=text.getvalue()), STOPS)
+    delivery = frame(spark, "feed_files", "delivery_id file_name content", [(1, "stops.txt", text.getvalue())])
+    for table in (typed_table(delivery, "stops"), from_file):
+        assert_same_rows(table.select(STOPS.columns[:3]), expected)
+
+
 def test_field_of_megabytes_is_read_whole(spark):
     content = 'stop_id,stop_desc\n1,"' + 'ab""\n' * 600_000 + 'end"\n'
     delivery = frame(spark, "feed_files", "delivery_id file_name content", [(1, "stops.txt", content)])
