@@ -18,8 +18,6 @@ from signalbox.sources.scratch import materialize, materialize_and_measure
 
 CHANGE_SECONDS = 5 * MINUTE
 
-_PAIR = ["from_station", "to_station"]
-
 
 def served_stations(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
     """Each ``station_id`` with calls, and their number."""
@@ -32,83 +30,6 @@ def main_hub(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
     return top_k(served_stations(stop_times, stops), "nb_calls", 1, tie="station_id").select("station_id")
 
 
-def direct_connections(stop_times: DataFrame, stops: DataFrame, max_pattern_calls: int = 256) -> DataFrame:
-    """The pairs of stations linked without a change, with their number of trips and the fastest ride.
-
-    Trips that repeat the same calls at another time of day are first folded into one pattern, so rides are
-    listed once per pattern and summed before they are shuffled. A pattern is held in one row; trips with
-    more than ``max_pattern_calls`` calls take a join instead, with the same result.
-    """
-    calls = with_station(with_seconds(stop_times), stops).select(
-        "trip_id",
-        "stop_sequence",
-        F.when(may_board(), F.col("station_id")).alias("from_station"),
-        F.when(may_alight(), F.col("station_id")).alias("to_station"),
-        "departs",
-        "arrives",
-    )
-    long_trips = count_by(stop_times, ["trip_id"], "nb_calls").where(F.col("nb_calls") > max_pattern_calls)
-    if long_trips.isEmpty():
-        rides = _rides_by_pattern(calls)
-    else:
-        short, long = (calls.join(long_trips, "trip_id", how) for how in ("left_anti", "left_semi"))
-        rides = union_all([_rides_by_pattern(short), _rides_by_join(long)])
-    return (
-        rides.where("from_station != to_station")
-        .groupBy(_PAIR)
-        .agg(F.sum("nb_trips").alias("nb_trips"), F.min("seconds").alias("fastest_seconds"))
-    )
-
-
-def _ride_seconds(departs: Column, arrives: Column) -> Column:
-    return F.when(arrives >= departs, arrives - departs)
-
-
-def _rides_by_pattern(calls: DataFrame) -> DataFrame:
-    def relative(call: Column) -> Column:
-        return F.struct(
-            *(call[station].alias(station) for station in _PAIR),
-            *((call[time] - F.col("start")).alias(time) for time in ("departs", "arrives")),
-        )
-
-    in_order = F.sort_array(F.collect_list(F.struct("stop_sequence", *_PAIR, "departs", "arrives")))
-    trips = calls.groupBy("trip_id").agg(in_order.alias("calls"), F.min("departs").alias("start"))
-    patterns = count_by(trips, [F.transform("calls", relative).alias("calls")], "nb_trips")
-
-    # A loop links the same stations more than once. Only the first of those rides counts its trips.
-    def if_first(stations: str, station: str) -> Column:
-        return F.when(F.array_position(stations, F.col(station)) == F.col("index") + 1, F.col("nb_trips"))
-
-    return (
-        patterns.select("*", F.posexplode("calls").alias("index", "on"))
-        .where(F.col("on.from_station").isNotNull())
-        .select(
-            "on",
-            if_first("calls.from_station", "on.from_station").alias("nb_trips"),
-            F.slice("calls", F.col("index") + 2, F.array_size("calls")).alias("later"),
-        )
-        .select("*", F.posexplode("later").alias("index", "off"))
-        .select(
-            "on.from_station",
-            "off.to_station",
-            if_first("later.to_station", "off.to_station").alias("nb_trips"),
-            _ride_seconds(F.col("on.departs"), F.col("off.arrives")).alias("seconds"),
-        )
-    )
-
-
-def _rides_by_join(calls: DataFrame) -> DataFrame:
-    boardings = calls.groupBy("trip_id", "from_station", "departs").agg(F.min("stop_sequence").alias("first"))
-    alightings = calls.groupBy("trip_id", "to_station", "arrives").agg(F.max("stop_sequence").alias("last"))
-    return (
-        lookup(boardings, alightings, "trip_id", "inner")
-        .where(F.col("first") < F.col("last"))
-        .groupBy("trip_id", *_PAIR)
-        .agg(F.min(_ride_seconds(F.col("departs"), F.col("arrives"))).alias("seconds"))
-        .select(*_PAIR, F.lit(1).alias("nb_trips"), "seconds")
-    )
-
-
 def _least_costs(origins: DataFrame, ride: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The least ``cost`` of each ``station_id``, taking one more ``ride`` from improved stations until none is."""
     best, nb_improved = materialize(origins.withColumn("improved", F.lit(True))), 1
@@ -198,7 +119,8 @@ def network_components(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
 
 def station_centrality(stop_times: DataFrame, stops: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each served station's PageRank, with an edge per pair of successive stations weighted by its legs."""
-    edges = materialize(count_by(station_legs(stop_times, stops), _PAIR, "weight").toDF("source", "target", "weight"))
+    legs = count_by(station_legs(stop_times, stops), ["from_station", "to_station"], "weight")
+    edges = materialize(legs.toDF("source", "target", "weight"))
     nodes = materialize(served_stations(stop_times, stops).select(F.col("station_id").alias("node")))
     legs_out = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("nb_legs_out"))
     return (

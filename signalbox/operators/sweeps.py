@@ -1,4 +1,4 @@
-"""The in-task half of the dated sweeps in ``operators.dated``.
+"""The in-task half of the dated sweeps in ``operators.dated``, run by ``operators.day_sets``.
 
 Spark hands over calls sorted by *timeline*: one place, or one line at a place, in one period of dates. Each
 call has ``arrives``, ``departs``, a ``weight`` and the bit set of its ``days``. Expanding those bits in NumPy

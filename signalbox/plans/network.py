@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from signalbox.functions.times import HOUR
-from signalbox.operators import journeys, network
+from signalbox.operators import direct_rides, journeys, network
 from signalbox.sources.tables import read_table, read_tables
 
 # The day on which journeys are planned unless another is named: an ordinary Wednesday.
@@ -16,7 +16,7 @@ TRAVEL_DATE = "20260114"
 
 def direct_connections(spark: SparkSession, location: str) -> DataFrame:
     """The origin-destination table of stations that are linked without a change."""
-    return network.direct_connections(*read_tables(spark, location, "stop_times", "stops"))
+    return direct_rides.direct_connections(*read_tables(spark, location, "stop_times", "stops"))
 
 
 def earliest_arrivals(

@@ -9,12 +9,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from signalbox.operators import graphs, network, ordered
+from signalbox.operators import direct_rides, graphs, ordered
 from signalbox.operators.relational import lookup
 from signalbox.plans import questions
 from signalbox.plans.catalog import QUERIES
 from signalbox.sources.tables import read_tables
 from tests import brute_force
+from tests.messy import messy_tables, write_tables
 from tests.support import STATED_IN_SQL, assert_same_rows, executed_plan, run_sql, settings
 
 
@@ -70,9 +71,19 @@ def test_sweeps_mix_hot_and_quiet_groups_and_span_batches(spark, messy, name):
         assert_same_rows(QUERIES[name](spark, messy), run_sql(messy, STATED_IN_SQL[name]))
 
 
-def test_trips_too_long_for_a_pattern_give_the_same_connections(spark, messy):
-    connections = network.direct_connections(*read_tables(spark, messy, "stop_times", "stops"), max_pattern_calls=4)
-    assert_same_rows(connections, run_sql(messy, STATED_IN_SQL["direct_connections"]))
+@pytest.mark.parametrize(("max_pattern_calls", "block_calls"), [(3, 2), (256, 100), (0, 10_000)])
+def test_trips_too_long_for_a_pattern_give_the_same_connections(spark, tmp_path, max_pattern_calls, block_calls):
+    tables = messy_tables()
+    endless = [call | {"trip_id": "endless", "stop_sequence": n} for n, call in enumerate(tables["stop_times"])]
+    random = Random(4)
+    for call in endless:
+        call["arrival_time"] = call["departure_time"] = f"{random.randrange(99)}:{random.randrange(10, 60)}:30"
+    tables["stop_times"] = endless + [call for call in tables["stop_times"] if call["trip_id"] < "T11"]
+    location = write_tables(tmp_path, tables)
+
+    inputs = read_tables(spark, location, "stop_times", "stops")
+    connections = direct_rides.direct_connections(*inputs, max_pattern_calls, block_calls)
+    assert_same_rows(connections, run_sql(location, STATED_IN_SQL["direct_connections"]))
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
