@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime
 
-from signalbox.operators import alerts, dated, delays, journeys, network, timetable
+from signalbox.operators import alerts, dated, delays, direct_rides, journeys, network, timetable
 from tests.support import frame, rows_of
 
 NOON = datetime(2026, 1, 14, 12, tzinfo=UTC)
@@ -82,7 +82,7 @@ def test_journeys_trade_time_against_changes_under_the_transfer_rules(spark):
 
 def test_a_loop_counts_once_and_with_its_fastest_ride(spark):
     railway = Railway(spark, loop="A@8:00 B@8:10 A@8:20 B@8:25")
-    connections = network.direct_connections(railway.stop_times, railway.stops)
+    connections = direct_rides.direct_connections(railway.stop_times, railway.stops)
     assert rows_of(connections) == [("A", "B", 1, 300), ("B", "A", 1, 600)]
 
 
