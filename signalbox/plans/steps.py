@@ -128,6 +128,13 @@ def having_min_trips(spark: SparkSession, location: str, n: int = questions.MIN_
     return questions.having_min_trips(count_accessible_trips(spark, location), n)
 
 
+def bottom_k(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
+    """The ids of the ten least accessible routes, with how many of their trips merely give no answer."""
+    totals = questions.having_min_trips(questions.route_totals(*read_tables(spark, location, "trips", "routes")))
+    lowest = relational.bottom_k(totals, "pct_accessible", k, tie="route_id")
+    return lowest.select("route_id", "total_trips", "unknown_trips", "pct_accessible")
+
+
 def percentage(spark: SparkSession, location: str) -> DataFrame:
     """Per route id, the percentages of trips that are accessible and that give no answer."""
     total = F.col("total_trips")

@@ -71,6 +71,11 @@ COUNT_ACCESSIBLE_TRIPS_SQL = f"SELECT route_id, {questions_sql.TRIP_COUNTS} FROM
 
 HAVING_MIN_TRIPS_SQL = f"{COUNT_ACCESSIBLE_TRIPS_SQL} HAVING count(*) >= 10"
 
+BOTTOM_K_SQL = f"""
+SELECT route_id, total_trips, unknown_trips, pct_accessible FROM ({questions_sql.ROUTE_TOTALS_SQL})
+WHERE total_trips >= 10 ORDER BY pct_accessible, route_id LIMIT 10
+"""
+
 PERCENTAGE_SQL = f"""
 SELECT route_id, {percent("accessible_trips", "total_trips")} AS pct_accessible,
     {percent("unknown_trips", "total_trips")} AS pct_unknown
