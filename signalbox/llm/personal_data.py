@@ -25,6 +25,9 @@ from signalbox.sources.scratch import materialize
 
 TERM = r"[\p{L}\p{M}\p{N}]++"
 
+# Letters that touch a match are only part of a term, so they are no context.
+_INNER_TERM = rf"(?<=[^\p{{L}}\p{{M}}\p{{N}}]){TERM}(?!\z)"
+
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,replacement:string>>"
 
 
@@ -132,8 +135,8 @@ def _disclosures(texts: DataFrame, personal: DataFrame, policy: Policy) -> DataF
     return scored.groupBy("term").agg(F.max(F.try_divide(mutual_information, information)).alias("disclosure"))
 
 
-def _terms(text: Column) -> Column:
-    return F.transform(F.regexp_extract_all(text, F.lit(TERM), 0), lambda term: F.lower(term))
+def _terms(text: Column, pattern: str = TERM) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda term: F.lower(term))
 
 
 def _class_of(term: Column) -> Column:
@@ -172,18 +175,19 @@ def _matches(text: Column, pattern: str) -> Column:
 
 def _mentions(text: Column, context_terms: int) -> Column:
     """Each valid match's ``span``, a hash of the ``entity`` however it is spaced, and the terms in its ``context``."""
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
 
     def of_kind(name: str, kind: _Kind) -> Column:
         def mention(match: Column) -> Column:
             identity = _digits(match.value) if name in ("card", "phone") else F.lower(match.value)
-            sides = (F.reverse(_terms(match.before)), _terms(match.after))
+            sides = (F.reverse(_terms(match.before, _INNER_TERM)), _terms(match.after, _INNER_TERM))
             return F.struct(
-                _span(match.start, match.end, name, F.lit(f"[{name}]")).alias("span"),
+                _span(match.start - 1, match.end - 1, name, F.lit(f"[{name}]")).alias("span"),
                 F.xxhash64(F.lit(name), identity).alias("entity"),
                 F.array_union(*(F.slice(side, 1, context_terms) for side in sides)).alias("context"),
             )
 
-        valid = F.filter(_matches(text, kind.pattern), lambda match: kind.is_valid(match.value))
+        valid = F.filter(_matches(padded, kind.pattern), lambda match: kind.is_valid(match.value))
         return F.when(kind.may_hold(text), F.transform(valid, mention)).otherwise(F.array())
 
     found = F.concat(*(of_kind(name, kind) for name, kind in KINDS.items()))

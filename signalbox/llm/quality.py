@@ -61,8 +61,8 @@ def score_quality(
     ``examples_per_class`` documents for each value of ``labels.quality``; the rates cover all documents.
 
     A text without words scores 0 and is no evidence about its site. Without any labels, all others are kept.
-    A null host or path is a site like any other. Repeated rows count repeatedly and score alike, and a row
-    without an id is scored but never learnt from.
+    A null host or path is a site like any other. Repeated rows count repeatedly and score alike. A row without
+    an id, or whose id another text shares, is scored but never learnt from.
     """
     keys = [key.alias(name) for name, key in _row_keys(host, path).items()]
     features = map_texts(whole_text(), _features, ", ".join(f"{name} float" for name in _FEATURES))
@@ -164,8 +164,9 @@ def _row_keys(host: Column, path: Column) -> dict[str, Column]:
 
 
 def _fit_classifier(examples: DataFrame) -> Column:
-    """The log-odds that a row is good, as an expression over its ``shape``. One row per id is learnt from."""
-    one_each = examples.groupBy("doc_id", "label", "weight").agg(F.min("shape").alias("shape"))
+    """The log-odds that a row is good, as an expression over its ``shape``."""
+    only_shape = F.when(F.min("shape") == F.max("shape"), F.min("shape")).alias("shape")
+    one_each = examples.groupBy("doc_id", "label", "weight").agg(only_shape).where("shape IS NOT NULL")
     table = one_each.select("doc_id", "label", "weight", "shape.*").toArrow().sort_by("doc_id")
     features = np.column_stack([table[name].to_numpy() for name in _FEATURES]).astype(float)
     intercept, *slopes = fit_logistic(features, table["label"].to_numpy(), table["weight"].to_numpy()).tolist()

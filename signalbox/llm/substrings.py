@@ -16,7 +16,7 @@ candidate through. The deciding level compares 64-bit hashes.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,7 +35,8 @@ _SPARE_HASH_BITS = 5
 _LAST_ID = np.iinfo(np.int64).max
 _MESSAGES = "receiver bigint, sender bigint, hashes binary, doc_ids binary"
 _MESSAGE_TYPES = {"receiver": pa.int64(), "sender": pa.int64(), "hashes": pa.binary(), "doc_ids": pa.binary()}
-_TRIMMED = "doc_id bigint, n_words bigint, n_removed bigint, text string, removed array<struct<start:bigint,end:bigint>>"
+_RANGES = "array<struct<start:bigint,end:bigint>>"
+_TRIMMED = f"doc_id bigint, n_words bigint, n_removed bigint, text string, removed {_RANGES}"
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -257,7 +258,7 @@ def _pack(values: np.ndarray) -> bytes:
 
 
 def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
-    planes: Sequence[np.ndarray] = [np.frombuffer(run, np.uint8).reshape(8, -1) for run in packed.to_pylist() or [b""]]
+    planes = [np.frombuffer(run, np.uint8).reshape(8, -1) for run in packed.to_pylist() or [b""]]
     return np.concatenate([np.cumsum(run.T.copy().view("<u8")) for run in planes])
 
 

@@ -123,7 +123,7 @@ def train_on_spans(examples: DataFrame, training_bytes: int = TRAINING_BYTES) ->
     """
     spans = F.coalesce("spans", F.array())
     label = F.col("label") if "label" in examples.columns else (F.size(spans) > 0).cast("int")
-    rows = examples.select(whole_text().cast("binary").alias("text"), spans.alias("spans"), label.alias("label"), "weight")
+    rows = examples.select(whole_text().cast("binary"), spans, label, "weight").toDF("text", "spans", "label", "weight")
     table = _within_budget(rows, training_bytes // 2).toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
     labels = table["label"].to_numpy()
     tokens = _Tokens(table["text"].to_pylist())

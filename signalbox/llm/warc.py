@@ -121,6 +121,7 @@ def write_warc(chunks: DataFrame, folder: str, in_order: bool = False, compressi
     hidden name and renames the finished file, so a lost or repeated attempt adds no record.
     """
     location = Folder(chunks.sparkSession, folder).location
+    FileSystem.create_dir(*_locate(location))
     run = uuid.uuid4().hex[:12]
     chunks = chunks.select(CHUNK_COLUMNS)
     if not in_order:
@@ -132,8 +133,7 @@ def write_warc(chunks: DataFrame, folder: str, in_order: bool = False, compressi
         if first := next(rows, None):
             task = TaskContext.get()
             name = f"{run}-{task.partitionId():06d}.warc.gz"
-            file_system, path = FileSystem.from_uri(quote(location, safe=":/@"))
-            file_system.create_dir(path)
+            file_system, path = _locate(location)
             unfinished = f"{path}/.{name}.attempt-{task.taskAttemptId()}"
             with file_system.open_output_stream(unfinished, compression=None, buffer_size=_BATCH_BYTES) as stream:
                 nb_records = _write_records(chain([first], rows), stream, compression_level)
@@ -207,6 +207,11 @@ def _cut(records: DataFrame, chunk_bytes: int) -> DataFrame:
     return numbered.withColumns({"is_last": number == last, "data": data}).select(CHUNK_COLUMNS)
 
 
+def _locate(location: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a location as Hadoop writes it, without escapes."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", location), safe=":/@"))
+
+
 def _field(warc_head: str, name: str) -> str:
     found = re.search(_FIELD.format(name), warc_head)
     return found[1].strip() if found else ""
@@ -227,7 +232,8 @@ def _write_records(chunks: Iterable[tuple], stream: BinaryIO, compression_level:
         expected = None if is_last else (record_id, number + 1)
         if is_last:
             declared = re.fullmatch("sha256:([0-9a-f]{64})", _field(warc_head, "WARC-Payload-Digest"))
-            if missing or declared and declared[1] != digest.hexdigest() and _field(warc_head, "WARC-Type") != "revisit":
+            has_own_digest = declared and _field(warc_head, "WARC-Type") != "revisit"
+            if missing or has_own_digest and declared[1] != digest.hexdigest():
                 raise ValueError(f"Record {record_id} doesn't match its declared length or digest.")
             stream.write(member.compress(b"\r\n\r\n") + member.flush())
             nb_records += 1
@@ -236,10 +242,10 @@ def _write_records(chunks: Iterable[tuple], stream: BinaryIO, compression_level:
     return nb_records
 
 
-def _read_archive(uri: str, chunk_bytes: int) -> Iterator[dict]:
-    file_system, path = FileSystem.from_uri(uri)
+def _read_archive(location: str, chunk_bytes: int) -> Iterator[dict]:
+    file_system, path = _locate(location)
     with io.BufferedReader(file_system.open_input_stream(path, compression=None), _BATCH_BYTES) as raw:
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=raw)) if raw.peek(2).startswith(_GZIP_MAGIC) else raw
+        stream = gzip.GzipFile(fileobj=raw) if raw.peek(2).startswith(_GZIP_MAGIC) else raw
         record_id = None
         try:
             while first_line := stream.readline(_MAX_HEAD_BYTES):
