@@ -134,6 +134,11 @@ def typed_table(feed_files: DataFrame, name: str) -> DataFrame:
     return cast_to_schema(feed_records(feed_files, [table]), table)
 
 
+def delivery_origins(feed_files: DataFrame) -> DataFrame:
+    """Each delivery's ``publisher`` and ``published_at``: the greatest among its files."""
+    return feed_files.groupBy("delivery_id").agg(*(F.max(name).alias(name) for name in ("publisher", "published_at")))
+
+
 def expected_files(feed_files: DataFrame) -> DataFrame:
     """Ten rows per delivery: each ``table_name``, and in ``has_file`` whether it was delivered."""
     is_feed_file = F.col("file_name").isin([table.file_name for table in FEED_TABLES.values()])

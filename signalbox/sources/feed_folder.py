@@ -1,39 +1,34 @@
 """GTFS files in a folder, read in parallel however large they are.
 
-Spark's CSV reader allows quoted line breaks only by reading each file in one task. So a quick scan first
-looks for them. Most files have none and go to that reader, split by split. The others are read as lines, and
-the lines of a record are joined afterwards. A ``<table>.txt`` may also be a folder of parts that all start
-with the same header.
+Spark's CSV reader allows quoted line breaks only by reading each file in one task. So files are read as lines,
+split by split, and parsed with the expressions that parse deliveries: the same bytes give the same rows either
+way and at any size. Only the lines of records that span several are brought together. A ``<table>.txt`` may
+also be a folder of parts that all start with the same header.
 """
 
 from __future__ import annotations
 
-import csv
 import logging
-from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signalbox.functions.text import BYTE_ORDER_MARK
-from signalbox.operators.ordered import Ordering, sum_before
+from signalbox.operators.ordered import Ordering, last_before, sum_before
+from signalbox.operators.relational import lookup
 from signalbox.schemas import Table
-from signalbox.sources.feed_csv import (
-    INSIDE_QUOTES,
-    align_columns,
-    cast_to_schema,
-    clean_strings,
-    split_fields,
-    split_records,
-)
+from signalbox.sources.feed_csv import INSIDE_QUOTES, align_columns, cast_to_schema, clean_strings, split_fields
 from signalbox.sources.files import Folder, literal_path
 from signalbox.sources.scratch import materialize
 from signalbox.sources.store import empty_table
 
 log = logging.getLogger(__name__)
 
-_OPENS_OR_CLOSES_FIELD = rf'(?<![^,])"{INSIDE_QUOTES}\z|\A{INSIDE_QUOTES}"(?:,|\r?\z)'
+# The name under which a store publishes the feed folder of its latest export.
+EXPORTED_FEED = "feed"
+
+_LEAVES_FIELD_OPEN = rf'\A(?:(?:"{INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{INSIDE_QUOTES}\z'
+_PLACE = ["split", "line_no"]
 
 
 def scan_optional_file(spark: SparkSession, feed_dir: str, table: Table) -> DataFrame:
@@ -47,96 +42,109 @@ def scan_optional_file(spark: SparkSession, feed_dir: str, table: Table) -> Data
 
 def read_feed_file(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The typed rows of a headed UTF-8 CSV file, cleaned exactly like those of a delivery."""
-    lines = spark.read.text(literal_path(path), lineSep="\n").selectExpr(
-        "value AS line", "_metadata.file_name AS file", "_metadata.file_block_start AS split"
-    )
-    header = _first_line(lines)
-    names = next(csv.reader([header]), [])
-    positions = [names.index(column) if column in names else -1 for column in table.columns]
-    is_header = F.col("line").isin([mark + header + end for mark in ("", BYTE_ORDER_MARK) for end in ("", "\r")])
-    if names and _is_plain(lines, is_header):
-        records = _read_plain(spark, path, len(names), dict(zip(positions, table.columns)))
-    else:
-        texts = _join_lines(lines, is_header)
-        records = texts.select(F.explode(split_records(F.concat("line", F.lit("\n")))).alias("record"))
-        records = records.select(split_fields(F.col("record")).alias("fields"))
+    return cast_to_schema(clean_strings(raw_file_records(spark, path, table)), table)
 
-    described = records.withColumns({"table_name": F.lit(table.name), "positions": F.lit(positions)})
-    return cast_to_schema(clean_strings(align_columns(described)), table)
 
+def raw_file_records(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """The records of a headed UTF-8 CSV file, aligned to its table but otherwise as written."""
+    records = spark.read.text(literal_path(path), lineSep="\n").selectExpr(
+        "value AS text",
+        "_metadata.file_name AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line_no",
+    )
+    first = _filled(records).where("split = 0").first() or _filled(records).orderBy(_PLACE).first()
+    found = _inspect(records, first)
+    if found.spans_lines:
+        records = _join_lines(records)
+        first = _filled(records).orderBy(_PLACE).first()
+        found = _inspect(records, first)
+    if found.other_header_in:
+        raise ValueError(f"The header differs from the other parts' in {found.other_header_in}")
+
+    header, names = (first.text, first.fields) if first else ("", [])
+    # Dropping the header by its text needs no order. Records that merely repeat it are put back.
+    body = _filled(records).where(F.col("text") != header).select("fields")
+    if found.nb_repeated_headers:
+        body = body.union(spark.range(found.nb_repeated_headers).select(F.lit(names)))
+    positions = [names.index(column) if column in names else -1 for column in table.columns]
+    return align_columns(body.withColumns({"table_name": F.lit(table.name), "positions": F.lit(positions)}))
 
-def _has_text() -> Column:
-    return ~F.col("line").isin("", "\r", BYTE_ORDER_MARK, BYTE_ORDER_MARK + "\r")
 
+def write_feed_file(rows: DataFrame, feed_dir: str, table: Table) -> None:
+    """Write a table as a new folder of headed CSV parts, with every value as it is and null as an empty field."""
+    rows.select(table.columns).write.csv(
+        f"{feed_dir}/{table.file_name}",
+        header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
 
-def _flips_quoting() -> Column:
-    """Whether a line leaves a quoted field open, or closes one that an earlier line opened."""
-    line = F.col("line")
-    nb_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return line.contains('"') & (nb_quotes % 2 == 1) & line.rlike(_OPENS_OR_CLOSES_FIELD)
 
+def _filled(records: DataFrame) -> DataFrame:
+    """The records that aren't empty, without their line end and with their ``fields``."""
+    text = F.col("text")
+    bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.where(~text.isin("", "\r")).withColumn("text", bare).withColumn("fields", split_fields(text))
 
-def _first_line(lines: DataFrame) -> str:
-    filled = lines.where(_has_text()).withColumn("line_no", F.monotonically_increasing_id())
-    first = filled.where("split = 0").first() or filled.orderBy("split", "line_no").first()
-    return first.line.removeprefix(BYTE_ORDER_MARK).removesuffix("\r") if first else ""
 
+def _leaves_field_open(line: Column) -> Column:
+    return line.contains('"') & line.rlike(_LEAVES_FIELD_OPEN)
 
-def _is_plain(lines: DataFrame, is_header: Column) -> bool:
-    """Whether every part starts with the header and Spark's reader would take each line for one record.
 
-    Besides breaking at quoted line ends, it breaks at a lone carriage return, skips lines of only spaces and
-    takes NUL for an escape. A file of several splits with an unclosed quote is refused, since all the rest of it
-    would become one field.
-    """
-    line = F.col("line")
-    is_blank = (line < "!") & line.rlike(r"\A[\x00-\x20]+\z")
-    has_inner_return = line.contains("\r") & (F.instr(line, "\r") < F.length(line))
-    is_misread = is_blank | has_inner_return | line.contains("\0")
-    is_odd = F.when(_has_text(), is_misread).otherwise(line.contains(BYTE_ORDER_MARK))
-    nb_flips = F.count_if(_flips_quoting())
-    per_file = lines.groupBy("file").agg(
-        ((nb_flips == 0) & ~F.max(is_odd) & F.max(is_header & (F.col("split") == 0))).alias("is_plain"),
-        ((nb_flips % 2 == 1) & (F.max("split") > 0)).alias("is_unclosed"),
+def _inspect(records: DataFrame, header: Row | None) -> Row:
+    """Whether a record ``spans_lines``, how often the header recurs as a record, and a part that lacks it."""
+    is_header = F.col("text") == (header.text if header else "")
+    splits = _filled(records).groupBy("file", "split").agg(
+        F.max(_leaves_field_open(F.col("text"))).alias("spans_lines"),
+        F.count_if(is_header).alias("nb_headers"),
+        F.min("line_no").eqNullSafe(F.min(F.when(is_header, F.col("line_no")))).alias("is_headed"),
     )
-    is_plain, unclosed = per_file.agg(F.min("is_plain"), F.min(F.when(F.col("is_unclosed"), F.col("file")))).first()
-    if unclosed:
-        raise ValueError(f"{unclosed} has a quoted field that never closes.")
-    return bool(is_plain)
-
-
-def _read_plain(spark: SparkSession, path: str, width: int, known: Mapping[int, str]) -> DataFrame:
-    columns = [known.get(position, f"ignored_{position}") for position in range(width)]
-    schema = ", ".join(f"`{column}` string" for column in columns)
-    rows = spark.read.csv(literal_path(path), schema, header=True, escape='"')
-    return rows.select(F.array(*columns).alias("fields"))
+    files = splits.groupBy("file").agg(
+        F.max("spans_lines").alias("spans_lines"),
+        (F.sum("nb_headers") - 1).alias("nb_repeats"),
+        F.min_by("is_headed", "split").alias("is_headed"),
+    )
+    return files.selectExpr(
+        "max(spans_lines) AS spans_lines",
+        "sum(nb_repeats) AS nb_repeated_headers",
+        "min(file) FILTER (WHERE NOT is_headed) AS other_header_in",
+    ).first()
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """One row per record, at the place of its first line."""
+    text = F.col("text")
+    quoting = {
+        "open_from_outside": _leaves_field_open(text),
+        "open_from_inside": ~text.contains('"') | _leaves_field_open(F.concat(F.lit('"'), text)),
+        "has_odd_quotes": F.replace(text, F.lit('""')).contains('"'),
+    }
+    # Split boundaries and line numbers may differ between two scans, so they are fixed first.
+    lines = materialize(lines.withColumns(quoting))
+    pieces = materialize(_pieces(lines.drop("text")))
+    in_order = F.sort_array(F.collect_list(F.struct(*_PLACE, "text")))["text"]
+    joined = lines.join(pieces, "line_no").groupBy("file", "record").agg(F.array_join(in_order, "\n").alias("text"))
+    whole = lines.join(pieces, "line_no", "left_anti").select("text", "file", *_PLACE)
+    return whole.union(joined.select("text", "file", "record.*"))
 
 
-def _join_lines(lines: DataFrame, is_header: Column) -> DataFrame:
-    """Drop each file's header and join the lines that belong to one record.
+def _pieces(lines: DataFrame) -> DataFrame:
+    """The ``line_no`` of each line of a record that has several, and the place of that ``record``.
 
-    A line starts inside a quoted field if an odd number of the lines before it flip the quoting.
+    A line either leaves a field open or not whatever came before, or it keeps the state, or it flips it. So the
+    state before a line is that after the last line of the first kind, flipped as often as it was since.
     """
-    # Split boundaries and line numbers may differ between two scans, so they are fixed first.
-    numbered = materialize(lines.withColumns({"line_no": F.monotonically_increasing_id(), "flips": _flips_quoting()}))
-    scanned = (
-        Ordering(["file"], ["split", "line_no"], chunk=F.col("split"))
-        .scan(
-            numbered,
-            nb_flips=sum_before(F.col("flips").cast("bigint")),
-            nb_filled=sum_before(_has_text().cast("bigint")),
-        )
-        .fillna(0, ["nb_flips", "nb_filled"])
-    )
-    wrong_header = F.raise_error(F.concat(F.lit("The header differs from the other parts' in "), "file"))
-    body = scanned.where(
-        F.when(F.col("nb_filled") > 0, True).when(_has_text() & ~is_header, wrong_header).otherwise(False)
-    )
-    is_piece = F.col("flips") | (F.col("nb_flips") % 2 == 1)
-    pieces = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))
-    joined = (
-        body.where(is_piece)
-        .groupBy("file", F.shiftright("nb_flips", 1))
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
-    )
-    return body.where(~is_piece).select("line").union(joined.select("line"))
+    from_outside, from_inside, inside = F.col("open_from_outside"), F.col("open_from_inside"), F.col("inside")
+    in_file, place = Ordering(["file"], _PLACE, chunk=F.col("split")), F.struct(*_PLACE)
+    flipped = F.coalesce("nb_flips", F.lit(0)) % 2 == 1
+    states = in_file.scan(lines, nb_flips=sum_before((from_outside & ~from_inside).cast("bigint")))
+    states = in_file.scan(states, settled=last_before(F.when(from_outside == from_inside, from_inside != flipped)))
+    states = states.withColumn("inside", F.coalesce("settled", F.lit(False)) != flipped)
+
+    pieces = in_file.scan(materialize(states.where(inside | from_outside)), opening=last_before(F.when(~inside, place)))
+    pieces = pieces.withColumn("record", F.when(inside, F.col("opening")).otherwise(place))
+    # A quote that never closes is an ordinary character, so the lines after it stay records of their own.
+    ends = pieces.where("has_odd_quotes").groupBy("record").agg(F.max(place).alias("last"))
+    return lookup(pieces, ends, "record").where(place <= F.col("last")).select("line_no", "record")

@@ -31,6 +31,11 @@ CONTENTS = {
     "quoted carriage return": 'stop_id,stop_name\n1,"a\rb"\n',
     "quote inside a bare field": 'stop_id,stop_name,stop_desc\n1,5" gauge,x\n2,b,"c\nd"\n',
     "padding after a quote": 'stop_id,stop_name\n"1" ,"a, b"\t\n',
+    "one inch mark": 'stop_id,stop_name\n0,Gauge 12"\n' + "1,b\n" * 300,
+    "two inch marks": 'stop_id,stop_name\n0,Gauge 12"\n' + "1,b\n" * 300 + '2,Gauge 5"\n',
+    "inch marks and a line break": 'stop_id,stop_name\n0,12",x\n' + "1,b\n" * 300 + '2,5"\n3,"c\nd"\n',
+    "padding and a line break": 'stop_id,stop_name,stop_desc\n1,"Gare, Nord" ,x\n2,"c\nd"\n',
+    "line break in the header": '"odd\nname",stop_id\nx,1\n',
     "header only": "stop_id",
     "empty": "",
 }
@@ -97,10 +102,22 @@ def test_parts_of_a_file_must_share_their_header(spark, tmp_path):
         read_feed_file(spark, parts, STOPS).collect()
 
 
-def test_large_file_with_an_unclosed_quote_is_refused(spark, tmp_path):
-    folder = write(tmp_path, stops='stop_id,stop_name\n0,"a\n' + "1,b\n" * 500)
-    with settings(spark, TINY_SPLITS), pytest.raises(ValueError, match="never closes"):
-        scan_optional_file(spark, folder, STOPS)
+@pytest.mark.parametrize("splits", [{}, TINY_SPLITS], ids=["one split", "many splits"])
+def test_quote_that_never_closes_swallows_no_record(spark, tmp_path, splits):
+    folder = write(tmp_path, stops='stop_id,stop_name\n0,"a\n' + '1,""\n' * 500)
+    with settings(spark, splits):
+        rows = scan_optional_file(spark, folder, STOPS).select("stop_id", "stop_name")
+        assert rows_of(rows) == [("0", '"a')] + [("1", None)] * 500
+
+
+@pytest.mark.parametrize("splits", [{}, TINY_SPLITS], ids=["one split", "many splits"])
+def test_broken_quoting_reads_the_same_as_a_file_and_as_a_delivery(spark, tmp_path, splits):
+    pieces = Random(3).choices(['"', '"', ",", "\n", "\r\n", "a", " "], k=4000)
+    content = "stop_id,stop_name,stop_desc\n" + "".join(pieces)
+    delivery = frame(spark, "feed_files", "delivery_id file_name content", [(1, "stops.txt", content)])
+    with settings(spark, splits):
+        from_file = scan_optional_file(spark, write(tmp_path, stops=content), STOPS)
+        assert_same_rows(from_file, typed_table(delivery, "stops").drop("delivery_id"))
 
 
 def test_missing_file_is_an_empty_table_and_a_warning(spark, tmp_path, caplog):
