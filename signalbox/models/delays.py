@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from signalbox.functions.codes import LATE_SECONDS, is_late
 from signalbox.functions.numbers import floor_div
-from signalbox.functions.times import HOUR, service_date
+from signalbox.functions.times import HOUR, service_date, service_seconds
 from signalbox.models.features import fit_ridge, linear_score, training_set, with_group_effects
 from signalbox.operators.alerts import match_sightings
-from signalbox.operators.calls import with_seconds, with_station, with_trip
+from signalbox.operators.calls import with_station, with_trip
 from signalbox.operators.delays import final_reports, planned_hour, run_order, with_planned_call
 from signalbox.operators.history import CALL, RUN
 from signalbox.operators.ordered import last_before
@@ -87,11 +87,8 @@ def predict_late_runs(
     hour and the weekday, and the length of the trip.
     """
     runs = _dated(final_reports(stop_updates).groupBy(RUN).agg(F.max(is_late()).alias("is_late")))
-    shapes = (
-        with_seconds(stop_times)
-        .groupBy("trip_id")
-        .agg(F.log1p(F.count("*")).alias("length"), (floor_div(F.min("departs"), HOUR) % 24).alias("hour"))
-    )
+    first_hour = floor_div(F.min(service_seconds("departure_time")), HOUR) % 24
+    shapes = stop_times.groupBy("trip_id").agg(F.log1p(F.count("*")).alias("length"), first_hour.alias("hour"))
     described = lookup(with_trip(runs, trips, "route_id"), routes.select("route_id", "route_type"), "route_id")
     described = lookup(described, shapes, "trip_id").fillna(0.0, "length")
     label = F.when(F.col("trip_start_date") < split_date, F.col("is_late").cast("double"))

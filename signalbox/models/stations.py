@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from signalbox.functions.numbers import floor_div
 from signalbox.functions.times import HOUR
-from signalbox.operators.calls import with_seconds, with_station
-from signalbox.operators.relational import count_by, filter_not_null
+from signalbox.operators.calls import timed_departures, with_station
+from signalbox.operators.relational import count_by
 from signalbox.session import cached, concurrently
 from signalbox.sources.scratch import materialize
 
@@ -18,7 +18,7 @@ from signalbox.sources.scratch import materialize
 def station_profiles(stop_times: DataFrame, stops: DataFrame, min_departures: int = 20) -> DataFrame:
     """Per station with enough departures: their number, their peak hour and the ``profile`` of 24 shares."""
     hour = (floor_div(F.col("departs"), HOUR) % 24).alias("hour")
-    per_stop = count_by(filter_not_null(with_seconds(stop_times), "departs"), ["stop_id", hour], "weight")
+    per_stop = count_by(timed_departures(stop_times), ["stop_id", hour], "weight")
     counts = F.array(*(F.expr(f"sum(if(hour = {clock}, weight, 0))") for clock in range(24)))
     return (
         with_station(per_stop, stops)

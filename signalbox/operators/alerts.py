@@ -14,6 +14,7 @@ from signalbox.operators.calls import with_trip
 from signalbox.operators.delays import final_reports, punctuality
 from signalbox.operators.ordered import Ordering, integer_chunk, last_before, max_before
 from signalbox.operators.relational import count_by, filter_not_null, greatest_row, lookup, union_all
+from signalbox.sources.scratch import materialize
 
 SELECTOR = ["agency_id", "route_id", "stop_id", "trip_id"]
 
@@ -181,14 +182,14 @@ def alert_affected_trips(
     Alerts are never joined to trips: trips are counted per possible selector, and each alert looks up one
     count, so a thousand alerts about a whole operator cost no more than one.
     """
-    selectors = (
+    selectors = materialize(
         latest_alerts(alerts, "entities")
         .select("alert_id", F.inline(F.array_distinct("entities")))
         .where(F.coalesce(*SELECTOR).isNotNull())
     )
 
     def named(column: str) -> DataFrame:
-        return filter_not_null(alerts.select(F.explode(f"entities.{column}").alias(column)), column).distinct()
+        return filter_not_null(selectors.select(column), column).distinct()
 
     def itself_or_any(column: str) -> Column:
         return F.explode(F.array_distinct(F.array(column, F.lit(None))))

@@ -23,6 +23,12 @@ def with_seconds(stop_times: DataFrame) -> DataFrame:
     return stop_times.select("*", F.inline(F.array(seconds)))
 
 
+def timed_departures(stop_times: DataFrame) -> DataFrame:
+    """The calls with a valid departure time, which ``departs`` gives in seconds. Arrival times aren't read."""
+    departs = F.explode(F.array(service_seconds("departure_time")))
+    return filter_not_null(filter_not_null(stop_times, "departure_time").withColumn("departs", departs), "departs")
+
+
 def with_passenger_times(stop_times: DataFrame) -> DataFrame:
     """Add ``arrives`` and ``departs`` where they are valid and passengers may get off or on."""
     return with_seconds(stop_times).withColumns(

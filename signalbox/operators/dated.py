@@ -18,6 +18,7 @@ from signalbox.functions.times import DAY, HOUR, MINUTE, TIMETABLE_ZONE, service
 from signalbox.operators import sweeps
 from signalbox.operators.calls import (
     running_dates,
+    timed_departures,
     trip_spans,
     with_passenger_times,
     with_seconds,
@@ -55,7 +56,7 @@ def daily_trip_runs(
 
 def dated_peak_hours(trips: DataFrame, calendar_dates: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Departures per calendar day and hour, with each day's peak. Hours past 23 fall on the next days."""
-    departures = with_trip(filter_not_null(with_seconds(stop_times), "departs"), trips, "service_id")
+    departures = with_trip(timed_departures(stop_times), trips, "service_id")
     per_service = count_by(departures, ["service_id", floor_div(F.col("departs"), HOUR).alias("hour")], "weight")
     calendar_date = F.date_add("service_date", floor_div(F.col("hour"), 24).cast("int"))
     hours_of_day = Window.partitionBy("calendar_date").orderBy(F.desc("nb_departures"), "hour_of_day")
@@ -68,7 +69,7 @@ def dated_peak_hours(trips: DataFrame, calendar_dates: DataFrame, stop_times: Da
 
 
 def _departures(stop_times: DataFrame) -> DataFrame:
-    return filter_not_null(with_seconds(stop_times.where(may_board())), "departs")
+    return timed_departures(stop_times.where(may_board()))
 
 
 def dated_departures(

@@ -64,17 +64,20 @@ def earliest_arrivals(
 ) -> DataFrame:
     """How early each station is reached from the ``origins``, given ``calls_on_date`` and any number of changes.
 
-    Each pass boards the trips that leave newly improved stations, and sweeps along them once.
+    Each pass boards the trips that leave newly improved stations, and sweeps along those alone.
     """
     calls = materialize(calls.drop("stop_id"))
-    along_trip = trip_order(calls)
+    # At one call, getting off has no departure time, and so comes before getting on.
+    along_trip = trip_order(calls).then("departs")
 
     # The cost of a station is the time from which one can leave it again.
     def ride(frontier: DataFrame) -> DataFrame:
-        boarding = F.expr("if(boards AND departs >= cost, departs, NULL)")
+        boardings = lookup(calls.where("boards"), frontier, "station_id", "inner").where("departs >= cost")
+        boardings = boardings.select("trip_id", "stop_sequence", "departs")
+        exits = calls.where("alights").drop("departs").join(boardings, "trip_id", "left_semi")
         return (
-            along_trip.scan(lookup(calls, frontier, "station_id"), boarded=min_before(boarding))
-            .where("alights AND arrives >= boarded")
+            along_trip.scan(union_all([exits, boardings]), boarded=min_before(F.col("departs")))
+            .where("arrives >= boarded")
             .select("station_id", F.col("arrives") + change_seconds)
         )
 

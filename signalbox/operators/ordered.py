@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalbox.operators.relational import lookup
@@ -50,6 +50,12 @@ class Running(NamedTuple):
     over_window: Callable[[Column], Column]
     over_chunk: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
+    last_row: int = -1
+
+    def along(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """Aggregate each group from its first row to the ``last_row``, counted from the current one."""
+        ordered = Window.partitionBy(*keys).orderBy(*order)
+        return self.over_window(value).over(ordered.rowsBetween(Window.unboundedPreceding, self.last_row))
 
 
 def sum_before(value: Column) -> Running:
@@ -57,6 +63,11 @@ def sum_before(value: Column) -> Running:
     return Running(value, F.sum, lambda _: F.sum(value), lambda far, near: F.coalesce(far + near, far, near))
 
 
+def sum_of_group(value: Column) -> Running:
+    """The sum over the whole group, which the summaries of its chunks supply at no extra cost."""
+    return Running(value, F.sum, lambda _: F.sum(value), lambda whole, _: whole, Window.unboundedFollowing)
+
+
 def max_before(value: Column) -> Running:
     """The greatest value of the preceding rows."""
     return Running(value, F.max, lambda _: F.max(value), F.greatest)
@@ -77,10 +88,6 @@ def last_before(value: Column) -> Running:
     )
 
 
-def _preceding(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
 @dataclass(frozen=True, eq=False)
 class Ordering:
     """Groups of rows with equal ``keys``, each ascending by ``order``.
@@ -100,23 +107,26 @@ class Ordering:
         """The same order within smaller groups."""
         return replace(self, keys=[*self.keys, *keys])
 
+    def then(self, *order: str) -> Ordering:
+        """The same order, with further columns to break its ties."""
+        return replace(self, order=[*self.order, *order])
+
     def scan(self, rows: DataFrame, **running: Running) -> DataFrame:
         """Add one column per keyword, aggregated over the rows that precede each row in its group."""
 
         def scanned(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-            window = _preceding(keys, self.order)
-            return frame.withColumns({name: r.over_window(r.value).over(window) for name, r in running.items()})
+            return frame.withColumns({name: r.along(r.value, keys, self.order) for name, r in running.items()})
 
         if self.chunk is None:
             return scanned(rows, self.keys)
 
         # One struct serves as the key of both the window and the join, so the rows are shuffled once.
         rows = rows.withColumn("_chunk", F.struct(*self.keys, self.chunk.alias("_number")))
-        earlier = _preceding([f"_chunk.{key}" for key in self.keys], ["_chunk._number"])
+        chunks = [f"_chunk.{key}" for key in self.keys], ["_chunk._number"]
         summaries = rows.groupBy("_chunk").agg(
             *(r.over_chunk(F.struct(*self.order)).alias(name) for name, r in running.items())
         )
-        carried = F.struct(*(r.over_window(F.col(name)).over(earlier).alias(name) for name, r in running.items()))
+        carried = F.struct(*(r.along(F.col(name), *chunks).alias(name) for name, r in running.items()))
         return (
             scanned(rows, ["_chunk"])
             .join(summaries.select("_chunk", carried.alias("_carried")), "_chunk", "left")
@@ -153,11 +163,7 @@ def summarize_with_quantiles(
     """
     histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("weight"))
     ordering = Ordering(keys, [value], None if few_values else integer_chunk(value))
-    ranked = ordering.scan(histogram, _below=sum_before(F.col("weight")))
-    if few_values:
-        ranked = ranked.withColumn("_total", F.sum("weight").over(Window.partitionBy(*keys)))
-    else:
-        ranked = lookup(ranked, histogram.groupBy(*keys).agg(F.sum("weight").alias("_total")), keys)
+    ranked = ordering.scan(histogram, _below=sum_before(F.col("weight")), _total=sum_of_group(F.col("weight")))
     reached = (F.coalesce("_below", F.lit(0)) + F.col("weight")) * 100
     quantiles = [
         F.min(F.when(reached >= F.col("_total") * percent, F.col(value))).alias(name)

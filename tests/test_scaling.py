@@ -30,7 +30,7 @@ def test_chunked_scan_equals_a_plain_window(spark):
         "key position value",
         [(random.choice(["a", "b", None]), n, random.choice([None, None, -4, 1, 7])) for n in range(-300, 300)],
     ).where("position NOT BETWEEN 0 AND 60")
-    kinds = (ordered.sum_before, ordered.min_before, ordered.max_before, ordered.last_before)
+    kinds = (ordered.sum_before, ordered.min_before, ordered.max_before, ordered.last_before, ordered.sum_of_group)
     running = {kind.__name__: kind(F.col("value")) for kind in kinds}
     chunked, whole = (ordered.Ordering(["key"], ["position"], chunk) for chunk in (F.shiftright("position", 3), None))
     assert_same_rows(chunked.scan(rows, **running), whole.scan(rows, **running))
@@ -57,6 +57,12 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(spark):
         assert "skew=true" in executed_plan(shares.agg(F.sum("most")))
 
 
+def test_departure_counts_neither_read_arrivals_nor_parse_null_times(spark, tiny):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = executed_plan(QUERIES["dated_peak_hours"](spark, tiny))
+    assert "arrival_time" not in plan and "IsNotNull(departure_time)" in plan
+
+
 def test_filters_and_projections_reach_the_scan(spark, tiny):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = executed_plan(questions.morning_destinations(spark, tiny))
