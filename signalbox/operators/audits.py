@@ -95,7 +95,7 @@ def unused_records(
         "platform_without_calls": (platforms, "stop_id", stop_times),
         "route_without_trips": (routes, "route_id", trips),
         "trip_without_calls": (trips, "trip_id", stop_times),
-        "service_without_trips": (dates, "service_id", trips),
+        "service_without_trips": (calendar_dates, "service_id", trips),
         "service_without_dates": (trips, "service_id", dates),
     }
     return union_all(

@@ -298,25 +298,34 @@ def platform_changes(stop_updates: DataFrame, stop_times: DataFrame, stops: Data
     )
 
 
-def knock_on_delays(stop_updates: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """How delay passes from one trip to the next reported trip of the same vehicle, per pair of trips.
+def knock_on_delays(
+    stop_updates: DataFrame, trips: DataFrame, stop_times: DataFrame, calendar_dates: DataFrame
+) -> DataFrame:
+    """How delay passes from one trip to the next trip of the same vehicle, per pair of trips.
+
+    The next trip is the next to start among the block's trips that run that date, reported or not. A day
+    counts if both trips were reported. Trips that overlap are a conflict in the timetable and no turnaround;
+    ``dated.block_overlaps`` lists those.
 
     The incoming delay is the first trip's at its last reported call, the outgoing one the second trip's at
     its first. ``nb_overruns`` counts the days on which the incoming delay exceeded the timetabled layover.
     """
-    runs = final_reports(stop_updates).groupBy(RUN).agg(
+    runs = final_reports(stop_updates).groupBy("trip_id", service_date("trip_start_date").alias("service_date")).agg(
         F.min_by("arrival_delay", "stop_sequence").alias("first_delay"),
         F.max_by("arrival_delay", "stop_sequence").alias("last_delay"),
     )
+    reported_dates = stop_updates.select("trip_start_date").distinct().toDF("date")
+    dates = running_dates(calendar_dates.join(reported_dates, "date", "left_semi"))
     in_blocks = filter_not_null(trips, "block_id")
-    duties = lookup(runs, in_blocks.join(trip_spans(stop_times), "trip_id"), "trip_id", "inner")
+    duties = lookup(in_blocks.join(trip_spans(stop_times), "trip_id"), dates, "service_id", "inner")
+    duties = duties.join(runs, ["trip_id", "service_date"], "left")
     layover = F.col("start") - F.col("previous.end")
     return (
         Ordering(["block_id"], ["start", "trip_id"], chunk=F.col("start"))
         .fitted_to(in_blocks)
-        .per("trip_start_date")
+        .per("service_date")
         .scan(duties, previous=last_before(F.struct("trip_id", "end", "last_delay")))
-        .where("previous IS NOT NULL")
+        .where(F.col("previous.last_delay").isNotNull() & F.col("first_delay").isNotNull() & (layover >= 0))
         .groupBy(
             "block_id",
             F.col("previous.trip_id").alias("from_trip_id"),

@@ -33,7 +33,8 @@ SELECT 'platform_without_calls' AS reason, stop_id AS record_id
 FROM (SELECT stop_id FROM stops WHERE location_type = 0 OR location_type IS NULL EXCEPT SELECT stop_id FROM stop_times)
 UNION ALL SELECT 'route_without_trips', * FROM (SELECT route_id FROM routes EXCEPT SELECT route_id FROM trips)
 UNION ALL SELECT 'trip_without_calls', * FROM (SELECT trip_id FROM trips EXCEPT SELECT trip_id FROM stop_times)
-UNION ALL SELECT 'service_without_trips', * FROM (FROM dated EXCEPT SELECT service_id FROM trips)
+UNION ALL SELECT 'service_without_trips', *
+FROM (SELECT service_id FROM calendar_dates EXCEPT SELECT service_id FROM trips)
 UNION ALL SELECT 'service_without_dates', * FROM (SELECT service_id FROM trips EXCEPT FROM dated)
 """
 

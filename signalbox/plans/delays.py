@@ -69,4 +69,4 @@ def platform_changes(spark: SparkSession, location: str) -> DataFrame:
 
 def knock_on_delays(spark: SparkSession, location: str) -> DataFrame:
     """The turnarounds at which a vehicle carries its delay into its next trip, to show where layovers are short."""
-    return delays.knock_on_delays(*_history_and(spark, location, "trips", "stop_times"))
+    return delays.knock_on_delays(*_history_and(spark, location, "trips", "stop_times", "calendar_dates"))

@@ -152,18 +152,23 @@ WHERE calls.stop_id != f.stop_id GROUP BY ALL
 """
 
 KNOCK_ON_DELAYS_SQL = f"""
-WITH {CALLS}, {FINAL_REPORTS},
+WITH {CALLS}, {RUNS}, {FINAL_REPORTS},
 duties AS (
-    SELECT block_id, trip_id, trip_start_date, min(moment) AS low, max(moment) AS high,
-        first(arrival_delay ORDER BY stop_sequence) AS first_delay,
-        last(arrival_delay ORDER BY stop_sequence) AS last_delay,
-        row_number() OVER (PARTITION BY block_id, trip_start_date ORDER BY min(moment), trip_id) AS n
-    FROM final_reports JOIN trips USING (trip_id)
-    JOIN (SELECT trip_id, unnest([arrives, departs]) AS moment FROM calls) USING (trip_id)
+    SELECT block_id, trip_id, service_date, min(moment) AS low, max(moment) AS high,
+        row_number() OVER (PARTITION BY block_id, service_date ORDER BY min(moment), trip_id) AS n
+    FROM runs JOIN (SELECT trip_id, unnest([arrives, departs]) AS moment FROM calls) USING (trip_id)
     WHERE moment IS NOT NULL GROUP BY 1, 2, 3
+),
+reported AS (
+    FROM duties JOIN (
+        SELECT trip_id, {day("trip_start_date")} AS service_date,
+            arg_min(arrival_delay, stop_sequence) AS first_delay, arg_max(arrival_delay, stop_sequence) AS last_delay
+        FROM final_reports GROUP BY ALL
+    ) USING (trip_id, service_date)
 )
 SELECT block_id, a.trip_id AS from_trip_id, b.trip_id AS to_trip_id, b.low - a.high AS layover_seconds,
     count(*) AS nb_days, count(*) FILTER (a.last_delay > b.low - a.high) AS nb_overruns,
     avg(a.last_delay) AS mean_incoming_delay, avg(b.first_delay) AS mean_outgoing_delay
-FROM duties AS a JOIN duties AS b USING (block_id, trip_start_date) WHERE b.n = a.n + 1 GROUP BY ALL
+FROM reported AS a JOIN reported AS b USING (block_id, service_date)
+WHERE b.n = a.n + 1 AND b.low >= a.high GROUP BY ALL
 """

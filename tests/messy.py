@@ -55,11 +55,25 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
     tables = {make.__name__: list(make(Random(f"{seed} {make.__name__}"))) for make in makers}
     for make in (transfers, stop_update_history):
         tables[make.__name__] = list(make(Random(seed), tables["stop_times"]))
+    for name, rows in turnaround().items():
+        tables[name] += rows
     for rows in tables.values():
         Random(seed).shuffle(rows)
     return tables
 
 
+def turnaround() -> dict[str, list[dict]]:
+    """A vehicle whose two trips were both reported, which chance alone hardly brings about."""
+    calls = [{"trip_id": f"leg{hour}", "stop_sequence": 1, "stop_id": "S0_1"} for hour in (8, 9)]
+    duty = {"route_id": "R1", "service_id": "two", "block_id": "B3"}
+    report = {"snapshot_id": 1000, "fetched_at": START, "trip_start_date": "20260105", "arrival_delay": 4000}
+    return {
+        "trips": [duty | {"trip_id": call["trip_id"]} for call in calls],
+        "stop_times": [call | {"departure_time": f"{call['trip_id'][-1]}:00:00"} for call in calls],
+        "stop_update_history": [call | report for call in calls],
+    }
+
+
 def stops(random: Random):
     names = ["Valdorme-Central", "VALDORM-CENTRAAL Oost", "Valdorme-Central Valdorm-Centraal", "Écluse", "écluse", None]
     parents = {stop: None for stop in STATIONS[:-1]} | {stop: stop.partition("_")[0] for stop in PLATFORMS}
