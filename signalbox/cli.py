@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalbox.jobs import feed_export
 from signalbox.jobs.folder_load import load_feed_folder
 from signalbox.jobs.layout import write_clustered
 from signalbox.jobs.poll_load import ingest_polls, poll_report
@@ -20,6 +21,7 @@ from signalbox.plans.catalog import QUERIES
 from signalbox.session import build_session
 from signalbox.sources.polls import landed_polls
 from signalbox.sources.store import Store
+from signalbox.sources.tables import ChosenTimetable, read_named
 from signalbox.streaming.snapshots import stream_polls
 
 
@@ -27,6 +29,12 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _location(options: argparse.Namespace) -> str | ChosenTimetable:
+    if options.delivery is None and options.publisher is None:
+        return options.location
+    return ChosenTimetable(options.location, options.delivery, options.publisher)
+
+
 def _present(result: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)
@@ -41,6 +49,13 @@ def load_feed(options: argparse.Namespace) -> int:
     return 0 if report.where("status = 'failed'").isEmpty() else 1
 
 
+def export_feed(options: argparse.Namespace) -> None:
+    """Export the timetable at a location to a store as CSV files without orphans, and print their folder."""
+    spark = _session()
+    tables = read_named(spark, _location(options), list(feed_export.LINKS))
+    print(feed_export.export_feed(Store(spark, options.store), tables))
+
+
 def ingest(options: argparse.Namespace) -> None:
     """Store the realtime responses that have landed in a folder."""
     store, feed = Store(_session(), options.store), FEEDS[options.feed]
@@ -52,7 +67,8 @@ def follow(options: argparse.Namespace) -> None:
     """Stream realtime responses from a folder into a store, resuming where the last run stopped."""
     store = Store(_session(), options.store)
     polls = landed_polls(store.spark, options.landing_dir, streaming=True)
-    stream_polls(store, FEEDS[options.feed], polls, options.every).awaitTermination()
+    stream = stream_polls(store, FEEDS[options.feed], polls, options.every, options.landing_dir, options.compact)
+    stream.awaitTermination()
 
 
 def cluster(options: argparse.Namespace) -> None:
@@ -69,7 +85,7 @@ def unused(options: argparse.Namespace) -> None:
 def sql(options: argparse.Namespace) -> None:
     """Run a Spark SQL script on the tables at a location."""
     spark = _session()
-    register_views(spark, options.location)
+    register_views(spark, _location(options))
     script = sys.stdin.read() if options.script == "-" else Path(options.script).read_text(encoding="utf-8")
     for result in run_script(spark, script):
         if result.columns:
@@ -80,7 +96,7 @@ def run(options: argparse.Namespace) -> None:
     """Run a ready-made query on the tables at a location."""
     query = QUERIES[options.query]
     arguments = _query_arguments(query, options.parameters)
-    _present(query(_session(), options.location, **arguments), options)
+    _present(query(_session(), _location(options), **arguments), options)
 
 
 def queries(options: argparse.Namespace) -> None:
@@ -118,15 +134,19 @@ def _parser() -> argparse.ArgumentParser:
         "query": {"choices": QUERIES, "metavar": "query", "help": "a name listed by 'signalbox queries'"},
         "parameters": {"nargs": "*", "metavar": "name=value"},
         "--every": {"help": "keep running at this interval, such as '2 minutes'; by default, catch up and stop"},
+        "--compact": {"action": "store_true", "help": "compact each day once a later one has begun"},
+        "--delivery": {"type": int, "help": "in a store of several deliveries, the one to use"},
+        "--publisher": {"help": "in a store of several deliveries, use this publisher's newest sound one"},
         "--rows": {"type": int, "default": 50, "help": "how many rows of a result to print"},
         "--save": {"help": "write the whole result to this new Parquet folder instead of printing it"},
     }
     commands = {
         load_feed: ["feed_dir", "store", "--rows", "--save"],
+        export_feed: ["location", "store", "--delivery", "--publisher"],
         ingest: ["feed", "landing_dir", "store", "--rows", "--save"],
-        follow: ["feed", "landing_dir", "store", "--every"],
-        sql: ["location", "script", "--rows"],
-        run: ["query", "location", "parameters", "--rows", "--save"],
+        follow: ["feed", "landing_dir", "store", "--every", "--compact"],
+        sql: ["location", "script", "--delivery", "--publisher", "--rows"],
+        run: ["query", "location", "parameters", "--delivery", "--publisher", "--rows", "--save"],
         queries: [],
         cluster: ["store"],
         unused: ["store"],

@@ -13,12 +13,13 @@ from signalbox.operators.constraints import check_files, foreign_key_violations
 from signalbox.operators.relational import lookup
 from signalbox.schemas import FEED_TABLES
 from signalbox.session import cached
-from signalbox.sources.feed_csv import cast_to_schema, expected_files, feed_records
-from signalbox.sources.store import Store, Version
+from signalbox.sources.feed_csv import cast_to_schema, delivery_origins, expected_files, feed_records
+from signalbox.sources.scratch import materialize
+from signalbox.sources.store import Store
+from signalbox.sources.tables import LOAD_LOG
 
 log = logging.getLogger(__name__)
 
-LOAD_LOG = "load_log"
 FOREIGN_KEY_AUDIT = "foreign_key_audit"
 
 _FILE = ["delivery_id", "table_name"]
@@ -40,9 +41,10 @@ def file_outcomes(feed_files: DataFrame, records: DataFrame) -> DataFrame:
     rows_loaded = F.coalesce(F.when(F.col("status") == "loaded", F.col("nb_records")), F.lit(0))
     return (
         expected_files(feed_files)
+        .join(delivery_origins(feed_files), "delivery_id")
         .join(check_files(records), _FILE, "left")
         .withColumn("status", status)
-        .select(*_FILE, "status", rows_loaded.alias("rows_loaded"), "fault")
+        .select(*_FILE, "status", rows_loaded.alias("rows_loaded"), "fault", "publisher", "published_at")
     )
 
 
@@ -61,10 +63,11 @@ def load_deliveries(store: Store, feed_files: DataFrame, audit: bool = True) ->
         with cached(feed_records(feed_files.sortWithinPartitions("file_name"))) as records:
             outcomes = change.append(LOAD_LOG, file_outcomes(feed_files, records))
             totals = _log_totals(outcomes)
-            loaded = lookup(records, outcomes.where("status = 'loaded'"), _FILE, "left_semi")
-            tables = _typed_tables(loaded, totals)
+            # Rejected files are few, so Spark can broadcast them long after the whole log has outgrown that.
+            rejected = materialize(outcomes.where("status IN ('failed', 'not_reached')").select(_FILE))
+            tables = _typed_tables(records.join(rejected, _FILE, "left_anti"), totals)
             if audit and totals:
-                sound = lookup(records, outcomes.where("status = 'failed'"), "delivery_id", "left_anti")
+                sound = records.join(rejected, "delivery_id", "left_anti")
                 tables[FOREIGN_KEY_AUDIT] = foreign_key_violations(sound)
             change.append_all(tables)
         if not totals and LOAD_LOG in change.base.tables:
@@ -72,12 +75,6 @@ def load_deliveries(store: Store, feed_files: DataFrame, audit: bool = True) ->
     return store.read(LOAD_LOG)
 
 
-def sound_deliveries(version: Version) -> DataFrame:
-    """The ``delivery_id`` of each loaded delivery in which no file failed."""
-    failures = version.read(LOAD_LOG).groupBy("delivery_id").agg(F.count_if(F.col("status") == "failed").alias("nb"))
-    return failures.where("nb = 0").select("delivery_id")
-
-
 def _typed_tables(records: DataFrame, totals: Mapping[str, int]) -> dict[str, DataFrame]:
     """Split records by table. Minor tables are gathered, or every task would write a tiny file of each."""
     tables = {name: cast_to_schema(records, FEED_TABLES[name]) for name, nb_rows in totals.items() if nb_rows}

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.functions.times import service_date
-from signalbox.operators.history import latest_stop_updates
+from signalbox.operators.history import RUN, latest_stop_updates
 from signalbox.session import cached
 from signalbox.sources.store import Change, Store
 
@@ -18,10 +17,13 @@ LATEST_STOP_UPDATES = "latest_stop_updates"
 
 DAY_COLUMN = "day"
 
+_UNDATED_BUCKETS = 64
+
 
 def run_day() -> Column:
-    """The partition of a run: its service date, or the first of January 1970 if it has no valid one."""
-    return F.coalesce(service_date("trip_start_date"), F.lit(datetime.date(1970, 1, 1)))
+    """The partition of a run: its service date or, without a valid one, a day early in 1970 that its key picks."""
+    bucket = F.pmod(F.hash(*RUN), F.lit(_UNDATED_BUCKETS))
+    return F.coalesce(service_date("trip_start_date"), F.date_from_unix_date(bucket))
 
 
 def distinct_days(rows: DataFrame, day: Column) -> list[str]:

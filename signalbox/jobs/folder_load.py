@@ -14,7 +14,7 @@ from signalbox.operators.constraints import check_files, first_violations, forei
 from signalbox.operators.relational import union_all
 from signalbox.schemas import FEED_TABLES
 from signalbox.session import concurrently
-from signalbox.sources.feed_folder import scan_optional_file
+from signalbox.sources.feed_folder import EXPORTED_FEED, scan_optional_file
 from signalbox.sources.files import Folder
 from signalbox.sources.store import Store, Version
 
@@ -27,7 +27,10 @@ def load_feed_folder(store: Store, feed_dir: str) -> DataFrame:
     The files are parsed once, into Parquet that no reader sees yet, and checked there. Tables are published
     in load order up to the first that fails; that one and the later ones stay as they were. A missing file
     is an empty table. Orphans go to the foreign-key audit and are kept.
+
+    ``feed_dir`` may also be a store that a feed was exported to; its latest export is then loaded.
     """
+    feed_dir = Store(store.spark, feed_dir).current().folder(EXPORTED_FEED) or feed_dir
     spark, feed = store.spark, Folder(store.spark, feed_dir)
     if not feed.exists():
         raise FileNotFoundError(feed_dir)

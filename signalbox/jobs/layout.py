@@ -9,14 +9,16 @@ number of files. Bloom filters then rule out most of the files that remain.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.operators.relational import count_by, union_all
+from signalbox.operators.snapshots import Feed
+from signalbox.schemas import FETCH_DATE
 from signalbox.session import concurrently
-from signalbox.sources.store import Store, Version
+from signalbox.sources.store import Change, Store, Version
 
 # The columns by which each table is looked up, the most important first.
 LOOKUP_COLUMNS = {
@@ -42,12 +44,21 @@ _SAMPLE_ROWS_PER_BAND = 200
 _MIN_FILES, _MIN_ROWS_PER_FILE, _MAX_ROWS_PER_FILE = 32, 16_000, 8_000_000
 
 
-def cluster(rows: DataFrame, columns: Sequence[str], rows_per_file: int | None = None) -> DataFrame:
-    """Arrange rows into sorted partitions that are each narrow in all of ``columns``."""
+def cluster(
+    rows: DataFrame,
+    columns: Sequence[str],
+    rows_per_file: int | None = None,
+    within: Sequence[str] = (),
+    nb_groups: int = 1,
+) -> DataFrame:
+    """Arrange rows into sorted partitions that are each narrow in all of ``columns``.
+
+    With ``within``, each of the ``nb_groups`` values of those columns gets a layout of its own.
+    """
     nb_rows = rows.count()
     rows_per_file = rows_per_file or min(max(nb_rows // _MIN_FILES, _MIN_ROWS_PER_FILE), _MAX_ROWS_PER_FILE)
     nb_files = max(1, math.ceil(nb_rows / rows_per_file))
-    nb_bands = math.floor(nb_files ** (1 / len(columns)) + 1e-9)
+    nb_bands = math.floor((nb_files / nb_groups) ** (1 / len(columns)) + 1e-9)
 
     bands = []
     if nb_bands > 1 and len(columns) > 1:
@@ -61,8 +72,8 @@ def cluster(rows: DataFrame, columns: Sequence[str], rows_per_file: int | None =
 
     # The last key lets a value that fills many files, or a row with many copies, spread over them.
     salted = rows.withColumn("_salt", F.monotonically_increasing_id() % nb_files)
-    ranged = salted.repartitionByRange(nb_files, *bands, *columns, "_salt")
-    return ranged.drop("_salt").sortWithinPartitions(*bands, *columns)
+    ranged = salted.repartitionByRange(nb_files, *within, *bands, *columns, "_salt")
+    return ranged.drop("_salt").sortWithinPartitions(*within, *bands, *columns)
 
 
 def _band(value: Column, edges: Sequence[object], first: int = 0) -> Column:
@@ -79,34 +90,78 @@ def write_clustered(
 ) -> None:
     """Write tables in their lookup layout, replacing the store's earlier copies together.
 
-    Without ``tables`` it rewrites the store's own, which also merges the small files that streams leave.
+    Without ``tables`` it rewrites the store's own. Of the realtime tables it takes only the days that gained
+    rows, which also merges the small files that streams leave; those may keep running.
     """
     with store.change() as change:
-        if tables is None:
-            unpartitioned = [name for name, entry in change.base.tables.items() if not entry.partition_by]
-            tables = {name: change.read(name) for name in unpartitioned if name in LOOKUP_COLUMNS}
 
         def rewrite(name: str) -> None:
-            columns = LOOKUP_COLUMNS[name]
-            options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in columns}
-            options["parquet.bloom.filter.adaptive.enabled"] = "true"
-            change.replace(name, cluster(tables[name], columns, rows_per_file), options=options)
+            if tables is None and change.base.tables[name].partition_by:
+                _compact(change, name, change.base.uncompacted_partitions(name), rows_per_file)
+            else:
+                rows = change.read(name) if tables is None else tables[name]
+                change.replace(name, cluster(rows, LOOKUP_COLUMNS[name], rows_per_file), options=_bloom_filters(name))
 
-        concurrently(store.spark, rewrite, tables)
+        concurrently(store.spark, rewrite, change.base.tables.keys() & LOOKUP_COLUMNS if tables is None else tables)
 
 
-def lookup_report(version: Version, names: Sequence[str]) -> DataFrame:
-    """Per table and lookup column: its rows, its distinct values, and the most rows one lookup returns."""
-    lookup = ["table_name", "lookup_column"]
-    pairs = [(name, column) for name in names for column in LOOKUP_COLUMNS[name]]
+def compact_closed_days(store: Store, feed: Feed, rows_per_file: int | None = None) -> None:
+    """Rewrite each day before a feed's latest as one folder in its lookup layout, unless it is one already.
+
+    No row changes, and polls may be stored meanwhile. A day that gets a late poll is compacted again next time.
+    """
+    with store.change() as change:
+        latest = max(change.base.partitions(feed.header_table), default=None)
+
+        def compact(name: str) -> None:
+            closed = {day for day in change.base.uncompacted_partitions(name) if day < latest}
+            _compact(change, name, closed, rows_per_file)
+
+        if latest:
+            concurrently(store.spark, compact, change.base.tables.keys() & {*feed.tables, feed.quarantine_table})
+
+
+def _compact(change: Change, name: str, partitions: Collection[str], rows_per_file: int | None) -> None:
+    if partitions:
+        rows, partition_by = change.read(name, partitions), change.base.tables[name].partition_by
+        arranged = cluster(rows, LOOKUP_COLUMNS[name], rows_per_file, [partition_by], len(partitions))
+        change.compact(name, arranged, _bloom_filters(name))
+
+
+def _bloom_filters(name: str) -> dict[str, str]:
+    options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in LOOKUP_COLUMNS[name]}
+    return options | {"parquet.bloom.filter.adaptive.enabled": "true"}
+
+
+def _lookup_sizes(version: Version, names: Sequence[str], *by: str) -> DataFrame:
+    """The rows that each ``value`` of each table's lookup columns has, as its ``weight``."""
     values = union_all(
         version.read(name)
-        .select(F.lit(name).alias("table_name"), *(F.col(column).cast("string") for column in LOOKUP_COLUMNS[name]))
-        .unpivot("table_name", None, "lookup_column", "value")
+        .select(*by, *(F.col(column).cast("string") for column in LOOKUP_COLUMNS[name]))
+        .unpivot(list(by), None, "lookup_column", "value")
+        .withColumn("table_name", F.lit(name))
         for name in names
     )
+    return count_by(values, values.columns, "weight")
+
+
+def daily_lookup_report(version: Version, names: Sequence[str]) -> DataFrame:
+    """Per realtime table, lookup column and day: its rows, its distinct values, and the value with the most rows."""
+    top = F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("weight")).alias("rank"), "value")))
+    return _lookup_sizes(version, names, FETCH_DATE).groupBy("table_name", "lookup_column", FETCH_DATE).agg(
+        F.sum("weight").alias("nb_rows"),
+        F.count("value").alias("nb_values"),
+        top["value"].alias("top_value"),
+        F.coalesce(-top["rank"], F.lit(0)).alias("top_rows"),
+    )
+
+
+def lookup_report(version: Version, names: Sequence[str]) -> DataFrame:
+    """Per table and lookup column: its rows, its distinct values, and the most rows one lookup returns."""
+    lookup = ["table_name", "lookup_column"]
+    pairs = [(name, column) for name in names for column in LOOKUP_COLUMNS[name]]
     figures = (
-        count_by(values, values.columns, "weight")
+        _lookup_sizes(version, names)
         .groupBy(lookup)
         .agg(
             F.sum("weight").alias("nb_rows"),

@@ -1,14 +1,17 @@
-"""Appending realtime polls to the snapshot tables."""
+"""Appending realtime polls to the snapshot tables, which are partitioned by the UTC date of the poll."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalbox.functions.times import utc_date
 from signalbox.jobs.tables import create_tables
 from signalbox.operators.relational import union_all
 from signalbox.operators.snapshots import ALERTS, Feed, snapshot_headers, snapshot_row_counts
-from signalbox.schemas import REALTIME_TABLES
+from signalbox.schemas import FETCH_DATE, REALTIME_TABLES
 from signalbox.session import cached
 from signalbox.sources.polls import STORED, is_accepted
 from signalbox.sources.store import Change, Store, Version
@@ -20,38 +23,67 @@ def stage_polls(change: Change, feed: Feed, polls: DataFrame) -> None:
     Each ``poll_id`` must occur once in ``polls``.
     """
     create_feed_tables(change, feed)
-    highest_id = f"polls.{feed.name}.highest_id"
-    highest_stored = change.base.properties.get(highest_id)
-    # Ids mostly rise, so a stream rarely has to look at the polls that it stored before.
-    if highest_stored is not None and not polls.where(F.col("poll_id") <= highest_stored).isEmpty():
-        polls = polls.join(_seen_polls(change.base, feed), "poll_id", "left_anti")
-
-    with cached(feed.scan(polls).withColumn("body", F.when(~is_accepted(), F.col("body")))) as documents:
-        highest_new = documents.agg(F.max("poll_id")).first()[0]
-        if highest_new is None:
+    scanned = feed.scan(_unseen(polls, change.base, feed))
+    with cached(scanned.withColumn("body", F.when(~is_accepted(), F.col("body")))) as documents:
+        if not _record_ids(change, feed, documents):
             return
-        if highest_stored is None or highest_new > highest_stored:
-            change.properties[highest_id] = highest_new
-        tables = {
-            detail.table: detail.flatten(documents).select(REALTIME_TABLES[detail.table].columns)
-            for detail in feed.details
-        }
-        rejected = documents.where(~is_accepted()).selectExpr("poll_id", "fetched_at", "status AS reason", "body")
-        # These have a row per poll at most, so they are gathered into few files.
-        tables[feed.header_table] = snapshot_headers(documents).hint("rebalance")
-        tables[feed.quarantine_table] = rejected.hint("rebalance")
-        change.append_all(tables)
-
-
-def _seen_polls(version: Version, feed: Feed) -> DataFrame:
-    stored = version.read(feed.header_table).select(F.col("snapshot_id").alias("poll_id"))
-    return stored.union(version.read(feed.quarantine_table).select("poll_id"))
+        flattened = {detail.table: detail.flatten(documents) for detail in feed.details}
+        flattened[feed.header_table] = snapshot_headers(documents)
+        tables = {name: rows.select(*REALTIME_TABLES[name].columns, _fetch_date()) for name, rows in flattened.items()}
+        rejected = documents.where(~is_accepted()).withColumnRenamed("status", "reason")
+        tables[feed.quarantine_table] = rejected.select("poll_id", "fetched_at", "reason", "body", _fetch_date())
+        change.append_all(tables, FETCH_DATE)
+
+
+def stage_snapshots(change: Change, feed: Feed, tables: Mapping[str, DataFrame]) -> None:
+    """Add ready-made rows of a feed's tables to a change. Each takes the date of its snapshot's header."""
+    if feed.header_table in tables:
+        headers = tables[feed.header_table]
+        change.append(feed.header_table, headers.select("*", _fetch_date()), FETCH_DATE)
+        _record_ids(change, feed, headers.withColumnRenamed("snapshot_id", "poll_id"))
+    for name in tables.keys() & {detail.table for detail in feed.details}:
+        dated = tables[name].join(change.read(feed.header_table), "snapshot_id", "left")
+        change.append(name, dated.select(*tables[name].columns, _fetch_date()), FETCH_DATE)
+
+
+def _fetch_date() -> Column:
+    """The partition of a poll; the first of January 1970 if its fetch time is unknown."""
+    return utc_date(F.coalesce("fetched_at", F.timestamp_seconds(F.lit(0)))).alias(FETCH_DATE)
+
+
+def _id_ranges(feed: Feed) -> str:
+    """The store's property with the lowest and highest poll id of each day."""
+    return f"polls.{feed.name}.ids_by_day"
+
+
+def _record_ids(change: Change, feed: Feed, polls: DataFrame) -> bool:
+    """Widen the days' ranges of ids to take in the polls; false if there are none."""
+    ranges = dict(change.base.properties.get(_id_ranges(feed), {}))
+    days = polls.groupBy(_fetch_date().cast("string")).agg(F.min("poll_id"), F.max("poll_id")).collect()
+    for day, *ids in days:
+        ids += ranges.get(day, [])
+        ranges[day] = [min(ids), max(ids)]
+        change.properties[_id_ranges(feed)] = ranges
+    return bool(days)
+
+
+def _unseen(polls: DataFrame, version: Version, feed: Feed) -> DataFrame:
+    """Drop the polls that are stored or quarantined, reading only the days whose range of ids holds one of theirs."""
+    ranges = version.properties.get(_id_ranges(feed))
+    if not ranges:
+        return polls
+    listed = ", ".join(f"'{day}', array({low}L, {high}L)" for day, (low, high) in ranges.items())
+    holding = f"map_keys(map_filter(map({listed}), (day, ids) -> poll_id BETWEEN ids[0] AND ids[1]))"
+    days = [day for (day,) in polls.selectExpr(f"explode({holding})").distinct().collect()]
+    stored = version.read(feed.header_table, days).select(F.col("snapshot_id").alias("poll_id"))
+    return polls.join(stored.union(version.read(feed.quarantine_table, days).select("poll_id")), "poll_id", "left_anti")
 
 
 def create_feed_tables(change: Change, feed: Feed) -> None:
     """Create a feed's snapshot tables and its quarantine where absent."""
     create_tables(change, feed.tables)
-    change.create(feed.quarantine_table, "poll_id bigint, fetched_at timestamp, reason string, body string")
+    rejected = f"poll_id bigint, fetched_at timestamp, reason string, body string, {FETCH_DATE} date"
+    change.create(feed.quarantine_table, rejected, FETCH_DATE)
 
 
 def ingest_polls(store: Store, feed: Feed, polls: DataFrame) -> None:
@@ -73,6 +105,6 @@ def poll_report(version: Version, feed: Feed) -> DataFrame:
 def alert_report(version: Version) -> DataFrame:
     """One row per stored alert and snapshot, with the snapshot's times and the alert's rows per table."""
     alerts, *details = ALERTS.details
-    described = version.read(ALERTS.header_table).join(version.read(alerts.table), "snapshot_id")
+    described = version.read(ALERTS.header_table).join(version.read(alerts.table), "snapshot_id").drop(FETCH_DATE)
     children = {detail.counter: version.read(detail.table) for detail in details}
     return snapshot_row_counts(described, children, REALTIME_TABLES[alerts.table].key)

@@ -1,59 +1,56 @@
-"""Keeping one current timetable per publisher as new deliveries arrive."""
+"""Keeping one current timetable per publisher as new deliveries arrive, side by side or as one network."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalbox.operators.calls import with_station
 from signalbox.operators.constraints import check_files
 from signalbox.operators.relational import count_by, greatest_row, lookup, union_all
 from signalbox.schemas import FEED_TABLES
 from signalbox.session import cached, concurrently
-from signalbox.sources.feed_csv import cast_to_schema, feed_records
-from signalbox.sources.scratch import materialize_and_measure
+from signalbox.sources.feed_csv import cast_to_schema, delivery_origins, feed_records
+from signalbox.sources.scratch import materialize
 from signalbox.sources.store import Store, Version
+from signalbox.sources.tables import CURRENT_DELIVERIES
 
-CURRENT_DELIVERIES = "current_deliveries"
+# The columns that hold an id which is local to its delivery.
+LOCAL_IDS = (
+    *("agency_id", "service_id", "route_id", "stop_id", "parent_station", "zone_id", "trip_id", "block_id"),
+    *("shape_id", "record_id", "from_stop_id", "to_stop_id", "from_trip_id", "to_trip_id"),
+)
 
 _AGE = ["published_at", "delivery_id"]
-_BUCKET = "publisher_bucket"
-_NB_BUCKETS = "publisher_buckets"
+_PREFIX_ESCAPES = {"%": "%25", ":": "%3A"}
 
 
-def reload_deliveries(store: Store, feed_files: DataFrame, nb_buckets: int | None = None) -> None:
+def reload_deliveries(store: Store, feed_files: DataFrame) -> None:
     """Replace each publisher's rows in all ten tables with its newest sound delivery, if that is newer.
 
     Deliveries that are outdated or have a failing file change nothing, so their order doesn't matter. Tables
-    are partitioned by a hash of the publisher, and only partitions with a replaced publisher are rewritten.
-    The first load fixes ``nb_buckets``, by default at one per core.
+    are partitioned by delivery, so a replacement neither reads nor rewrites another publisher's files.
     """
     with store.change() as change:
-        base = change.base
-        nb_buckets = base.properties.get(_NB_BUCKETS) or nb_buckets or store.spark.sparkContext.defaultParallelism
         change.create(CURRENT_DELIVERIES, "publisher string, published_at timestamp, delivery_id bigint")
         for table in FEED_TABLES.values():
-            change.create(table.name, f"delivery_id bigint, publisher string, {_BUCKET} int, {table.ddl}", _BUCKET)
+            change.create(table.name, f"delivery_id bigint, publisher string, {table.ddl}", "delivery_id")
 
         current = change.read(CURRENT_DELIVERIES)
-        newer = _newer_deliveries(feed_files, current)
-        files = lookup(feed_files, newer, "delivery_id", "left_semi").sortWithinPartitions("file_name")
-        with cached(feed_records(files)) as records:
-            sound = lookup(newer, check_files(records).where("fault IS NOT NULL"), "delivery_id", "left_anti")
-            bucket = F.pmod(F.hash("publisher"), F.lit(nb_buckets))
-            winners, buckets = materialize_and_measure(
-                greatest_row(sound, ["publisher"], _AGE).withColumn(_BUCKET, bucket), F.collect_set(_BUCKET)
-            )
-            arriving = lookup(records, winners.select("delivery_id", "publisher", _BUCKET), "delivery_id", "inner")
-
-            def rewrite(name: str) -> None:
-                kept = lookup(change.read(name, buckets), winners, "publisher", "left_anti")
-                rows = kept.unionByName(cast_to_schema(arriving, FEED_TABLES[name]))
-                change.replace_partitions(name, rows, _BUCKET, emptied=buckets)
-
-            if buckets:
-                concurrently(store.spark, rewrite, FEED_TABLES)
-                change.replace(CURRENT_DELIVERIES, greatest_row(union_all([current, winners]), ["publisher"], _AGE))
-                change.properties[_NB_BUCKETS] = nb_buckets
+        with _newest_sound(feed_files, _newer_deliveries(feed_files, current)) as (winners, records):
+            if winners.isEmpty():
+                return
+            # There is one id per replaced folder, and the store's listing names those folders anyway.
+            outdated = [row.delivery_id for row in lookup(current, winners, "publisher", "left_semi").collect()]
+
+            def replace(name: str) -> None:
+                change.replace_partitions(name, cast_to_schema(records, FEED_TABLES[name]), "delivery_id", outdated)
+
+            concurrently(store.spark, replace, FEED_TABLES)
+            change.replace(CURRENT_DELIVERIES, greatest_row(union_all([current, winners]), ["publisher"], _AGE))
 
 
 def current_timetables(version: Version) -> DataFrame:
@@ -67,10 +64,63 @@ def current_timetables(version: Version) -> DataFrame:
     )
 
 
-def _newer_deliveries(feed_files: DataFrame, current: DataFrame) -> DataFrame:
-    offered = feed_files.groupBy("delivery_id").agg(
-        F.max("publisher").alias("publisher"), F.max("published_at").alias("published_at")
+def merge_deliveries(store: Store, feed_files: DataFrame) -> None:
+    """Replace the store's timetable with one network made of every publisher's newest sound delivery.
+
+    Each id is prefixed with its publisher and a colon, so keys hold across publishers, their records never
+    match, and every timetable analysis runs on the store. Nothing else changes, and orphans are kept.
+    """
+    prefix = F.col("publisher")
+    for plain, escaped in _PREFIX_ESCAPES.items():
+        prefix = F.replace(prefix, F.lit(plain), F.lit(escaped))
+
+    def merged(column: str) -> Column:
+        return F.concat(prefix, F.lit(":"), column).alias(column) if column in LOCAL_IDS else F.col(column)
+
+    with store.change() as change, _newest_sound(feed_files, delivery_origins(feed_files)) as (_, records):
+
+        def replace(name: str) -> None:
+            table = FEED_TABLES[name]
+            change.replace(name, cast_to_schema(records, table).select(*map(merged, table.columns)))
+
+        concurrently(store.spark, replace, FEED_TABLES)
+
+
+def merged_trips(version: Version) -> DataFrame:
+    """Each trip of a merged network: its publisher and agency, and the calls, stations, dates and rules it has."""
+    names = ("trips", "routes", "stop_times", "stops", "calendar_dates", "transfers")
+    trips, routes, stop_times, stops, calendar_dates, transfers = map(version.read, names)
+    publisher = F.substring_index("trip_id", ":", 1)
+    for plain, escaped in reversed(_PREFIX_ESCAPES.items()):
+        publisher = F.replace(publisher, F.lit(escaped), F.lit(plain))
+
+    visits = count_by(with_station(stop_times, stops, "left"), ["trip_id", "station_id"], "nb_calls")
+    rules = transfers.select(F.explode(F.array_distinct(F.array("from_trip_id", "to_trip_id"))).alias("trip_id"))
+    counts = union_all([visits, rules]).groupBy("trip_id").agg(
+        F.sum("nb_calls").alias("nb_calls"),
+        F.count("station_id").alias("nb_stations"),
+        F.count_if(F.col("nb_calls").isNull()).alias("nb_transfers"),
     )
+    described = lookup(trips.join(counts, "trip_id", "left"), routes.select("route_id", "agency_id"), "route_id")
+    described = lookup(described, count_by(calendar_dates, ["service_id"], "nb_exceptions"), "service_id")
+    return described.select(
+        publisher.alias("publisher"),
+        *("trip_id", "route_id", "service_id", "block_id", "agency_id"),
+        *("nb_calls", "nb_stations", "nb_exceptions", "nb_transfers"),
+    ).fillna(0)
+
+
+@contextmanager
+def _newest_sound(feed_files: DataFrame, offered: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Each publisher's newest sound delivery among those offered, and their records with the ``publisher``."""
+    files = lookup(feed_files, offered, "delivery_id", "left_semi").sortWithinPartitions("file_name")
+    with cached(feed_records(files)) as records:
+        sound = lookup(offered, check_files(records).where("fault IS NOT NULL"), "delivery_id", "left_anti")
+        winners = materialize(greatest_row(sound, ["publisher"], _AGE))
+        yield winners, lookup(records, winners.select("delivery_id", "publisher"), "delivery_id", "inner")
+
+
+def _newer_deliveries(feed_files: DataFrame, current: DataFrame) -> DataFrame:
     stored = current.select("publisher", F.struct(*_AGE).alias("stored"))
     is_newer = F.col("stored").isNull() | (F.struct(*_AGE) > F.col("stored"))
-    return lookup(offered, stored, "publisher").where(is_newer).drop("stored")
+    return lookup(delivery_origins(feed_files), stored, "publisher").where(is_newer).drop("stored")

@@ -9,7 +9,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.sources.tables import read_all
+from signalbox.sources.tables import read_all, require_one_timetable
 
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
@@ -32,6 +32,7 @@ def run_script(spark: SparkSession, script: str) -> Iterator[DataFrame]:
 
 
 def standard_report(spark: SparkSession, station_names: Sequence[str]) -> DataFrame:
-    """Answer the five standard questions in one SQL statement over the registered views."""
+    """Answer the five standard questions in one SQL statement over the registered views of one timetable."""
+    require_one_timetable("trips", spark.table("trips"))
     statement = files(__package__).joinpath("standard_report.sql").read_text(encoding="utf-8")
     return spark.sql(statement, args={"station_names": F.array(*map(F.lit, station_names))})

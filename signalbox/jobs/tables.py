@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.operators.relational import union_all
-from signalbox.schemas import FEED_TABLES, TABLES
+from signalbox.schemas import FEED_TABLES, FETCH_DATE, TABLES
 from signalbox.sources.store import Change, Version
 
 
 def create_tables(change: Change, names: Iterable[str] = TABLES, per_delivery: bool = False) -> None:
     """Create the named tables where absent. With ``per_delivery``, timetable rows carry a ``delivery_id``."""
     for name in names:
-        prefix = "delivery_id bigint, " if per_delivery and name in FEED_TABLES else ""
-        change.create(name, prefix + TABLES[name].ddl)
+        if name in FEED_TABLES:
+            change.create(name, ("delivery_id bigint, " if per_delivery else "") + TABLES[name].ddl)
+        else:
+            change.create(name, f"{TABLES[name].ddl}, {FETCH_DATE} date", FETCH_DATE)
 
 
 def row_counts(version: Version, names: Iterable[str] = TABLES) -> DataFrame:

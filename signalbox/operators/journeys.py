@@ -1,56 +1,55 @@
-"""The best journeys between stations over one day, under the feed's transfer rules.
+"""The best journeys from chosen stations over one day, under the feed's transfer rules.
 
 Changing within a station takes five minutes unless a rule says otherwise, and only a rule leads to another
-station. A rule names platforms or whole stations, and two trips or none. One for two trips beats one for
-any; then one for platforms beats one for stations; then the strictest wins. Staying seated is no change.
-
-The timetable is first reduced to two tables that don't depend on where a journey starts: *rides* and
-*changes*, both between *nodes*. A node is a platform, a station's exit, or a single call that a rule treats
-unlike the rest of its platform. The search then adds one ride and one change per pass, for all origins at once.
+station. A rule names two platforms or stations, and two trips or none. One for two trips beats one for any;
+then one for platforms beats one for stations; then the strictest wins. Staying seated is no change, and such a
+rule may leave out its stops, which are then the end of one trip and the start of the other. All other rules
+that lack a stop or name a single trip are ignored, and so is an arrival timed before an earlier departure of
+its own trip.
+
+Passengers wait at *nodes*: a platform that a rule names, all other platforms of a station together, or a
+single call that a rule treats unlike the rest of its platform. Each pass boards trips at the nodes that were
+just reached, sweeps once along those trips, and makes one change. The work is spread by node and by trip, so
+the search from a single origin uses the whole cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalbox.functions.codes import TRANSFER_IMPOSSIBLE, TRANSFER_STAY_SEATED, TRANSFER_TIMED
-from signalbox.functions.times import HOUR
+from signalbox.functions.times import MINUTE
+from signalbox.operators.calls import trip_order
 from signalbox.operators.network import CHANGE_SECONDS
+from signalbox.operators.ordered import Ordering, max_before, sum_before, sum_of_group
 from signalbox.operators.relational import filter_not_null, greatest_row, lookup, union_all
 from signalbox.sources.scratch import materialize, materialize_and_measure
 
 _NEVER = 10**9
-_RIDE_SLOT = 3 * HOUR
-_TASKS_PER_CORE = 16
-_MIN_JOURNEYS_PER_TASK = 5000
+_SLOT = 10 * MINUTE
 _ENDS = ("from", "to")
-_BEFORE = (Window.unboundedPreceding, -1)
+_FOR_ANY_TRIP = "from_trip_id IS NULL AND to_trip_id IS NULL"
 
 
-def journey_options(
-    calls: DataFrame, transfers: DataFrame, origins: DataFrame | None = None, change_seconds: int = CHANGE_SECONDS
+def journeys_from(
+    calls: DataFrame, transfers: DataFrame, origins: DataFrame, change_seconds: int = CHANGE_SECONDS
 ) -> DataFrame:
     """Every journey that no other beats by leaving no earlier, arriving no later and changing no more often.
 
-    ``calls`` come from ``network.calls_on_date``. Journeys start at each ``station_id`` in ``origins``, by
-    default everywhere, and have any number of changes. The result, and so the work, grows with origins times
-    destinations: on a very large network, ask for the origins that you need.
+    ``calls`` come from ``network.calls_on_date``. Journeys start at each ``station_id`` in ``origins`` at any
+    time of the day, and have any number of changes. The result grows with origins times destinations.
     """
-    calls = _number_calls(calls)
     rules = _rules(transfers, change_seconds)
+    calls, along_trip = _number_calls(calls, rules)
     trip_rules = materialize(_trip_rules(rules, calls))
     changes = materialize(_changes(calls, materialize(_platform_changes(rules, calls, change_seconds)), trip_rules))
-    rides = materialize(_rides(calls, _seated_links(trip_rules), changes))
-
-    starts = calls.where("boards AND departs IS NOT NULL")
-    if origins is not None:
-        starts = lookup(starts, origins, "station_id", "left_semi")
-    # Leaving the station is a change like any other, to a node from which no ride leaves.
-    exits = calls.selectExpr("explode(array(call, platform)) AS node", "station AS next_node", "0 AS seconds")
-    journeys = _search(starts, rides, materialize(union_all([changes, exits.distinct()])))
+    starts = lookup(calls.where("boards AND departs IS NOT NULL"), origins, "station_id", "left_semi")
+    starts = materialize(starts.selectExpr("station AS origin", "departs AS left_at", "trip_id", "stop_sequence"))
+    journeys = _Network.of(calls, along_trip, changes, trip_rules).search(starts)
 
     names = materialize(calls.select("station", "station_id").distinct())
     for number, name in (("origin", "from_station"), ("node", "to_station")):
@@ -64,46 +63,113 @@ def journey_options(
     )
 
 
-def _search(starts: DataFrame, rides: DataFrame, changes: DataFrame) -> DataFrame:
-    """All unbeaten ways to be at a ``node`` by a ``time``, having ``left_at`` a time from an ``origin``."""
-    nb_tasks = _TASKS_PER_CORE * starts.sparkSession.sparkContext.defaultParallelism
-    waiting = starts.selectExpr("station AS origin", "departs AS left_at", "platform AS node", "departs AS time")
-    waiting, nb_waiting = materialize_and_measure(waiting.distinct(), F.count("*"))
-    found: list[DataFrame] = []
-    while nb_waiting or not found:
-        # A journey fans out a hundredfold before it is reduced, so those of one origin are kept together.
-        waiting = waiting.repartition(min(nb_tasks, 1 + nb_waiting // _MIN_JOURNEYS_PER_TASK), "origin")
-        caught = lookup(waiting.withColumn("slot", F.expr(f"time div {_RIDE_SLOT}")), rides, ["node", "slot"], "inner")
-        arrivals = _earliest(caught.where("time > previous_departs AND time <= departs"), "arrives")
-        offers = _earliest(lookup(arrivals, changes, "node", "inner"), "greatest(time + seconds, not_before)")
-        waiting, nb_waiting = materialize_and_measure(_unbeaten(offers, found), F.count("*"))
-        found.append(waiting)
-    return union_all(found)
-
-
-def _earliest(moves: DataFrame, time: str) -> DataFrame:
-    return moves.groupBy("origin", "left_at", F.col("next_node").alias("node")).agg(F.expr(f"min({time}) AS time"))
-
-
-def _unbeaten(offers: DataFrame, found: Sequence[DataFrame]) -> DataFrame:
-    """The offers that arrive earlier than all others and all journeys with fewer changes that left no earlier."""
-    # Leading with a hash lets the sort tell most groups apart by their first key.
-    same_ends = Window.partitionBy(F.xxhash64("origin", "node"), "origin", "node")
-    rivals = same_ends.orderBy(F.desc("left_at"), "time", "nb_changes").rowsBetween(*_BEFORE)
-    return (
-        union_all([*found, offers.withColumn("nb_changes", F.lit(len(found)))])
-        .withColumn("rival", F.coalesce(F.min("time").over(rivals), F.lit(_NEVER)))
-        .where(f"nb_changes = {len(found)} AND time < rival")
-        .drop("rival")
-    )
+@dataclass(frozen=True, eq=False)
+class _Network:
+    """A day's timetable in terms of nodes. A journey is known by its ``origin`` and the time it ``left_at``."""
 
+    departures: DataFrame
+    arrivals: DataFrame
+    seated_links: DataFrame
+    changes: DataFrame
+    along_trip: Ordering
+    last_departure: int
 
-def _number_calls(calls: DataFrame) -> DataFrame:
-    """Give each ``call``, ``platform`` and ``station`` a node number of its own."""
-    numbered = materialize(calls.withColumn("call", F.monotonically_increasing_id() * 3))
+    @classmethod
+    def of(cls, calls: DataFrame, along_trip: Ordering, changes: DataFrame, trip_rules: DataFrame) -> _Network:
+        single_departures, single_arrivals = (
+            changes.selectExpr(f"{node} AS call", f"{node} AS own_node").distinct() for node in ("next_node", "node")
+        )
+        boardable = calls.where("boards AND departs IS NOT NULL").join(single_departures, "call", "left")
+        nodes = F.explode(F.array_compact(F.array("platform", "own_node"))).alias("node")
+        departures, last_departure = materialize_and_measure(
+            boardable.select(nodes, F.expr(f"departs div {_SLOT} AS slot"), "departs", "trip_id", "stop_sequence"),
+            F.max("departs"),
+        )
+        seated_links = trip_rules.where("allows AND NOT is_change").select(
+            "arrival.call", "departure.trip_id", "departure.stop_sequence"
+        )
+        arrivals = (
+            filter_not_null(calls, "arrives")
+            .join(single_arrivals, "call", "left")
+            .join(seated_links.selectExpr("call", "true AS runs_on").distinct(), "call", "left")
+            .withColumn("node", F.expr("if(alights, coalesce(own_node, platform), NULL)"))
+            .select("trip_id", "stop_sequence", "call", "arrives", "node", "runs_on")
+        )
+        # Leaving the station is a change like any other, to a node from which no trip leaves.
+        exits = calls.selectExpr("explode(array(call, platform)) AS node", "station AS next_node", "0 AS seconds")
+        changes = materialize(union_all([changes, exits.distinct()]))
+        return cls(departures, materialize(arrivals), seated_links, changes, along_trip, last_departure or 0)
+
+    def search(self, boarded: DataFrame) -> DataFrame:
+        """All unbeaten ways to be at a ``node`` by a ``time`` with ``nb_changes``."""
+        front, found = [], []
+        for nb_changes in count():
+            arrived = _earliest(filter_not_null(self._ride(boarded), "node"), "node", "arrives")
+            moves = lookup(arrived, self.changes, "node", "inner")
+            offers = _earliest(moves, "next_node", "greatest(time + seconds, not_before)")
+            is_new = F.col("nb_changes") == nb_changes
+            unbeaten = _unbeaten(union_all([*front, offers.withColumn("nb_changes", F.lit(nb_changes))]))
+            unbeaten, nb_new = materialize_and_measure(unbeaten, F.count_if(is_new))
+            front, found = [unbeaten], [*found, unbeaten.where(is_new)]
+            if not nb_new:
+                return union_all(found)
+            boarded = self._board(found[-1])
+
+    def _board(self, waiting: DataFrame) -> DataFrame:
+        """Give each departure the journey that left last of those in time for it, so no trip is boarded in vain."""
+        slots = f"explode(sequence(time div {_SLOT}, least(until - 1, {self.last_departure}) div {_SLOT}))"
+        slotted = waiting.where(F.col("time") <= self.last_departure).withColumn("slot", F.expr(slots))
+        caught = slotted.join(self.departures, ["node", "slot"]).where("departs >= time AND departs < until")
+        return caught.select("origin", "left_at", "trip_id", "stop_sequence")
+
+    def _ride(self, boarded: DataFrame) -> DataFrame:
+        """Every arrival that is reached without getting up, with the latest ``left_at`` of those on board."""
+        # At one call, the arrival has no journey yet, and so comes before those who board there.
+        sweep, reached = self.along_trip.then("left_at").per("origin"), []
+        while True:
+            stops = lookup(self.arrivals, boarded.select("origin", "trip_id").distinct(), "trip_id", "inner")
+            swept = sweep.scan(union_all([stops, boarded]), aboard=max_before(F.col("left_at")))
+            swept = filter_not_null(swept, "call", "aboard").drop("left_at").withColumnRenamed("aboard", "left_at")
+            if reached:
+                swept = swept.join(union_all(reached), ["origin", "call", "left_at"], "left_anti")
+            swept, nb_running_on = materialize_and_measure(swept.drop("trip_id", "stop_sequence"), F.count("runs_on"))
+            reached.append(swept)
+            if not nb_running_on:
+                return union_all(reached)
+            boarded = swept.where("runs_on").join(self.seated_links, "call").select(boarded.columns)
+
+
+def _earliest(moves: DataFrame, node: str, time: str) -> DataFrame:
+    return moves.groupBy("origin", "left_at", F.col(node).alias("node")).agg(F.expr(f"min({time}) AS time"))
+
+
+def _unbeaten(journeys: DataFrame) -> DataFrame:
+    """Those that arrive before all that left no earlier. Each is the best at its node ``until`` the next arrives.
+
+    A node has at most two rows per second at which a trip leaves the origin, however busy it is.
+    """
+    rivals = Window.partitionBy("origin", "node").orderBy(F.desc("left_at"), "time", "nb_changes")
+    until = F.min("time").over(rivals.rowsBetween(Window.unboundedPreceding, -1))
+    return journeys.withColumn("until", F.coalesce(until, F.lit(_NEVER))).where("time < until")
+
+
+def _number_calls(calls: DataFrame, rules: DataFrame) -> tuple[DataFrame, Ordering]:
+    """Give each ``call``, ``platform`` and ``station`` its node number and mark the ends of trips; also their order."""
+    numbered = materialize(calls.withColumn("call", F.monotonically_increasing_id() * 4))
+    along_trip, departs, one = trip_order(numbered), F.col("departs"), F.lit(1)
+    checked = along_trip.scan(numbered, left=max_before(departs), done=sum_before(one), total=sum_of_group(one))
+    checked = checked.selectExpr(
+        *numbered.drop("arrives").columns,
+        "if(arrives < `left`, NULL, arrives) AS arrives",
+        "done IS NULL AS is_first",
+        "coalesce(done, 0) + 1 = total AS is_last",
+    )
+    named = rules.where(_FOR_ANY_TRIP).select(F.explode(F.array("from_stop_id", "to_stop_id")).alias("stop_id"))
     platforms = numbered.groupBy("stop_id").agg((F.min("call") + 1).alias("platform"))
-    stations = numbered.groupBy("station_id").agg((F.min("call") + 2).alias("station"))
-    return materialize(lookup(lookup(numbered, platforms, "stop_id"), stations, "station_id"))
+    platforms = platforms.join(named, "stop_id", "left_semi")
+    stations = numbered.groupBy("station_id").agg((F.min("call") + 3).alias("station"))
+    placed = lookup(lookup(checked, platforms, "stop_id"), stations, "station_id")
+    return materialize(placed.withColumn("platform", F.coalesce("platform", F.col("station") - 1))), along_trip
 
 
 def _as_end(rows: DataFrame, end: str) -> DataFrame:
@@ -112,8 +178,8 @@ def _as_end(rows: DataFrame, end: str) -> DataFrame:
 
 def _under_each_name(rows: DataFrame) -> DataFrame:
     """Rows once per ``stop_id`` that a rule may know them by, and whether that name is ``exact``."""
-    named = rows.withColumn("name", F.explode(F.array_distinct(F.array("stop_id", "station_id"))))
-    return named.withColumns({"exact": F.expr("int(name = stop_id)"), "stop_id": F.col("name")}).drop("name")
+    named = rows.withColumn("name", F.explode(F.array_compact(F.array_distinct(F.array("stop_id", "station_id")))))
+    return named.withColumns({"exact": F.expr("int(name <=> stop_id)"), "stop_id": F.col("name")}).drop("name")
 
 
 def _rules(transfers: DataFrame, change_seconds: int) -> DataFrame:
@@ -126,8 +192,9 @@ def _rules(transfers: DataFrame, change_seconds: int) -> DataFrame:
 
 def _platform_changes(rules: DataFrame, calls: DataFrame, change_seconds: int) -> DataFrame:
     """The ``seconds`` that it takes any passenger to change from one platform to another."""
-    platforms = calls.select("platform", "stop_id", "station_id").distinct()
-    ruled = rules.where("from_trip_id IS NULL AND to_trip_id IS NULL").withColumn("is_stated", F.lit(True))
+    platforms = calls.selectExpr("platform", "if(platform = station - 1, NULL, stop_id) AS stop_id", "station_id")
+    platforms = platforms.distinct()
+    ruled = rules.where(_FOR_ANY_TRIP).withColumn("is_stated", F.lit(True))
     usual = platforms.selectExpr("station_id AS from_stop_id", "station_id AS to_stop_id").distinct()
     changes = union_all([ruled, usual.withColumn("seconds", F.lit(change_seconds))])
     for end in _ENDS:
@@ -140,11 +207,13 @@ def _platform_changes(rules: DataFrame, calls: DataFrame, change_seconds: int) -
 
 def _trip_rules(rules: DataFrame, calls: DataFrame) -> DataFrame:
     """The pairs of an ``arrival`` and a ``departure`` that a rule names, and whether it ``allows`` them."""
-    named = _under_each_name(calls).select("trip_id", "stop_id", "exact", F.struct(*calls.drop("stop_id").columns))
-    pairs = rules
-    for end, role in zip(_ENDS, ("arrival", "departure")):
+    calls = calls.withColumn("whole", F.struct(*calls.drop("stop_id", "station_id").columns))
+    named = _under_each_name(calls).select("trip_id", "stop_id", "exact", "whole")
+    pairs = rules.where("NOT is_change OR from_stop_id IS NOT NULL AND to_stop_id IS NOT NULL")
+    for end, role, is_meant in zip(_ENDS, ("arrival", "departure"), ("is_last", "is_first")):
         key = [f"{end}_trip_id", f"{end}_stop_id"]
-        pairs = lookup(pairs, named.toDF(*key, f"{end}_exact", role), key, "inner")
+        unnamed = calls.where(is_meant).selectExpr("trip_id", "NULL", "0", "whole")
+        pairs = lookup(pairs, named.union(unnamed).toDF(*key, f"{end}_exact", role), key, "inner")
     ranked = pairs.withColumn("exactness", F.expr("from_exact + to_exact"))
     return greatest_row(ranked, ["arrival", "departure"], ["exactness", "seconds", "is_change"]).selectExpr(
         "arrival", "departure", "is_change", "departure.departs >= arrival.arrives + seconds AS allows"
@@ -174,12 +243,12 @@ def _changes(calls: DataFrame, platform_changes: DataFrame, trip_rules: DataFram
     exits = lookup(lookup(arrivals, platform_changes, "from_platform", "inner"), last_barred, ["node", "to_platform"])
 
     departures = calls.where("boards").selectExpr(
-        "platform AS to_platform", "departs div 600 AS slot", "call AS next_node", "departs"
+        "platform AS to_platform", f"departs div {_SLOT} AS slot", "call AS next_node", "departs"
     )
     passed_over = (
         lookup(
             filter_not_null(exits, "not_before").selectExpr(
-                "*", "explode(sequence((arrives + seconds) div 600, not_before div 600)) AS slot"
+                "*", f"explode(sequence((arrives + seconds) div {_SLOT}, not_before div {_SLOT})) AS slot"
             ),
             departures,
             ["to_platform", "slot"],
@@ -195,50 +264,3 @@ def _changes(calls: DataFrame, platform_changes: DataFrame, trip_rules: DataFram
             *(one.selectExpr("node", "next_node", "0 AS seconds") for one in (passed_over, exceptions.where("allows"))),
         ]
     ).where(F.col("seconds") < _NEVER)
-
-
-def _seated_links(trip_rules: DataFrame) -> DataFrame:
-    """Each ``arrival`` with every ``departure`` that a passenger reaches from it without getting up."""
-    links = trip_rules.where("allows AND NOT is_change").select("arrival", "departure")
-    size, size_before = -1, None
-    while size != size_before:
-        size_before = size
-        links, size = materialize_and_measure(_stay_seated(links, links).distinct(), F.count("*"))
-    return links
-
-
-def _stay_seated(aboard: DataFrame, links: DataFrame) -> DataFrame:
-    """Rows with a ``departure``, and again with each departure that one more seated link leads on to."""
-    onward = links.selectExpr("arrival.trip_id AS trip_id", "arrival AS junction", "departure AS onward")
-    joined = lookup(aboard.withColumn("trip_id", F.col("departure.trip_id")), onward, "trip_id", "inner")
-    reached = joined.where("junction.stop_sequence > departure.stop_sequence AND junction.arrives >= departure.departs")
-    return aboard.union(reached.withColumn("departure", F.col("onward")).select(aboard.columns))
-
-
-def _rides(calls: DataFrame, seated_links: DataFrame, changes: DataFrame) -> DataFrame:
-    """Whoever waits at ``node`` after ``previous_departs`` and by ``departs`` reaches ``next_node`` at ``arrives``."""
-    single_departures, single_arrivals = (
-        changes.selectExpr(f"{node} AS call", f"{node} AS own_node").distinct() for node in ("next_node", "node")
-    )
-    boardings = lookup(calls.where("boards"), single_departures, "call").select(
-        F.explode(F.array_compact(F.array("platform", "own_node"))).alias("node"),
-        "departs",
-        F.struct(*calls.drop("stop_id").columns).alias("departure"),
-    )
-    alightings = lookup(calls.where("alights"), single_arrivals, "call").selectExpr(
-        "trip_id", "stop_sequence", "arrives", "coalesce(own_node, platform) AS next_node"
-    )
-    aboard = _stay_seated(boardings, seated_links).withColumn("trip_id", F.col("departure.trip_id"))
-    same_ends = Window.partitionBy("node", "next_node")
-    later_arrival = F.min("arrives").over(same_ends.orderBy(F.desc("departs")).rowsBetween(*_BEFORE))
-    return (
-        lookup(aboard, alightings, "trip_id", "inner")
-        .where("stop_sequence > departure.stop_sequence AND arrives >= departure.departs")
-        .groupBy("node", "next_node", "departs")
-        .agg(F.min("arrives").alias("arrives"))
-        .withColumn("rival", F.coalesce(later_arrival, F.lit(_NEVER)))
-        .where("arrives < rival")
-        .withColumn("previous_departs", F.lag("departs", 1, -1).over(same_ends.orderBy("departs")))
-        .selectExpr("*", f"explode(sequence(previous_departs div {_RIDE_SLOT}, departs div {_RIDE_SLOT})) AS slot")
-        .drop("rival")
-    )

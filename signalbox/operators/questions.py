@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalbox.functions.codes import (
@@ -29,6 +29,7 @@ from signalbox.operators.relational import (
     bottom_k,
     count_by,
     filter_not_null,
+    lookup,
     sort_by_count,
     top_k,
     union_all,
@@ -37,6 +38,15 @@ from signalbox.operators.relational import (
 NOON = "12:00:00"
 MIN_ROUTE_TRIPS = 10
 
+# The most rows that each question has in a report.
+REPORT_PLACES = {
+    "peak_hours": 5,
+    "busiest_platforms": 3,
+    "morning_destinations": 3,
+    "service_frequency": 3,
+    "accessibility_audit": 10,
+}
+
 
 def departures_per_hour(stop_times: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count calls with a departure time per clock hour. Buses and final stops count too."""
@@ -209,3 +219,59 @@ def feed_scorecard(
         F.min("route")["pct_accessible"].alias("pct_accessible"),
     )
     return deliveries.select(by).join(answers, by, "left").fillna(0, "nb_high_frequency")
+
+
+def events_at_busiest_name(stop_times: DataFrame, stops: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Count calls per platform code of the station named like the stops with the most calls, the lowest on ties."""
+    per_stop = count_by(stop_times, [*by, "stop_id"], "nb_events").join(stops, [*by, "stop_id"])
+    nb_events = F.sum("nb_events").alias("nb_events")
+    named = filter_not_null(per_stop, "stop_name").groupBy(*by, "stop_name", "platform_code").agg(nb_events)
+    leader = F.min(F.struct(-F.col("nb_events"), "stop_name"))["stop_name"].alias("station_name")
+    busiest = named.groupBy(*by, "stop_name").agg(nb_events).groupBy(*by).agg(leader)
+    at_station = lookup(named, busiest, by).where(ascii_lower("stop_name").contains(ascii_lower("station_name")))
+    return at_station.groupBy(*by, "platform_code").agg(nb_events)
+
+
+def report_per_delivery(
+    deliveries: DataFrame,
+    stop_times: DataFrame,
+    stops: DataFrame,
+    trips: DataFrame,
+    routes: DataFrame,
+    calendar_dates: DataFrame,
+) -> DataFrame:
+    """The ranked answers to all five questions for each of the ``deliveries``, from its own rows alone.
+
+    The platforms ranked are those of its busiest station. ``is_current`` marks each publisher's newest delivery.
+    """
+    by = ["delivery_id"]
+
+    def answers(question: str, rows: DataFrame, label: str, amount: str, *others: str) -> DataFrame:
+        columns = f"'{question}' AS question", f"string({label}) AS label", f"{amount} AS amount"
+        return rows.selectExpr(*by, *columns, *(others or [f"-{amount} AS score", f"{label} AS tie"]))
+
+    hour_order = "-nb_departures AS score", "lpad(hour_of_day, 2, '0') AS tie"
+    route_order = "pct_accessible AS score", "route_id AS tie", "pct_accessible AS pct"
+    bands = count_by(service_stats(calendar_dates, by=by), [*by, "frequency_category"], "nb_services")
+    destinations = trips_per_destination(trips, stop_times, by=by)
+    ranked_routes = having_min_trips(route_totals(trips, routes, by))
+    share = percentage(F.col("amount"), F.sum("amount").over(Window.partitionBy(by)))
+    candidates = union_all(
+        [
+            answers("peak_hours", departures_per_hour(stop_times, by), "hour_of_day", "nb_departures", *hour_order),
+            answers("busiest_platforms", events_at_busiest_name(stop_times, stops, by), "platform_code", "nb_events"),
+            answers("morning_destinations", destinations, "trip_headsign", "nb_trips"),
+            answers("service_frequency", bands, "frequency_category", "nb_services").withColumn("pct", share),
+            answers("accessibility_audit", ranked_routes, "route_long_name", "total_trips", *route_order),
+        ]
+    )
+    place = F.row_number().over(Window.partitionBy(*by, "question").orderBy("score", "tie"))
+    places = F.create_map(*(F.lit(part) for pair in REPORT_PLACES.items() for part in pair))
+    # The constant bound lets each task drop all but its own leaders before the shuffle.
+    leaders = candidates.withColumn("place", place).where(F.col("place") <= max(REPORT_PLACES.values()))
+    newest_first = Window.partitionBy("publisher").orderBy(F.desc("published_at"), F.desc("delivery_id"))
+    return (
+        deliveries.withColumn("is_current", F.row_number().over(newest_first) == 1)
+        .join(leaders.where(F.col("place") <= places[F.col("question")]), by)
+        .select(*by, "publisher", "is_current", "question", F.col("place").cast("bigint"), "label", "amount", "pct")
+    )

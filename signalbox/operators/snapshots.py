@@ -1,7 +1,8 @@
 """From poll documents (see ``sources.polls``) to the rows of the snapshot tables, and reports on polling.
 
 A snapshot's id is its poll's id, so it is the same on every replay. Rejected polls give no rows. Repeats
-and ids that the timetable lacks are kept: the history records what the feed said.
+and ids that the timetable lacks are kept: the history records what the feed said. Every row carries the
+``fetched_at`` of its poll.
 """
 
 from __future__ import annotations
@@ -24,15 +25,17 @@ from signalbox.sources.scratch import materialize
 # The multilingual fields of an alert, and the names they are stored under.
 TEXT_FIELDS = {"headerText": "header", "descriptionText": "description", "url": "url"}
 
+_ALERT = ("snapshot_id", "fetched_at", "alert_id")
 
-def snapshot_headers(documents: DataFrame) -> DataFrame:
+
+def snapshot_headers(documents: DataFrame, *more_columns: Column) -> DataFrame:
     """One row per accepted poll of either feed, even an empty one."""
     accepted = documents.where(is_accepted())
-    return accepted.select(F.col("poll_id").alias("snapshot_id"), "fetched_at", "feed_timestamp")
+    return accepted.select(F.col("poll_id").alias("snapshot_id"), "fetched_at", "feed_timestamp", *more_columns)
 
 
 def flatten_stop_updates(documents: DataFrame) -> DataFrame:
-    """One row per stop update of a trip-update poll, with the poll's ``fetched_at``."""
+    """One row per stop update of a trip-update poll."""
     trips = documents.select("poll_id", "fetched_at", F.inline(F.col("entities.tripUpdate")))
     return trips.select("poll_id", "fetched_at", "trip", F.inline("stopTimeUpdate")).select(
         F.col("poll_id").alias("snapshot_id"),
@@ -51,8 +54,8 @@ def flatten_stop_updates(documents: DataFrame) -> DataFrame:
 
 
 def _per_alert(documents: DataFrame, *columns: Column | str) -> DataFrame:
-    alerts = documents.select("poll_id", F.inline("entities"))
-    return alerts.select(F.col("poll_id").alias("snapshot_id"), F.col("id").alias("alert_id"), *columns)
+    alerts = documents.select(F.col("poll_id").alias("snapshot_id"), "fetched_at", F.inline("entities"))
+    return alerts.withColumnRenamed("id", "alert_id").select(*_ALERT, *columns)
 
 
 def flatten_alerts(documents: DataFrame) -> DataFrame:
@@ -68,7 +71,7 @@ def flatten_alert_texts(documents: DataFrame) -> DataFrame:
     ]
     return (
         _per_alert(documents, F.inline(F.array(*fields)))
-        .select("snapshot_id", "alert_id", "field_name", F.inline("translation"))
+        .select(*_ALERT, "field_name", F.inline("translation"))
         .withColumnRenamed("text", "text_value")
     )
 
@@ -76,8 +79,7 @@ def flatten_alert_texts(documents: DataFrame) -> DataFrame:
 def flatten_alert_entities(documents: DataFrame) -> DataFrame:
     """One row per agency, route, stop or trip, or combination of them, that an alert affects."""
     return _per_alert(documents, F.inline("alert.informedEntity")).select(
-        "snapshot_id",
-        "alert_id",
+        *_ALERT,
         F.col("agencyId").alias("agency_id"),
         F.col("routeId").alias("route_id"),
         F.col("stopId").alias("stop_id"),
@@ -88,8 +90,7 @@ def flatten_alert_entities(documents: DataFrame) -> DataFrame:
 def flatten_alert_periods(documents: DataFrame) -> DataFrame:
     """One row per validity window of an alert, in epoch seconds. A null bound is open."""
     return _per_alert(documents, F.inline("alert.activePeriod")).select(
-        "snapshot_id",
-        "alert_id",
+        *_ALERT,
         decode_epoch(F.col("start")).alias("start_time"),
         decode_epoch(F.col("end")).alias("end_time"),
     )
@@ -150,6 +151,13 @@ def snapshot_row_counts(
     return parents.join(counts, list(key), "left").fillna(0, list(children))
 
 
+def count_stop_updates(documents: DataFrame) -> DataFrame:
+    """The header of each accepted trip-update poll with its ``nb_stop_updates``, without flattening them."""
+    sizes = F.transform("entities.tripUpdate.stopTimeUpdate", lambda own: F.greatest(F.array_size(own), F.lit(0)))
+    total = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda so_far, size: so_far + size)
+    return snapshot_headers(documents, total.alias("nb_stop_updates"))
+
+
 def _both_feeds(trip_update_polls: DataFrame, alert_polls: DataFrame) -> DataFrame:
     def describe(feed: Feed, polls: DataFrame) -> DataFrame:
         summary = {"feed": F.lit(feed.name), "nb_entities": F.array_size("entities")}

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.jobs import derived, layout, rebuild, tables
+from signalbox.jobs import derived, feed_export, layout, poll_load, rebuild, run_mart, tables
 from signalbox.operators import history
-from signalbox.operators.snapshots import flatten_stop_updates
-from signalbox.schemas import TABLES
+from signalbox.operators.snapshots import FEEDS, flatten_stop_updates
+from signalbox.schemas import FEED_TABLES, TABLES
 from signalbox.sources.polls import scan_trip_update_feed
 from signalbox.sources.store import open_store
 from signalbox.sources.tables import read_all, read_named, read_table, read_tables
@@ -28,7 +28,11 @@ def create_tables(spark: SparkSession, location: str, output: str | None = None)
     with store.change() as change:
         absent = TABLES.keys() - change.base.tables.keys()
         tables.create_tables(change)
-        change.append_all({name: rows for name, rows in read_all(spark, location).items() if name in absent})
+        found = read_all(spark, location)
+        given = {name: found[name].select(TABLES[name].columns) for name in absent & found.keys()}
+        change.append_all({name: found[name] for name in given.keys() & FEED_TABLES})
+        for feed in FEEDS.values():
+            poll_load.stage_snapshots(change, feed, given)
     return tables.row_counts(store.current())
 
 
@@ -65,3 +69,16 @@ def compact_stop_updates(spark: SparkSession, location: str, output: str | None
     changes = history.compact_stop_updates(read_table(spark, location, "stop_update_history"))
     with open_store(spark, output).change() as change:
         return change.replace(STOP_UPDATE_CHANGES, changes)
+
+
+def run_performance_mart(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Refresh the stored overview of every train run's plan, delays and alerts, and return it."""
+    names = "stop_update_history", "alert_history", "trips", "calendar_dates", "stop_times"
+    return run_mart.refresh_run_mart(open_store(spark, output), *read_tables(spark, location, *names))
+
+
+def export_consistent_feed(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Export the timetable as a CSV feed without orphans, and count the rows written and set aside."""
+    store = open_store(spark, output)
+    feed_export.export_feed(store, read_named(spark, location, list(feed_export.LINKS)))
+    return feed_export.export_report(store.current())

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalbox.jobs.delivery_load import load_deliveries, sound_deliveries
-from signalbox.jobs.publisher_reload import current_timetables, reload_deliveries
+from signalbox.jobs.delivery_load import load_deliveries
+from signalbox.jobs.publisher_reload import current_timetables, merge_deliveries, merged_trips, reload_deliveries
 from signalbox.operators import constraints, deliveries, questions
 from signalbox.schemas import FEED_TABLES
 from signalbox.sources import feed_csv
 from signalbox.sources.store import open_store
-from signalbox.sources.tables import read_table
+from signalbox.sources.tables import read_table, sound_deliveries
 
 
 def _files(spark: SparkSession, location: str) -> DataFrame:
@@ -83,7 +83,8 @@ def expand_service_calendar(spark: SparkSession, location: str) -> DataFrame:
 
 def load_static_feed(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Load every delivery into the ten typed tables and report each file's outcome."""
-    return load_deliveries(open_store(spark, output), _files(spark, location)).drop("fault")
+    outcomes = load_deliveries(open_store(spark, output), _files(spark, location))
+    return outcomes.select("delivery_id", "table_name", "status", "rows_loaded")
 
 
 def reload_static_feed(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -100,3 +101,19 @@ def feed_scorecard(spark: SparkSession, location: str, output: str | None = None
     version = store.current()
     tables = (version.read(name) for name in ("stop_times", "trips", "routes", "calendar_dates"))
     return questions.feed_scorecard(sound_deliveries(version), *tables)
+
+
+def query_built_database(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Load every delivery into one database, and answer the five standard questions for each sound one."""
+    store = open_store(spark, output)
+    load_deliveries(store, _files(spark, location))
+    version = store.current()
+    tables = (version.read(name) for name in ("stop_times", "stops", "trips", "routes", "calendar_dates"))
+    return questions.report_per_delivery(sound_deliveries(version), *tables)
+
+
+def merge_publisher_feeds(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Merge the publishers' current timetables into one network with unique ids, and describe its trips."""
+    store = open_store(spark, output)
+    merge_deliveries(store, _files(spark, location))
+    return merged_trips(store.current())

@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from signalbox.jobs.derived import DAY_COLUMN
+from signalbox.jobs.layout import daily_lookup_report
 from signalbox.jobs.poll_load import alert_report
 from signalbox.operators.snapshots import ALERTS, TRIP_UPDATES
+from signalbox.session import concurrently
 from signalbox.sources.store import open_store
 from signalbox.sources.tables import read_table, stop_update_history, stream_table
 from signalbox.streaming import alerts, delays
@@ -30,6 +32,19 @@ def stream_alerts(spark: SparkSession, location: str, output: str | None = None)
     return alert_report(store.current())
 
 
+def maintain_live_history(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Grow both histories while compacting their closed days, and describe each day's lookups."""
+    store = open_store(spark, output)
+    landing = {"trip_update_polls": TRIP_UPDATES, "alert_polls": ALERTS}
+
+    def follow(name: str) -> None:
+        stream_polls(store, landing[name], stream_table(spark, location, name), compact=True)
+
+    concurrently(spark, follow, landing)
+    looked_up = ["realtime_stop_updates", "realtime_alert_texts", "realtime_alert_entities"]
+    return daily_lookup_report(store.current(), looked_up)
+
+
 def stream_current_delays(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """A live board of every run's next stop and current delay."""
     store = open_store(spark, output)

@@ -28,16 +28,18 @@ def earliest_arrivals(
     return network.earliest_arrivals(calls, network.main_hub(stop_times, stops), start_seconds)
 
 
-def journey_options(
+def journeys_from_origins(
     spark: SparkSession, location: str, date: str = TRAVEL_DATE, origins: Sequence[str] = ()
 ) -> DataFrame:
-    """The best journeys between all stations on one day, trading departure, arrival and changes.
+    """The best journeys from some stations to all others on one day, trading departure, arrival and changes.
 
-    Naming the station ids of some ``origins`` saves the work for all others.
+    ``origins`` are station ids; without any, journeys start at the main hub.
     """
-    *timetable, transfers = read_tables(spark, location, "stop_times", "stops", "trips", "calendar_dates", "transfers")
-    calls = network.calls_on_date(*timetable, date)
-    return journeys.journey_options(calls, transfers, calls.where(calls.station_id.isin(*origins)) if origins else None)
+    names = "stop_times", "stops", "trips", "calendar_dates", "transfers"
+    stop_times, stops, *calendar, transfers = read_tables(spark, location, *names)
+    calls = network.calls_on_date(stop_times, stops, *calendar, date)
+    starts = calls.where(calls.station_id.isin(*origins)) if origins else network.main_hub(stop_times, stops)
+    return journeys.journeys_from(calls, transfers, starts)
 
 
 def fewest_rides(spark: SparkSession, location: str) -> DataFrame:

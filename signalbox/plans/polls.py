@@ -63,29 +63,27 @@ def alert_snapshot_headers(spark: SparkSession, location: str) -> DataFrame:
 
 def flatten_alerts(spark: SparkSession, location: str) -> DataFrame:
     """The alerts of all accepted alert polls, with their cause and effect."""
-    return snapshots.flatten_alerts(_alert_documents(spark, location))
+    return snapshots.flatten_alerts(_alert_documents(spark, location)).drop("fetched_at")
 
 
 def flatten_alert_texts(spark: SparkSession, location: str) -> DataFrame:
     """The header, description and link of every polled alert, in each language."""
-    return snapshots.flatten_alert_texts(_alert_documents(spark, location))
+    return snapshots.flatten_alert_texts(_alert_documents(spark, location)).drop("fetched_at")
 
 
 def flatten_alert_entities(spark: SparkSession, location: str) -> DataFrame:
     """The agencies, routes, stops and trips that every polled alert affects."""
-    return snapshots.flatten_alert_entities(_alert_documents(spark, location))
+    return snapshots.flatten_alert_entities(_alert_documents(spark, location)).drop("fetched_at")
 
 
 def flatten_alert_periods(spark: SparkSession, location: str) -> DataFrame:
     """The validity windows of every polled alert."""
-    return snapshots.flatten_alert_periods(_alert_documents(spark, location))
+    return snapshots.flatten_alert_periods(_alert_documents(spark, location)).drop("fetched_at")
 
 
 def snapshot_row_counts(spark: SparkSession, location: str) -> DataFrame:
     """The number of stop updates in every trip-update snapshot, empty ones included."""
-    documents = _trip_documents(spark, location)
-    children = {"nb_stop_updates": snapshots.flatten_stop_updates(documents)}
-    return snapshots.snapshot_row_counts(snapshots.snapshot_headers(documents), children)
+    return snapshots.count_stop_updates(_trip_documents(spark, location))
 
 
 def assign_snapshot_ids(spark: SparkSession, location: str) -> DataFrame:

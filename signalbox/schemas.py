@@ -121,6 +121,9 @@ FEED_TABLES = _by_name(
     ),
 )
 
+# A store adds this column to the realtime tables and partitions them by it: the UTC date of the poll.
+FETCH_DATE = "fetch_date"
+
 _SNAPSHOT_HEADER = "snapshot_id bigint, fetched_at timestamp, feed_timestamp bigint"
 _ALERT_KEY = ("snapshot_id", "alert_id")
 

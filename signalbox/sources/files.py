@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 
 def literal_path(path: str) -> str:
@@ -13,6 +14,14 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a scan, fetched in one call instead of one per file."""
+    spark = scan.sparkSession
+    # The paths are URL-encoded, so none holds a space.
+    paths = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join(" ", scan._jdf.inputFiles()).split(" ")
+    return spark.createDataFrame(pa.table({"path": paths})).where("path != ''")
+
+
 class Folder:
     """A folder on a Hadoop file system. Names are relative to it."""
 

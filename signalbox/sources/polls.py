@@ -7,12 +7,14 @@ batches and streams.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.functions.text import without_byte_order_mark
 from signalbox.functions.times import decode_epoch
-from signalbox.sources.files import literal_path
+from signalbox.sources.files import listed_files, literal_path
 
 STORED = "stored"
 
@@ -41,7 +43,15 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# A key's value that Spark would respell in a string field: a fraction, an exponent, or a zero with a sign
+# where no integer is expected. A quote that follows a letter can only end a key, so no text is touched.
+_RESPELT_NUMBER = (
+    r'("(?<=\w")\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])'
+    r'|("(?<=\w")(?<!Sequence"|Relationship"|delay"|cause"|effect")\s*+:\s*+)(-0)(?=\s*+[,}])'
+)
+
 _LANDED_NAME = r"\A([0-9]+)(?:-([0-9]+))?\.json\z"
+_LANDED_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": True}
 
 
 def fetched_at(file_name: Column) -> Column:
@@ -54,34 +64,46 @@ def landed_polls(
 ) -> DataFrame:
     """Polls from a folder of responses named ``<fetch time in epoch microseconds>[-<poll id>].json``.
 
-    Without a poll id the fetch time serves as one. Files with other names, such as unfinished downloads,
-    are not polls, and neither are files of zero bytes.
+    Without a poll id the fetch time serves as one. A ``.json`` file with another name has no fetch time, which
+    rejects it, and a negative hash of its name as id. Other files, such as unfinished downloads, are not polls.
+    A stream lacks the responses of zero bytes; see ``empty_responses``.
     """
     if streaming:
         reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     else:
         reader = spark.read
-    name = F.col("_metadata.file_name")
+    files = reader.text(literal_path(folder), wholetext=True, **_LANDED_FILES)
+    polls = _as_polls(files, F.col("_metadata.file_name"), F.col("value"))
+    return polls if streaming else polls.union(empty_responses(spark, folder))
+
+
+def empty_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The responses of zero bytes in a folder, as polls. Spark lists such files but reads no row from them."""
+    files = spark.read.format("binaryFile").load(literal_path(folder), **_LANDED_FILES)
+    listed, read = listed_files(files), files.selectExpr("_metadata.file_path AS path")
+    name = F.substring_index("path", "/", -1).alias("name")
+    return _as_polls(listed.select(name).subtract(read.select(name)), F.col("name"), F.lit(""))
+
+
+def _as_polls(files: DataFrame, name: Column, body: Column) -> DataFrame:
     own_id = F.regexp_extract(name, _LANDED_NAME, 2).try_cast("bigint")
-    return (
-        reader.text(literal_path(folder), wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
-        .select(
-            F.coalesce(own_id, F.unix_micros(fetched_at(name))).alias("poll_id"),
-            fetched_at(name).alias("fetched_at"),
-            F.col("value").alias("body"),
-        )
-        .where("fetched_at IS NOT NULL")
-    )
+    poll_id = F.coalesce(own_id, F.unix_micros(fetched_at(name)), -1 - F.shiftrightunsigned(F.xxhash64(name), 1))
+    return files.select(poll_id.alias("poll_id"), fetched_at(name).alias("fetched_at"), body.alias("body"))
 
 
 def parse_bodies(polls: DataFrame, fields: str) -> DataFrame:
-    """Add each poll's ``document``, which is null unless the body is one JSON object of the given shape."""
-    # from_json ignores whatever follows the first value. In a list with an end marker, that text counts.
-    listed = F.concat(F.lit('{"values":['), without_byte_order_mark(F.col("body")), F.lit(',{"_end":"."}]}'))
+    """Add each poll's ``document``, which is null unless the body is one JSON object of the given shape.
+
+    A number in a string field keeps its text: ``1.50`` stays distinct from ``1.5``.
+    """
+    body = F.regexp_replace(without_byte_order_mark(F.col("body")), _RESPELT_NUMBER, '$1$3"$2$4"')
+    # from_json ignores whatever follows the first value. Before an end marker that no body can guess, it counts.
+    marker = uuid.uuid4().hex
+    listed = F.concat(F.lit('{"values":['), body, F.lit(f',{{"_end":"{marker}"}}]}}'))
     schema = f"values array<struct<{fields}, _end string>>, corrupt string"
     # Filters cannot move below a generator, so each body is parsed once however often it is tested.
     parsed = polls.select("*", F.inline(F.array(F.from_json(listed, schema, _STRICT_JSON))))
-    is_sound = F.expr("corrupt IS NULL AND array_size(`values`) = 2 AND get(`values`, 1)._end = '.'")
+    is_sound = F.expr(f"corrupt IS NULL AND array_size(`values`) = 2 AND get(`values`, 1)._end = '{marker}'")
     return parsed.withColumn("document", F.when(is_sound, F.get("values", 0))).drop("values", "corrupt")
 
 
@@ -121,7 +143,8 @@ def scan_alert_feed(polls: DataFrame) -> DataFrame:
 
 
 def _documents(parsed: DataFrame, entities: Column, timestamp: Column, fault: Column) -> DataFrame:
-    status = F.coalesce(F.when(F.col("document").isNull(), "malformed"), fault, F.lit(STORED))
+    unusable = F.when(F.col("fetched_at").isNull(), "missing_fetch_time").when(F.col("document").isNull(), "malformed")
+    status = F.coalesce(unusable, fault, F.lit(STORED))
     return parsed.withColumn("status", status).select(
         "poll_id",
         "fetched_at",

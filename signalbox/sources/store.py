@@ -8,6 +8,9 @@ that make up each table::
 
 A job that stops half way therefore leaves nothing that a reader can see. Nothing is overwritten or
 deleted, so running queries keep their files; ``Store.unused_folders`` lists what retention may remove.
+
+Two jobs cannot change the rows of one table at once. Compacting changes no rows, so it may run beside a job
+that appends.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ from signalbox.sources.scratch import scratch_folder
 
 _VERSIONS = "_versions"
 _LISTING = "tables.json"
+_FOLDER = "folder."
+_WRITTEN, _COMPACTED = "/write=w", "/write=c"
 
 
 class ConcurrentChange(RuntimeError):
@@ -36,11 +41,12 @@ class ConcurrentChange(RuntimeError):
 
 
 class Entry(NamedTuple):
-    """What a version records about one table."""
+    """What a version records about one table. The ``revision`` changes whenever its rows may have."""
 
     ddl: str
     partition_by: str | None
     folders: list[str]
+    revision: str = ""
 
 
 def _ddl_of(schema: StructType) -> str:
@@ -66,12 +72,21 @@ class Version:
         """The values, as text, for which a partitioned table holds rows; none if it doesn't exist."""
         return set(map(_partition_of, self.tables[name].folders)) if name in self.tables else set()
 
+    def uncompacted_partitions(self, name: str) -> set[str]:
+        """The partitions that were written to since they were last compacted."""
+        return {_partition_of(path) for path in self.tables[name].folders if _COMPACTED not in path}
+
     def read(self, name: str, partitions: Iterable[object] | None = None) -> DataFrame:
         """Read a table. Naming ``partitions`` spares Spark from even listing the others."""
         if name not in self.tables:
             raise LookupError(f"The store at {self.store.folder.location} has no table {name}.")
         return self.store.scan(name, self.tables[name], partitions)
 
+    def folder(self, name: str) -> str | None:
+        """The path of a published folder of files that are no table, if there is one."""
+        published = self.properties.get(_FOLDER + name)
+        return published and self.store.folder.path(published)
+
 
 class Change:
     """Writes that stay invisible until they are published. ``base`` is the version they build on.
@@ -102,9 +117,9 @@ class Change:
         """Add rows to a table, creating it if need be."""
         return self._extend(name, self._write(name, rows, partition_by), replaced=set())
 
-    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
+    def append_all(self, tables: Mapping[str, DataFrame], partition_by: str | None = None) -> None:
         """Add rows to several tables, writing them side by side."""
-        concurrently(self._store.spark, lambda name: self.append(name, tables[name]), tables)
+        concurrently(self._store.spark, lambda name: self.append(name, tables[name], partition_by), tables)
 
     def replace(
         self,
@@ -124,20 +139,37 @@ class Change:
         written = self._write(name, rows, partition_by)
         return self._extend(name, written, replaced={*map(_partition_of, written.folders), *map(str, emptied)})
 
+    def compact(self, name: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> None:
+        """Store some partitions anew. ``rows`` must be exactly their rows, arranged as their files should be."""
+        entry = self.tables.get(name) or self.base.tables[name]
+        written = self._write(name, rows, entry.partition_by, options, _COMPACTED)._replace(revision=entry.revision)
+        self._extend(name, written, replaced=set(map(_partition_of, written.folders)))
+
+    def replace_folder(self, name: str) -> str:
+        """The path of a new folder for files that are no table, which takes the place of the last of that name."""
+        self.properties[_FOLDER + name] = folder = f"{name}{_WRITTEN}{uuid.uuid4().hex}"
+        return self._store.folder.path(folder)
+
     def withdraw(self, name: str) -> None:
         """Leave a table as it is in the base version after all."""
         self.tables.pop(name, None)
 
     def _write(
-        self, name: str, rows: DataFrame, partition_by: str | None, options: Mapping[str, str] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None,
+        options: Mapping[str, str] | None = None,
+        kind: str = _WRITTEN,
     ) -> Entry:
-        root, folder = self._store.folder, f"{name}/write=w{uuid.uuid4().hex}"
-        if partition_by:
+        revision = uuid.uuid4().hex
+        root, folder = self._store.folder, f"{name}{kind}{revision}"
+        if partition_by and kind == _WRITTEN:
             # Gathers small partitions into one file each, and splits large ones over many tasks.
             rows = rows.hint("rebalance", partition_by)
         rows.write.options(**(options or {})).parquet(root.path(folder), partitionBy=partition_by)
         folders = [f"{folder}/{child}" for child in root.subfolders(folder)] if partition_by else [folder]
-        return Entry(_ddl_of(rows.schema), partition_by, folders)
+        return Entry(_ddl_of(rows.schema), partition_by, folders, revision)
 
     def _existing(self, name: str, like: Entry) -> Entry | None:
         entry = self.tables.get(name) or self.base.tables.get(name)
@@ -185,7 +217,9 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Folders outside the latest version: replaced, abandoned, or still being written by a running job."""
-        used = {path for entry in self.current().tables.values() for path in entry.folders}
+        latest = self.current()
+        used = {path for entry in latest.tables.values() for path in entry.folders}
+        used |= {path for name, path in latest.properties.items() if name.startswith(_FOLDER)}
         parents = {path.rpartition("/")[0] for path in used}
         tables = {name for name in self.folder.subfolders() if not name.startswith("_")}
         found = (f"{parent}/{child}" for parent in parents | tables for child in self.folder.subfolders(parent))
@@ -209,14 +243,12 @@ class Store:
     def _publish(self, change: Change) -> bool:
         """Try to publish a change as the next version; false if another writer took that number."""
         latest, base = self.current(), change.base
-        for name in change.tables:
-            if latest.tables.get(name) != base.tables.get(name):
-                raise ConcurrentChange(f"Table {name} was changed while this job was writing it.")
+        changed = {name: _rebased(name, entry, base, latest) for name, entry in change.tables.items()}
         change_id = uuid.uuid4().hex
         listing = {
             "change_id": change_id,
             "properties": latest.properties | change.properties,
-            "tables": {name: entry._asdict() for name, entry in (latest.tables | change.tables).items()},
+            "tables": {name: entry._asdict() for name, entry in (latest.tables | changed).items()},
         }
         draft = f"{_VERSIONS}/draft-{change_id}"
         self.folder.write_text(f"{draft}/{_LISTING}", json.dumps(listing))
@@ -225,6 +257,19 @@ class Store:
         return Version(self, latest.number + 1).change_id == change_id
 
 
+def _rebased(name: str, ours: Entry, base: Version, latest: Version) -> Entry:
+    """Carry a change to a table over to the latest version, if one of the two merely compacted other folders."""
+    before, theirs = base.tables.get(name), latest.tables.get(name)
+    if theirs == before:
+        return ours
+    if before and before.revision in (ours.revision, theirs.revision):
+        removed, added = set(before.folders) - set(ours.folders), set(ours.folders) - set(before.folders)
+        if removed <= set(theirs.folders):
+            with_new_rows = theirs if ours.revision == before.revision else ours
+            return with_new_rows._replace(folders=sorted(set(theirs.folders) - removed | added))
+    raise ConcurrentChange(f"Table {name} was changed while this job was writing it.")
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")

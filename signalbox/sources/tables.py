@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.schemas import FEED_TABLES, INPUT_SCHEMAS, REALTIME_TABLES
+from signalbox.schemas import FEED_TABLES, FETCH_DATE, INPUT_SCHEMAS, REALTIME_TABLES
 from signalbox.sources.files import literal_path
 from signalbox.sources.store import Store, Version
 
+# What a store knows about its deliveries: each file of each that was loaded, or each publisher's current one.
+LOAD_LOG = "load_log"
+CURRENT_DELIVERIES = "current_deliveries"
+
 # Tables whose rows are whole documents. They compress so well that a small file can be a lot of parsing.
 _DOCUMENT_TABLES = ("feed_files", "trip_update_polls", "alert_polls")
 
@@ -21,6 +26,43 @@ _ALERT_DETAILS = {
 }
 
 
+@dataclass(frozen=True)
+class ChosenTimetable:
+    """A store of several deliveries, seen as if it held just one. It can be given wherever a location is.
+
+    Name the ``delivery_id``, or a ``publisher`` to get its newest sound delivery.
+    """
+
+    root: str
+    delivery_id: int | None = None
+    publisher: str | None = None
+
+    def __post_init__(self):
+        if (self.delivery_id is None) == (self.publisher is None):
+            raise ValueError("Choose either a delivery or a publisher.")
+
+    def __str__(self) -> str:
+        return self.root
+
+    def delivery_in(self, version: Version) -> int:
+        """The id of the chosen delivery. One that is unknown or has a failed file raises ``LookupError``."""
+        column, wanted = ("delivery_id", self.delivery_id) if self.publisher is None else ("publisher", self.publisher)
+        matching = sound_deliveries(version).where(F.col(column) == wanted)
+        newest = matching.orderBy(F.desc("published_at"), F.desc("delivery_id")).first()
+        if newest is None:
+            raise LookupError(f"The store at {self.root} has no sound delivery with {column} {wanted}.")
+        return newest.delivery_id
+
+
+def sound_deliveries(version: Version) -> DataFrame:
+    """The ``delivery_id``, ``publisher`` and ``published_at`` of each stored delivery in which no file failed."""
+    if CURRENT_DELIVERIES in version.tables:
+        return version.read(CURRENT_DELIVERIES)
+    # Loading stops at the first failure, so the outcome of the last file tells.
+    last_files = version.read(LOAD_LOG).where(F.col("table_name") == list(FEED_TABLES)[-1])
+    return last_files.where("status IN ('loaded', 'missing')").select("delivery_id", "publisher", "published_at")
+
+
 def spread(scanned: DataFrame) -> DataFrame:
     """Deal out the rows of a scan that would leave half the cores idle. Large inputs stay put."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
@@ -49,8 +91,9 @@ def stream_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
     """Read tables in the order given. From a store, all are of the same version."""
     version = Store(spark, location).current()
-    if version.number:
-        return [_read_stored(version, name) for name in names]
+    if version.number or isinstance(location, ChosenTimetable):
+        delivery_id = _chosen_delivery(version, location)
+        return [_read_stored(version, name, delivery_id) for name in names]
     return [read_parquet(spark, f"{location}/{name}.parquet", name) for name in names]
 
 
@@ -65,11 +108,12 @@ def read_named(spark: SparkSession, location: str, names: Sequence[str]) -> dict
 
 
 def read_all(spark: SparkSession, location: str) -> dict[str, DataFrame]:
-    """Read every table that a location holds, as it is stored."""
+    """Read every table that a location holds, as it is stored; of a chosen timetable, only its rows."""
     store = Store(spark, location)
     version = store.current()
-    if version.number:
-        return {name: version.read(name) for name in version.tables}
+    if version.number or isinstance(location, ChosenTimetable):
+        delivery_id = _chosen_delivery(version, location)
+        return {name: _of_delivery(version.read(name), delivery_id) for name in version.tables}
     present = [name for name in INPUT_SCHEMAS if store.folder.exists(f"{name}.parquet")]
     return read_named(spark, location, present)
 
@@ -77,14 +121,14 @@ def read_all(spark: SparkSession, location: str) -> dict[str, DataFrame]:
 def stop_update_history(version: Version) -> DataFrame:
     """The stored stop updates, each with the fetch time of its poll."""
     fetch_times = version.read("realtime_snapshots").select("snapshot_id", "fetched_at")
-    return fetch_times.join(version.read("realtime_stop_updates"), "snapshot_id")
+    return fetch_times.join(version.read("realtime_stop_updates").drop(FETCH_DATE), "snapshot_id")
 
 
 def alert_history(version: Version) -> DataFrame:
     """The stored alerts with their fetch times and their details as lists, which one poll's size bounds."""
     key = list(REALTIME_TABLES["realtime_alerts"].key)
     fetch_times = version.read("realtime_alert_snapshots").select("snapshot_id", "fetched_at")
-    alerts = fetch_times.join(version.read("realtime_alerts"), "snapshot_id")
+    alerts = fetch_times.join(version.read("realtime_alerts").drop(FETCH_DATE), "snapshot_id")
     columns = [*alerts.columns, *_ALERT_DETAILS]
     for column, name in _ALERT_DETAILS.items():
         element = F.struct(*(field for field in REALTIME_TABLES[name].columns if field not in key))
@@ -93,14 +137,28 @@ def alert_history(version: Version) -> DataFrame:
     return alerts.select(columns)
 
 
-def _read_stored(version: Version, name: str) -> DataFrame:
-    assembled = {"stop_update_history": stop_update_history, "alert_history": alert_history}
-    if name in assembled and name not in version.tables:
-        return assembled[name](version)
-    rows = version.read(name)
+def require_one_timetable(name: str, rows: DataFrame) -> DataFrame:
+    """Return the rows of a table, unless they are those of several timetables."""
     if name in FEED_TABLES and "delivery_id" in rows.columns:
         raise ValueError(
             f"Table {name} holds several deliveries, whose ids overlap, but this query needs one timetable. "
-            "Use SQL grouped by delivery_id, or load one feed folder into a store of its own."
+            "Choose one with --delivery or --publisher, or from Python with ChosenTimetable."
         )
     return rows
+
+
+def _chosen_delivery(version: Version, location: str | ChosenTimetable) -> int | None:
+    return location.delivery_in(version) if isinstance(location, ChosenTimetable) else None
+
+
+def _of_delivery(rows: DataFrame, delivery_id: int | None) -> DataFrame:
+    if delivery_id is None or "delivery_id" not in rows.columns:
+        return rows
+    return rows.where(F.col("delivery_id") == delivery_id).drop("delivery_id", "publisher")
+
+
+def _read_stored(version: Version, name: str, delivery_id: int | None) -> DataFrame:
+    assembled = {"stop_update_history": stop_update_history, "alert_history": alert_history}
+    if name in assembled and name not in version.tables:
+        return assembled[name](version)
+    return require_one_timetable(name, _of_delivery(version.read(name), delivery_id))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalbox.sources.store import Change, Store, empty_table
 
+_UPKEEP_SECONDS = 5
+
+
+class CheckpointMismatch(RuntimeError):
+    """A stream's checkpoint doesn't belong to the store's tables, so resuming would lose or repeat rows."""
+
 
 def start_stream(
     store: Store,
@@ -16,30 +23,46 @@ def start_stream(
     stream: DataFrame,
     apply: Callable[[Change, DataFrame], None],
     every: str | None = None,
+    upkeep: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Apply each micro-batch of a stream to a store, as one change.
 
     With ``every``, such as '2 minutes', the query keeps running in the background. Without, it takes what has
-    landed and has ended when this returns. Either way it resumes from a checkpoint inside the store.
+    landed and has ended when this returns. Either way it resumes from a checkpoint inside the store. With
+    ``upkeep``, this waits for the query's end, and calls it every few seconds meanwhile and once afterwards.
 
-    A change records its batch number along with its tables. So if Spark replays a batch after a stop, it is
-    skipped if it was published and applied afresh if not.
+    A change records its batch number and its checkpoint's id along with its tables. So if Spark replays a
+    batch after a stop, it is skipped if it was published and applied afresh if not. A checkpoint that was
+    lost or replaced, or that is ahead of the tables, raises ``CheckpointMismatch``.
     """
-    progress = f"stream.{name}.batch"
+    checkpoint, progress, owner = f"_streams/{name}", f"stream.{name}.batch", f"stream.{name}.checkpoint"
+    advice = f"Restore {store.folder.path(checkpoint)} together with the tables, or stream into a new store."
+
+    def checkpoint_id() -> str | None:
+        metadata = f"{checkpoint}/metadata"
+        return json.loads(store.folder.read_text(metadata))["id"] if store.folder.exists(metadata) else None
 
     def apply_once(batch: DataFrame, number: int) -> None:
         with store.change() as change:
-            if progress not in change.base.properties or number > change.base.properties[progress]:
+            published = change.base.properties.get(progress, -1)
+            if number > published + 1:
+                raise CheckpointMismatch(f"The store lacks batch {published + 1} of stream {name}. {advice}")
+            if progress not in change.base.properties or number > published:
                 apply(change, batch)
-                change.properties[progress] = number
-
-    writer = stream.writeStream.foreachBatch(apply_once).option(
-        "checkpointLocation", store.folder.path(f"_streams/{name}")
-    )
-    if every:
-        return writer.trigger(processingTime=every).start()
-    query = writer.trigger(availableNow=True).start()
+                change.properties |= {progress: number, owner: checkpoint_id()}
+
+    if store.current().properties.get(owner) not in (None, checkpoint_id()):
+        raise CheckpointMismatch(f"Stream {name} wrote to this store under another checkpoint. {advice}")
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
+    query = writer.start(checkpointLocation=store.folder.path(checkpoint))
+    if every and not upkeep:
+        return query
+    while upkeep and not query.awaitTermination(_UPKEEP_SECONDS):
+        upkeep()
     query.awaitTermination()
     # If nothing has ever landed there was no batch, and readers should still find the tables.
     apply_once(empty_table(store.spark, stream.schema), -1)
+    if upkeep:
+        upkeep()
     return query

@@ -2,23 +2,40 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from signalbox.jobs.layout import compact_closed_days
 from signalbox.jobs.poll_load import stage_polls
 from signalbox.operators.snapshots import Feed
+from signalbox.sources.polls import empty_responses
 from signalbox.sources.store import Change, Store
 from signalbox.sources.tables import spread
 from signalbox.streaming.runner import start_stream
 
 
-def stream_polls(store: Store, feed: Feed, polls: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_polls(
+    store: Store,
+    feed: Feed,
+    polls: DataFrame,
+    every: str | None = None,
+    landing_dir: str | None = None,
+    compact: bool = False,
+) -> StreamingQuery:
     """Append a stream of polls to a feed's tables. Rejected polls go to quarantine and stop nothing.
 
-    It shares its tables with the batch load, so a backfill and the stream never store a poll twice.
+    It shares its tables with the batch load, so a backfill and the stream never store a poll twice. If the
+    polls come from ``landed_polls``, name its folder as ``landing_dir``: responses of zero bytes, which Spark's
+    streams pass over, are then quarantined too. With ``compact``, the call lasts as long as the stream, and
+    compacts closed days beside it.
     """
 
     def append(change: Change, batch: DataFrame) -> None:
+        if landing_dir:
+            batch = batch.unionByName(empty_responses(batch.sparkSession, landing_dir))
         stage_polls(change, feed, spread(batch))
 
-    return start_stream(store, feed.name, polls, append, every)
+    upkeep = partial(compact_closed_days, store, feed) if compact else None
+    return start_stream(store, feed.name, polls, append, every, upkeep)

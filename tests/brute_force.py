@@ -169,8 +169,8 @@ def load_static_feed(location):
 
 @query
 def reload_static_feed(location):
-    current = {delivery.publisher: delivery for delivery in deliveries(location) if delivery.is_sound}
-    return [(d.publisher, name, d.id, len(file.raw)) for d in current.values() for name, file in d.files.items()]
+    current = _current_deliveries(location)
+    return [(d.publisher, name, d.id, len(file.raw)) for d in current for name, file in d.files.items()]
 
 
 def _commonest(values: Iterable):
@@ -202,6 +202,105 @@ def feed_scorecard(location):
         yield delivery.id, _commonest(hours), _commonest(signs), nb_high, route_id, share
 
 
+def _percent(part: int, whole: int) -> float:
+    return (20000 * part + whole) // (2 * whole) / 100
+
+
+def _leaders(values: Iterable, k: int) -> list[tuple]:
+    return sorted(Counter(values).items(), key=lambda item: (-item[1], item[0] is not None, item[0]))[:k]
+
+
+def _standard_answers(tables: dict[str, list[dict]]) -> dict[str, list[tuple]]:
+    """Each question's rows of label, amount and percentage; platforms are those of the busiest stop name."""
+    timed = [call for call in tables["stop_times"] if call["departure_time"]]
+    hours = [int(re.match(r"[0-9]*", call["departure_time"][:2])[0] or 0) % 24 for call in timed]
+    early = {call["trip_id"] for call in timed if call["stop_sequence"] == 1 and call["departure_time"] < "12:00:00"}
+    signs = [trip["trip_headsign"] for trip in tables["trips"] if trip["trip_id"] in early and trip["trip_headsign"]]
+
+    stops = {stop["stop_id"]: stop for stop in tables["stops"] if stop["stop_name"]}
+    visited = [stops[call["stop_id"]] for call in tables["stop_times"] if call["stop_id"] in stops]
+    name = _commonest(stop["stop_name"] for stop in visited)
+    codes = [stop["platform_code"] for stop in visited if name.encode().lower() in stop["stop_name"].encode().lower()]
+
+    bands = []
+    added = (row for row in tables["calendar_dates"] if row["exception_type"] == 1)
+    for rows in grouped(added, itemgetter("service_id")).values():
+        days = [day for row in rows if (day := valid_date(row["date"]))]
+        rate = 7 * len(rows) / ((max(days) - min(days)).days + 1) if days else 0
+        bands.append("High Frequency" if rate >= 5 else "Medium Frequency" if rate >= 2 else "Low Frequency/Special")
+
+    lines, by_route = [], grouped(tables["trips"], itemgetter("route_id"))
+    for route in tables["routes"]:
+        if len(rows := by_route[route["route_id"]]) >= 10:
+            accessible = sum("1" in (trip["wheelchair_accessible"], trip["bikes_allowed"]) for trip in rows)
+            lines.append((_percent(accessible, len(rows)), route["route_id"], route["route_long_name"], len(rows)))
+    return {
+        "peak_hours": [(str(hour), count, None) for hour, count in _leaders(hours, 5)],
+        "busiest_platforms": [(*leader, None) for leader in _leaders(codes, 3)],
+        "morning_destinations": [(*leader, None) for leader in _leaders(signs, 3)],
+        "service_frequency": [(band, count, _percent(count, len(bands))) for band, count in _leaders(bands, 3)],
+        "accessibility_audit": [(label, count, share) for share, _, label, count in sorted(lines)[:10]],
+    }
+
+
+def _current_deliveries(location: str) -> list[Delivery]:
+    return list({delivery.publisher: delivery for delivery in deliveries(location) if delivery.is_sound}.values())
+
+
+@query
+def query_built_database(location):
+    current = {delivery.id for delivery in _current_deliveries(location)}
+    for delivery in filter(lambda delivery: delivery.is_sound, deliveries(location)):
+        for question, rows in _standard_answers({name: file.typed for name, file in delivery.files.items()}).items():
+            for place, row in enumerate(rows, 1):
+                yield delivery.id, delivery.publisher, delivery.id in current, question, place, *row
+
+
+@query
+def merge_publisher_feeds(location):
+    for delivery in _current_deliveries(location):
+        tables = {name: file.typed for name, file in delivery.files.items()}
+        prefix = delivery.publisher.replace("%", "%25").replace(":", "%3A") + ":"
+        agencies = {route["route_id"]: route["agency_id"] for route in tables["routes"]}
+        stations = {stop["stop_id"]: stop["parent_station"] or stop["stop_id"] for stop in tables["stops"]}
+        calls = grouped(tables["stop_times"], itemgetter("trip_id"))
+        exceptions = Counter(row["service_id"] for row in tables["calendar_dates"])
+        rules = Counter(trip for row in tables["transfers"] for trip in {row["from_trip_id"], row["to_trip_id"]})
+        for trip in tables["trips"]:
+            ids = *itemgetter("trip_id", "route_id", "service_id", "block_id")(trip), agencies.get(trip["route_id"])
+            own = calls[trip["trip_id"]]
+            nb_stations = len({stations[call["stop_id"]] for call in own if call["stop_id"] in stations})
+            counts = len(own), nb_stations, exceptions[trip["service_id"]], rules[trip["trip_id"]]
+            yield delivery.publisher, *(local and prefix + local for local in ids), *counts
+
+
+@query
+def export_consistent_feed(location):
+    names = ("calendar_dates", "routes", "stops", "trips", "stop_times", "transfers", "translations")
+    given = {name: load_rows(location, name) for name in names}
+    links = {name: {column: parent for (column,), parent in TABLES[name].foreign_keys.items()} for name in names}
+    links |= {"calendar_dates": {}, "routes": {}, "trips": {"route_id": "routes", "service_id": "calendar_dates"}}
+
+    def sound(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+        ids = {name: {None, *(row[TABLES[name].columns[0]] for row in rows)} for name, rows in tables.items()}
+        return {
+            name: [row for row in rows if all(row[column] in ids[parent] for column, parent in links[name].items())]
+            for name, rows in tables.items()
+        }
+
+    def size(rows: list[dict]) -> np.ndarray:
+        return np.array([len(rows), sum(value not in (None, "") for row in rows for value in row.values())])
+
+    kept = without_orphans = sound(given)
+    while (fewer := sound(kept)) != kept:
+        kept = fewer
+    for name in names:
+        sizes = pairwise(map(size, (given[name], without_orphans[name], kept[name], [])))
+        for outcome, (before, after) in zip(("orphan", "dependent", "exported"), sizes):
+            if before[0] > after[0]:
+                yield name, outcome, *(before - after).tolist()
+
+
 @query
 def feed_version_diff(location):
     with_trips = [delivery for delivery in deliveries(location) if delivery.files["trips"].exists]
@@ -254,6 +353,7 @@ def _shaped(value, shape):
         return convert(str(value), "bigint") if "." not in str(value) else None
     if shape is str:
         return value if value is None else str(value)
+    value = 0 if isinstance(value, _MinusZero) else value
     if value is not None and type(value) is not (int if shape is int else type(shape)):
         raise ValueError(value)
     if shape is int and not -(2**63) <= (value or 0) < 2**63:
@@ -263,8 +363,16 @@ def _shaped(value, shape):
     return value if shape is int else [_shaped(item, shape[0]) for item in value or []]
 
 
+class _MinusZero(int):
+    def __str__(self) -> str:
+        return "-0"
+
+
 def _json_object(body: str | None) -> dict:
-    document = json.loads((body or "").removeprefix(BOM), parse_constant=int)
+    def integer(text: str) -> int:
+        return _MinusZero() if text == "-0" else int(text)
+
+    document = json.loads((body or "").removeprefix(BOM), parse_constant=int, parse_float=str, parse_int=integer)
     if not isinstance(document, dict):
         raise ValueError(body)
     return document
@@ -425,14 +533,32 @@ def stream_alerts(location):
 def database(location: str) -> dict[str, list[tuple]]:
     """The rows of all 17 tables after loading every delivery and poll."""
     loaded = {row[:2] for row in load_static_feed(location) if row[2] == "loaded"}
-    timetable = {name: [row for row in records(location, name) if (row[0], name) in loaded] for name in FEED_TABLES}
+    tables = {name: [row for row in records(location, name) if (row[0], name) in loaded] for name in FEED_TABLES}
     realtime = [
         _headers(location, "trip_updates"),
         [row[:1] + row[2:] for row in flatten_stop_updates(location)],
         _headers(location, "alerts"),
         *(list(detail(location)) for detail in _ALERT_DETAILS),
     ]
-    return timetable | dict(zip(REALTIME_TABLES, realtime))
+    for name, rows in zip(REALTIME_TABLES, realtime):
+        feed = "alerts" if "alert" in name else "trip_updates"
+        days = {poll.id: poll.fetched_at.date() for poll in polls(location, feed)}
+        tables[name] = [(*row, days[row[0]]) for row in rows]
+    return tables
+
+
+@query
+def maintain_live_history(location):
+    lookups = {
+        "realtime_stop_updates": ("trip_id", "stop_id", "snapshot_id"),
+        "realtime_alert_texts": ("alert_id",),
+        "realtime_alert_entities": ("route_id", "stop_id"),
+    }
+    tables = database(location)
+    for name, columns in lookups.items():
+        for column, (day, rows) in product(columns, grouped(tables[name], itemgetter(-1)).items()):
+            values = [str(value) for row in rows if (value := row[TABLES[name].columns.index(column)]) is not None]
+            yield name, column, day, len(rows), len(set(values)), *(_leaders(values, 1) or [(None, 0)])[0]
 
 
 @query
@@ -552,35 +678,48 @@ def earliest_arrivals(location):
     return best.items()
 
 
-def _cost_of_changing(rules: dict[tuple, list[dict]], off: Call, on: Call) -> int | None:
+def _cost_of_changing(rules: dict[tuple, list[dict]], calls: dict[str, list[Call]], off: Call, on: Call) -> int | None:
     """0 for staying seated from one call to another, 1 for changing, or None if there is no way."""
     applicable = [((-1, 0), 300 if off.station == on.station else math.inf, True)]
     names = {off.stop, off.station}, {on.stop, on.station}
+    for own, is_meant in zip(names, (off == calls[off.trip][-1], on == calls[on.trip][0])):
+        own.update([None] * is_meant)
     for trips, start, end in product([(None, None), (off.trip, on.trip)], *names):
         for rule in rules.get((*trips, start, end), []):
             kind, stated = rule["transfer_type"], rule["min_transfer_time"]
             seconds = {3: math.inf, 4: 0}.get(kind, (0 if kind == 1 else 300) if stated is None else max(stated, 0))
             rank = (trips[0] is not None, (start == off.stop) + (end == on.stop))
-            applicable.append((rank, seconds, kind != 4 or trips[0] is None))
+            is_change = kind != 4 or trips[0] is None
+            if not is_change or None not in (start, end):
+                applicable.append((rank, seconds, is_change))
     _, seconds, is_change = max(applicable)
     in_time = on.departs >= off.arrives + seconds
     return int(is_change) if in_time and (not is_change or (off.alights and on.boards)) else None
 
 
+def _without_backward_arrivals(calls: list[Call]) -> Iterable[Call]:
+    left = 0
+    for call in calls:
+        if call.station is not None:
+            yield call if (call.arrives or 0) >= left else call._replace(arrives=None)
+            left = max(left, call.departs or 0)
+
+
 @query
-def journey_options(location):
+def journeys_from_origins(location, origins=()):
+    origins = origins or _hub(location)
     running = running_trips(location) & trip_calls(location).keys()
-    trips = {trip: [call for call in trip_calls(location)[trip] if call.station is not None] for trip in running}
+    trips = {trip: list(_without_backward_arrivals(trip_calls(location)[trip])) for trip in running}
     departures = [call for calls in trips.values() for call in calls if call.departs is not None]
     rule_key = itemgetter("from_trip_id", "to_trip_id", "from_stop_id", "to_stop_id")
     rules = grouped(load_rows(location, "transfers"), rule_key)
 
     @cache
     def onward(off: Call) -> list[tuple[int, Call]]:
-        return [(cost, on) for on in departures if (cost := _cost_of_changing(rules, off, on)) is not None]
+        return [(cost, on) for on in departures if (cost := _cost_of_changing(rules, trips, off, on)) is not None]
 
     journeys = defaultdict(set)
-    for first in (call for call in departures if call.boards):
+    for first in (call for call in departures if call.boards and call.station in origins):
         queue, seen = [(0, first)], set()
         while queue:
             nb_changes, on = heapq.heappop(queue)

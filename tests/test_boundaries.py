@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime
 
-from signalbox.operators import alerts, dated, delays, direct_rides, journeys, network, timetable
+from signalbox.operators import alerts, audits, dated, delays, direct_rides, journeys, network, timetable
 from tests.support import frame, rows_of
 
 NOON = datetime(2026, 1, 14, 12, tzinfo=UTC)
@@ -70,7 +70,7 @@ def test_journeys_trade_time_against_changes_under_the_transfer_rules(spark):
         continued="B>@8:32 E@9:10",
     )
     rules = [("feeder", "B", trip, "B", kind, None) for trip, kind in [("timed", 1), ("barred", 3), ("continued", 4)]]
-    options = journeys.journey_options(railway.calls, frame(spark, "transfers", RULE, rules), railway.origin)
+    options = journeys.journeys_from(railway.calls, frame(spark, "transfers", RULE, rules), railway.origin)
     assert rows_of(options) == [
         ("A", "B", at("8:00"), at("8:30"), 0),
         ("A", "C", at("8:00"), at("9:30"), 1),
@@ -121,3 +121,33 @@ def test_touching_and_nested_alert_periods_form_one_spell(spark):
     ]
     history = frame(spark, "alert_history", "snapshot_id fetched_at alert_id entities periods", rows)
     assert rows_of(alerts.route_disruption_time(history)) == [("R", 3, 2, 209, 200)]
+
+
+def test_staying_seated_needs_no_stops_and_chains_through_several_trips(spark):
+    railway = Railway(spark, one="A@8:00 B@8:30", two="B>@8:31 <C@9:00", three="C>@9:00 D@9:20", other="B>@8:31 X@9:00")
+    rules = [("one", None, "two", None, 4, None), ("two", "C", "three", None, 4, None)]
+    rules += [("one", None, "other", None, 1, 0)]
+    options = journeys.journeys_from(railway.calls, frame(spark, "transfers", RULE, rules), railway.origin)
+    assert rows_of(options) == [("A", "B", at("8:00"), at("8:30"), 0), ("A", "D", at("8:00"), at("9:20"), 0)]
+
+
+def test_delay_knocks_on_only_to_the_trip_that_really_comes_next(spark):
+    spans = {"A": "8:00-8:30", "B": "8:40-9:00", "C": "9:10-9:40"}
+    spans |= {"X": "9:41-9:44", "D": "9:45-10:20", "E": "10:19-11:00"}
+    railway = Railway(spark, **{trip: f"S@{span}" for trip, span in spans.items()})
+    services = [(trip, "V", "never" if trip == "X" else "C") for trip in spans]
+    reports = [(1, NOON, trip, "20260114", 0, "S", 301) for trip in "ACDE"]
+    columns = "snapshot_id fetched_at trip_id trip_start_date stop_sequence stop_id arrival_delay"
+    history = frame(spark, "stop_update_history", columns, reports)
+    trips = frame(spark, "trips", "trip_id block_id service_id", services)
+    turnarounds = delays.knock_on_delays(history, trips, railway.stop_times, railway.dates)
+    assert rows_of(turnarounds) == [("V", "C", "D", 300, 1, 1, 301.0, 301.0)]
+
+
+def test_services_without_trips_are_unused_even_if_they_never_run(spark):
+    railway = Railway(spark, one="A@8:00")
+    dates = [("C", "20260114", 1), ("removed", "20260114", 2), ("misdated", "20260231", 1)]
+    calendar_dates = frame(spark, "calendar_dates", "service_id date exception_type", dates)
+    routes = frame(spark, "routes", "route_id", [("R",)])
+    unused = audits.unused_records(railway.stops, routes, railway.trips, railway.stop_times, calendar_dates)
+    assert rows_of(unused) == [("service_without_trips", "misdated"), ("service_without_trips", "removed")]

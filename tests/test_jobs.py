@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import date
+from datetime import UTC, date, datetime
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -13,13 +13,15 @@ from signalbox.jobs import derived, layout
 from signalbox.jobs.delivery_load import FOREIGN_KEY_AUDIT, load_deliveries
 from signalbox.jobs.poll_load import ingest_polls
 from signalbox.jobs.publisher_reload import current_timetables, reload_deliveries
+from signalbox.jobs.run_mart import RUN_PERFORMANCE, refresh_run_mart
 from signalbox.operators.dated import dated_departures
 from signalbox.operators.snapshots import ALERTS, TRIP_UPDATES, flatten_stop_updates
 from signalbox.plans import database, questions
+from signalbox.plans.database_sql import RUN_PERFORMANCE_MART_SQL
 from signalbox.schemas import FEED_TABLES, TABLES
 from signalbox.sources.tables import read_table, read_tables
 from tests import brute_force
-from tests.support import Stopped, assert_same_rows, frame, rows_of, stopping_before_publishing
+from tests.support import Stopped, assert_same_rows, frame, rows_of, run_sql, stopping_before_publishing
 
 
 def test_schema_has_all_its_tables_and_keys():
@@ -37,7 +39,8 @@ def test_deliveries_load_once_across_stops_and_repeats(spark, store, messy, capl
     assert store.current().number == before
 
     load_deliveries(store, files)
-    assert_same_rows(load_deliveries(store, files).drop("fault"), brute_force.load_static_feed(messy))
+    outcomes = load_deliveries(store, files).drop("fault", "publisher", "published_at")
+    assert_same_rows(outcomes, brute_force.load_static_feed(messy))
     assert store.current().number == before + 1
     for name in FEED_TABLES:
         assert_same_rows(store.read(name), brute_force.database(messy)[name])
@@ -67,7 +70,7 @@ def test_rebuild_finishes_after_a_stop_and_opens_all_tables_to_sql(spark, store,
 def test_reloading_in_any_order_keeps_each_publishers_newest_sound_delivery(spark, store, messy):
     files = read_table(spark, messy, "feed_files")
     for wave in ("delivery_id BETWEEN 6 AND 13", "delivery_id > 13", "delivery_id < 6"):
-        reload_deliveries(store, files.where(wave), nb_buckets=3)
+        reload_deliveries(store, files.where(wave))
     settled = store.current().number
     reload_deliveries(store, files)
     assert store.current().number == settled
@@ -76,7 +79,7 @@ def test_reloading_in_any_order_keeps_each_publishers_newest_sound_delivery(spar
     assert_same_rows(current_timetables(store.current()), expected)
     current = {delivery_id for _, _, delivery_id, _ in expected}
     trips = [row for row in brute_force.records(messy, "trips") if row[0] in current]
-    assert_same_rows(store.read("trips").drop("publisher", "publisher_bucket"), trips)
+    assert_same_rows(store.read("trips").drop("publisher"), trips)
 
 
 @pytest.mark.parametrize(("feed", "source"), [(TRIP_UPDATES, "trip_update_polls"), (ALERTS, "alert_polls")])
@@ -92,11 +95,13 @@ def test_polls_are_stored_whole_and_once_or_quarantined(spark, store, messy, fee
     ingest_polls(store, feed, polls)
     ingest_polls(store, feed, polls)
     layout.write_clustered(store)
-    assert {len(entry.folders) for entry in store.current().tables.values()} == {1}
+    version = store.current()
+    assert all(len(entry.folders) == len(version.partitions(name)) for name, entry in version.tables.items())
     for name in feed.tables:
         assert_same_rows(store.read(name), expected[name])
     rejected = [poll for poll in brute_force.polls(messy, feed.name) if poll.status != "stored"]
-    assert_same_rows(store.read(feed.quarantine_table), [(p.id, p.fetched_at, p.status, p.body) for p in rejected])
+    quarantined = [(poll.id, poll.fetched_at, poll.status, poll.body, poll.fetched_at.date()) for poll in rejected]
+    assert_same_rows(store.read(feed.quarantine_table), quarantined)
 
 
 def test_merging_is_independent_of_order_and_rewrites_only_touched_days(spark, store, messy):
@@ -134,3 +139,37 @@ def test_clustered_lookups_skip_most_files_even_beside_a_hot_key(spark, store):
     for column, value in [("trip_id", "T1234"), ("stop_id", "S77")]:
         ranges = [file.column(stop_times.columns.index(column)).statistics for file in files]
         assert sum(known.has_min_max and known.min <= value <= known.max for known in ranges) < len(files) / 4
+
+
+def test_run_without_a_valid_date_rewrites_one_bucket(spark, store):
+    def updates(trips):
+        rows = [(1, datetime(2026, 1, 14, tzinfo=UTC), f"T{trip}", "soon", 1) for trip in trips]
+        return frame(spark, "stop_update_history", "snapshot_id fetched_at trip_id trip_start_date stop_sequence", rows)
+
+    before = set(derived.merge_latest_stop_updates(store, updates(range(20))).inputFiles())
+    after = derived.merge_latest_stop_updates(store, updates([7]))
+    assert after.count() == 20
+    assert len(before) > 10 and len(before - set(after.inputFiles())) == 1
+
+
+def test_refreshes_of_the_run_overview_end_like_one_build_and_rewrite_only_touched_dates(spark, store, messy):
+    names = "stop_update_history", "alert_history", "trips", "calendar_dates", "stop_times"
+    updates, alerts, *timetable = read_tables(spark, messy, *names)
+
+    def refresh(which_updates: str, which_alerts: str):
+        return refresh_run_mart(store, updates.where(which_updates), alerts.where(which_alerts), *timetable)
+
+    is_late = "snapshot_id < 500 AND trip_start_date = '20260114'"
+    refresh("false", "snapshot_id % 2 = 0")
+    earlier = rows_of(refresh("snapshot_id >= 500", "false"))
+    with stopping_before_publishing(), pytest.raises(Stopped):
+        refresh("true", "true")
+    assert rows_of(store.read(RUN_PERFORMANCE)) == earlier
+
+    before = refresh(f"NOT ({is_late})", "true")
+    after = refresh("true", "true")
+    assert_same_rows(after, run_sql(messy, RUN_PERFORMANCE_MART_SQL))
+    assert {file.split("/")[-2] for file in set(after.inputFiles()) ^ set(before.inputFiles())} == {
+        "service_date=2026-01-14"
+    }
+    assert refresh("true", "true").inputFiles() == after.inputFiles()

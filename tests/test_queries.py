@@ -33,7 +33,7 @@ def expected_rows(name: str, location: str):
 def check(spark, locations: dict[str, str], name: str, scenario: str) -> None:
     data, settings = SCENARIOS[scenario]
     # Searching all journeys by brute force takes cubic time.
-    location = locations["tiny" if (name, data) == ("journey_options", "sample") else data]
+    location = locations["tiny" if (name, data) == ("journeys_from_origins", "sample") else data]
     session = spark.newSession()
     for key, value in settings.items():
         session.conf.set(key, value)

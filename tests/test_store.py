@@ -104,3 +104,24 @@ def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_compacting_and_appending_at_once_both_take_effect(spark, store):
+    def compact(change):
+        change.compact("daily", change.read("daily", [date(2026, 1, 1)]).repartition(1))
+
+    def append(change):
+        change.append("daily", days(spark, (1, 1), (2, 2)), "day")
+
+    with store.change() as change:
+        append(change)
+    for slow_job, fast_job in [(compact, append), (append, compact)]:
+        with store.change() as slow:
+            slow_job(slow)
+            with store.change() as fast:
+                fast_job(fast)
+    with pytest.raises(ConcurrentChange), store.change() as slow:
+        compact(slow)
+        with store.change() as fast:
+            compact(fast)
+    assert [value for value, _ in rows_of(store.read("daily"))] == [1, 1, 1, 2, 2, 2]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from signalbox.plans import live
 from signalbox.plans.catalog import QUERIES
 from signalbox.sources.polls import landed_polls, scan_trip_update_feed
 from signalbox.streaming.delays import CURRENT_DELAYS, stream_current_delays
+from signalbox.streaming.runner import CheckpointMismatch
 from signalbox.streaming.snapshots import stream_polls
 from tests.support import assert_same_rows, rows_of, stopping_after_publishing, stopping_before_publishing
 from tests.test_queries import expected_rows
@@ -46,6 +48,19 @@ def test_no_row_is_lost_or_repeated_across_stops(spark, messy, tmp_path, name):
     land(messy, tmp_path, NB_WAVES - 1)
     assert_same_rows(catch_up(), expected_rows(name, messy))
 
+    shutil.copytree(tmp_path / "store", tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(CheckpointMismatch, match="another checkpoint"):
+        QUERIES[name](spark, str(tmp_path), output=str(tmp_path / "copy"))
+
+
+def test_checkpoint_that_is_ahead_of_its_tables_is_refused(spark, messy, tmp_path):
+    land(messy, tmp_path, 0)
+    live.stream_delay_windows(spark, str(tmp_path), str(tmp_path / "store"))
+    shutil.copytree(tmp_path / "store" / "_streams", tmp_path / "copy" / "_streams")
+    land(messy, tmp_path, 1)
+    with pytest.raises(StreamingQueryException, match="lacks batch 0"):
+        live.stream_delay_windows(spark, str(tmp_path), str(tmp_path / "copy"))
+
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_tables_exist_before_anything_has_landed(spark, messy, tmp_path, name):
