@@ -91,7 +91,7 @@ def archived_pages(spark: SparkSession, location: str, output: str | None = None
     chunks = warc.page_chunks(read_corpus(spark, location, "pages"), datetime.now(UTC))
     warc.write_warc(chunks, folder, in_order=True)
     records = warc.index_records(warc.read_warc(spark, folder, with_data=False))
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def packed_sequences(spark: SparkSession, location: str) -> DataFrame:

@@ -73,8 +73,8 @@ def test_oversized_payload_streams_as_chunks_with_running_digests_and_back(spark
     (tmp_path / "in" / "one.warc").write_bytes(resource("big", payload))
     chunks = read_warc(spark, str(tmp_path / "in"), chunk_bytes=3000)
     assert rows_of(chunks.select("record_id", "chunk_number", "is_last", "data", "digest_so_far")) == [
-        ("<urn:big>", n, n == 3, payload[3000 * n : 3000 * n + 3000], hashlib.sha256(payload[: 3000 * n + 3000]).hexdigest())
-        for n in range(4)
+        ("<urn:big>", n, n == 3, payload[end - 3000 : end], hashlib.sha256(payload[:end]).hexdigest())
+        for n, end in enumerate([3000, 6000, 9000, 12_000])
     ]
     write_warc(chunks.union(chunks).orderBy(F.desc("chunk_number")), str(tmp_path / "out"))
     (archive,) = (tmp_path / "out").iterdir()
