@@ -5,8 +5,9 @@
    *pivot*, make up its *star*; they overlap heavily, so comparing within stars saves repeating the work.
 3. Each class is first compared within its lowest star only. That joins up nearly every group of near
    copies, however large, at a cost in proportion to its size.
-4. Stars that still span several components are then searched completely, leaving out the pairs within
-   their largest component.
+4. Stars that still span several components are then searched completely. Left out are the pairs within
+   their largest component, and the classes with too many shingles that no other component has, such as
+   pages that merely share a long footer.
 
 Stars are cut into tiles of bounded size, and a task sees two tiles at most. It lists no pairs: it returns only
 the links that join two components. No bucket is capped, so the components are those of all similar pairs that
@@ -34,7 +35,7 @@ from signalbox.operators.graphs import connected_components
 from signalbox.operators.relational import lookup
 from signalbox.sources.scratch import materialize, materialize_and_measure
 
-TILE_SHINGLES = 1 << 20
+TILE_SHINGLES = 1 << 18
 
 _ESTIMATE_SIGMAS = 5
 _SKETCH_WEIGHT = 512
@@ -96,7 +97,7 @@ def near_duplicates(
     members = materialize(_with_texts(stars, nb_members, docs, similarity))
 
     joined = connected_components(_link(_first_tiles(stars, tile_shingles), members, similarity))
-    stars = materialize(_relabel(stars.withColumn("component_id", F.col("doc_id")), joined))
+    stars = _unsettled(_relabel(stars.withColumn("component_id", F.col("doc_id")), joined), members, similarity)
     rejoined = connected_components(_link(_remaining_tiles(stars, tile_shingles), members, similarity))
 
     components = _relabel(_relabel(by_set.agg(F.min("doc_id").alias("component_id")), joined), rejoined)
@@ -171,6 +172,30 @@ def _first_tiles(stars: DataFrame, tile_shingles: int) -> DataFrame:
     )
 
 
+def _unsettled(stars: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of stars that may yet be linked to another component.
+
+    Such a link needs ``min_percent`` of a member's shingles to occur outside its own component. Counting those
+    takes time in proportion to the texts, however many share a bucket.
+    """
+    is_mixed = (F.min("component_id") < F.max("component_id")).alias("is_mixed")
+
+    def in_mixed(rows: DataFrame, group: str) -> DataFrame:
+        return lookup(rows, rows.groupBy(group).agg(is_mixed).where("is_mixed"), group, "left_semi")
+
+    def shingles(texts: Sequence[bytes]) -> pa.Array:
+        return pa.array([own.view(np.int64) for own in similarity.shingle_sets(texts)], pa.list_(pa.int64()))
+
+    stars = materialize(in_mixed(stars, "pivot"))
+    sets = stars.groupBy("doc_id").agg(F.min("component_id").alias("component_id")).join(members, "doc_id")
+    own_set = map_texts(F.col("text"), shingles, "array<bigint>")
+    sets = materialize(sets.select("doc_id", "component_id", own_set.alias("set")))
+    entries = sets.select("doc_id", "component_id", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+    shares_enough = (100 * F.count("*") >= similarity.min_percent * F.min("size").cast("bigint")).alias("enough")
+    hopeful = in_mixed(entries, "shingle").groupBy("doc_id").agg(shares_enough).where("enough")
+    return materialize(stars.join(hopeful, "doc_id", "left_semi"))
+
+
 def _remaining_tiles(stars: DataFrame, tile_shingles: int) -> DataFrame:
     """Pair the tiles of each unsettled star, except two tiles of its main component.
 
