@@ -12,8 +12,8 @@ from signalbox.jobs.tables import create_tables
 from signalbox.operators.constraints import check_files, foreign_key_violations
 from signalbox.operators.relational import lookup
 from signalbox.schemas import FEED_TABLES
-from signalbox.session import cached
-from signalbox.sources.feed_csv import cast_to_schema, delivery_origins, expected_files, feed_records
+from signalbox.session import cached, meanwhile
+from signalbox.sources.feed_csv import cast_to_schema, expected_files, feed_records
 from signalbox.sources.scratch import materialize
 from signalbox.sources.store import Store
 from signalbox.sources.tables import LOAD_LOG
@@ -41,7 +41,6 @@ def file_outcomes(feed_files: DataFrame, records: DataFrame) -> DataFrame:
     rows_loaded = F.coalesce(F.when(F.col("status") == "loaded", F.col("nb_records")), F.lit(0))
     return (
         expected_files(feed_files)
-        .join(delivery_origins(feed_files), "delivery_id")
         .join(check_files(records), _FILE, "left")
         .withColumn("status", status)
         .select(*_FILE, "status", rows_loaded.alias("rows_loaded"), "fault", "publisher", "published_at")
@@ -60,15 +59,17 @@ def load_deliveries(store: Store, feed_files: DataFrame, audit: bool = True) ->
         if LOAD_LOG in change.base.tables:
             feed_files = lookup(feed_files, change.base.read(LOAD_LOG), "delivery_id", "left_anti")
         # Cached in file order, each table's write can skip the batches of the other nine.
-        with cached(feed_records(feed_files.sortWithinPartitions("file_name"))) as records:
+        with (
+            cached(feed_records(feed_files.sortWithinPartitions("file_name"))) as records,
+            meanwhile(store.spark, lambda: audit and materialize(foreign_key_violations(records))) as violations,
+        ):
             outcomes = change.append(LOAD_LOG, file_outcomes(feed_files, records))
             totals = _log_totals(outcomes)
             # Rejected files are few, so Spark can broadcast them long after the whole log has outgrown that.
             rejected = materialize(outcomes.where("status IN ('failed', 'not_reached')").select(_FILE))
             tables = _typed_tables(records.join(rejected, _FILE, "left_anti"), totals)
             if audit and totals:
-                sound = records.join(rejected, "delivery_id", "left_anti")
-                tables[FOREIGN_KEY_AUDIT] = foreign_key_violations(sound)
+                tables[FOREIGN_KEY_AUDIT] = violations.result().join(rejected, "delivery_id", "left_anti")
             change.append_all(tables)
         if not totals and LOAD_LOG in change.base.tables:
             change.withdraw(LOAD_LOG)

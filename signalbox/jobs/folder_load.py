@@ -13,7 +13,7 @@ from signalbox.jobs.tables import create_tables
 from signalbox.operators.constraints import check_files, first_violations, foreign_key_violations
 from signalbox.operators.relational import union_all
 from signalbox.schemas import FEED_TABLES
-from signalbox.session import concurrently
+from signalbox.session import concurrently, meanwhile
 from signalbox.sources.feed_folder import EXPORTED_FEED, scan_optional_file
 from signalbox.sources.files import Folder
 from signalbox.sources.store import Store, Version
@@ -43,14 +43,18 @@ def load_feed_folder(store: Store, feed_dir: str) -> DataFrame:
         def stage(name: str) -> DataFrame:
             return change.replace(name, scan_optional_file(spark, feed_dir, FEED_TABLES[name]))
 
-        staged = dict(zip(FEED_TABLES, concurrently(spark, stage, FEED_TABLES)))
-        statuses = _statuses(feed, check_files(staged, scope=()))
-        for name, status in statuses.items():
-            if status in ("failed", "not_reached"):
-                change.withdraw(name)
+        def audit() -> DataFrame:
+            tables = {name: change.read(name) for name in FEED_TABLES}
+            return change.replace(FOREIGN_KEY_AUDIT, foreign_key_violations(tables, scope=()))
 
-        violations = foreign_key_violations({name: change.read(name) for name in FEED_TABLES}, scope=())
-        _log_violations(change.replace(FOREIGN_KEY_AUDIT, violations))
+        staged = dict(zip(FEED_TABLES, concurrently(spark, stage, FEED_TABLES)))
+        # Most feeds pass their checks, so the audit starts without waiting for them.
+        with meanwhile(spark, audit) as early_audit:
+            statuses = _statuses(feed, check_files(staged, scope=()))
+        refused = [name for name, status in statuses.items() if status in ("failed", "not_reached")]
+        for name in refused:
+            change.withdraw(name)
+        _log_violations(audit() if refused else early_audit.result())
     return _report(store.current(), statuses)
 
 

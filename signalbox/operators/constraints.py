@@ -87,11 +87,12 @@ def check_files(data: Checked, scope: Sequence[str] = DELIVERY) -> DataFrame:
         return reduce(or_, (value(column).isNull() for column in table.required), F.lit(False))
 
     file = [*scope, "table_name"]
-    records = _facts(data, scope, _tables_in(data), incomplete=lacks_value)
-    repeats = primary_key_violations(data, scope).select(*file, F.lit(True).alias("repeated"))
-    fault = F.when(F.max("incomplete"), "missing_value").when(F.max("repeated"), "repeated_key")
-    nb_records = F.count("incomplete").alias("nb_records")
-    return union_all([records, repeats]).groupBy(file).agg(nb_records, fault.alias("fault"))
+    records = _facts(data, scope, _tables_in(data), incomplete=lacks_value, **_KEY)
+    # Rows of a table without a key all have a null one, which is no repeat.
+    is_repeated = F.col("key_first").isNotNull() & (F.col("weight") > 1)
+    fault = F.when(F.max("incomplete"), "missing_value").when(F.max(is_repeated), "repeated_key")
+    per_key = count_by(records, records.columns, "weight")
+    return per_key.groupBy(file).agg(F.sum("weight").alias("nb_records"), fault.alias("fault"))
 
 
 def cast_failures(records: DataFrame, scope: Sequence[str] = DELIVERY) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -41,6 +41,13 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
         return [future.result() for future in started]
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run a Spark action beside a block, which can wait for its result when it needs it."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(action))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Their lineage stays, so lost partitions are recomputed."""

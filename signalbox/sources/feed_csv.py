@@ -134,17 +134,18 @@ def typed_table(feed_files: DataFrame, name: str) -> DataFrame:
     return cast_to_schema(feed_records(feed_files, [table]), table)
 
 
-def delivery_origins(feed_files: DataFrame) -> DataFrame:
+def delivery_origins(feed_files: DataFrame, *aggregates: Column) -> DataFrame:
     """Each delivery's ``publisher`` and ``published_at``: the greatest among its files."""
-    return feed_files.groupBy("delivery_id").agg(*(F.max(name).alias(name) for name in ("publisher", "published_at")))
+    origin = (F.max(name).alias(name) for name in ("publisher", "published_at"))
+    return feed_files.groupBy("delivery_id").agg(*origin, *aggregates)
 
 
 def expected_files(feed_files: DataFrame) -> DataFrame:
-    """Ten rows per delivery: each ``table_name``, and in ``has_file`` whether it was delivered."""
+    """Ten rows per delivery: its origin, each ``table_name``, and in ``has_file`` whether that was delivered."""
     is_feed_file = F.col("file_name").isin([table.file_name for table in FEED_TABLES.values()])
+    delivered = F.collect_set(F.when(is_feed_file, F.substring_index("file_name", ".", 1))).alias("delivered")
     return (
-        feed_files.groupBy("delivery_id")
-        .agg(F.collect_set(F.when(is_feed_file, F.substring_index("file_name", ".", 1))).alias("delivered"))
+        delivery_origins(feed_files, delivered)
         .withColumn("table_name", F.explode(F.lit(list(FEED_TABLES))))
         .withColumn("has_file", F.array_contains("delivered", F.col("table_name")))
         .drop("delivered")

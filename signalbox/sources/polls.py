@@ -65,7 +65,7 @@ def landed_polls(
     """Polls from a folder of responses named ``<fetch time in epoch microseconds>[-<poll id>].json``.
 
     Without a poll id the fetch time serves as one. A ``.json`` file with another name has no fetch time, which
-    rejects it, and a negative hash of its name as id. Other files, such as unfinished downloads, are not polls.
+    rejects it, and a negative hash as its id. Other files, such as unfinished downloads, are not polls.
     A stream lacks the responses of zero bytes; see ``empty_responses``.
     """
     if streaming:
@@ -87,7 +87,8 @@ def empty_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def _as_polls(files: DataFrame, name: Column, body: Column) -> DataFrame:
     own_id = F.regexp_extract(name, _LANDED_NAME, 2).try_cast("bigint")
-    poll_id = F.coalesce(own_id, F.unix_micros(fetched_at(name)), -1 - F.shiftrightunsigned(F.xxhash64(name), 1))
+    stand_in = -1 - F.shiftrightunsigned(F.xxhash64(name, body), 1)
+    poll_id = F.coalesce(own_id, F.unix_micros(fetched_at(name)), stand_in)
     return files.select(poll_id.alias("poll_id"), fetched_at(name).alias("fetched_at"), body.alias("body"))
 
 
