@@ -198,10 +198,10 @@ def alert_affected_trips(
         "trip_id", F.explode(F.array("stop_id", "parent_station")).alias("stop_id")
     )
     visits = lookup(places, named("stop_id"), "stop_id", "left_semi").distinct()
-    candidates = union_all([with_trip(visits, trips, "route_id"), trips.select("trip_id", "route_id")])
     # Only the trips that some alert names are counted on their own.
-    flagged = lookup(candidates, named("trip_id").withColumn("named_trip", F.col("trip_id")), "trip_id")
-    widened = flagged.withColumn("trip_id", itself_or_any("named_trip"))
+    named_trips = named("trip_id").withColumn("named_trip", F.col("trip_id"))
+    flagged = filter_not_null(trips, "trip_id").select("trip_id", "route_id").join(named_trips, "trip_id", "left")
+    widened = union_all([visits.join(flagged, "trip_id"), flagged]).withColumn("trip_id", itself_or_any("named_trip"))
     per_route = count_by(widened, ["route_id", "stop_id", "trip_id"], "nb_trips")
     counts = (
         lookup(per_route, routes.select("route_id", "agency_id"), "route_id")

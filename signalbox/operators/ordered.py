@@ -14,8 +14,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalbox.operators.relational import lookup
-
 HOT_GROUP_SETTING = "spark.signalbox.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 50_000
 

@@ -20,6 +20,7 @@ from signalbox.operators.calls import (
 )
 from signalbox.operators.ordered import Ordering, summarize_with_quantiles
 from signalbox.operators.relational import count_by, lookup
+from signalbox.sources.scratch import materialize
 
 LANGUAGES = ("fr", "nl", "de", "en")
 
@@ -116,9 +117,13 @@ def route_stop_patterns(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
 
     line = ["route_id", "direction_id"]
     patterns = count_by(trips.join(per_trip, "trip_id"), [*line, "stop_pattern"], "nb_trips")
-    similar = F.struct("rank_key", F.substring("stop_pattern", 1, 64))
-    by_popularity = Ordering(line, ["rank_key", "stop_pattern"], chunk=similar).fitted_to(trips)
-    return by_popularity.number(patterns.withColumn("rank_key", -F.col("nb_trips")), "place").drop("rank_key")
+    patterns = patterns.withColumn("rank_key", -F.col("nb_trips"))
+    by_popularity = Ordering(line, ["rank_key", "stop_pattern"], chunk=F.col("range")).fitted_to(trips)
+    if by_popularity.chunk is not None:
+        # Sampled ranges stay even however alike the patterns of a hot route begin.
+        ranged = materialize(patterns).repartitionByRange(*line, *by_popularity.order)
+        patterns = materialize(ranged.withColumn("range", F.spark_partition_id()))
+    return by_popularity.number(patterns, "place").drop("rank_key", "range")
 
 
 def segment_run_times(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
