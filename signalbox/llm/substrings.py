@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalbox.llm import messages
 from signalbox.llm.columns import doc_id, whole_text
 from signalbox.llm.words import Words, as_lists, as_structs, run_starts, utf8, window_hashes
 from signalbox.sources.scratch import materialize_and_measure
@@ -33,8 +34,6 @@ BLOCK_BYTES = 4 << 20
 _SHORTEST_LEVEL = 4
 _SPARE_HASH_BITS = 5
 _LAST_ID = np.iinfo(np.int64).max
-_MESSAGES = "receiver bigint, sender bigint, hashes binary, doc_ids binary"
-_MESSAGE_TYPES = {"receiver": pa.int64(), "sender": pa.int64(), "hashes": pa.binary(), "doc_ids": pa.binary()}
 _RANGES = "array<struct<start:bigint,end:bigint>>"
 _TRIMMED = f"doc_id bigint, n_words bigint, n_removed bigint, text string, removed {_RANGES}"
 
@@ -66,13 +65,13 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_B
     def claim(number: int, block: _Block, survivors: np.ndarray) -> pa.Table:
         starts = block.candidates(window, known, survivors)
         hashes, first = np.unique(block.hashes(last)[starts], return_index=True)
-        return _post(number, last.bucket(hashes), hashes, block.id_of_word()[starts[first]])
+        return messages.post(number, last.bucket(hashes), hashes, block.id_of_word()[starts[first]])
 
     def trim(number: int, block: _Block, lost: np.ndarray) -> pa.Table:
         return block.without(block.later_occurrences(last, lost), window)
 
-    claims = _per_block(blocks, repeated, claim, _MESSAGES)
-    return _per_block(blocks, claims.groupBy("receiver").applyInArrow(_report_lost, _MESSAGES), trim, _TRIMMED)
+    claims = _per_block(blocks, repeated, claim, messages.SCHEMA)
+    return _per_block(blocks, claims.groupBy("receiver").applyInArrow(_report_lost, messages.SCHEMA), trim, _TRIMMED)
 
 
 def longest_repeats(docs: DataFrame, shortest: int = 5, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -122,7 +121,7 @@ def _per_block(
         return work(key[0].as_py(), _Block(rows), np.empty(0, np.uint64))
 
     def with_replies(key, rows, received):
-        return work(key[0].as_py(), _Block(rows), _unpack(received["hashes"]))
+        return work(key[0].as_py(), _Block(rows), messages.hashes_in(received))
 
     if replies is None:
         return blocks.groupBy("block").applyInArrow(alone, schema)
@@ -136,10 +135,10 @@ def _find_repeated(blocks: DataFrame, level: _Level, known: _Level | None, repea
         hashes = np.sort(block.hashes(level)[block.candidates(level.length, known, survivors)])
         first = run_starts(hashes)
         at_most_twice = hashes[first | np.roll(first, 1)]
-        return _post(number, level.bucket(at_most_twice), at_most_twice)
+        return messages.post(number, level.bucket(at_most_twice), at_most_twice)
 
-    announced = _per_block(blocks, repeated, announce, _MESSAGES)
-    return announced.groupBy("receiver").applyInArrow(_report_repeated, _MESSAGES)
+    announced = _per_block(blocks, repeated, announce, messages.SCHEMA)
+    return announced.groupBy("receiver").applyInArrow(_report_repeated, messages.SCHEMA)
 
 
 def _holders(blocks: DataFrame, level: _Level, repeated: DataFrame) -> DataFrame:
@@ -151,20 +150,20 @@ def _holders(blocks: DataFrame, level: _Level, repeated: DataFrame) -> DataFrame
     return _per_block(blocks, repeated, holders, "doc_id bigint")
 
 
-def _report_repeated(key, messages):
+def _report_repeated(key, received):
     """Return to each block those of its hashes that the bucket received more than once."""
-    hashes = _unpack(messages["hashes"])
+    hashes = messages.hashes_in(received)
     ordered = np.sort(hashes)
     repeated = _among(hashes, ordered[~run_starts(ordered)])
-    return _post(key[0].as_py(), _senders(messages)[repeated], hashes[repeated])
+    return messages.post(key[0].as_py(), messages.senders_in(received)[repeated], hashes[repeated])
 
 
-def _report_lost(key, messages):
+def _report_lost(key, received):
     """Return to each block those of its hashes that another block has in an earlier document."""
-    hashes, senders = _unpack(messages["hashes"]), _senders(messages)
-    order = np.lexsort((senders, _unpack(messages["doc_ids"]).view(np.int64), hashes))
+    hashes, senders = messages.hashes_in(received), messages.senders_in(received)
+    order = np.lexsort((senders, messages.doc_ids_in(received), hashes))
     lost = np.sort(order[~run_starts(hashes[order])])
-    return _post(key[0].as_py(), senders[lost], hashes[lost])
+    return messages.post(key[0].as_py(), senders[lost], hashes[lost])
 
 
 class _Block:
@@ -240,28 +239,3 @@ def _among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     likely, wanted = hashes[found], np.sort(wanted)
     found[np.flatnonzero(found)] = wanted.take(np.searchsorted(wanted, likely), mode="clip") == likely
     return found
-
-
-def _post(sender: int, receivers: np.ndarray, hashes: np.ndarray, doc_ids: np.ndarray | None = None) -> pa.Table:
-    """One message per run of hashes with the same receiver."""
-    firsts = np.flatnonzero(run_starts(receivers))
-    runs = [slice(first, last) for first, last in zip(firsts, [*firsts[1:], None])]
-    packed = [[None if values is None else _pack(values[run]) for run in runs] for values in (hashes, doc_ids)]
-    return pa.table([receivers[firsts], [sender] * len(runs), *packed], schema=pa.schema(_MESSAGE_TYPES))
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Store the gaps between 64-bit values byte by byte, so that the shuffle compresses their high bytes away."""
-    gaps = values.astype("<u8")
-    gaps[1:] -= values[:-1].view(np.uint64)
-    return gaps.view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
-    planes = [np.frombuffer(run, np.uint8).reshape(8, -1) for run in packed.to_pylist() or [b""]]
-    return np.concatenate([np.cumsum(run.T.copy().view("<u8")) for run in planes])
-
-
-def _senders(messages: pa.Table) -> np.ndarray:
-    """The sender of each hash."""
-    return np.repeat(messages["sender"].to_numpy(), [run.as_buffer().size // 8 for run in messages["hashes"]])
