@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from signalbox.llm.words import distinct
+
 _PRECISION = 1e-12
 _MAX_SCORE = 40
 _LEAST_WEIGHT = 0.02
@@ -71,8 +73,8 @@ class ChainModel:
         Every parameter takes a bounded Newton step of its own, damped by the number that act on one token.
         Weights that end up negligible are left out of the model.
         """
-        keys, places = np.unique(features, return_inverse=True)
-        places, damping = places.reshape(features.shape), len(features) + 1
+        keys = distinct(features.ravel())
+        places, damping = np.searchsorted(keys, features), len(features) + 1
 
         def statistics(tokens: np.ndarray, pairs: np.ndarray) -> np.ndarray:
             by_feature = sum(np.bincount(row, tokens, len(keys)) for row in places)
@@ -82,7 +84,7 @@ class ChainModel:
         prior = np.append(np.zeros(len(keys)), [np.log((marked.sum() + 1e-3) / (len(marked) + 1)), 0])
         fitted = prior.copy()
         for _ in range(steps):
-            tokens, pairs = forward_backward(fitted[places].sum(axis=0) + fitted[-2], goes_on, fitted[-1])
+            tokens, pairs = forward_backward(sum(fitted[row] for row in places) + fitted[-2], goes_on, fitted[-1])
             gradient = observed - statistics(tokens, pairs) - penalty * (fitted - prior)
             curvature = damping * statistics(tokens * (1 - tokens), pairs * (1 - pairs)) + penalty
             fitted += np.clip(gradient / curvature, -1, 1)

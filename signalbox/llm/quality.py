@@ -10,7 +10,6 @@ The texts are read once. Sites are summed before any shuffle, so a huge host cos
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np

@@ -23,7 +23,7 @@ from signalbox.llm.columns import doc_id, whole_text
 from signalbox.llm.crf import ChainModel
 from signalbox.llm.learning import fit_logistic, labelled_sample, sigmoid
 from signalbox.llm.words import Words, as_lists, as_structs, distinct, map_texts, mix, window_hashes
-from signalbox.sources.scratch import materialize, materialize_and_measure
+from signalbox.sources.scratch import materialize
 
 EXAMPLES_PER_CLASS = 5_000
 TRAINING_BYTES = 8 << 20
@@ -37,8 +37,10 @@ _SIGNATURE_SIZE = 3
 # A cue must be this many times as common in toxic examples, with this G statistic (p is about 1e-5).
 _CUE_RATIO = 8
 _CUE_EVIDENCE = 19
-_MAX_CUES = 100_000
+_MAX_CUES = 20_000
+_CUE_PASSES = 3
 
+_SUMMARY = ("log_expected", "any_toxic", "log_length")
 _SPANS = "array<struct<start:bigint,end:bigint,probability:double>>"
 
 
@@ -115,21 +117,31 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select(doc_id(), verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
-def train_on_spans(examples: DataFrame, training_bytes: int = TRAINING_BYTES) -> ToxicityModel:
-    """Learn from rows with a ``text``, its toxic ``spans`` (none if clean) and a ``weight`` for its score.
+def train_on_spans(
+    examples: DataFrame, max_examples: int = 2 * EXAMPLES_PER_CLASS, training_bytes: int = TRAINING_BYTES
+) -> ToxicityModel:
+    """Learn from rows with a ``text``, its toxic ``spans``, a ``label`` of 1 if it is toxic, and a ``weight``.
 
-    At most ``training_bytes`` of whole texts are used, half for either kind. A column ``label`` may say
-    which texts are toxic where the spans don't. Without a toxic example, nothing is found toxic.
+    The field learns from at most ``training_bytes`` of whole texts, half for either label. The documents' score
+    is then fitted on at most ``max_examples``, of any length. Without a toxic example, nothing is found toxic.
     """
-    spans = F.coalesce("spans", F.array())
-    label = F.col("label") if "label" in examples.columns else (F.size(spans) > 0).cast("int")
-    rows = examples.select(whole_text().cast("binary"), spans, label, "weight").toDF("text", "spans", "label", "weight")
-    table = _within_budget(rows, training_bytes // 2).toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
-    labels = table["label"].to_numpy()
-    tokens = _Tokens(table["text"].to_pylist())
-    tagger = ChainModel.fit(tokens.features, tokens.goes_on, tokens.within(table["spans"].to_pylist()))
-    summary = tokens.summary(tagger.marginals(tokens.features, tokens.goes_on))
-    calibration = fit_logistic(summary, labels, table["weight"].to_numpy())
+    rows = examples.where("label IN (0, 1) AND weight > 0").select(
+        whole_text().cast("binary").alias("text"), F.coalesce("spans", F.array()).alias("spans"), "label", "weight"
+    )
+    located = rows.where("label = 0 OR size(spans) > 0")
+    tagged = _within_budget(located, training_bytes // 2).toArrow().sort_by("text")
+    tokens = _Tokens(tagged["text"].to_pylist())
+    tagger = ChainModel.fit(tokens.features, tokens.goes_on, tokens.within(tagged["spans"].to_pylist()))
+
+    def summarise(texts: Sequence[bytes]) -> pa.Array:
+        own = _Tokens(texts)
+        return as_structs(**dict(zip(_SUMMARY, own.summary(tagger.marginals(own.features, own.goes_on)).T)))
+
+    summary = map_texts(F.col("text"), summarise, ", ".join(f"{name} double" for name in _SUMMARY))
+    summaries = materialize(rows.select(F.xxhash64("text").alias("key"), "label", "weight", summary.alias("summary")))
+    sample = summaries.orderBy("key", "label").limit(max_examples).select("label", "weight", "summary.*").toArrow()
+    labels, weights, *features = (column.to_numpy() for column in sample.columns)
+    calibration = fit_logistic(np.column_stack(features), labels, weights)
     return ToxicityModel(tagger, calibration if labels.any() else np.append(-np.inf, calibration[1:]))
 
 
@@ -143,17 +155,16 @@ def train_on_documents(
     sample = labelled_sample(docs.select(doc_id(), whole_text().alias("text")), labels, "toxic", examples_per_class)
     profile = map_texts(F.col("text"), _profiles, "cues array<bigint>, signature array<bigint>")
     sample = materialize(sample.withColumn("profile", profile))
-    examples, (nb_toxic, nb_examples) = materialize_and_measure(
-        _without_copies(sample), F.array(F.count_if(F.col("label") == 1), F.count("*"))
-    )
-    cues = _find_cues(examples, nb_toxic, nb_examples - nb_toxic)
+    examples = materialize(_without_copies(sample))
+    cues = _find_cues(examples)
 
     def mark_cues(texts: Sequence[bytes]) -> pa.Array:
         tokens = _Tokens(texts)
         return tokens.spans(np.isin(tokens.cues, cues).any(axis=0))
 
     spans = F.when(F.col("label") == 1, map_texts(F.col("text"), mark_cues, _SPANS))
-    return train_on_spans(examples.withColumn("spans", spans), training_bytes)
+    marked = materialize(examples.select("text", "label", "weight", spans.alias("spans")))
+    return train_on_spans(marked, 2 * examples_per_class, training_bytes)
 
 
 def _profiles(texts: Sequence[bytes]) -> pa.Array:
@@ -175,8 +186,23 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return counted.where(2 * F.col("nb_new") >= F.size("profile.signature"))
 
 
-def _find_cues(examples: DataFrame, nb_toxic: int, nb_clean: int) -> np.ndarray:
-    """The hashes of the words and stems that tell toxic examples from clean ones."""
+def _find_cues(examples: DataFrame) -> np.ndarray:
+    """The hashes of the words and stems that tell toxic examples from clean ones.
+
+    Later passes look only at the toxic examples that no cue explains yet, where a rare language stands out.
+    """
+    cues: list[int] = []
+    for _ in range(_CUE_PASSES):
+        if not (found := _telling_cues(examples)):
+            break
+        cues += found
+        explained = F.arrays_overlap("profile.cues", F.from_json(F.lit(str(found)), "array<bigint>"))
+        examples = examples.where((F.col("label") == 0) | ~explained)
+    return np.array(cues, np.int64).view(np.uint64)
+
+
+def _telling_cues(examples: DataFrame) -> list[int]:
+    nb_clean, nb_toxic = examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
     counts = examples.select("label", F.explode("profile.cues").alias("cue")).groupBy("cue")
     counts = counts.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -187,21 +213,15 @@ def _find_cues(examples: DataFrame, nb_toxic: int, nb_clean: int) -> np.ndarray:
     apart = log_likelihood(toxic, clean) + log_likelihood(nb_toxic - toxic, nb_clean - clean)
     evidence = 2 * (apart - log_likelihood(F.lit(nb_toxic), F.lit(nb_clean)))
     telling = counts.where((toxic * nb_clean > _CUE_RATIO * clean * nb_toxic) & (evidence >= _CUE_EVIDENCE))
-    return telling.orderBy(evidence.desc(), "cue").limit(_MAX_CUES).toArrow()["cue"].to_numpy().view(np.uint64)
+    return telling.orderBy(evidence.desc(), "cue").limit(_MAX_CUES).toArrow()["cue"].to_pylist()
 
 
 def _within_budget(rows: DataFrame, bytes_per_label: int) -> DataFrame:
-    """Whole texts of at most so many bytes per label, weighted to stand for all of that label.
-
-    Short texts are drawn more readily, since they give more examples for their size.
-    """
+    """Whole texts of at most so many bytes per label. Short ones give more examples, and are drawn more readily."""
     keyed = rows.withColumn("key", F.xxhash64("text"))
     sizes = keyed.groupBy("label", "key").agg(F.sum(F.length("text") + 64).alias("bytes"))
     sizes = sizes.withColumn("turn", (F.col("key") / 2.0**64 + 0.5) * F.sqrt("bytes"))
     nearest = sizes.where(F.col("bytes") <= bytes_per_label).orderBy("turn").limit(bytes_per_label // 32)
     spent = F.sum("bytes").over(Window.partitionBy("label").orderBy("turn", "key"))
     chosen = nearest.withColumn("spent", spent).where(F.col("spent") <= bytes_per_label).select("label", "key")
-    kept = materialize(keyed.join(F.broadcast(chosen), ["label", "key"]))
-    before, after = (dict(part.groupBy("label").sum("weight").collect()) for part in (rows, kept))
-    factors = F.lit([before.get(label, 0.0) / (after.get(label) or 1.0) for label in (0, 1)])
-    return kept.withColumn("weight", F.col("weight") * factors[F.col("label")])
+    return keyed.join(F.broadcast(chosen), ["label", "key"])

@@ -46,9 +46,10 @@ def model(spark):
     for number in range(200):
         before, after = prose(random, random.randint(1, 80)) + " ", " " + prose(random, 20)
         span = {"start": len(before), "end": len(before + INSULT)}
-        rows.append((before + INSULT + after, [span], 1.0) if number % 2 else (before + after, None, 1.0))
+        rows.append((before + INSULT + after, [span], 1) if number % 2 else (before + after, None, 0))
     spans = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-    return train_on_spans(table(spark, [*rows, (None, [], 1.0)], text=pa.string(), spans=spans, weight=pa.float64()))
+    examples = table(spark, [*rows, (None, [], 0), (INSULT, [], None)], text=pa.string(), spans=spans, label=pa.int32())
+    return train_on_spans(examples.withColumn("weight", F.lit(1.0)))
 
 
 def test_spans_count_code_points_and_odd_rows_get_a_score(spark, model):
