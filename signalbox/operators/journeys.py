@@ -24,14 +24,17 @@ from pyspark.sql import functions as F
 from signalbox.functions.codes import TRANSFER_IMPOSSIBLE, TRANSFER_STAY_SEATED, TRANSFER_TIMED
 from signalbox.functions.times import MINUTE
 from signalbox.operators.calls import trip_order
+from signalbox.operators.graphs import find_roots
 from signalbox.operators.network import CHANGE_SECONDS
-from signalbox.operators.ordered import Ordering, max_before, sum_before, sum_of_group
+from signalbox.operators.ordered import Ordering, integer_chunk, max_before, sum_before, sum_of_group
 from signalbox.operators.relational import filter_not_null, greatest_row, lookup, union_all
 from signalbox.sources.scratch import materialize, materialize_and_measure
 
 _NEVER = 10**9
 _SLOT = 10 * MINUTE
 _ENDS = ("from", "to")
+_ON_TRAIN = ["train", "leg", "stop_sequence"]
+_BOARDABLE = "boards AND departs IS NOT NULL AND NOT is_last"
 _FOR_ANY_TRIP = "from_trip_id IS NULL AND to_trip_id IS NULL"
 
 
@@ -44,12 +47,14 @@ def journeys_from(
     time of the day, and have any number of changes. The result grows with origins times destinations.
     """
     rules = _rules(transfers, change_seconds)
-    calls, along_trip = _number_calls(calls, rules)
+    calls = _number_calls(calls, rules)
     trip_rules = materialize(_trip_rules(rules, calls))
     changes = materialize(_changes(calls, materialize(_platform_changes(rules, calls, change_seconds)), trip_rules))
-    starts = lookup(calls.where("boards AND departs IS NOT NULL"), origins, "station_id", "left_semi")
-    starts = materialize(starts.selectExpr("station AS origin", "departs AS left_at", "trip_id", "stop_sequence"))
-    journeys = _Network.of(calls, along_trip, changes, trip_rules).search(starts)
+    seated = trip_rules.where("allows AND NOT is_change")
+    calls = materialize(_with_trains(calls, seated))
+    starts = lookup(calls.where(_BOARDABLE), origins, "station_id", "left_semi")
+    starts = materialize(starts.selectExpr("station AS origin", "departs AS left_at", *_ON_TRAIN))
+    journeys = _Network.of(calls, changes, seated).search(starts)
 
     names = materialize(calls.select("station", "station_id").distinct())
     for number, name in (("origin", "from_station"), ("node", "to_station")):
@@ -71,34 +76,34 @@ class _Network:
     arrivals: DataFrame
     seated_links: DataFrame
     changes: DataFrame
-    along_trip: Ordering
+    along_train: Ordering
     last_departure: int
 
     @classmethod
-    def of(cls, calls: DataFrame, along_trip: Ordering, changes: DataFrame, trip_rules: DataFrame) -> _Network:
+    def of(cls, calls: DataFrame, changes: DataFrame, seated: DataFrame) -> _Network:
         single_departures, single_arrivals = (
             changes.selectExpr(f"{node} AS call", f"{node} AS own_node").distinct() for node in ("next_node", "node")
         )
-        boardable = calls.where("boards AND departs IS NOT NULL").join(single_departures, "call", "left")
+        boardable = calls.where(_BOARDABLE).join(single_departures, "call", "left")
         nodes = F.explode(F.array_compact(F.array("platform", "own_node"))).alias("node")
         departures, last_departure = materialize_and_measure(
-            boardable.select(nodes, F.expr(f"departs div {_SLOT} AS slot"), "departs", "trip_id", "stop_sequence"),
+            boardable.select(nodes, F.expr(f"departs div {_SLOT} AS slot"), "departs", *_ON_TRAIN),
             F.max("departs"),
         )
-        seated_links = trip_rules.where("allows AND NOT is_change").select(
-            "arrival.call", "departure.trip_id", "departure.stop_sequence"
-        )
+        seated_links = materialize(_between_trains(seated, calls))
         arrivals = (
-            filter_not_null(calls, "arrives")
+            calls.where("arrives IS NOT NULL AND NOT is_first")
             .join(single_arrivals, "call", "left")
             .join(seated_links.selectExpr("call", "true AS runs_on").distinct(), "call", "left")
             .withColumn("node", F.expr("if(alights, coalesce(own_node, platform), NULL)"))
-            .select("trip_id", "stop_sequence", "call", "arrives", "node", "runs_on")
+            .select(*_ON_TRAIN, "call", "arrives", "node", "runs_on")
         )
         # Leaving the station is a change like any other, to a node from which no trip leaves.
         exits = calls.selectExpr("explode(array(call, platform)) AS node", "station AS next_node", "0 AS seconds")
         changes = materialize(union_all([changes, exits.distinct()]))
-        return cls(departures, materialize(arrivals), seated_links, changes, along_trip, last_departure or 0)
+        chunk = F.struct("leg", integer_chunk("stop_sequence"))
+        along_train = Ordering(["train"], ["leg", "stop_sequence"], chunk).fitted_to(calls)
+        return cls(departures, materialize(arrivals), seated_links, changes, along_train, last_departure or 0)
 
     def search(self, boarded: DataFrame) -> DataFrame:
         """All unbeaten ways to be at a ``node`` by a ``time`` with ``nb_changes``."""
@@ -120,19 +125,19 @@ class _Network:
         slots = f"explode(sequence(time div {_SLOT}, least(until - 1, {self.last_departure}) div {_SLOT}))"
         slotted = waiting.where(F.col("time") <= self.last_departure).withColumn("slot", F.expr(slots))
         caught = slotted.join(self.departures, ["node", "slot"]).where("departs >= time AND departs < until")
-        return caught.select("origin", "left_at", "trip_id", "stop_sequence")
+        return caught.select("origin", "left_at", *_ON_TRAIN)
 
     def _ride(self, boarded: DataFrame) -> DataFrame:
         """Every arrival that is reached without getting up, with the latest ``left_at`` of those on board."""
         # At one call, the arrival has no journey yet, and so comes before those who board there.
-        sweep, reached = self.along_trip.then("left_at").per("origin"), []
+        sweep, reached = self.along_train.then("left_at").per("origin"), []
         while True:
-            stops = lookup(self.arrivals, boarded.select("origin", "trip_id").distinct(), "trip_id", "inner")
+            stops = lookup(self.arrivals, boarded.select("origin", "train").distinct(), "train", "inner")
             swept = sweep.scan(union_all([stops, boarded]), aboard=max_before(F.col("left_at")))
             swept = filter_not_null(swept, "call", "aboard").drop("left_at").withColumnRenamed("aboard", "left_at")
             if reached:
                 swept = swept.join(union_all(reached), ["origin", "call", "left_at"], "left_anti")
-            swept, nb_running_on = materialize_and_measure(swept.drop("trip_id", "stop_sequence"), F.count("runs_on"))
+            swept, nb_running_on = materialize_and_measure(swept.drop(*_ON_TRAIN), F.count("runs_on"))
             reached.append(swept)
             if not nb_running_on:
                 return union_all(reached)
@@ -153,8 +158,8 @@ def _unbeaten(journeys: DataFrame) -> DataFrame:
     return journeys.withColumn("until", F.coalesce(until, F.lit(_NEVER))).where("time < until")
 
 
-def _number_calls(calls: DataFrame, rules: DataFrame) -> tuple[DataFrame, Ordering]:
-    """Give each ``call``, ``platform`` and ``station`` its node number and mark the ends of trips; also their order."""
+def _number_calls(calls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Give each ``call``, ``platform`` and ``station`` its node number, and mark the ends of trips."""
     numbered = materialize(calls.withColumn("call", F.monotonically_increasing_id() * 4))
     along_trip, departs, one = trip_order(numbered), F.col("departs"), F.lit(1)
     checked = along_trip.scan(numbered, left=max_before(departs), done=sum_before(one), total=sum_of_group(one))
@@ -169,7 +174,29 @@ def _number_calls(calls: DataFrame, rules: DataFrame) -> tuple[DataFrame, Orderi
     platforms = platforms.join(named, "stop_id", "left_semi")
     stations = numbered.groupBy("station_id").agg((F.min("call") + 3).alias("station"))
     placed = lookup(lookup(checked, platforms, "stop_id"), stations, "station_id")
-    return materialize(placed.withColumn("platform", F.coalesce("platform", F.col("station") - 1))), along_trip
+    return materialize(placed.withColumn("platform", F.coalesce("platform", F.col("station") - 1)))
+
+
+def _with_trains(calls: DataFrame, seated: DataFrame) -> DataFrame:
+    """Make trips that run on into one another the ``leg``s of one ``train``, so that a single sweep covers them.
+
+    Where trains join or split, one branch is chosen; the others stay trains of their own.
+    """
+    end_to_end = seated.where("arrival.is_last AND departure.is_first")
+    links = end_to_end.groupBy(F.col("departure.trip_id").alias("node")).agg(F.min("arrival.trip_id").alias("parent"))
+    links = links.groupBy("parent").agg(F.min("node").alias("node"))
+    trips = links.select(F.explode(F.array("node", "parent")).alias("node")).distinct()
+    legs = find_roots(materialize(trips.join(links, "node", "left"))).selectExpr("node AS trip_id", "root", "depth")
+    placed = {"train": F.coalesce("root", "trip_id"), "leg": F.coalesce("depth", F.lit(0))}
+    return calls.join(legs, "trip_id", "left").withColumns(placed).drop("root", "depth")
+
+
+def _between_trains(seated: DataFrame, calls: DataFrame) -> DataFrame:
+    """Each arriving ``call`` with the place at which it runs on, unless that is simply its train's next leg."""
+    links = seated.selectExpr("arrival.call AS from_call", "departure.call")
+    links = links.join(_as_end(calls, "from"), "from_call").join(calls, "call")
+    is_next_leg = F.expr("from_is_last AND is_first AND from_train = train AND from_leg + 1 = leg")
+    return links.where(~is_next_leg).selectExpr("from_call AS call", *_ON_TRAIN)
 
 
 def _as_end(rows: DataFrame, end: str) -> DataFrame:

@@ -15,7 +15,7 @@ from signalbox.plans import questions
 from signalbox.plans.catalog import QUERIES
 from signalbox.sources.tables import read_tables
 from tests import brute_force
-from tests.messy import messy_tables, write_tables
+from tests.messy import STATIONS, messy_tables, write_tables
 from tests.support import STATED_IN_SQL, assert_same_rows, executed_plan, run_sql, settings
 
 
@@ -57,6 +57,12 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(spark):
         assert "skew=true" in executed_plan(shares.agg(F.sum("most")))
 
 
+def test_journeys_from_every_station_match_brute_force(spark, messy):
+    origins = tuple(STATIONS)
+    expected = list(brute_force.journeys_from_origins(messy, origins))
+    assert_same_rows(QUERIES["journeys_from_origins"](spark, messy, origins=origins), expected)
+
+
 def test_departure_counts_neither_read_arrivals_nor_parse_null_times(spark, tiny):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = executed_plan(QUERIES["dated_peak_hours"](spark, tiny))
