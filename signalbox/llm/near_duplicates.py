@@ -41,6 +41,9 @@ _ESTIMATE_SIGMAS = 5
 _SKETCH_WEIGHT = 512
 _ANY_SIDE = -1
 
+# Where little must be copied to every tile, tiles may be this many times smaller, which spreads them more evenly.
+_FINER = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -161,7 +164,7 @@ def _first_tiles(stars: DataFrame, tile_shingles: int) -> DataFrame:
     """Deal each class to one tile of its lowest star, and the pivot to all of them."""
     spokes = stars.where("doc_id != pivot").groupBy("doc_id")
     spokes = spokes.agg(F.min("pivot").alias("pivot"), F.max("weight").alias("weight"))
-    sizes = spokes.groupBy("pivot").agg(F.ceil(F.sum("weight") / tile_shingles).alias("nb_tiles"))
+    sizes = spokes.groupBy("pivot").agg(F.ceil(F.sum("weight") * _FINER / tile_shingles).alias("nb_tiles"))
     dealt = lookup(spokes, sizes, "pivot").select("pivot", "doc_id", _tile_among("nb_tiles").alias("tile"))
     pivots = sizes.select("pivot", F.col("pivot").alias("doc_id"), F.explode(F.expr("sequence(0, nb_tiles - 1)")))
     return dealt.union(pivots).select(
@@ -203,10 +206,12 @@ def _remaining_tiles(stars: DataFrame, tile_shingles: int) -> DataFrame:
     members are compared when it meets the first main tile, so a small star is a single task.
     """
     parts = stars.groupBy("pivot", "component_id").agg(F.sum("weight").alias("weight"))
+    others = F.sum("weight") - F.max("weight")
+    main_tile = F.least(F.greatest(others, F.lit(tile_shingles / _FINER)), F.lit(tile_shingles))
     shapes = parts.groupBy("pivot").agg(
         F.max(F.struct("weight", "component_id"))["component_id"].alias("main"),
-        F.ceil(F.max("weight") / tile_shingles).alias("nb_main"),
-        F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("nb_other"),
+        F.ceil(F.max("weight") / main_tile).alias("nb_main"),
+        F.ceil(others / tile_shingles).alias("nb_other"),
     )
     in_main, nb_other = F.col("component_id") == F.col("main"), F.col("nb_other")
     tile = F.when(in_main, nb_other + _tile_among("nb_main")).otherwise(_tile_among("nb_other"))
