@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from signalbox.llm.bloom import BloomFilter, without_keys
 from signalbox.llm.columns import doc_id, whole_text
 from signalbox.llm.set_sketch import band_keys, estimate_jaccard, sketch
-from signalbox.llm.words import Words, as_lists, as_structs, distinct, in_slices, map_texts, window_hashes
+from signalbox.llm.words import Words, as_lists, as_structs, distinct, in_slices, map_texts, rows_in, window_hashes
 from signalbox.operators.graphs import connected_components
 from signalbox.operators.relational import lookup
 from signalbox.sources.scratch import materialize, materialize_and_measure
@@ -227,8 +227,7 @@ def _link(tiles: DataFrame, members: DataFrame, similarity: Similarity) -> DataF
     """Links between the components that meet in each ``task``, from members on different ``side``s."""
 
     def link_tasks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for _, task in groupby(rows, lambda row: row[0]):
+        for _, task in groupby(rows_in(batches), lambda row: row[0]):
             _, *columns = zip(*task)
             if links := list(_spanning_links(similarity, *columns)):
                 yield pa.record_batch(list(np.array(links).T), ["one", "other"])

@@ -32,6 +32,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from signalbox.llm.bloom import BloomFilter
 from signalbox.llm.columns import floor_div
+from signalbox.llm.words import rows_in
 from signalbox.operators.relational import lookup, union_all
 from signalbox.sources.files import Folder, literal_path
 from signalbox.sources.scratch import materialize
@@ -129,7 +130,7 @@ def write_warc(chunks: DataFrame, folder: str, in_order: bool = False, compressi
         chunks = chunks.dropDuplicates(key).repartition("record_id").sortWithinPartitions(key)
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        rows = rows_in(batches)
         if first := next(rows, None):
             task = TaskContext.get()
             name = f"{run}-{task.partitionId():06d}.warc.gz"

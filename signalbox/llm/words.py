@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 64
+_LEAST_TEXT_BYTES = 2048
+_CONVERTED_ROWS = 128
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -106,22 +109,31 @@ def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
-def in_slices(texts: Sequence[bytes]) -> Iterator[Sequence[bytes]]:
-    """Cut a batch between texts into slices of about a megabyte, which keeps the working arrays small."""
-    first = size = 0
-    for index, text in enumerate(texts):
+def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of some batches, turned into Python values a few at a time rather than as a copy of a whole batch."""
+    for batch in batches:
+        for first in range(0, len(batch), _CONVERTED_ROWS):
+            yield from zip(*batch.slice(first, _CONVERTED_ROWS).to_pydict().values())
+
+
+def in_slices(texts: Iterable[bytes]) -> Iterator[Sequence[bytes]]:
+    """Gather whole texts into slices of about a megabyte, which keeps the working arrays small."""
+    gathered, size = [], 0
+    for text in texts:
         if size >= SLICE_BYTES:
-            yield texts[first:index]
-            first, size = index, 0
-        size += max(len(text), 1024)
-    yield texts[first:]
+            yield gathered
+            gathered, size = [], 0
+        gathered.append(text)
+        size += max(len(text), _LEAST_TEXT_BYTES)
+    yield gathered
 
 
 def map_texts(text: Column, compute: Callable[[Sequence[bytes]], pa.Array], result_type: str) -> Column:
     """A column of one value per text, which ``compute`` gives for a slice of texts at a time."""
 
     def over_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in in_slices(utf8(texts))])
+        few = (utf8(texts.slice(first, _CONVERTED_ROWS)) for first in range(0, len(texts), _CONVERTED_ROWS))
+        return pa.concat_arrays([compute(part) for part in in_slices(chain.from_iterable(few))])
 
     return F.arrow_udf(over_batch, result_type)(text)
 
