@@ -17,9 +17,18 @@ _STEPS_PER_PASS = 12
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` of a two-column table of links with its ``component``'s lowest node.
 
-    Nodes linked only to themselves are left out. This is the alternating large-star and small-star
-    algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It shortens a chain
-    by half or more in each pass, and never gathers a node's neighbours.
+    Nodes linked only to themselves are left out.
+    """
+    both_ends = F.explode(F.array("node", "component")).alias("node")
+    return merged_nodes(links).select(both_ends, "component").distinct()
+
+
+def merged_nodes(links: DataFrame) -> DataFrame:
+    """A stored table of each ``node`` that reaches a lower one, with the lowest that it reaches as ``component``.
+
+    This is the alternating large-star and small-star algorithm of Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (2014). It shortens a chain by half or more in each pass, and never gathers a node's
+    neighbours.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
@@ -37,7 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .agg(F.max(F.col("moved") | (low != lowest)).alias("moved"))
         )
         edges, unsettled = materialize_and_measure(merged, F.count_if("moved"))
-    return edges.select(F.explode(F.array("high", low)).alias("node"), low.alias("component")).distinct()
+    return edges.select(F.col("high").alias("node"), low.alias("component"))
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
