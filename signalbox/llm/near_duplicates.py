@@ -9,9 +9,9 @@
    their largest component, and the classes with too many shingles that no other component has, such as
    pages that merely share a long footer.
 
-Stars are cut into tiles of bounded size, and a task sees two tiles at most. It lists no pairs: it returns only
-the links that join two components. No bucket is capped, so the components are those of all similar pairs that
-share a band.
+Stars are cut into tiles of bounded size, and a task sees two tiles at most. It lists no pairs: it returns one
+link from each component that it merges straight to the lowest of them. No bucket is capped, so the components
+are those of all similar pairs that share a band.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from hashlib import blake2b
 from itertools import groupby
+from statistics import mode
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from signalbox.llm.bloom import BloomFilter, without_keys
 from signalbox.llm.columns import doc_id, whole_text
 from signalbox.llm.set_sketch import band_keys, estimate_jaccard, sketch
 from signalbox.llm.words import Words, as_lists, as_structs, distinct, in_slices, map_texts, rows_in, window_hashes
-from signalbox.operators.graphs import connected_components
+from signalbox.operators.graphs import merged_nodes
 from signalbox.operators.relational import lookup
 from signalbox.sources.scratch import materialize, materialize_and_measure
 
@@ -99,9 +100,9 @@ def near_duplicates(
     stars, nb_members = materialize_and_measure(_stars(classes), F.count("*"))
     members = materialize(_with_texts(stars, nb_members, docs, similarity))
 
-    joined = connected_components(_link(_first_tiles(stars, tile_shingles), members, similarity))
-    stars = _unsettled(_relabel(stars.withColumn("component_id", F.col("doc_id")), joined), members, similarity)
-    rejoined = connected_components(_link(_remaining_tiles(stars, tile_shingles), members, similarity))
+    joined = merged_nodes(_link(_first_tiles(stars, tile_shingles), members, similarity))
+    stars = _unsettled(stars, joined, members, similarity)
+    rejoined = merged_nodes(_link(_remaining_tiles(stars, tile_shingles), members, similarity))
 
     components = _relabel(_relabel(by_set.agg(F.min("doc_id").alias("component_id")), joined), rejoined)
     component = F.when(linkable, F.col("component_id")).otherwise(F.col("doc_id"))
@@ -175,8 +176,8 @@ def _first_tiles(stars: DataFrame, tile_shingles: int) -> DataFrame:
     )
 
 
-def _unsettled(stars: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of stars that may yet be linked to another component.
+def _unsettled(stars: DataFrame, joined: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of stars that may yet be linked to another component than the one they have ``joined``.
 
     Such a link needs ``min_percent`` of a member's shingles to occur outside its own component. Counting those
     takes time in proportion to the texts, however many share a bucket.
@@ -189,10 +190,14 @@ def _unsettled(stars: DataFrame, members: DataFrame, similarity: Similarity) ->
     def shingles(texts: Sequence[bytes]) -> pa.Array:
         return pa.array([own.view(np.int64) for own in similarity.shingle_sets(texts)], pa.list_(pa.int64()))
 
-    stars = materialize(in_mixed(stars, "pivot"))
-    sets = stars.groupBy("doc_id").agg(F.min("component_id").alias("component_id")).join(members, "doc_id")
+    def with_component(rows: DataFrame) -> DataFrame:
+        labelled = rows.join(joined.toDF("doc_id", "component_id"), "doc_id", "left")
+        return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+    stars = materialize(in_mixed(with_component(stars), "pivot"))
+    texts = with_component(members.join(stars, "doc_id", "left_semi"))
     own_set = map_texts(F.col("text"), shingles, "array<bigint>")
-    sets = materialize(sets.select("doc_id", "component_id", own_set.alias("set")))
+    sets = materialize(texts.select("doc_id", "component_id", own_set.alias("set")))
     entries = sets.select("doc_id", "component_id", F.size("set").alias("size"), F.explode("set").alias("shingle"))
     shares_enough = (100 * F.count("*") >= similarity.min_percent * F.min("size").cast("bigint")).alias("enough")
     hopeful = in_mixed(entries, "shingle").groupBy("doc_id").agg(shares_enough).where("enough")
@@ -229,7 +234,8 @@ def _link(tiles: DataFrame, members: DataFrame, similarity: Similarity) -> DataF
     def link_tasks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, task in groupby(rows_in(batches), lambda row: row[0]):
             _, *columns = zip(*task)
-            if links := list(_spanning_links(similarity, *columns)):
+            merged_into = dict(zip(columns[0], _merge_components(similarity, *columns).tolist()))
+            if links := [(one, lowest) for one, lowest in merged_into.items() if one != lowest]:
                 yield pa.record_batch(list(np.array(links).T), ["one", "other"])
 
     dealt = tiles.join(members, "doc_id").repartition("task").sortWithinPartitions("task", "doc_id")
@@ -237,24 +243,31 @@ def _link(tiles: DataFrame, members: DataFrame, similarity: Similarity) -> DataF
     return dealt.mapInArrow(link_tasks, "one bigint, other bigint")
 
 
-def _spanning_links(
+def _merge_components(
     similarity: Similarity,
     component_ids: Sequence[int],
     tile_sides: Sequence[int],
     texts: Sequence[bytes],
     registers: Sequence[bytes],
-) -> Iterator[tuple[int, int]]:
-    """Compare each member with the later ones that it isn't connected to yet, cheapest test first."""
+) -> np.ndarray:
+    """The lowest component that each member of a task is linked with, directly or through the others.
+
+    Members take turns to be compared, cheapest test first, with all who are still waiting and not connected to
+    them. One member of the largest component goes first. The rest of it only wait, as all others come to them.
+    """
     components, sides = np.array(component_ids), np.array(tile_sides)
     sets = [shingles for part in in_slices(texts) for shingles in similarity.shingle_sets(part)]
     sizes = np.array([len(shingles) for shingles in sets])
     sketches = np.frombuffer(b"".join(registers), np.uint16).reshape(len(sets), -1)
     bands, percent = band_keys(sketches, similarity.nb_bands), similarity.min_percent
-    for one in np.flatnonzero(sizes[:-1]):
-        later, size = slice(one + 1, None), sizes[one]
-        apart = (components[later] != components[one]) & ((sides[later] != sides[one]) | (sides[one] == _ANY_SIDE))
-        sized_alike = 100 * np.minimum(sizes[later], size) >= percent * np.maximum(sizes[later], size)
-        others = np.flatnonzero(apart & sized_alike) + one + 1
+    first, waiting = component_ids.index(mode(component_ids)), sizes > 0
+    for one in [first, *range(len(sets))]:
+        if not waiting[one] or (one != first and components[one] == components[first]):
+            continue
+        waiting[one], size = False, sizes[one]
+        apart = (components != components[one]) & ((sides != sides[one]) | (sides[one] == _ANY_SIDE))
+        sized_alike = 100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size)
+        others = np.flatnonzero(waiting & apart & sized_alike)
         others = others[(bands[others] == bands[one]).any(axis=1)]
         if len(others):
             estimates = estimate_jaccard(sketches[one], size, sketches[others], sizes[others])
@@ -263,6 +276,7 @@ def _spanning_links(
             theirs = np.concatenate([sets[other] for other in others])
             is_shared = sets[one].take(np.searchsorted(sets[one], theirs), mode="clip") == theirs
             shared = np.add.reduceat(is_shared, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
-            joined = distinct(components[others[100 * shared >= percent * (size + sizes[others] - shared)]])
-            yield from ((components[one], component) for component in joined)
-            components[np.isin(components, joined)] = components[one]
+            linked = others[100 * shared >= percent * (size + sizes[others] - shared)]
+            joined = distinct(components[np.append(linked, one)])
+            components[np.isin(components, joined)] = joined[0]
+    return components

@@ -59,6 +59,13 @@ def test_large_group_around_the_threshold_loses_no_link_between_tiles(spark):
     assert_same_rows(near_duplicates(documents(spark, rows), Similarity(shingle_words=3), 15_000), expected)
 
 
+def test_long_chain_in_any_order_of_ids_is_one_group(spark):
+    ids = Random(2).sample(range(1000), 120)
+    rows = [(doc_id, numbered(8 * step, 8 * step + 100)) for step, doc_id in enumerate(ids)]
+    expected = [(doc_id, 96, min(ids), doc_id == min(ids)) for doc_id in ids]
+    assert_same_rows(near_duplicates(documents(spark, rows)), expected)
+
+
 def test_threshold_chains_case_and_odd_rows(spark):
     long = numbered(0, 200_000, "x")
     expected = {
