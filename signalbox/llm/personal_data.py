@@ -5,8 +5,8 @@ Masking one achieves little while a surname beside it still points to it. Follow
 "C-sanitized" (2016), a term's *disclosure* of an entity is their pointwise mutual information as a share of
 the entity's information content: 0 if they are independent, and 1 if the term never occurs without it.
 
-All documents are counted. Only those that mention an entity are rewritten; the others have nothing to
-disclose, and pass through without a shuffle.
+All documents are counted, and a term that discloses an entity is hidden in all of them, with or without the
+entity. Bloom filters let most of those with nothing to hide pass through without a shuffle.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalbox.llm.bloom import BloomFilter
 from signalbox.llm.columns import doc_id, given, running, whole_text
 from signalbox.operators.relational import lookup
-from signalbox.sources.scratch import materialize
+from signalbox.sources.scratch import materialize, materialize_and_measure
 
 TERM = r"[\p{L}\p{M}\p{N}]++"
 
@@ -98,43 +99,62 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     An empty text stays empty. Rows with a null or repeated id are treated like any other. Repeated rows get the
     same answer, and count as a single text towards ``min_texts``.
     """
-    texts = docs.select(doc_id(), whole_text().alias("text"))
+    texts = docs.select(doc_id(), whole_text().alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    mentions = _mentions(F.col("text"), policy.context_terms)
     # A generator evaluates the search once per row, where a filter on a plain column would repeat it.
-    searched = texts.withColumn("mentions", F.explode_outer(F.array(_mentions(F.col("text"), policy.context_terms))))
-    is_personal = F.size("mentions") > 0
-    personal = materialize(searched.where(is_personal).withColumn("row", F.monotonically_increasing_id()))
-    telling = materialize(_disclosures(texts, personal, policy).where(F.col("disclosure") >= policy.generalise_from))
+    personal = texts.withColumn("mentions", F.explode_outer(F.array(mentions))).where(F.size("mentions") > 0)
+    personal = materialize(personal.select("text_hash", "mentions", F.monotonically_increasing_id().alias("row")))
+    telling = _disclosures(texts, personal, policy).where(F.col("disclosure") >= policy.generalise_from)
+    telling, may_tell = _stored_with_filter(telling, F.xxhash64("term"))
 
-    occurrences = personal.select("row", F.inline(_matches(F.col("text"), TERM))).withColumn("term", F.lower("value"))
+    def only_telling(terms: DataFrame) -> DataFrame:
+        return lookup(may_tell.split(terms, F.xxhash64("term"))[0], telling, "term", "inner")
+
+    exposed = only_telling(_distinct_terms(texts)).select("text_hash").union(personal.select("text_hash"))
+    _, may_be_exposed = _stored_with_filter(exposed.distinct(), F.col("text_hash"))
+    suspects, others = may_be_exposed.split(texts, F.col("text_hash"))
+    suspects = suspects.select("doc_id", "text", mentions.getField("span").alias("entities"))
+    suspects = materialize(suspects.withColumn("row", F.monotonically_increasing_id()))
+
+    occurrences = suspects.select("row", F.inline(_matches(F.col("text"), TERM))).withColumn("term", F.lower("value"))
     replacement = F.when(F.col("disclosure") >= policy.remove_from, "").otherwise(_class_of(F.col("value")))
     span = _span(F.col("start"), F.col("end"), "term", replacement)
-    terms = occurrences.join(telling, "term").groupBy("row").agg(F.collect_list(span).alias("terms"))
+    terms = only_telling(occurrences).groupBy("row").agg(F.collect_list(span).alias("terms"))
 
-    spans = _without_covered_terms(F.sort_array(F.concat("mentions.span", F.coalesce("terms", F.array()))))
-    marked = personal.join(terms, "row", "left").withColumn("spans", spans)
+    spans = _without_covered_terms(F.sort_array(F.concat("entities", F.coalesce("terms", F.array()))))
+    marked = suspects.join(terms, "row", "left").withColumn("spans", spans)
     rewritten = marked.select("doc_id", _rewrite(F.col("text"), F.col("spans")).alias("text"), "spans")
-    untouched = searched.where(~is_personal).select("doc_id", "text", F.array().cast(_SPANS))
+    untouched = others.select("doc_id", "text", F.array().cast(_SPANS))
     return rewritten.union(untouched).withColumn("spans", F.transform("spans", lambda one: one.dropFields("rank")))
 
 
+def _stored_with_filter(rows: DataFrame, hashed: Column) -> tuple[DataFrame, BloomFilter]:
+    """Rows as a scratch table, and the filter of their hashes."""
+    stored, count = materialize_and_measure(rows, F.count("*"))
+    return stored, BloomFilter.of(stored, hashed, count)
+
+
 def _disclosures(texts: DataFrame, personal: DataFrame, policy: Policy) -> DataFrame:
     """The greatest ``disclosure`` of any entity by each ``term`` that co-occurs with one often enough."""
-    mentions = personal.select("row", F.xxhash64("text").alias("text_hash"), "mentions")
-    mentions = mentions.select("row", "text_hash", F.inline("mentions"))
+    mentions = personal.select("row", "text_hash", F.inline("mentions"))
     with_entity = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
     sightings = mentions.select("entity", F.explode("context").alias("term"), "text_hash", "row").distinct()
     per_text = sightings.groupBy("entity", "term", "text_hash").count()
     pairs = per_text.groupBy("entity", "term").agg(F.sum("count").alias("with_both"), F.count("*").alias("nb_texts"))
     pairs = materialize(lookup(pairs.where(F.col("nb_texts") >= policy.min_texts), with_entity, "entity"))
 
-    terms = texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    with_term = terms.groupBy("term").agg(F.count("*").alias("with_term"))
+    with_term = _distinct_terms(texts).groupBy("term").agg(F.count("*").alias("with_term"))
     information = F.log(texts.count() / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
     scored = lookup(pairs, with_term, "term", "inner")
     return scored.groupBy("term").agg(F.max(F.try_divide(mutual_information, information)).alias("disclosure"))
 
 
+def _distinct_terms(texts: DataFrame) -> DataFrame:
+    """Each row's ``text_hash`` beside each ``term`` that it holds."""
+    return texts.select("text_hash", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+
+
 def _terms(text: Column, pattern: str = TERM) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda term: F.lower(term))
 

@@ -47,7 +47,7 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
     texts = {
         "ask Quillon Brax at qb@example.org": "ask  [name] at [email]",
         "🚆 QB@example.org is brax, QUILLON": "🚆 [email] is [word], ",
-        "Brax alone is at home": "Brax alone is at home",
+        "Brax alone is at home": "[name] alone is at home",
         "Seldom at 10.0.0.1": "Seldom at [ip]",
     }
     rows = [*texts, "Seldom at 10.0.0.1", *(["ask who is at home"] * 400)]
@@ -55,6 +55,15 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
     assert rows_of(result) == [(doc_id, texts[text]) for doc_id, text in enumerate(rows[:5])]
 
 
+def test_terms_are_hidden_in_rows_without_an_entity_whatever_their_ids(spark):
+    rows = [(1, "Brax is at qb@example.org"), (2, "ask Brax at qb@example.org"), *[(3, "ask who is at home")] * 400]
+    rows += [(None, "🚆 Brax, brax"), (None, "🚆 Brax, brax"), (None, "Braxton is at home")]
+    result = sanitise(documents(spark, rows), Policy(generalise_from=0.8)).collect()
+    assert Counter(row.doc_id for row in result) == Counter(doc_id for doc_id, _ in rows)
+    found = [(row.text, [(span.start, span.end) for span in row.spans]) for row in result if row.doc_id is None]
+    assert sorted(found) == [("Braxton is at home", []), *[("🚆 [name], [word]", [(2, 6), (8, 12)])] * 2]
+
+
 def test_hidden_terms_are_those_of_a_plain_count(spark):
     random, policy = Random(1), Policy(context_terms=2, generalise_from=0.8)
     texts = []
@@ -75,7 +84,7 @@ def test_hidden_terms_are_those_of_a_plain_count(spark):
     assert 5 < len(telling) < 70
     found = spans_by_id(sanitise(documents(spark, enumerate(texts)), policy))
     for doc_id, text in enumerate(texts):
-        terms = [("term", *word.span()) for word in re.finditer("[a-z]+", text) if word[0] in telling and "." in text]
+        terms = [("term", *word.span()) for word in re.finditer("[a-z]+", text) if word[0] in telling]
         assert found[doc_id] == sorted(terms + entity_spans(text), key=lambda span: span[1])
 
 
