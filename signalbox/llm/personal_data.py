@@ -21,14 +21,11 @@ from pyspark.sql import functions as F
 
 from signalbox.llm.bloom import BloomFilter
 from signalbox.llm.columns import doc_id, given, running, whole_text
-from signalbox.operators.relational import lookup
+from signalbox.operators.relational import count_by, lookup
 from signalbox.sources.scratch import materialize, materialize_and_measure
 
 TERM = r"[\p{L}\p{M}\p{N}]++"
 
-# Letters that touch a match are only part of a term, so they are no context.
-_INNER_TERM = rf"(?<=[^\p{{L}}\p{{M}}\p{{N}}]){TERM}(?!\z)"
-
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,replacement:string>>"
 
 
@@ -36,12 +33,12 @@ _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,replacement:string
 class Policy:
     """Which terms to hide.
 
-    A term and an entity co-occur where at most ``context_terms`` terms lie from one to the other. They must
-    do so in ``min_texts`` different texts, so that neither chance nor copying passes for evidence. From a
-    disclosure of ``generalise_from`` a term is replaced by its class; from ``remove_from`` it is removed.
+    A term and an entity co-occur in each document that holds both, however far apart; a term inside a match, such
+    as the surname in an address, counts too. They must do so in ``min_texts`` different texts, so that neither
+    chance nor copying passes for evidence. From a disclosure of ``generalise_from`` a term is replaced by its
+    class; from ``remove_from`` it is removed.
     """
 
-    context_terms: int = 10
     min_texts: int = 2
     generalise_from: float = 0.9
     remove_from: float = 0.99
@@ -100,12 +97,12 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     same answer, and count as a single text towards ``min_texts``.
     """
     texts = docs.select(doc_id(), whole_text().alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    mentions = _mentions(F.col("text"), policy.context_terms)
+    mentions = _mentions(F.col("text"))
     # A generator evaluates the search once per row, where a filter on a plain column would repeat it.
-    personal = texts.withColumn("mentions", F.explode_outer(F.array(mentions))).where(F.size("mentions") > 0)
-    personal = materialize(personal.select("text_hash", "mentions", F.monotonically_increasing_id().alias("row")))
-    telling = _disclosures(texts, personal, policy).where(F.col("disclosure") >= policy.generalise_from)
-    telling, may_tell = _stored_with_filter(telling, F.xxhash64("term"))
+    searched = texts.withColumn("entities", F.explode_outer(F.array(F.array_distinct(mentions.getField("entity")))))
+    personal = searched.where(F.size("entities") > 0)
+    personal = materialize(count_by(personal, ["text_hash", "text", "entities"], "copies"))
+    telling, may_tell = _stored_with_filter(_disclosures(texts, personal, policy), F.xxhash64("term"))
 
     def only_telling(terms: DataFrame) -> DataFrame:
         return lookup(may_tell.split(terms, F.xxhash64("term"))[0], telling, "term", "inner")
@@ -113,7 +110,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     exposed = only_telling(_distinct_terms(texts)).select("text_hash").union(personal.select("text_hash"))
     _, may_be_exposed = _stored_with_filter(exposed.distinct(), F.col("text_hash"))
     suspects, others = may_be_exposed.split(texts, F.col("text_hash"))
-    suspects = suspects.select("doc_id", "text", mentions.getField("span").alias("entities"))
+    suspects = suspects.select("doc_id", "text", mentions.getField("span").alias("matched"))
     suspects = materialize(suspects.withColumn("row", F.monotonically_increasing_id()))
 
     occurrences = suspects.select("row", F.inline(_matches(F.col("text"), TERM))).withColumn("term", F.lower("value"))
@@ -121,7 +118,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     span = _span(F.col("start"), F.col("end"), "term", replacement)
     terms = only_telling(occurrences).groupBy("row").agg(F.collect_list(span).alias("terms"))
 
-    spans = _without_covered_terms(F.sort_array(F.concat("entities", F.coalesce("terms", F.array()))))
+    spans = _without_covered_terms(F.sort_array(F.concat("matched", F.coalesce("terms", F.array()))))
     marked = suspects.join(terms, "row", "left").withColumn("spans", spans)
     rewritten = marked.select("doc_id", _rewrite(F.col("text"), F.col("spans")).alias("text"), "spans")
     untouched = others.select("doc_id", "text", F.array().cast(_SPANS))
@@ -135,28 +132,46 @@ def _stored_with_filter(rows: DataFrame, hashed: Column) -> tuple[DataFrame, Blo
 
 
 def _disclosures(texts: DataFrame, personal: DataFrame, policy: Policy) -> DataFrame:
-    """The greatest ``disclosure`` of any entity by each ``term`` that co-occurs with one often enough."""
-    mentions = personal.select("row", "text_hash", F.inline("mentions"))
-    with_entity = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    sightings = mentions.select("entity", F.explode("context").alias("term"), "text_hash", "row").distinct()
-    per_text = sightings.groupBy("entity", "term", "text_hash").count()
-    pairs = per_text.groupBy("entity", "term").agg(F.sum("count").alias("with_both"), F.count("*").alias("nb_texts"))
-    pairs = materialize(lookup(pairs.where(F.col("nb_texts") >= policy.min_texts), with_entity, "entity"))
-
-    with_term = _distinct_terms(texts).groupBy("term").agg(F.count("*").alias("with_term"))
+    """Each ``term`` that the policy hides, with its greatest ``disclosure`` of any entity."""
     information = F.log(texts.count() / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
-    scored = lookup(pairs, with_term, "term", "inner")
-    return scored.groupBy("term").agg(F.max(F.try_divide(mutual_information, information)).alias("disclosure"))
 
+    def disclosure(with_both: Column) -> Column:
+        return F.try_divide(information + F.log(with_both / F.col("with_term")), information)
+
+    entities = materialize(_recurring_entities(personal, policy.min_texts))
+    with_term = count_by(_distinct_terms(texts), ["term"], "with_term").where(F.col("with_term") >= policy.min_texts)
+    terms = lookup(_distinct_terms(personal.join(entities, "text_hash", "left_semi")), with_term, "term", "inner")
+
+    # A pair shares at most the documents of its rarer half. If even that disclosed too little, it needs no count.
+    within_reach = disclosure(F.least("with_entity", "with_term")) >= policy.generalise_from
+    sightings = lookup(terms, entities, "text_hash", "inner").where(within_reach)
+    pairs = sightings.groupBy("entity", "with_entity", "term", "with_term").agg(
+        F.sum("copies").alias("with_both"), F.count("*").alias("nb_texts")
+    )
+    greatest = F.max(disclosure(F.col("with_both"))).alias("disclosure")
+    scored = pairs.where(F.col("nb_texts") >= policy.min_texts).groupBy("term").agg(greatest)
+    return scored.where(F.col("disclosure") >= policy.generalise_from)
 
-def _distinct_terms(texts: DataFrame) -> DataFrame:
-    """Each row's ``text_hash`` beside each ``term`` that it holds."""
-    return texts.select("text_hash", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
 
+def _recurring_entities(personal: DataFrame, min_texts: int) -> DataFrame:
+    """The texts of each ``entity`` found in at least ``min_texts``, and its number of documents, ``with_entity``.
 
-def _terms(text: Column, pattern: str = TERM) -> Column:
-    return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda term: F.lower(term))
+    Every term discloses equally much of entities that occur in the very same texts, so one of them stands for all.
+    Near copies of a long list of addresses then cost one pair per term instead of one per term and address.
+    """
+    mentions = personal.select("text_hash", "copies", F.explode("entities").alias("entity"))
+    counted = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), F.count("*").alias("nb_texts"), F.bit_xor("text_hash").alias("texts_hash")
+    )
+    alike = counted.where(F.col("nb_texts") >= min_texts).groupBy("with_entity", "nb_texts", "texts_hash")
+    standing = alike.agg(F.min("entity").alias("entity")).select("entity", "with_entity")
+    return lookup(mentions, standing, "entity", "inner")
+
+
+def _distinct_terms(texts: DataFrame) -> DataFrame:
+    """Each row's ``text_hash`` beside each ``term`` that it holds."""
+    terms = F.transform(F.regexp_extract_all("text", F.lit(TERM), 0), lambda term: F.lower(term))
+    return texts.select("text_hash", F.explode(F.array_distinct(terms)).alias("term"))
 
 
 def _class_of(term: Column) -> Column:
@@ -171,7 +186,7 @@ def _span(start: Column, end: Column, kind: str, replacement: Column) -> Column:
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """Each match's ``value``, ``start`` and ``end``, with the text ``before`` and ``after`` it up to the next ones."""
+    """Each match's ``value``, ``start`` and ``end``."""
 
     def locate(values: Column, gaps: Column) -> Column:
         def described(ends: Column) -> Column:
@@ -181,8 +196,6 @@ def _matches(text: Column, pattern: str) -> Column:
                     value.alias("value"),
                     (ends[i + 1] - F.length(value)).alias("start"),
                     ends[i + 1].alias("end"),
-                    gaps[i].alias("before"),
-                    gaps[i + 1].alias("after"),
                 ),
             )
 
@@ -193,21 +206,18 @@ def _matches(text: Column, pattern: str) -> Column:
     return given(found, lambda both: locate(both[0], both[1]))
 
 
-def _mentions(text: Column, context_terms: int) -> Column:
-    """Each valid match's ``span``, a hash of the ``entity`` however it is spaced, and the terms in its ``context``."""
-    padded = F.concat(F.lit(" "), text, F.lit(" "))
+def _mentions(text: Column) -> Column:
+    """Each valid match's ``span``, and a hash of the ``entity`` however it is spaced."""
 
     def of_kind(name: str, kind: _Kind) -> Column:
         def mention(match: Column) -> Column:
             identity = _digits(match.value) if name in ("card", "phone") else F.lower(match.value)
-            sides = (F.reverse(_terms(match.before, _INNER_TERM)), _terms(match.after, _INNER_TERM))
             return F.struct(
-                _span(match.start - 1, match.end - 1, name, F.lit(f"[{name}]")).alias("span"),
+                _span(match.start, match.end, name, F.lit(f"[{name}]")).alias("span"),
                 F.xxhash64(F.lit(name), identity).alias("entity"),
-                F.array_union(*(F.slice(side, 1, context_terms) for side in sides)).alias("context"),
             )
 
-        valid = F.filter(_matches(padded, kind.pattern), lambda match: kind.is_valid(match.value))
+        valid = F.filter(_matches(text, kind.pattern), lambda match: kind.is_valid(match.value))
         return F.when(kind.may_hold(text), F.transform(valid, mention)).otherwise(F.array())
 
     found = F.concat(*(of_kind(name, kind) for name, kind in KINDS.items()))

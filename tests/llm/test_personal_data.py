@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from itertools import product
 from random import Random
 
 from signalbox.llm import queries
@@ -64,20 +65,67 @@ def test_terms_are_hidden_in_rows_without_an_entity_whatever_their_ids(spark):
     assert sorted(found) == [("Braxton is at home", []), *[("🚆 [name], [word]", [(2, 6), (8, 12)])] * 2]
 
 
+def test_terms_count_anywhere_in_a_document_and_past_other_matches(spark):
+    body = "ask who is at home " * 20
+    texts = {
+        f"Quillon {body}qb@example.org": f" {body}[email]",
+        f"Quillon, {body}qb@example.org": f", {body}[email]",
+        "Brax at 12 is " + CARD: " at 12 is [card]",
+        "Brax is 34 at " + CARD: " is 34 at [card]",
+        "Vesper at 10.0.0.2 is 10.0.0.1": " at [ip] is [ip]",
+        "Vesper at 10.0.0.3 is 10.0.0.1": " at [ip] is [ip]",
+        "Orrin at o@example.org": " at [email]",
+        "Orrin is o@example.org": " is [email]",
+        **{f"Orrin {body * n}o@example.org": f" {body * n}[email]" for n in range(1, 9)},
+    }
+    result = sanitise(documents(spark, enumerate([*texts, *[body] * 400]))).select("doc_id", "text")
+    assert dict(rows_of(result)) == dict(enumerate([*texts.values(), *[body] * 400]))
+
+
+def test_documents_with_several_entities_and_copies_match_a_plain_count(spark):
+    random, policy = Random(2), Policy(min_texts=3, generalise_from=0.7, remove_from=0.9)
+    texts = []
+    for _ in range(300):
+        people = random.sample(range(40), random.randint(1, 3))
+        words = [f"n{person + int(random.expovariate(2))}x{random.randrange(3)}" for person in people]
+        words += [f"n{person}x0@example.org 10.0.0.{person}" for person in people if random.random() < 0.7]
+        texts += [" and ".join(random.sample(words, len(words)))] * random.choice([1, 1, 4])
+    holding, together = Counter(), defaultdict(list)
+    for text in texts:
+        entities, terms = {text[start:end] for _, start, end in entity_spans(text)}, set(re.findall(r"\w+", text))
+        holding.update(entities | terms)
+        for pair in product(entities, terms):
+            together[pair].append(text)
+    disclosure = defaultdict(float)
+    for (entity, term), seen in together.items():
+        if len(set(seen)) >= policy.min_texts:
+            shared = math.log(len(seen) * len(texts) / holding[entity] / holding[term])
+            disclosure[term] = max(disclosure[term], shared / math.log(len(texts) / holding[entity]))
+    expected = [
+        (doc_id, *word.span(), "" if disclosure[word[0]] >= policy.remove_from else "[number]")
+        for doc_id, text in enumerate(texts)
+        for word in re.finditer(r"\S+", text)
+        if disclosure[word[0]] >= policy.generalise_from
+    ]
+    assert {row[3] for row in expected} == {"", "[number]"}
+    spans = sanitise(documents(spark, enumerate(texts)), policy).selectExpr("doc_id", "inline(spans)")
+    assert_same_rows(spans.where("kind = 'term'").drop("kind"), expected)
+
+
 def test_hidden_terms_are_those_of_a_plain_count(spark):
-    random, policy = Random(1), Policy(context_terms=2, generalise_from=0.8)
+    random, policy = Random(1), Policy(generalise_from=0.8)
     texts = []
     for _ in range(400):
         person = random.randrange(26)
         words = [chr(97 + (person + int(random.expovariate(1))) % 26) * random.randint(2, 4) for _ in range(5)]
         texts.append(" ".join([*words[:3], *[f"10.0.0.{person}"] * (random.random() < 0.8), *words[3:]]))
-    holding, near = Counter(word for text in texts for word in set(text.split())), defaultdict(list)
+    holding, together = Counter(word for text in texts for word in set(text.split())), defaultdict(list)
     for words in (text.split() for text in texts if "." in text):
-        for term in {*words[1:3], *words[4:]}:
-            near[words[3], term].append(tuple(words))
+        for term in {*words[:3], *words[4:]}:
+            together[words[3], term].append(tuple(words))
     telling = {
         term
-        for (entity, term), seen in near.items()
+        for (entity, term), seen in together.items()
         if len(set(seen)) >= 2
         and math.log(len(seen) * 400 / holding[entity] / holding[term]) >= 0.8 * math.log(400 / holding[entity])
     }
@@ -88,6 +136,12 @@ def test_hidden_terms_are_those_of_a_plain_count(spark):
         assert found[doc_id] == sorted(terms + entity_spans(text), key=lambda span: span[1])
 
 
+def test_every_name_of_a_long_list_is_hidden(spark):
+    listed = "".join(f"name{n} a{n}@b.c, " for n in range(10_000))
+    result = sanitise(documents(spark, enumerate([f"{listed}old", f"{listed}new", "ask"]))).select("doc_id", "text")
+    assert rows_of(result) == [(0, " [email], " * 10_000 + "old"), (1, " [email], " * 10_000 + "new"), (2, "ask")]
+
+
 def test_odd_rows(spark):
     long_runs = "a" * 500_000 + " " + "7" * 500_000
     rows = {
