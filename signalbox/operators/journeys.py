@@ -10,11 +10,12 @@ its own trip.
 Passengers wait at *nodes*: a platform that a rule names, all other platforms of a station together, or a
 single call that a rule treats unlike the rest of its platform. Each pass boards trips at the nodes that were
 just reached, sweeps once along those trips, and makes one change. The work is spread by node and by trip, so
-the search from a single origin uses the whole cluster.
+the search from a single origin uses the whole cluster, and none of its tables passes through one machine.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -52,13 +53,13 @@ def journeys_from(
     changes = materialize(_changes(calls, materialize(_platform_changes(rules, calls, change_seconds)), trip_rules))
     seated = trip_rules.where("allows AND NOT is_change")
     calls = materialize(_with_trains(calls, seated))
-    starts = lookup(calls.where(_BOARDABLE), origins, "station_id", "left_semi")
+    starts = _lookup(calls.where(_BOARDABLE), origins, "station_id", "left_semi")
     starts = materialize(starts.selectExpr("station AS origin", "departs AS left_at", *_ON_TRAIN))
     journeys = _Network.of(calls, changes, seated).search(starts)
 
     names = materialize(calls.select("station", "station_id").distinct())
     for number, name in (("origin", "from_station"), ("node", "to_station")):
-        journeys = lookup(journeys, names.toDF(number, name), number, "inner")
+        journeys = _lookup(journeys, names.toDF(number, name), number, "inner")
     return journeys.where("node != origin").selectExpr(
         "from_station",
         "to_station",
@@ -84,7 +85,7 @@ class _Network:
         single_departures, single_arrivals = (
             changes.selectExpr(f"{node} AS call", f"{node} AS own_node").distinct() for node in ("next_node", "node")
         )
-        boardable = calls.where(_BOARDABLE).join(single_departures, "call", "left")
+        boardable = calls.where(_BOARDABLE).join(_shuffled(single_departures), "call", "left")
         nodes = F.explode(F.array_compact(F.array("platform", "own_node"))).alias("node")
         departures, last_departure = materialize_and_measure(
             boardable.select(nodes, F.expr(f"departs div {_SLOT} AS slot"), "departs", *_ON_TRAIN),
@@ -93,8 +94,8 @@ class _Network:
         seated_links = materialize(_between_trains(seated, calls))
         arrivals = (
             calls.where("arrives IS NOT NULL AND NOT is_first")
-            .join(single_arrivals, "call", "left")
-            .join(seated_links.selectExpr("call", "true AS runs_on").distinct(), "call", "left")
+            .join(_shuffled(single_arrivals), "call", "left")
+            .join(_shuffled(seated_links.selectExpr("call", "true AS runs_on").distinct()), "call", "left")
             .withColumn("node", F.expr("if(alights, coalesce(own_node, platform), NULL)"))
             .select(*_ON_TRAIN, "call", "arrives", "node", "runs_on")
         )
@@ -110,7 +111,7 @@ class _Network:
         front, found = [], []
         for nb_changes in count():
             arrived = _earliest(filter_not_null(self._ride(boarded), "node"), "node", "arrives")
-            moves = lookup(arrived, self.changes, "node", "inner")
+            moves = _lookup(arrived, self.changes, "node", "inner")
             offers = _earliest(moves, "next_node", "greatest(time + seconds, not_before)")
             is_new = F.col("nb_changes") == nb_changes
             unbeaten = _unbeaten(union_all([*front, offers.withColumn("nb_changes", F.lit(nb_changes))]))
@@ -124,24 +125,37 @@ class _Network:
         """Give each departure the journey that left last of those in time for it, so no trip is boarded in vain."""
         slots = f"explode(sequence(time div {_SLOT}, least(until - 1, {self.last_departure}) div {_SLOT}))"
         slotted = waiting.where(F.col("time") <= self.last_departure).withColumn("slot", F.expr(slots))
-        caught = slotted.join(self.departures, ["node", "slot"]).where("departs >= time AND departs < until")
-        return caught.select("origin", "left_at", *_ON_TRAIN)
+        caught = slotted.join(_shuffled(self.departures), ["node", "slot"])
+        return caught.where("departs >= time AND departs < until").select("origin", "left_at", *_ON_TRAIN)
 
     def _ride(self, boarded: DataFrame) -> DataFrame:
         """Every arrival that is reached without getting up, with the latest ``left_at`` of those on board."""
         # At one call, the arrival has no journey yet, and so comes before those who board there.
         sweep, reached = self.along_train.then("left_at").per("origin"), []
         while True:
-            stops = lookup(self.arrivals, boarded.select("origin", "train").distinct(), "train", "inner")
+            stops = _lookup(self.arrivals, boarded.select("origin", "train").distinct(), "train", "inner")
             swept = sweep.scan(union_all([stops, boarded]), aboard=max_before(F.col("left_at")))
             swept = filter_not_null(swept, "call", "aboard").drop("left_at").withColumnRenamed("aboard", "left_at")
             if reached:
-                swept = swept.join(union_all(reached), ["origin", "call", "left_at"], "left_anti")
+                swept = swept.join(_shuffled(union_all(reached)), ["origin", "call", "left_at"], "left_anti")
             swept, nb_running_on = materialize_and_measure(swept.drop(*_ON_TRAIN), F.count("runs_on"))
             reached.append(swept)
             if not nb_running_on:
                 return union_all(reached)
-            boarded = swept.where("runs_on").join(self.seated_links, "call").select(boarded.columns)
+            boarded = swept.where("runs_on").join(_shuffled(self.seated_links), "call").select(boarded.columns)
+
+
+def _shuffled(table: DataFrame) -> DataFrame:
+    """Have Spark broadcast neither side of a join with this table.
+
+    Spark judges a stored table by the size of its files. Node numbers and times compress so well that millions
+    of rows pass for a small table, which would be gathered and hashed anew in every pass.
+    """
+    return table.hint("merge")
+
+
+def _lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
+    return lookup(rows, _shuffled(table), keys, how)
 
 
 def _earliest(moves: DataFrame, node: str, time: str) -> DataFrame:
@@ -171,9 +185,9 @@ def _number_calls(calls: DataFrame, rules: DataFrame) -> DataFrame:
     )
     named = rules.where(_FOR_ANY_TRIP).select(F.explode(F.array("from_stop_id", "to_stop_id")).alias("stop_id"))
     platforms = numbered.groupBy("stop_id").agg((F.min("call") + 1).alias("platform"))
-    platforms = platforms.join(named, "stop_id", "left_semi")
+    platforms = platforms.join(_shuffled(named), "stop_id", "left_semi")
     stations = numbered.groupBy("station_id").agg((F.min("call") + 3).alias("station"))
-    placed = lookup(lookup(checked, platforms, "stop_id"), stations, "station_id")
+    placed = _lookup(_lookup(checked, platforms, "stop_id"), stations, "station_id")
     return materialize(placed.withColumn("platform", F.coalesce("platform", F.col("station") - 1)))
 
 
@@ -186,15 +200,16 @@ def _with_trains(calls: DataFrame, seated: DataFrame) -> DataFrame:
     links = end_to_end.groupBy(F.col("departure.trip_id").alias("node")).agg(F.min("arrival.trip_id").alias("parent"))
     links = links.groupBy("parent").agg(F.min("node").alias("node"))
     trips = links.select(F.explode(F.array("node", "parent")).alias("node")).distinct()
-    legs = find_roots(materialize(trips.join(links, "node", "left"))).selectExpr("node AS trip_id", "root", "depth")
+    parents = materialize(trips.join(_shuffled(links), "node", "left"))
+    legs = find_roots(parents).selectExpr("node AS trip_id", "root", "depth")
     placed = {"train": F.coalesce("root", "trip_id"), "leg": F.coalesce("depth", F.lit(0))}
-    return calls.join(legs, "trip_id", "left").withColumns(placed).drop("root", "depth")
+    return calls.join(_shuffled(legs), "trip_id", "left").withColumns(placed).drop("root", "depth")
 
 
 def _between_trains(seated: DataFrame, calls: DataFrame) -> DataFrame:
     """Each arriving ``call`` with the place at which it runs on, unless that is simply its train's next leg."""
     links = seated.selectExpr("arrival.call AS from_call", "departure.call")
-    links = links.join(_as_end(calls, "from"), "from_call").join(calls, "call")
+    links = links.join(_shuffled(_as_end(calls, "from")), "from_call").join(_shuffled(calls), "call")
     is_next_leg = F.expr("from_is_last AND is_first AND from_train = train AND from_leg + 1 = leg")
     return links.where(~is_next_leg).selectExpr("from_call AS call", *_ON_TRAIN)
 
@@ -225,7 +240,7 @@ def _platform_changes(rules: DataFrame, calls: DataFrame, change_seconds: int) -
     usual = platforms.selectExpr("station_id AS from_stop_id", "station_id AS to_stop_id").distinct()
     changes = union_all([ruled, usual.withColumn("seconds", F.lit(change_seconds))])
     for end in _ENDS:
-        changes = lookup(changes, _as_end(_under_each_name(platforms), end), f"{end}_stop_id", "inner")
+        changes = _lookup(changes, _as_end(_under_each_name(platforms), end), f"{end}_stop_id", "inner")
     ranked = changes.withColumn("exactness", F.expr("from_exact + to_exact"))
     return greatest_row(ranked, ["from_platform", "to_platform"], ["is_stated", "exactness", "seconds"]).select(
         "from_platform", "to_platform", "seconds"
@@ -240,7 +255,7 @@ def _trip_rules(rules: DataFrame, calls: DataFrame) -> DataFrame:
     for end, role, is_meant in zip(_ENDS, ("arrival", "departure"), ("is_last", "is_first")):
         key = [f"{end}_trip_id", f"{end}_stop_id"]
         unnamed = calls.where(is_meant).selectExpr("trip_id", "NULL", "0", "whole")
-        pairs = lookup(pairs, named.union(unnamed).toDF(*key, f"{end}_exact", role), key, "inner")
+        pairs = _lookup(pairs, named.union(unnamed).toDF(*key, f"{end}_exact", role), key, "inner")
     ranked = pairs.withColumn("exactness", F.expr("from_exact + to_exact"))
     return greatest_row(ranked, ["arrival", "departure"], ["exactness", "seconds", "is_change"]).selectExpr(
         "arrival", "departure", "is_change", "departure.departs >= arrival.arrives + seconds AS allows"
@@ -263,17 +278,17 @@ def _changes(calls: DataFrame, platform_changes: DataFrame, trip_rules: DataFram
         "departure.departs",
         "allows",
     )
-    exceptions = lookup(stated, platform_changes, pair).where("allows != (departs >= arrives + seconds IS TRUE)")
+    exceptions = _lookup(stated, platform_changes, pair).where("allows != (departs >= arrives + seconds IS TRUE)")
     barred = exceptions.where("NOT allows")
     last_barred = barred.groupBy("node", "to_platform").agg((F.max("departs") + 1).alias("not_before"))
     arrivals = exceptions.select("node", "from_platform", "arrives").distinct()
-    exits = lookup(lookup(arrivals, platform_changes, "from_platform", "inner"), last_barred, ["node", "to_platform"])
+    exits = _lookup(_lookup(arrivals, platform_changes, "from_platform", "inner"), last_barred, ["node", "to_platform"])
 
     departures = calls.where("boards").selectExpr(
         "platform AS to_platform", f"departs div {_SLOT} AS slot", "call AS next_node", "departs"
     )
     passed_over = (
-        lookup(
+        _lookup(
             filter_not_null(exits, "not_before").selectExpr(
                 "*", f"explode(sequence((arrives + seconds) div {_SLOT}, not_before div {_SLOT})) AS slot"
             ),
@@ -282,7 +297,7 @@ def _changes(calls: DataFrame, platform_changes: DataFrame, trip_rules: DataFram
             "inner",
         )
         .where("departs >= arrives + seconds AND departs < not_before")
-        .join(barred.select("node", "next_node"), ["node", "next_node"], "left_anti")
+        .join(_shuffled(barred.select("node", "next_node")), ["node", "next_node"], "left_anti")
     )
     return union_all(
         [

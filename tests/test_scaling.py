@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from signalbox.operators import direct_rides, graphs, ordered
+from signalbox.operators import direct_rides, graphs, journeys, ordered
 from signalbox.operators.relational import lookup
 from signalbox.plans import questions
 from signalbox.plans.catalog import QUERIES
@@ -63,6 +63,18 @@ def test_journeys_from_every_station_match_brute_force(spark, messy):
     assert_same_rows(QUERIES["journeys_from_origins"](spark, messy, origins=origins), expected)
 
 
+def test_passes_of_the_journey_search_broadcast_nothing(spark, messy, monkeypatch):
+    plans, measure = [], journeys.materialize_and_measure
+
+    def recording(rows, aggregate):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return measure(rows, aggregate)
+
+    monkeypatch.setattr(journeys, "materialize_and_measure", recording)
+    assert_same_rows(QUERIES["journeys_from_origins"](spark, messy), list(brute_force.journeys_from_origins(messy)))
+    assert len(plans) > 3 and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_departure_counts_neither_read_arrivals_nor_parse_null_times(spark, tiny):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = executed_plan(QUERIES["dated_peak_hours"](spark, tiny))
