@@ -15,7 +15,7 @@ from signalbox.schemas import FEED_TABLES
 from signalbox.session import cached, concurrently
 from signalbox.sources.feed_csv import cast_to_schema, delivery_origins, feed_records
 from signalbox.sources.scratch import materialize
-from signalbox.sources.store import Store, Version
+from signalbox.sources.store import Store, Version, bucket_of
 from signalbox.sources.tables import CURRENT_DELIVERIES
 
 # The columns that hold an id which is local to its delivery.
@@ -24,6 +24,9 @@ LOCAL_IDS = (
     *("shape_id", "record_id", "from_stop_id", "to_stop_id", "from_trip_id", "to_trip_id"),
 )
 
+# Stored rows are found again by their bucket, so a store must be rebuilt if this number changes.
+PUBLISHER_BUCKETS = 32
+
 _AGE = ["published_at", "delivery_id"]
 _PREFIX_ESCAPES = {"%": "%25", ":": "%3A"}
 
@@ -31,8 +34,11 @@ _PREFIX_ESCAPES = {"%": "%25", ":": "%3A"}
 def reload_deliveries(store: Store, feed_files: DataFrame) -> None:
     """Replace each publisher's rows in all ten tables with its newest sound delivery, if that is newer.
 
-    Deliveries that are outdated or have a failing file change nothing, so their order doesn't matter. Tables
-    are partitioned by delivery, so a replacement neither reads nor rewrites another publisher's files.
+    Deliveries that are outdated or have a failing file change nothing, so their order doesn't matter.
+
+    While a store has no more publishers than buckets, each delivery gets folders of its own, and a replacement
+    touches no other publisher's files. Beyond that, new deliveries share a fixed number of buckets, so that folders
+    don't multiply with publishers. A replacement then rewrites one bucket and carries its other rows over.
     """
     with store.change() as change:
         change.create(CURRENT_DELIVERIES, "publisher string, published_at timestamp, delivery_id bigint")
@@ -43,14 +49,21 @@ def reload_deliveries(store: Store, feed_files: DataFrame) -> None:
         with _newest_sound(feed_files, _newer_deliveries(feed_files, current)) as (winners, records):
             if winners.isEmpty():
                 return
-            # There is one id per replaced folder, and the store's listing names those folders anyway.
-            outdated = [row.delivery_id for row in lookup(current, winners, "publisher", "left_semi").collect()]
+            latest = greatest_row(union_all([current, winners]), ["publisher"], _AGE)
+            is_crowded = change.replace(CURRENT_DELIVERIES, latest).count() > PUBLISHER_BUCKETS
+            outdated = _with_own_folders(change.base, lookup(current, winners, "publisher", "left_semi"))
+            bucket = bucket_of("publisher", PUBLISHER_BUCKETS)
+            touched = [row[0] for row in winners.select(bucket).distinct().collect()] if is_crowded else []
 
             def replace(name: str) -> None:
-                change.replace_partitions(name, cast_to_schema(records, FEED_TABLES[name]), "delivery_id", outdated)
+                rows = cast_to_schema(records, FEED_TABLES[name])
+                if is_crowded:
+                    others = lookup(change.read(name, touched), winners, "publisher", "left_anti")
+                    change.replace_buckets(name, union_all([rows, others]), bucket, [*outdated, *touched])
+                else:
+                    change.replace_partitions(name, rows, "delivery_id", outdated)
 
             concurrently(store.spark, replace, FEED_TABLES)
-            change.replace(CURRENT_DELIVERIES, greatest_row(union_all([current, winners]), ["publisher"], _AGE))
 
 
 def current_timetables(version: Version) -> DataFrame:
@@ -124,3 +137,10 @@ def _newer_deliveries(feed_files: DataFrame, current: DataFrame) -> DataFrame:
     stored = current.select("publisher", F.struct(*_AGE).alias("stored"))
     is_newer = F.col("stored").isNull() | (F.struct(*_AGE) > F.col("stored"))
     return lookup(delivery_origins(feed_files), stored, "publisher").where(is_newer).drop("stored")
+
+
+def _with_own_folders(version: Version, deliveries: DataFrame) -> list[str]:
+    """The ids of those deliveries that are stored in partitions of their own rather than in buckets."""
+    partitions = {partition for name in FEED_TABLES for partition in version.partitions(name)}
+    ids = deliveries.select(F.col("delivery_id").cast("string").alias("id"))
+    return [row.id for row in ids.where(F.col("id").isin(partitions)).collect()]

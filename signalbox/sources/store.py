@@ -6,6 +6,8 @@ that make up each table::
     <root>/<table>/write=<id>/[<column>=<value>/]part-*.parquet
     <root>/_versions/<number>/tables.json
 
+Partitions that are too many for a folder each can be stored in shared ``bucket=b<number>`` folders instead.
+
 A job that stops half way therefore leaves nothing that a reader can see. Nothing is overwritten or
 deleted, so running queries keep their files; ``Store.unused_folders`` lists what retention may remove.
 
@@ -20,9 +22,10 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +37,7 @@ _VERSIONS = "_versions"
 _LISTING = "tables.json"
 _FOLDER = "folder."
 _WRITTEN, _COMPACTED = "/write=w", "/write=c"
+_BUCKET = "bucket"
 
 
 class ConcurrentChange(RuntimeError):
@@ -57,6 +61,11 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def bucket_of(column: str, nb_buckets: int) -> Column:
+    """The name of the bucket that a column's value falls in. It is never the name of a partition."""
+    return F.concat(F.lit("b"), F.pmod(F.xxhash64(column), F.lit(nb_buckets)).cast("string"))
+
+
 class Version:
     """The tables of a store as they were at one moment."""
 
@@ -139,6 +148,16 @@ class Change:
         written = self._write(name, rows, partition_by)
         return self._extend(name, written, replaced={*map(_partition_of, written.folders), *map(str, emptied)})
 
+    def replace_buckets(self, name: str, rows: DataFrame, bucket: Column, emptied: Iterable[object] = ()) -> None:
+        """Replace the buckets of a partitioned table that ``rows`` fall in, and the folders named in ``emptied``.
+
+        ``bucket`` comes from ``bucket_of``. Such rows are read by the name of their bucket, not of their partition.
+        """
+        entry = self.tables.get(name) or self.base.tables[name]
+        written = self._write(name, rows.withColumn(_BUCKET, bucket), _BUCKET)
+        written = written._replace(ddl=_ddl_of(rows.schema), partition_by=entry.partition_by)
+        self._extend(name, written, replaced={*map(_partition_of, written.folders), *map(str, emptied)})
+
     def compact(self, name: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> None:
         """Store some partitions anew. ``rows`` must be exactly their rows, arranged as their files should be."""
         entry = self.tables.get(name) or self.base.tables[name]
@@ -237,8 +256,12 @@ class Store:
         reader = self.spark.read.schema(schema)
         if entry.partition_by:
             reader = reader.option("basePath", self.folder.path(name))
-        paths = [literal_path(self.folder.path(path)) for path in folders]
-        return reader.parquet(*paths).selectExpr(*schema.names)
+        # One scan cannot mix partitions with buckets, whose folders are named after another column.
+        layouts: dict[bool, list[str]] = {}
+        for path in folders:
+            layouts.setdefault(f"/{_BUCKET}=" in path, []).append(literal_path(self.folder.path(path)))
+        scans = (reader.parquet(*paths).selectExpr(*schema.names) for paths in layouts.values())
+        return reduce(lambda upper, lower: upper.union(lower), scans)
 
     def _publish(self, change: Change) -> bool:
         """Try to publish a change as the next version; false if another writer took that number."""

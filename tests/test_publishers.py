@@ -9,7 +9,7 @@ import pytest
 from signalbox.cli import main
 from signalbox.jobs.delivery_load import load_deliveries
 from signalbox.jobs.feed_export import LINKS, export_feed, export_report
-from signalbox.jobs.publisher_reload import merge_deliveries, merged_trips, reload_deliveries
+from signalbox.jobs.publisher_reload import PUBLISHER_BUCKETS, merge_deliveries, merged_trips, reload_deliveries
 from signalbox.plans import questions
 from signalbox.sources.store import Store
 from signalbox.sources.tables import ChosenTimetable
@@ -88,6 +88,26 @@ def test_replacing_a_publisher_leaves_the_files_of_the_others(spark, store, file
     assert rows_of(questions.peak_hours(spark, ChosenTimetable(store.folder.location, publisher="a:b"))) == [(7, 20)]
 
 
+def test_many_publishers_share_folders_and_are_still_replaced_one_by_one(spark, store):
+    def reload(hour: int, publishers: dict[int, int], without: str = "") -> None:
+        rows = [(n, *row[1:]) for n, name in publishers.items() for row in delivery(hour, f"P{name}", hour, 1)]
+        offered = frame(spark, "feed_files", "delivery_id publisher published_at file_name content", rows)
+        reload_deliveries(store, offered.where(offered.file_name != without))
+
+    reload(6, {0: 0, 1: 1})
+    reload(6, {n: n for n in range(2, 100)})
+    before = set(store.current().tables["trips"].folders)
+    assert len(before) <= PUBLISHER_BUCKETS + 2
+
+    reload(7, {101: 1, 150: 50}, without="routes.txt")
+    assert len(before - set(store.current().tables["trips"].folders)) <= 3
+    kept = [(n, f"P{n}") for n in range(100) if n not in (1, 50)]
+    assert rows_of(store.read("routes").select("delivery_id", "publisher")) == kept
+    calls = [*((*row, "06:00:00") for row in kept), (101, "P1", "07:00:00"), (150, "P50", "07:00:00")]
+    assert rows_of(store.read("stop_times").select("delivery_id", "publisher", "departure_time")) == calls
+    assert rows_of(questions.peak_hours(spark, ChosenTimetable(store.folder.location, publisher="P50"))) == [(7, 1)]
+
+
 def test_merged_network_keeps_publishers_apart_and_replaces_the_earlier_one(spark, store, files):
     merge_deliveries(store, files.where("delivery_id = 1"))
     merge_deliveries(store, files)
