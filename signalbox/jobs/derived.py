@@ -60,6 +60,10 @@ def merge_latest_stop_updates(store: Store, stop_updates: DataFrame) -> DataFram
 
 
 def store_dated_departures(store: Store, departures: DataFrame) -> DataFrame:
-    """Store dated departures by service date and return them. Their dates are replaced; others stay."""
+    """Store dated departures by service date and return them. Their dates are replaced; others stay.
+
+    The rows are too many to shuffle, so they are written by the tasks in which ``dated_departures`` makes them.
+    """
+    options = {"compression": "zstd"}
     with store.change() as change:
-        return change.replace_partitions(DATED_DEPARTURES, departures, "service_date")
+        return change.replace_partitions(DATED_DEPARTURES, departures, "service_date", options=options, arranged=True)

@@ -8,6 +8,7 @@ expand them only inside the task that needs them.
 from __future__ import annotations
 
 from functools import partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,11 +27,14 @@ from signalbox.operators.calls import (
     with_trip,
 )
 from signalbox.operators.day_sets import find_hot_groups, first_day, sweep_timelines, with_days
-from signalbox.operators.relational import count_by, filter_not_null, lookup
+from signalbox.operators.relational import count_by, filter_not_null, lookup, union_all
 from signalbox.operators.sweeps import PERIOD_DAYS
 from signalbox.sources.scratch import materialize
 
 _OVERLAP_SLOT = 30 * MINUTE
+_DEPARTURES_PER_TASK = 3_000_000
+_DATE_SHARES = 4
+_SET_DAYS = 32
 
 
 def daily_trip_runs(
@@ -79,15 +83,56 @@ def dated_departures(
     stops: DataFrame,
     zone: str = TIMETABLE_ZONE,
 ) -> DataFrame:
-    """One row per call that takes passengers and date it runs on, with the instant ``departs_at``."""
-    calls = with_trip(with_station(_departures(stop_times), stops, "left"), trips, "service_id")
-    dates = running_dates(calendar_dates).withColumn("day_start", service_day_start("service_date", zone))
+    """One row per call that takes passengers and date it runs on, with the instant ``departs_at``.
+
+    Calls are expanded only after their last shuffle. A task gets a range of stations, or part of a hub, on a share of
+    the dates, so its rows make few files by date, compress well and are summed per station before any shuffle.
+    """
+    dates = running_dates(calendar_dates)
+    services = materialize(_date_sets(dates))
+    dated_trips = lookup(trips.select("trip_id", "service_id"), services, "service_id", "inner")
+    calls = with_station(with_trip(_departures(stop_times), dated_trips, "date_sets"), stops, "left")
+    place = ["station_id", "stop_id", "departs", "trip_id"]
+    nb_ranges = ceil(_nb_departure_tasks(trips, services, stop_times) / _DATE_SHARES)
+    calls = calls.select(*place, "stop_sequence", "date_sets").repartitionByRange(nb_ranges, *place)
+    calls = calls.sortWithinPartitions(place).withColumn("date_set", F.explode("date_sets"))
+
+    # The calendar has one row per date, however large the network is.
+    calendar = dates.select("service_date").distinct().withColumn("day_start", service_day_start("service_date", zone))
+    day = F.shiftright("date_set", _SET_DAYS) + F.col("bit")
     departs_at = F.timestamp_seconds(F.col("day_start") + F.col("departs"))
-    return lookup(calls, dates, "service_id", "inner").select(
-        "trip_id", "stop_sequence", "stop_id", "station_id", departs_at.alias("departs_at"), "service_date"
+    return union_all(
+        calls.withColumn("bit", F.explode(F.lit(list(range(share, _SET_DAYS, _DATE_SHARES)))))
+        .where("getbit(date_set, bit) = 1")
+        .withColumn("service_date", F.date_from_unix_date(day.cast("int")))
+        .join(F.broadcast(calendar), "service_date")
+        .select("trip_id", "stop_sequence", "stop_id", "station_id", departs_at.alias("departs_at"), "service_date")
+        for share in range(_DATE_SHARES)
     )
 
 
+def _date_sets(dates: DataFrame) -> DataFrame:
+    """Each service's ``nb_dates`` and ``date_sets``: numbers with a first day above one bit per day from then on."""
+    day = F.unix_date("service_date").cast("bigint")
+    bit = F.pmod(day, F.lit(_SET_DAYS)).cast("int")
+    alone = F.shiftleft(day - bit, _SET_DAYS) + F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    listed = F.collect_list(alone)
+    # A set cannot hold a date twice, so those of a period with a repeated date stay apart.
+    sets = F.when(F.size(F.array_distinct(listed)) == F.count("*"), F.array(F.bit_or(alone))).otherwise(listed)
+    periods = dates.groupBy("service_id", day - bit).agg(sets.alias("sets"), F.count("*").alias("nb_dates"))
+    return periods.groupBy("service_id").agg(
+        F.sort_array(F.flatten(F.collect_list("sets"))).alias("date_sets"), *_totals("nb_dates")
+    )
+
+
+def _nb_departure_tasks(trips: DataFrame, services: DataFrame, stop_times: DataFrame) -> int:
+    """Enough tasks for each to sort its dated departures in memory, if calls run as often as the average trip."""
+    used = lookup(services, count_by(trips, ["service_id"], "nb_trips"), "service_id", "inner")
+    nb_dates = used.selectExpr("sum(nb_trips * nb_dates) / sum(nb_trips)").first()[0] or 0
+    nb_tasks = ceil(stop_times.count() * nb_dates / _DEPARTURES_PER_TASK)
+    return max(nb_tasks, trips.sparkSession.sparkContext.defaultParallelism)
+
+
 def service_spans(departures: DataFrame) -> DataFrame:
     """Each station's number of dated departures, and the first and last, per service date."""
     return (

@@ -142,10 +142,19 @@ class Change:
         return self._store.scan(name, self.tables[name])
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, partition_by: str, emptied: Iterable[object] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str,
+        emptied: Iterable[object] = (),
+        options: Mapping[str, str] | None = None,
+        arranged: bool = False,
     ) -> DataFrame:
-        """Replace the partitions that ``rows`` fall in, and those in ``emptied``; leave the others."""
-        written = self._write(name, rows, partition_by)
+        """Replace the partitions that ``rows`` fall in, and those in ``emptied``; leave the others.
+
+        Rows that are already ``arranged`` as their files should be are written without a shuffle.
+        """
+        written = self._write(name, rows, partition_by, options, arranged=arranged)
         return self._extend(name, written, replaced={*map(_partition_of, written.folders), *map(str, emptied)})
 
     def replace_buckets(self, name: str, rows: DataFrame, bucket: Column, emptied: Iterable[object] = ()) -> None:
@@ -180,10 +189,11 @@ class Change:
         partition_by: str | None,
         options: Mapping[str, str] | None = None,
         kind: str = _WRITTEN,
+        arranged: bool = False,
     ) -> Entry:
         revision = uuid.uuid4().hex
         root, folder = self._store.folder, f"{name}{kind}{revision}"
-        if partition_by and kind == _WRITTEN:
+        if partition_by and kind == _WRITTEN and not arranged:
             # Gathers small partitions into one file each, and splits large ones over many tasks.
             rows = rows.hint("rebalance", partition_by)
         rows.write.options(**(options or {})).parquet(root.path(folder), partitionBy=partition_by)

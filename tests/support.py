@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 import importlib.util
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -105,6 +106,24 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds the metrics of each stage that it ran and of that stage's largest task."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    quantiles = context._gateway.new_array(context._jvm.double, 1)
+    quantiles[0] = 1.0
+    for number in {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}:
+        if (info := tracker.getStageInfo(number)) and info.numCompletedTasks:
+            stages.append(metrics.stageData(number, False, [], True, quantiles).last())
+
+
 class Stopped(Exception):
     """Stands for a job that dies."""
 

@@ -21,7 +21,15 @@ from signalbox.plans.database_sql import RUN_PERFORMANCE_MART_SQL
 from signalbox.schemas import FEED_TABLES, TABLES
 from signalbox.sources.tables import read_table, read_tables
 from tests import brute_force
-from tests.support import Stopped, assert_same_rows, frame, rows_of, run_sql, stopping_before_publishing
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    frame,
+    recorded_stages,
+    rows_of,
+    run_sql,
+    stopping_before_publishing,
+)
 
 
 def test_schema_has_all_its_tables_and_keys():
@@ -128,6 +136,22 @@ def test_storing_departures_again_replaces_their_dates(spark, store, messy):
     assert_same_rows(store.read(derived.DATED_DEPARTURES), expected)
 
 
+def test_departures_are_stored_without_shuffling_a_row_per_date(spark, store):
+    days = [("C", f"202603{day:02}", 1) for day in (*range(1, 32), 29)]
+    calls = [(f"T{n // 10}", n, f"S{n % 10}", f"{n % 24}:00:00") for n in range(2000)]
+    tables = (
+        frame(spark, "trips", "trip_id service_id", [(f"T{n}", "C") for n in range(200)]),
+        frame(spark, "calendar_dates", "service_id date exception_type", days),
+        frame(spark, "stop_times", "trip_id stop_sequence stop_id departure_time", calls),
+        frame(spark, "stops", "stop_id", [(f"S{n}",) for n in range(10)]),
+    )
+    with recorded_stages(spark) as stages:
+        stored = derived.store_dated_departures(store, dated_departures(*tables))
+    assert stored.count() == len(calls) * len(days)
+    assert len(store.current().partitions(derived.DATED_DEPARTURES)) == 31
+    assert max(stage.shuffleWriteRecords() for stage in stages) == len(calls)
+
+
 def test_clustered_lookups_skip_most_files_even_beside_a_hot_key(spark, store):
     calls = [(f"T{n % 1999}", "hub" if n % 3 == 0 else f"S{n % 401}", n) for n in range(36_000)]
     stop_times = frame(spark, "stop_times", "trip_id stop_id stop_sequence", calls + [("T0", None, 0)] * 2000)
