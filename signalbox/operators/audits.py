@@ -88,7 +88,10 @@ def realtime_orphans(
 def unused_records(
     stops: DataFrame, routes: DataFrame, trips: DataFrame, stop_times: DataFrame, calendar_dates: DataFrame
 ) -> DataFrame:
-    """The records that offer passengers nothing, each with the ``reason``: the reverse of a foreign-key audit."""
+    """The records that offer passengers nothing, each with the ``reason``: the reverse of a foreign-key audit.
+
+    All checks share one aggregate and need no join, so a task holds a flag for each of its ids and sorts nothing.
+    """
     dates = running_dates(calendar_dates)
     platforms = stops.where("coalesce(location_type, 0) = 0")
     checks = {
@@ -98,8 +101,14 @@ def unused_records(
         "service_without_trips": (calendar_dates, "service_id", trips),
         "service_without_dates": (trips, "service_id", dates),
     }
-    return union_all(
-        lookup(records.select(key), users.select(key).distinct(), key, "left_anti")
-        .select(F.lit(reason).alias("reason"), F.col(key).alias("record_id"))
-        for reason, (records, key, users) in checks.items()
-    ).distinct()
+    mentions = union_all(
+        rows.select(F.lit(number).alias("check"), F.col(key).alias("record_id"), F.lit(is_use).alias("is_use"))
+        for number, (records, key, users) in enumerate(checks.values())
+        for rows, is_use in ((records, False), (users, True))
+    )
+    return (
+        mentions.groupBy("check", "record_id")
+        .agg(F.max("is_use").alias("is_used"))
+        .where("NOT is_used")
+        .select(F.get(F.lit(list(checks)), "check").alias("reason"), "record_id")
+    )

@@ -129,3 +129,9 @@ def test_page_rank_settles_on_a_one_way_ring_with_dead_ends(spark):
     edges = table(spark, "source target weight", [(*edge, weight) for edge, weight in weights.items()])
     scores = graphs.page_rank(table(spark, "node", zip(nodes)), edges)
     assert_same_rows(scores, zip(nodes, brute_force.exact_page_rank(nodes, weights)))
+
+
+def test_unused_records_take_one_shuffle_and_no_sort(spark, messy):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = executed_plan(QUERIES["unused_records"](spark, messy))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Sort" not in plan and "Join" not in plan
