@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalbox.operators.relational import count_by, union_all
+from signalbox.operators.relational import count_by, count_copies, union_all
 from signalbox.schemas import FEED_TABLES, TABLES, Table
 from signalbox.sources.feed_csv import per_table, text_value, typed_value
 
@@ -86,12 +86,15 @@ def check_files(data: Checked, scope: Sequence[str] = DELIVERY) -> DataFrame:
     def lacks_value(table: Table, value: ValueOf) -> Column:
         return reduce(or_, (value(column).isNull() for column in table.required), F.lit(False))
 
+    def key_second(table: Table, value: ValueOf) -> Column:
+        return _key_part(1, table, value) if table.key else F.hash(*map(value, table.columns)).cast("string")
+
     file = [*scope, "table_name"]
-    records = _facts(data, scope, _tables_in(data), incomplete=lacks_value, **_KEY)
-    # Rows of a table without a key all have a null one, which is no repeat.
+    records = _facts(data, scope, _tables_in(data), incomplete=lacks_value, **_KEY | {"key_second": key_second})
+    # In a table without a key, the first part is null, which is no repeat, and the second only spreads the rows.
     is_repeated = F.col("key_first").isNotNull() & (F.col("weight") > 1)
     fault = F.when(F.max("incomplete"), "missing_value").when(F.max(is_repeated), "repeated_key")
-    per_key = count_by(records, records.columns, "weight")
+    per_key = count_copies(records, "weight")
     return per_key.groupBy(file).agg(F.sum("weight").alias("nb_records"), fault.alias("fault"))
 
 

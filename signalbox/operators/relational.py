@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.functions.numbers import percentage
 
+TASK_KEYS_SETTING = "spark.signalbox.keysPerTask"
+DEFAULT_TASK_KEYS = 500_000
+
+_KEY_BUCKETS = 4096
+_KEY_SKEW_FACTOR = 4
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
@@ -50,6 +57,26 @@ def count_by(rows: DataFrame, keys: Sequence[Column | str], name: str) -> DataFr
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def count_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Count equal rows where most are unique, with a bounded number of different ones per task.
+
+    A plain aggregate would hold every row of a split before its shuffle, and gain nothing by it. So a first pass
+    measures the rows, and they are dealt out uncounted. Only hash buckets with a much repeated row are counted first.
+    """
+    spark, keys = rows.sparkSession, rows.columns
+    per_task = int(spark.conf.get(TASK_KEYS_SETTING, str(DEFAULT_TASK_KEYS)))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    if total <= per_task:
+        return count_by(rows, keys, name)
+
+    hot = [number for number, size in sizes.items() if size > max(per_task, _KEY_SKEW_FACTOR * total / _KEY_BUCKETS)]
+    nb_tasks = max(spark.sparkContext.defaultParallelism, ceil(total / per_task))
+    parts = rows.where(~bucket.isin(hot)).repartition(nb_tasks, *keys), rows.where(bucket.isin(hot))
+    return union_all(count_by(part, keys, name) for part in parts)
+
+
 def share_of_total(counts: DataFrame, column: str, name: str = "pct_of_total") -> DataFrame:
     """Add each row's percentage of a column's total, without gathering the rows in one partition."""
     return counts.withColumn(name, percentage(F.col(column), counts.agg(F.sum(column)).scalar()))

@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalbox.operators import direct_rides, graphs, journeys, ordered
+from signalbox.operators.constraints import check_files
 from signalbox.operators.relational import lookup
 from signalbox.plans import questions
 from signalbox.plans.catalog import QUERIES
 from signalbox.sources.tables import read_tables
 from tests import brute_force
 from tests.messy import STATIONS, messy_tables, write_tables
-from tests.support import STATED_IN_SQL, assert_same_rows, executed_plan, run_sql, settings
+from tests.support import STATED_IN_SQL, assert_same_rows, executed_plan, frame, recorded_stages, run_sql, settings
 
 
 def table(spark, columns: str, rows):
@@ -135,3 +136,17 @@ def test_unused_records_take_one_shuffle_and_no_sort(spark, messy):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         plan = executed_plan(QUERIES["unused_records"](spark, messy))
     assert plan.count("Exchange hashpartitioning") == 1 and "Sort" not in plan and "Join" not in plan
+
+
+@pytest.mark.parametrize(
+    ("stop_id", "fault"), [("id", None), ("greatest(id, 1)", "repeated_key"), ("if(id % 3 = 0, 0, id)", "repeated_key")]
+)
+def test_no_task_of_the_key_check_gets_more_than_its_share(spark, stop_id, fault):
+    stops = spark.range(60_000).selectExpr(f"string({stop_id}) AS stop_id")
+    transfers = frame(spark, "transfers", "", []).unionByName(stops.toDF("from_stop_id"), allowMissingColumns=True)
+    with settings(spark, {"spark.signalbox.keysPerTask": 3000}):
+        checked = check_files({"stops": stops, "transfers": transfers}, scope=())
+    with recorded_stages(spark) as stages:
+        assert_same_rows(checked, [("stops", 60_000, fault), ("transfers", 60_000, None)])
+    largest = (stage.taskMetricsDistributions().get().shuffleReadMetrics().readRecords().last() for stage in stages)
+    assert max(largest) < 4000
