@@ -31,7 +31,17 @@ from pyspark.sql import functions as F
 from signalbox.llm.bloom import BloomFilter, without_keys
 from signalbox.llm.columns import doc_id, whole_text
 from signalbox.llm.set_sketch import band_keys, estimate_jaccard, sketch
-from signalbox.llm.words import Words, as_lists, as_structs, distinct, in_slices, map_texts, rows_in, window_hashes
+from signalbox.llm.words import (
+    Words,
+    as_lists,
+    as_structs,
+    distinct,
+    in_slices,
+    map_texts,
+    rows_in,
+    small_batches,
+    window_hashes,
+)
 from signalbox.operators.graphs import merged_nodes
 from signalbox.operators.relational import lookup
 from signalbox.sources.scratch import materialize, materialize_and_measure
@@ -93,16 +103,17 @@ def near_duplicates(
     with words and the same id are one document, with the links of all its texts, and get the same answer.
     """
     described = docs.select(doc_id(), _describe(whole_text(), similarity).alias("set")).select("doc_id", "set.*")
-    described = materialize(described)
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    by_set = described.where(linkable).groupBy("digest")
-    classes = by_set.agg(*(F.min(name).alias(name) for name in ("doc_id", "n_shingles", "bands")))
-    stars, nb_members = materialize_and_measure(_stars(classes), F.count("*"))
-    members = materialize(_with_texts(stars, nb_members, docs, similarity))
-
-    joined = merged_nodes(_link(_first_tiles(stars, tile_shingles), members, similarity))
-    stars = _unsettled(stars, joined, members, similarity)
-    rejoined = merged_nodes(_link(_remaining_tiles(stars, tile_shingles), members, similarity))
+    with small_batches(docs.sparkSession):
+        described = materialize(described)
+        by_set = described.where(linkable).groupBy("digest")
+        classes = by_set.agg(*(F.min(name).alias(name) for name in ("doc_id", "n_shingles", "bands")))
+        stars, nb_members = materialize_and_measure(_stars(classes), F.count("*"))
+        members = materialize(_with_texts(stars, nb_members, docs, similarity))
+
+        joined = merged_nodes(_link(_first_tiles(stars, tile_shingles), members, similarity))
+        stars = _unsettled(stars, joined, members, similarity)
+        rejoined = merged_nodes(_link(_remaining_tiles(stars, tile_shingles), members, similarity))
 
     components = _relabel(_relabel(by_set.agg(F.min("doc_id").alias("component_id")), joined), rejoined)
     component = F.when(linkable, F.col("component_id")).otherwise(F.col("doc_id"))

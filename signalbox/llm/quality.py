@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from signalbox.llm.bloom import without_keys
 from signalbox.llm.columns import doc_id, whole_text
 from signalbox.llm.learning import fit_logistic, labelled_sample
-from signalbox.llm.words import Words, as_structs, distinct, map_texts
+from signalbox.llm.words import Words, as_structs, distinct, map_texts, small_batches
 from signalbox.operators.relational import lookup
 from signalbox.sources.scratch import materialize
 
@@ -65,7 +65,8 @@ def score_quality(
     """
     keys = [key.alias(name) for name, key in _row_keys(host, path).items()]
     features = map_texts(whole_text(), _features, ", ".join(f"{name} float" for name in _FEATURES))
-    shapes = materialize(docs.select(*keys, features.alias("shape")))
+    with small_batches(docs.sparkSession):
+        shapes = materialize(docs.select(*keys, features.alias("shape")))
     has_words = F.col("shape.log_words") > 0
     evidence = _fit_classifier(labelled_sample(shapes.where(has_words), labels, "quality", examples_per_class))
     judged = shapes.select(

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from hashlib import blake2b
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
@@ -22,6 +23,7 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 64
 _LEAST_TEXT_BYTES = 2048
 _CONVERTED_ROWS = 128
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -128,6 +130,23 @@ def in_slices(texts: Iterable[bytes]) -> Iterator[Sequence[bytes]]:
     yield gathered
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the actions in a block hand whole rows to Python about a slice at a time.
+
+    Spark's usual batch has up to 64 MB. A task holds it several times, mostly outside the heap, where Spark
+    neither counts nor spills it. A session that has set a limit of its own keeps that.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_SETTING)
+
+
 def map_texts(text: Column, compute: Callable[[Sequence[bytes]], pa.Array], result_type: str) -> Column:
     """A column of one value per text, which ``compute`` gives for a slice of texts at a time."""
 
