@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from signalbox.functions.times import service_date
 from signalbox.operators.history import RUN, latest_stop_updates
-from signalbox.session import cached
+from signalbox.session import cached, integer_timestamps
 from signalbox.sources.store import Change, Store
 
 DATED_DEPARTURES = "dated_departures"
@@ -64,6 +64,7 @@ def store_dated_departures(store: Store, departures: DataFrame) -> DataFrame:
 
     The rows are too many to shuffle, so they are written by the tasks in which ``dated_departures`` makes them.
     """
-    options = {"compression": "zstd"}
-    with store.change() as change:
+    # Trips and stops repeat little within a file: their dictionaries would cost a lookup per row and save few bytes.
+    options = {"compression": "zstd"} | {f"parquet.enable.dictionary#{ids}": "false" for ids in ("trip_id", "stop_id")}
+    with integer_timestamps(store.spark), store.change() as change:
         return change.replace_partitions(DATED_DEPARTURES, departures, "service_date", options=options, arranged=True)

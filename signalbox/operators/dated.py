@@ -95,7 +95,7 @@ def dated_departures(
     place = ["station_id", "stop_id", "departs", "trip_id"]
     nb_ranges = ceil(_nb_departure_tasks(trips, services, stop_times) / _DATE_SHARES)
     calls = calls.select(*place, "stop_sequence", "date_sets").repartitionByRange(nb_ranges, *place)
-    calls = calls.sortWithinPartitions(place).withColumn("date_set", F.explode("date_sets"))
+    calls = calls.withColumn("date_set", F.explode("date_sets"))
 
     # The calendar has one row per date, however large the network is.
     calendar = dates.select("service_date").distinct().withColumn("day_start", service_day_start("service_date", zone))

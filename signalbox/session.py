@@ -15,13 +15,15 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 12
 
+_TIMESTAMP_SETTING = "spark.sql.parquet.outputTimestampType"
+
 # No result depends on these settings, so the library also works in a session that it did not build.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    _TIMESTAMP_SETTING: "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -34,6 +36,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def integer_timestamps(spark: SparkSession) -> Iterator[None]:
+    """Let a block write Parquet timestamps as 64-bit integers, which cost less to write and read than Spark's INT96.
+
+    The writer has no option for this. A session that has chosen a type of its own keeps that.
+    """
+    if spark.conf.get(_TIMESTAMP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_TIMESTAMP_SETTING, DEFAULT_SETTINGS[_TIMESTAMP_SETTING])
+    try:
+        yield
+    finally:
+        spark.conf.unset(_TIMESTAMP_SETTING)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item side by side, so that small tables don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -19,11 +19,13 @@ from signalbox.operators.snapshots import ALERTS, TRIP_UPDATES, flatten_stop_upd
 from signalbox.plans import database, questions
 from signalbox.plans.database_sql import RUN_PERFORMANCE_MART_SQL
 from signalbox.schemas import FEED_TABLES, TABLES
+from signalbox.sources.store import Store
 from signalbox.sources.tables import read_table, read_tables
 from tests import brute_force
 from tests.support import (
     Stopped,
     assert_same_rows,
+    executed_plan,
     frame,
     recorded_stages,
     rows_of,
@@ -152,6 +154,40 @@ def test_departures_are_stored_without_shuffling_a_row_per_date(spark, store):
     assert max(stage.shuffleWriteRecords() for stage in stages) == len(calls)
 
 
+def test_departures_are_not_sorted_again_for_each_share_of_the_dates(spark, messy):
+    plan = executed_plan(dated_departures(*read_tables(spark, messy, "trips", "calendar_dates", "stop_times", "stops")))
+    assert "rangepartitioning(station_id" in plan and "Sort [station_id" not in plan
+
+
+@pytest.mark.parametrize(("chosen", "stored_type"), [(None, "INT64"), ("INT96", "INT96")])
+def test_departures_are_encoded_plainly_and_the_session_stays_as_it_was(spark, tmp_path, chosen, stored_type):
+    session, setting = spark.newSession(), "spark.sql.parquet.outputTimestampType"
+    session.conf.unset(setting)
+    if chosen:
+        session.conf.set(setting, chosen)
+    days = [("C", "20260329", 1), ("C", "20260329", 1), ("C", "20260230", 1), ("C", None, 1), (None, "19691231", 1)]
+    calls = [("T", 1, "A", "25:00:00"), ("T", 2, None, "8:00:00"), ("T", 3, "A", None), (None, 1, "?", "0:00:01")]
+    tables = (
+        frame(session, "trips", "trip_id service_id", [("T", "C"), ("T", "C"), (None, None)]),
+        frame(session, "calendar_dates", "service_id date exception_type", days),
+        frame(session, "stop_times", "trip_id stop_sequence stop_id departure_time", calls),
+        frame(session, "stops", "stop_id parent_station", [("A", "P")]),
+    )
+    stored = derived.store_dated_departures(Store(session, str(tmp_path)), dated_departures(*tables))
+
+    repeated = [
+        ("T", 1, "A", "P", datetime(2026, 3, 29, 23, tzinfo=UTC), date(2026, 3, 29)),
+        ("T", 2, None, None, datetime(2026, 3, 29, 6, tzinfo=UTC), date(2026, 3, 29)),
+    ]
+    without_ids = (None, 1, "?", None, datetime(1969, 12, 30, 23, 0, 1, tzinfo=UTC), date(1969, 12, 31))
+    assert_same_rows(stored, [*repeated * 4, without_ids])
+    assert session.conf.get(setting, None) == chosen
+    for file in stored.inputFiles():
+        trip_id, _, stop_id, _, departs_at = map(pq.read_metadata(urlparse(file).path).row_group(0).column, range(5))
+        assert departs_at.physical_type == stored_type
+        assert not trip_id.has_dictionary_page and not stop_id.has_dictionary_page
+
+
 def test_clustered_lookups_skip_most_files_even_beside_a_hot_key(spark, store):
     calls = [(f"T{n % 1999}", "hub" if n % 3 == 0 else f"S{n % 401}", n) for n in range(36_000)]
     stop_times = frame(spark, "stop_times", "trip_id stop_id stop_sequence", calls + [("T0", None, 0)] * 2000)
