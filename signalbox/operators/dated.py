@@ -183,10 +183,12 @@ def platform_occupancy(trips: DataFrame, calendar_dates: DataFrame, stop_times:
     A train occupies the stop from its arrival to its departure, both included. Visits are cut at midnight, so
     that each calendar day can be swept on its own; one carried over from the day before arrives at second -1.
     """
+    # Trips are far fewer than calls, so they are the ones shuffled by service.
+    dated_trips = with_days(trips, calendar_dates)
 
     def add_days(calls: DataFrame) -> DataFrame:
         timed = with_seconds(calls).where("arrives <= departs")
-        visits = with_days(with_trip(timed, trips, "service_id"), calendar_dates)
+        visits = with_trip(timed, dated_trips, "period", "days")
         pieces = visits.selectExpr("*", f"explode(sequence(int(arrives div {DAY}), int(departs div {DAY}))) AS later")
         # Moving a set of days forward pushes its last days into the next period.
         return pieces.selectExpr(

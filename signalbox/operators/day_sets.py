@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from signalbox.functions.numbers import floor_div
+from signalbox.functions.times import MINUTE
 from signalbox.operators import sweeps
 from signalbox.operators.calls import running_dates
 from signalbox.operators.ordered import hot_group_rows
@@ -17,6 +19,8 @@ from signalbox.operators.relational import count_by, lookup
 from signalbox.operators.sweeps import PERIOD_DAYS
 from signalbox.sources.scratch import materialize_and_measure
 
+_SUM_SLOT = 30 * MINUTE
+
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(sweeps)
 
@@ -44,18 +48,26 @@ def find_hot_groups(calls: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _sum_by_day(calls: DataFrame) -> DataFrame:
-    """Reduce calls to one weighted row per day and second of arrival, and one per day and second of departure."""
+    """Reduce calls to one weighted row per day and second of arrival, and one per day and second of departure.
+
+    Each day is summed in a column of its own, so only the sums are expanded to days, never the calls.
+    """
     kept = [column for column in calls.columns if column not in ("days", "arrives", "departs")]
-    single_days = ", ".join(f"{1 << bit}L" for bit in range(PERIOD_DAYS))
-    events = (
-        calls.selectExpr(*kept, "days", "posexplode(array(arrives, departs)) AS (leaves, second)")
+    # Unless calls at about the same time meet first, every task holds and shuffles sums for all seconds of the day.
+    slot = F.xxhash64(*kept, floor_div(F.coalesce("arrives", "departs"), _SUM_SLOT))
+    weights = ", ".join(f"sum(getbit(days, {bit}))" for bit in range(PERIOD_DAYS))
+    sums = (
+        calls.withColumn("slot", slot)
+        .hint("rebalance", "slot")
+        .selectExpr(*kept, "days", "posexplode(array(arrives, departs)) AS (leaves, second)")
         .where("second IS NOT NULL")
-        .selectExpr("*", f"explode(array({single_days})) AS day")
-        .where("days & day != 0")
+        .groupBy(*kept, "leaves", "second")
+        .agg(F.expr(f"array({weights}) AS weights"))
+        .selectExpr("*", "posexplode(weights) AS (bit, weight)")
     )
-    return count_by(events, [*kept, "day", "leaves", "second"], "weight").selectExpr(
+    return sums.where("weight > 0").selectExpr(
         *kept,
-        "day AS days",
+        "shiftleft(1L, bit) AS days",
         "if(leaves = 0, second, NULL) AS arrives",
         "if(leaves = 1, second, NULL) AS departs",
         "weight",

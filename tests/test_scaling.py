@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date, timedelta
 from random import Random
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from signalbox.operators import direct_rides, graphs, journeys, ordered
+from signalbox.operators import dated, direct_rides, graphs, journeys, ordered
 from signalbox.operators.constraints import check_files
 from signalbox.operators.relational import lookup
 from signalbox.plans import questions
@@ -96,6 +97,45 @@ def test_sweeps_mix_hot_and_quiet_groups_and_span_batches(spark, messy, name):
         assert_same_rows(QUERIES[name](spark, messy), run_sql(messy, STATED_IN_SQL[name]))
 
 
+@pytest.mark.parametrize(("hot_group_rows", "most_rows"), [(10_000, 5000), (100, 260_000)], ids=["quiet", "hot"])
+def test_occupancy_shuffles_calls_neither_by_service_nor_per_date(spark, hot_group_rows, most_rows):
+    def clock(second: int) -> str:
+        return f"8:{second // 60:02}:{second % 60:02}"
+
+    first = date(2026, 3, 26)
+    days = [("C", f"{first + timedelta(n):%Y%m%d}", 1) for n in range(60)]
+    calls = [(f"T{n // 20}", "hub", clock(n), clock(n + 2)) for n in range(2000)]
+    tables = (
+        frame(spark, "trips", "trip_id service_id", [(f"T{n}", "C") for n in range(100)]),
+        frame(spark, "calendar_dates", "service_id date exception_type", days),
+        frame(spark, "stop_times", "trip_id stop_id arrival_time departure_time", calls),
+    )
+    at_scale = {ordered.HOT_GROUP_SETTING: hot_group_rows, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, at_scale), recorded_stages(spark) as stages:
+        assert_same_rows(dated.platform_occupancy(*tables), [("hub", 120_000, 3, first, 8 * 3600 + 2)])
+    # Calls are shuffled twice, and a hot stop's 240,000 sums per day and second once.
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < most_rows
+
+
+@pytest.mark.parametrize("hot_group_rows", [10_000, 0], ids=["quiet", "hot"])
+def test_occupancy_with_null_ids_missing_times_and_repeated_rows(spark, hot_group_rows):
+    days = [("C", "20260325", 1), ("C", "20260325", 1), ("C", None, 1), (None, "20260326", 1)]
+    calls = [
+        *[("T", "A", "23:50:00", "24:10:00")] * 2,
+        (None, "A", "0:10:00", "0:20:00"),
+        ("T", None, "8:00:00", "8:00:00"),
+        ("T", "B", None, "8:00:00"),
+        ("unknown", "B", "8:00:00", "8:00:00"),
+    ]
+    tables = (
+        frame(spark, "trips", "trip_id service_id", [("T", "C"), ("T", "C"), (None, None)]),
+        frame(spark, "calendar_dates", "service_id date exception_type", days),
+        frame(spark, "stop_times", "trip_id stop_id arrival_time departure_time", calls),
+    )
+    with settings(spark, {ordered.HOT_GROUP_SETTING: hot_group_rows}):
+        assert_same_rows(dated.platform_occupancy(*tables), [("A", 5, 5, date(2026, 3, 26), 600)])
+
+
 @pytest.mark.parametrize(("max_pattern_calls", "block_calls"), [(3, 2), (256, 100), (0, 10_000)])
 def test_trips_too_long_for_a_pattern_give_the_same_connections(spark, tmp_path, max_pattern_calls, block_calls):
     tables = messy_tables()
