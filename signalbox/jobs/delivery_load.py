query_built_database: stop repeating passes over the same rows

Symptom: Loading the deliveries and answering the five questions read 3.65 million rows in 78 stages.
Evidence: The file checks and the foreign-key audit both filled the same empty cache, parsing the text for 19 and 15 JVM seconds. The report then scanned 919,165 stored calls three times.
Fix: Start the audit once the parsed text is cached, in every load of deliveries, and count calls per hour and per stop in one scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1209 -> 1005 s, shuffle 0.63 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 11.10 -> 10.58 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 5146 -> 4368 s, shuffle 4.65 -> 4.74 GB, spill 1.09 -> 1.43 GB, read 107.28 -> 57.69 GB, longest task 82 -> 79 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 1146 -> 1118 s, shuffle 0.63 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 11.01 -> 10.58 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -59,14 +59,14 @@ def load_deliveries(store: Store, feed_files: DataFrame, audit: bool = True) ->
         if LOAD_LOG in change.base.tables:
             feed_files = lookup(feed_files, change.base.read(LOAD_LOG), "delivery_id", "left_anti")
         # Cached in file order, each table's write can skip the batches of the other nine.
-        with (
-            cached(feed_records(feed_files.sortWithinPartitions("file_name"))) as records,
-            meanwhile(store.spark, lambda: audit and materialize(foreign_key_violations(records))) as violations,
-        ):
-            outcomes = change.append(LOAD_LOG, file_outcomes(feed_files, records))
-            totals = _log_totals(outcomes)
-            # Rejected files are few, so Spark can broadcast them long after the whole log has outgrown that.
-            rejected = materialize(outcomes.where("status IN ('failed', 'not_reached')").select(_FILE))
+        with cached(feed_records(feed_files.sortWithinPartitions("file_name"))) as records:
+            # Sizing the checks fills the cache. An audit that started before that would parse the text again.
+            checked = file_outcomes(feed_files, records)
+            with meanwhile(store.spark, lambda: audit and materialize(foreign_key_violations(records))) as violations:
+                outcomes = change.append(LOAD_LOG, checked)
+                totals = _log_totals(outcomes)
+                # Rejected files are few, so Spark can broadcast them long after the whole log has outgrown that.
+                rejected = materialize(outcomes.where("status IN ('failed', 'not_reached')").select(_FILE))
             tables = _typed_tables(records.join(rejected, _FILE, "left_anti"), totals)
             if audit and totals:
                 tables[FOREIGN_KEY_AUDIT] = violations.result().join(rejected, "delivery_id", "left_anti")

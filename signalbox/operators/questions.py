@@ -2,6 +2,7 @@
 
 They count timetable rows, not train runs: a one-off trip weighs as much as a daily one. For counts by
 date, see ``operators.dated``. Steps that take ``by`` work per value of those columns, such as per delivery.
+Steps that take ``weight`` count each row as that column's number of calls.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from signalbox.operators.relational import (
     top_k,
     union_all,
 )
+from signalbox.sources.scratch import materialize
 
 NOON = "12:00:00"
 MIN_ROUTE_TRIPS = 10
@@ -48,10 +50,14 @@ REPORT_PLACES = {
 }
 
 
-def departures_per_hour(stop_times: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _count_calls(calls: DataFrame, keys: Sequence[Column | str], name: str, weight: str | None) -> DataFrame:
+    return calls.groupBy(*keys).agg(F.sum(weight).alias(name)) if weight else count_by(calls, keys, name)
+
+
+def departures_per_hour(stop_times: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Count calls with a departure time per clock hour. Buses and final stops count too."""
     departures = filter_not_null(stop_times, "departure_time")
-    return count_by(departures, [*by, hour_of_day("departure_time").alias("hour_of_day")], "nb_departures")
+    return _count_calls(departures, [*by, hour_of_day("departure_time").alias("hour_of_day")], "nb_departures", weight)
 
 
 def peak_hours(stop_times: DataFrame, k: int = 5) -> DataFrame:
@@ -221,9 +227,11 @@ def feed_scorecard(
     return deliveries.select(by).join(answers, by, "left").fillna(0, "nb_high_frequency")
 
 
-def events_at_busiest_name(stop_times: DataFrame, stops: DataFrame, by: Sequence[str]) -> DataFrame:
+def events_at_busiest_name(
+    stop_times: DataFrame, stops: DataFrame, by: Sequence[str], weight: str | None = None
+) -> DataFrame:
     """Count calls per platform code of the station named like the stops with the most calls, the lowest on ties."""
-    per_stop = count_by(stop_times, [*by, "stop_id"], "nb_events").join(stops, [*by, "stop_id"])
+    per_stop = _count_calls(stop_times, [*by, "stop_id"], "nb_events", weight).join(stops, [*by, "stop_id"])
     nb_events = F.sum("nb_events").alias("nb_events")
     named = filter_not_null(per_stop, "stop_name").groupBy(*by, "stop_name", "platform_code").agg(nb_events)
     leader = F.min(F.struct(-F.col("nb_events"), "stop_name"))["stop_name"].alias("station_name")
@@ -232,6 +240,16 @@ def events_at_busiest_name(stop_times: DataFrame, stops: DataFrame, by: Sequence
     return at_station.groupBy(*by, "platform_code").agg(nb_events)
 
 
+def _calls_per_stop_and_per_hour(stop_times: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Both counts of ``nb_calls`` from one scan. A row has either a ``stop_id`` or a ``departure_time``, or neither.
+
+    Times are cut to the two characters that tell their hour.
+    """
+    calls = stop_times.select(*by, "stop_id", F.substring("departure_time", 1, 2).alias("departure_time"))
+    both = calls.groupingSets([[*by, "stop_id"], [*by, "departure_time"]], *calls.columns)
+    return both.agg(F.count("*").alias("nb_calls"))
+
+
 def report_per_delivery(
     deliveries: DataFrame,
     stop_times: DataFrame,
@@ -252,14 +270,18 @@ def report_per_delivery(
 
     hour_order = "-nb_departures AS score", "lpad(hour_of_day, 2, '0') AS tie"
     route_order = "pct_accessible AS score", "route_id AS tie", "pct_accessible AS pct"
+    counted = materialize(_calls_per_stop_and_per_hour(stop_times, by))
+    hours = departures_per_hour(counted, by, weight="nb_calls")
+    # The counts compress so well that Spark would broadcast them, though they have a row for every stop.
+    platforms = events_at_busiest_name(counted.hint("merge"), stops, by, weight="nb_calls")
     bands = count_by(service_stats(calendar_dates, by=by), [*by, "frequency_category"], "nb_services")
     destinations = trips_per_destination(trips, stop_times, by=by)
     ranked_routes = having_min_trips(route_totals(trips, routes, by))
     share = percentage(F.col("amount"), F.sum("amount").over(Window.partitionBy(by)))
     candidates = union_all(
         [
-            answers("peak_hours", departures_per_hour(stop_times, by), "hour_of_day", "nb_departures", *hour_order),
-            answers("busiest_platforms", events_at_busiest_name(stop_times, stops, by), "platform_code", "nb_events"),
+            answers("peak_hours", hours, "hour_of_day", "nb_departures", *hour_order),
+            answers("busiest_platforms", platforms, "platform_code", "nb_events"),
             answers("morning_destinations", destinations, "trip_headsign", "nb_trips"),
             answers("service_frequency", bands, "frequency_category", "nb_services").withColumn("pct", share),
             answers("accessibility_audit", ranked_routes, "route_long_name", "total_trips", *route_order),

@@ -7,13 +7,15 @@ from datetime import UTC, datetime
 import pytest
 
 from signalbox.cli import main
+from signalbox.jobs import delivery_load
 from signalbox.jobs.delivery_load import load_deliveries
 from signalbox.jobs.feed_export import LINKS, export_feed, export_report
 from signalbox.jobs.publisher_reload import PUBLISHER_BUCKETS, merge_deliveries, merged_trips, reload_deliveries
+from signalbox.operators.questions import report_per_delivery
 from signalbox.plans import questions
 from signalbox.sources.store import Store
 from signalbox.sources.tables import ChosenTimetable
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, recorded_stages, rows_of
 
 
 def delivery(number: int, publisher: str, hour: int, nb_trips: int, trip_id: str = "T{}") -> list[tuple]:
@@ -79,6 +81,52 @@ def test_command_line_chooses_a_delivery_or_publisher(root, tmp_path, capsys):
     assert "Hill 3" in printed and "Hill 1" in printed and "Hill 2" not in printed
 
 
+def test_audit_of_a_load_starts_on_text_that_is_already_parsed(store, files, monkeypatch):
+    was_parsed, audit = [], delivery_load.foreign_key_violations
+
+    def recording(records):
+        cache = records.select("*")._jdf.queryExecution().optimizedPlan().cacheBuilder()
+        was_parsed.append(cache.isCachedColumnBuffersLoaded())
+        return audit(records)
+
+    monkeypatch.setattr(delivery_load, "foreign_key_violations", recording)
+    load_deliveries(store, files)
+    assert was_parsed == [True]
+
+
+def report_on(spark, stop_times, stops: list[tuple]):
+    """The answers for one delivery that holds only calls and stops."""
+    others = (frame(spark, name, "", []) for name in ("trips", "routes", "calendar_dates"))
+    tables = stop_times, frame(spark, "stops", "stop_id stop_name platform_code", stops), *others
+    origin = spark.sql("SELECT 'North' AS publisher, timestamp'2026-01-01' AS published_at")
+    report = report_per_delivery(*(rows.selectExpr("*", "1L AS delivery_id") for rows in (origin, *tables)))
+    return report.select("question", "place", "label", "amount")
+
+
+def test_report_counts_hours_and_platforms_in_one_scan_of_the_calls(spark, store):
+    calls = [(f"T{n // 10}", n % 10, "S", "08:00:00") for n in range(1000)]
+    stop_times = frame(spark, "stop_times", "trip_id stop_sequence stop_id departure_time", calls)
+    with store.change() as change:
+        stored = change.append("stop_times", stop_times)
+    with recorded_stages(spark) as stages:
+        answers = rows_of(report_on(spark, stored, [("S", "Harbour", "1")]).where("question != 'morning_destinations'"))
+    assert answers == [("busiest_platforms", 1, "1", 1000), ("peak_hours", 1, "8", 1000)]
+    assert len(calls) <= sum(stage.inputRecords() for stage in stages) < 2 * len(calls)
+
+
+def test_report_counts_repeated_calls_and_those_without_a_stop_or_a_time(spark):
+    calls = [*[("A", "08:10:00")] * 2, (None, "8:20:00"), ("A", None), (None, None), ("B", ""), ("?", "25:00:00")]
+    stops = [("A", "Harbour", "1"), *[("B", "Harbour", None)] * 2, (None, "Harbour", "9")]
+    expected = [
+        ("peak_hours", 1, "8", 3),
+        ("peak_hours", 2, "0", 1),
+        ("peak_hours", 3, "1", 1),
+        ("busiest_platforms", 1, "1", 3),
+        ("busiest_platforms", 2, None, 2),
+    ]
+    assert_same_rows(report_on(spark, frame(spark, "stop_times", "stop_id departure_time", calls), stops), expected)
+
+
 def test_replacing_a_publisher_leaves_the_files_of_the_others(spark, store, files):
     reload_deliveries(store, files.where("delivery_id IN (1, 3)"))
     before = set(store.read("trips").inputFiles())
